@@ -1,0 +1,59 @@
+"""A panel as one row per series, in the form that the model stages read.
+
+The `series` record holds `dates`, values `y`, regressor rows `x`, and `gaps`: the positions, from 1, of
+the weeks whose value is unknown. There `y` holds the series' mean as a placeholder.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from panelcast.functions.numbers import finite, is_constant, or_zero
+from panelcast.layout import Layout
+from panelcast.operators.quality import fail_for_series, is_complete, require_dates
+from panelcast.operators.series import in_date_order, spread
+from panelcast.operators.stationarity import choose_differencing
+
+SERIES_INPUTS = ("series.y", "series.x", "series.gaps")
+
+
+def pack_series(panel: DataFrame, layout: Layout) -> DataFrame:
+    """Return the keys and the `series` record. A missing or repeated date is an error that names its series."""
+    return _assemble(_spread_weeks(panel, layout).groupBy(*layout.keys).agg(*_gather(layout)), layout)
+
+
+def identify_series(panel: DataFrame, layout: Layout) -> DataFrame:
+    """Return `pack_series` together with the differencing orders `d` and `sd`, from the same pass."""
+    return _assemble(choose_differencing(_spread_weeks(panel, layout), layout, *_gather(layout)), layout, "d", "sd")
+
+
+def _spread_weeks(panel: DataFrame, layout: Layout) -> DataFrame:
+    """Spread the series over the cluster, and blank the weeks that lack their value or a regressor."""
+    values = (layout.target, *layout.regressors)
+    weeks = spread(require_dates(panel.select(*layout.keys, layout.date, *values), layout), layout.keys)
+    regressors = F.array(*(or_zero(finite(name)) for name in layout.regressors)).cast("array<double>")
+    return weeks.withColumn("_complete", is_complete(layout)).select(
+        *layout.keys,
+        layout.date,
+        regressors.alias("_x"),
+        *(F.when(F.col("_complete"), F.col(name).cast("double")).alias(name) for name in values),
+    )
+
+
+def _gather(layout: Layout) -> list[Column]:
+    target = F.col(layout.target)
+    return [
+        in_date_order(layout, target.alias("y"), F.col("_x").alias("x")).alias("_weeks"),
+        F.when(is_constant(target), F.min(target)).otherwise(F.avg(target)).alias("_mean"),
+    ]
+
+
+def _assemble(gathered: DataFrame, layout: Layout, *carried: str) -> DataFrame:
+    repeats_a_date = F.expr("size(array_distinct(_weeks.date)) < size(_weeks)")
+    values = F.expr("transform(_weeks.y, y -> coalesce(y, _mean))")
+    series = F.struct(
+        F.col("_weeks.date").alias("dates"),
+        F.when(repeats_a_date, fail_for_series(layout, "has a repeated date")).otherwise(values).alias("y"),
+        F.col("_weeks.x").alias("x"),
+        F.expr("array_compact(transform(_weeks.y, (y, t) -> if(y IS NULL, t + 1, NULL))) AS gaps"),
+    )
+    return gathered.select(*layout.keys, series.alias("series"), *carried)
