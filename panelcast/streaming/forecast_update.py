@@ -5,6 +5,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from panelcast.layout import FORECAST, STORES
 from panelcast.sources.stored_table import StoredTable, by_hash
@@ -22,7 +23,7 @@ def update_forecasts(weeks: DataFrame, root: str, ma: float = -0.7, every: str |
     Batches must come in date order: a week that is not newer than its store's last one cannot be applied,
     and is counted in `n_stale`.
     """
-    gain = 1.0 + ma
+    gain, output = 1.0 + ma, StructType.fromDDL(f"store string, {STATE_SCHEMA}")
 
     def advance(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         arrived = sorted(week for part in parts for week in zip(part["day"].tolist(), part["sales"].tolist()))
@@ -36,12 +37,12 @@ def update_forecasts(weeks: DataFrame, root: str, ma: float = -0.7, every: str |
             n_obs, last_day, forecast = n_obs + 1, day, forecast + gain * error
             squared_errors += error * error
         state.update((n_obs, last_day, forecast, squared_errors, n_stale))
-        yield pd.DataFrame([(key[0], *state.get)])
+        yield pd.DataFrame([(key[0], *state.get)], columns=output.names)
 
     # The key travels as text because pandas would turn large integers into floats next to a null.
     stores = weeks.selectExpr("string(store_number) AS store", "unix_date(date) AS day", "total_sales AS sales")
     states = stores.groupBy("store").applyInPandasWithState(
-        advance, f"store string, {STATE_SCHEMA}", STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+        advance, output, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
     updates = states.selectExpr(
         "bigint(store) AS store_number",
