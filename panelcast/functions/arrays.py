@@ -1,106 +1,129 @@
-"""Time-series statistics of a series packed into an array, evaluated inside the JVM."""
+"""SQL for the arithmetic of series that are packed into arrays, evaluated inside the JVM.
 
-from collections.abc import Callable
+Each function takes and returns SQL text. Nested lambdas are much quicker to build that way than as Columns.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Callable, Sequence
 
+# Shares of a variable's variance below which what is left of it is rounding error.
+COLLINEAR = 1e-10
+EXACT_FIT = 1e-14
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once and hand it to `body`. Spark would recompute it for each element of a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
 
+def let(name: str, value: str, body: str) -> str:
+    """Evaluate `value` once and let `body` use it by name. Spark would recompute it for each element of a lambda."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
-def array_sum(values: Column) -> Column:
-    """Return the sum of an array without nulls."""
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
+def total(values: str, term: str = "item") -> str:
+    """Sum a `term` of each `item` of an array."""
+    return f"aggregate({values}, 0d, (running, item) -> running + {term})"
 
-def array_median(values: Column) -> Column:
-    """Return the middle value of a non-empty array, or the mean of the middle two."""
 
-    def middle(ordered: Column) -> Column:
-        size = F.size(ordered)
-        return (ordered[F.shiftright(size - 1, 1)] + ordered[F.shiftright(size, 1)]) / 2
+def extent(values: str) -> str:
+    """Return the distance between the largest and the smallest value."""
+    return f"(array_max({values}) - array_min({values}))"
+
 
-    return let(F.sort_array(values), middle)
+def median(values: str) -> str:
+    """Return the middle value of a non-empty array, or the mean of the middle two."""
+    return let("v", f"sort_array({values})", "(v[(size(v) - 1) div 2] + v[size(v) div 2]) / 2")
 
 
-def centred(values: Column) -> Column:
-    """Return the values minus their mean."""
-    mean = F.try_divide(array_sum(values), F.size(values))
-    return let(mean, lambda level: F.transform(values, lambda value: value - level))
+def centred(values: str) -> str:
+    """Subtract the mean of the named array from it; a constant one becomes exactly 0."""
+    mean = f"if({extent(values)} > 0, {total(values)} / size({values}), array_min({values}))"
+    return let("level", mean, f"transform({values}, item -> item - level)")
 
 
-def with_lagged(values: Column, lag: Column | int, combine: Callable[[Column, Column], Column]) -> Column:
-    """Combine each value with the one `lag` places before it; the result is `lag` elements shorter."""
-    pairs = F.greatest(F.size(values) - lag, F.lit(0))
-    return F.zip_with(F.slice(values, lag + 1, pairs), F.slice(values, 1, pairs), combine)
+def _sliding(values: str, reach: int, term: str) -> str:
+    """Evaluate a `term` of v[t] .. v[t + reach] wherever all of those exist."""
+    return let("v", values, f"transform(slice(v, 1, greatest(size(v) - {reach}, 0)), (item, t) -> {term})")
 
 
-def differences(values: Column, lag: int = 1) -> Column:
+def differences(values: str, lag: int = 1) -> str:
     """Return the differences at one lag."""
-    return with_lagged(values, lag, lambda value, earlier: value - earlier)
+    return _sliding(values, lag, f"v[t + {lag}] - item")
 
 
-def lagged_products(values: Column, max_lag: Column) -> Column:
-    """Return Σ v[t]·v[t−lag] for each lag from 0 through `max_lag`."""
-    return F.transform(
-        F.sequence(F.lit(0), max_lag),
-        lambda lag: array_sum(with_lagged(values, lag, lambda value, earlier: value * earlier)),
-    )
+def centred_means(values: str, width: int) -> str:
+    """Return the centred moving means, which lack width // 2 places at each end.
 
+    An even width takes one value more and counts the outer two half. Long sums are built from shorter
+    ones, so that a width of 52 costs 4 + 13 additions per value.
+    """
+    block = max(size for size in range(1, int(width**0.5) + 1) if width % size == 0)
+    terms = [f"v[t + {i}]" for i in range(block)]
+    if width % 2 == 0:
+        terms[0] = f"(item + v[t + {block}]) / 2"
+    blocks = _sliding(values, block - width % 2, " + ".join(terms))
+    return _sliding(blocks, width - block, f"({' + '.join(f'v[t + {i}]' for i in range(0, width, block))}) / {width}")
 
-def autocorrelation(values: Column, max_lag: Column) -> Column:
-    """Return the autocorrelations of a non-constant series at the lags 1 through `max_lag`."""
-    products = let(centred(values), lambda deviations: lagged_products(deviations, max_lag))
-    return let(products, lambda sums: F.transform(F.slice(sums, 2, max_lag), lambda s: F.try_divide(s, sums[0])))
 
+def season_means(values: str, period: int) -> str:
+    """Return the mean at each place of the cycle, for an array of at least one cycle."""
+    places = f"sequence(season, size(v) - 1, {period})"
+    mean = f"{total(places, 'v[item]')} / size({places})"
+    return let("v", values, f"transform(sequence(0, {period - 1}), season -> {mean})")
+
+
+def triangle(names: Sequence[str], cell: Callable[[str, str], str]) -> str:
+    """Return the lower triangle of a symmetric matrix, given the SQL of the `cell` for each pair of names."""
+    rows = (", ".join(cell(a, b) for b in names[: i + 1]) for i, a in enumerate(names))
+    return f"array({', '.join(f'array({row})' for row in rows)})"
 
-def partial_autocorrelation(acf: Column) -> Column:
-    """Turn autocorrelations at the lags 1, 2, ... into partial ones by the Durbin-Levinson recursion."""
 
-    def extend(state: Column, correlation: Column) -> Column:
-        earlier = F.reverse(F.slice(acf, 1, F.size(state.weights)))
-        explained = array_sum(F.zip_with(state.weights, earlier, lambda weight, value: weight * value))
+def cross_products(columns: str) -> str:
+    """Return the lower triangle of the dot products between the named array's equally long, non-empty arrays."""
+    dot = total("sequence(0, size(a) - 1)", "a[item] * b[item]")
+    return f"transform({columns}, (a, i) -> transform(slice({columns}, 1, i + 1), b -> {dot}))"
 
-        def advance(partial: Column) -> Column:
-            kept = F.zip_with(state.weights, F.reverse(state.weights), lambda own, mirror: own - partial * mirror)
-            return F.struct(
-                F.array_append(kept, partial).alias("weights"),
-                F.array_append(state.partials, partial).alias("partials"),
-                (state.variance * (1 - partial * partial)).alias("variance"),
-            )
 
-        return let(F.try_divide(correlation - explained, state.variance), advance)
+def sweep(moments: str) -> str:
+    """Solve normal equations, given as the lower triangle of the moments of the regressors and then the target.
 
-    nothing = F.array().cast("array<double>")
-    start = F.struct(nothing.alias("weights"), nothing.alias("partials"), F.lit(1.0).alias("variance"))
-    return F.aggregate(acf, start, extend, lambda state: state.partials)
+    The regressors are swept out in order, and one that the earlier ones determine is skipped, so constant
+    and collinear columns cause no failure. The result is a record. The last row of its triangle `swept` starts
+    with the slopes, and the other rows hold minus the inverse of the regressors' moments; both are 0 for a
+    skipped regressor. `unexplained[i]` is what the first i regressors leave of the target's moment.
+    """
+
+    def cell(i: str, j: str) -> str:
+        return f"state.swept[greatest({i}, {j})][least({i}, {j})]"
 
+    updated = f"""transform(state.swept, (cells, i) -> transform(cells, (cell, j) -> CASE
+        WHEN i = k AND j = k THEN -scale
+        WHEN i = k OR j = k THEN cell * scale + 0d
+        ELSE cell - {cell('i', 'k')} * scale * {cell('j', 'k')} END))"""
+    remaining = "element_at(element_at(next, -1), -1)"
+    unexplained = f"state.unexplained || array(if({remaining} > {EXACT_FIT} * state.unexplained[0], {remaining}, 0d))"
+    scale = f"if(state.swept[k][k] > {COLLINEAR} * given[k][k], 1 / state.swept[k][k], 0d)"
+    step = let("next", let("scale", scale, updated), f"named_struct('swept', next, 'unexplained', {unexplained})")
+    start = "named_struct('swept', given, 'unexplained', slice(element_at(given, -1), -1, 1))"
+    regressors = "slice(sequence(0, size(given)), 1, size(given) - 1)"
+    return let("given", moments, f"aggregate({regressors}, {start}, (state, k) -> {step})")
 
-def kpss_statistic(values: Column, flat_within: float) -> Column:
+
+def partial_autocorrelations(acf: str) -> str:
+    """Turn autocorrelations at the lags 1, 2, ... into partial ones by the Durbin-Levinson recursion."""
+    unexplained = total("sequence(0, lag - 1)", "state.weights[item] * r[lag - 1 - item]")
+    advanced = """named_struct(
+        'weights', transform(state.weights || array(0d), (w, j) -> if(j = 0, w, w - partial * state.weights[lag - j])),
+        'partials', state.partials || array(partial),
+        'variance', state.variance * (1 - partial * partial))"""
+    step = let("partial", f"try_divide({unexplained}, state.variance)", advanced)
+    start = "named_struct('weights', array(1d), 'partials', array_repeat(0d, 0), 'variance', 1d)"
+    return let("r", acf, f"aggregate(sequence(1, size(r)), {start}, (state, lag) -> {step}).partials")
+
+
+def kpss_statistic(values: str, flat_within: float) -> str:
     """Return the KPSS statistic for level stationarity (Kwiatkowski, Phillips, Schmidt and Shin, 1992).
 
     Nulls are left out. The statistic is 0 without values, or if they all lie within `flat_within`.
     """
-
-    def add(state: Column, deviation: Column) -> Column:
-        running = state[0] + deviation
-        return F.array(running, state[1] + running * running)
-
-    def statistic(deviations: Column) -> Column:
-        count = F.size(deviations)
-        max_lag = F.floor(3 * F.sqrt(count) / 13).cast("int")
-        bartlett = F.transform(
-            lagged_products(deviations, max_lag),
-            lambda product, lag: product * F.when(lag == 0, 1.0).otherwise(2 * (1 - lag / (max_lag + 1))),
-        )
-        squared_sums = F.aggregate(deviations, F.array(F.lit(0.0), F.lit(0.0)), add)[1]
-        return F.try_divide(squared_sums, count * array_sum(bartlett))
-
-    def unless_flat(known: Column) -> Column:
-        varies = F.array_max(known) - F.array_min(known) > flat_within
-        return F.when(varies, let(centred(known), statistic)).otherwise(0.0)
-
-    return let(F.array_compact(values), unless_flat)
+    max_lag = "int(3 * sqrt(size(e)) / 13)"
+    products = "aggregate(sequence(item, size(e) - 1), 0d, (so_far, t) -> so_far + e[t] * e[t - item])"
+    long_run = total(f"sequence(0, {max_lag})", f"if(item = 0, 1d, 2 - 2 * item / ({max_lag} + 1)) * {products}")
+    squared_sums = "aggregate(e, array(0d, 0d), (s, x) -> array(s[0] + x, s[1] + (s[0] + x) * (s[0] + x)))[1]"
+    statistic = let("e", centred("known"), f"try_divide({squared_sums}, size(e) * {long_run})")
+    return let("known", f"array_compact({values})", f"if({extent('known')} > {flat_within}d, {statistic}, 0d)")

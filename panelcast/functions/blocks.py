@@ -9,7 +9,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -22,16 +22,16 @@ BLOCK_STEPS = 32768
 
 def blockwise(
     kernel: Callable[..., dict],
-    inputs: Sequence[Column | str],
+    inputs: Sequence[str],
     returns: str,
     where: Column | None = None,
     **options,
 ) -> Column:
     """Return the struct column that `kernel(block, **options)` computes; null where `where` is not true.
 
-    The block has one array attribute per input, with lists padded by zeros, and `n`, the lengths of the
-    first input. The kernel gives one array per field of `returns`; a pair (array, lengths) cuts each
-    row to its own length.
+    `inputs` are column names or aliased SQL expressions. The block has an array attribute for each, with
+    lists padded by zeros, and `n`, the lengths of the first. The kernel gives one array per field of
+    `returns`; a pair (array, lengths) cuts each row to its own length.
     """
     schema = StructType.fromDDL(returns)
     arrow_type = to_arrow_type(schema)
@@ -50,12 +50,20 @@ def blockwise(
         return pa.concat_arrays(parts).take(places)
 
     run.__name__ = kernel.__name__.lstrip("_")
-    argument = F.struct(*(F.col(c).alias(c.rpartition(".")[2]) if isinstance(c, str) else c for c in inputs))
+    argument = F.expr(f"struct({', '.join(inputs)})")
     argument = argument if where is None else F.when(where, argument)
     # The kernels are deterministic; saying otherwise keeps the optimiser from copying the call into filters.
     return F.arrow_udf(run, schema).asNondeterministic()(argument)
 
 
+def with_fields(rows: DataFrame, record: Column) -> DataFrame:
+    """Add the fields of a `blockwise` result as columns of their own.
+
+    Records are unpacked at once because Spark 4.1 can lose columns when it prunes nested fields below a generator.
+    """
+    return rows.withColumn("_record", record).select(*rows.columns, "_record.*")
+
+
 def _blocks(batch: pa.StructArray):
     """Yield the positions and lengths of rows that have a similar length and number of gaps."""
     rows = np.flatnonzero(batch.is_valid().to_numpy(zero_copy_only=False))

@@ -1,8 +1,8 @@
-"""Two DataFrame idioms that the operators share."""
+"""DataFrame idioms that the operators share."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,11 +16,21 @@ def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     return joined.drop(*twins.values())
 
 
-def computed_once(rows: DataFrame, *names: str) -> DataFrame:
-    """Keep later filters on the named columns from being pushed below the projections that compute them.
+def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column so that it is computed once per row, however it is used later.
 
-    Spark pushes a filter down by copying the columns' expressions into it, which doubles the work and,
-    through a chain of projections, grows exponentially. A generator of exactly one row stops that.
+    Spark copies a projected expression into later filters and lambdas, where it would run again, even once
+    per array element. The output of a generator, here of exactly one row, is left alone.
     """
-    others = [name for name in rows.columns if name not in names]
-    return rows.select(*others, F.inline(F.array(F.struct(*names))))
+    return rows.select("*", F.explode(F.array(value)).alias(name))
+
+
+def first_dates(rows: DataFrame, *names: str) -> list[Column]:
+    """Run a query and return dates of its first row as literals, which filters can push down; nulls if it has none."""
+    first = rows.limit(1).select(*map(F.unix_date, names)).first() or [None] * len(names)
+    return [F.date_from_unix_date(F.lit(days)) for days in first]
+
+
+def latest_date(rows: DataFrame, name: str) -> Column:
+    """Return the latest value of a date column as a literal."""
+    return first_dates(rows.agg(F.max(name).alias(name)), name)[0]

@@ -13,13 +13,13 @@ from panelcast.sources.workspace import materialize
 def save_models(panel: DataFrame, layout: Layout, path: str, min_rows: int = 10) -> DataFrame:
     """Fit automatic ARIMA models and store them, with the last date each was `trained_through`. Returns the table."""
     fitted = arima.fit_models(panel, layout, min_rows=min_rows)
-    return write_table(arima.model_table(fitted, layout), path)
+    return write_table(arima.model_table(fitted), path)
 
 
 def forecast_from_models(panel: DataFrame, layout: Layout, path: str, horizon: int = HORIZON) -> DataFrame:
     """Forecast the weeks after each series' last with its stored model, unchanged, taking all its weeks into account."""
     fitted = arima.attach_models(panel, layout, panel.sparkSession.read.parquet(path))
-    return arima.predict(fitted, layout, horizon).select(*layout.keys, layout.date, "model.trained_through", FORECAST)
+    return arima.predict(fitted, layout, horizon).select(*layout.keys, layout.date, "trained_through", FORECAST)
 
 
 def forecast_pooled(panel: DataFrame, layout: Layout, model_path: str, horizon: int = HORIZON) -> DataFrame:

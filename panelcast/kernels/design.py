@@ -30,6 +30,11 @@ def orthonormalize(columns, sizes=None):
     return basis, work[:, :, width:]
 
 
+def regressors(block):
+    """Return `block.x` as (series, regressor, time), also if there are no regressors."""
+    return block.x.reshape(*block.x.shape[:2], block.y.shape[1])
+
+
 def gap_indicators(block):
     """Return one 0/1 column for each unknown week; `block.gaps` counts their positions from 1."""
     return 1.0 * (block.gaps[:, :, None] == np.arange(1, block.y.shape[1] + 1))
@@ -46,7 +51,7 @@ class DifferencedRegression:
     def __init__(self, block, with_constant, period):
         self.n_gaps = n_gaps = block.gaps.shape[1]
         ones = truncate(np.ones_like(block.y), block.n)
-        terms = np.concatenate([ones[:, None], block.x.mT], axis=1)
+        terms = np.concatenate([ones[:, None], regressors(block)], axis=1)
         terms *= orthonormalize(terms)[0].any(axis=2, keepdims=True)
         levels = np.concatenate([gap_indicators(block), terms, block.y[:, None]], axis=1)
         sizes = np.linalg.norm(levels, axis=2)
@@ -56,8 +61,8 @@ class DifferencedRegression:
         basis, self.to_basis = orthonormalize(changes[:, :-1], sizes[:, :-1])
         self.kept = basis.any(axis=2)
         self.n_obs = self.length - self.kept[:, :n_gaps].sum(axis=1)
-        regressors = self.kept[:, n_gaps + 1 :]
-        regressors &= regressors.cumsum(axis=1) <= (self.n_obs - RESERVED_OBSERVATIONS)[:, None]
+        slopes = self.kept[:, n_gaps + 1 :]
+        slopes &= slopes.cumsum(axis=1) <= (self.n_obs - RESERVED_OBSERVATIONS)[:, None]
         self.n_params = self.kept[:, n_gaps:].sum(axis=1) + 1
         basis = basis * self.kept[:, :, None]
 

@@ -32,18 +32,16 @@ def autocovariance(model, period, lags):
 
 def durbin_levinson(covariances, n):
     """Return the prediction-error filter of order n − 1, its error variance and the log determinant."""
-    order = n.max() - 1
-    descending = covariances[:, order:0:-1].copy()
-    predictor = np.zeros((len(n), order + 1))
-    predictor[:, 0] = 1.0
-    variances = np.tile(covariances[:, 0] * (1.0 + NUGGET), (order + 1, 1))
-    inside = 1.0 * (np.arange(order + 1)[:, None] < n)
-    for t in range(1, order + 1):
-        unexplained = np.vecdot(predictor[:, :t], descending[:, order - t :]) * inside[t]
+    by_lag = covariances[:, : n.max()].T.copy()
+    predictor, variances = np.zeros_like(by_lag), by_lag * (1.0 + NUGGET)
+    predictor[0] = 1.0
+    inside = 1.0 * (np.arange(len(by_lag))[:, None] < n)
+    for t in range(1, len(by_lag)):
+        unexplained = np.einsum("ij,ij->j", predictor[:t], by_lag[t:0:-1]) * inside[t]
         partial = unexplained / variances[t - 1]
-        predictor[:, 1 : t + 1] -= partial[:, None] * predictor[:, t - 1 :: -1]
+        predictor[1 : t + 1] -= np.einsum("ij,j->ij", predictor[t - 1 :: -1], partial)
         variances[t] = variances[t - 1] - partial * unexplained
-    return predictor, variances[-1], (np.log(variances) * inside).sum(axis=0)
+    return predictor.T.copy(), variances[-1], (np.log(variances) * inside).sum(axis=0)
 
 
 class Covariance:

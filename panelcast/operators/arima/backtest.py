@@ -31,7 +31,6 @@ def backtest(panel: DataFrame, layout: Layout, folds: int = 3, horizon: int = HO
     tests = folded.where(F.col("step").between(1, horizon)).select(
         *by_fold.keys, "step", layout.date, *known_ahead, F.col(layout.target).alias("actual")
     )
-    fitted = fit_models(folded.where("step < 1"), by_fold, min_rows=min_rows).where(F.size("series.y") >= min_rows)
-    naive = F.element_at("series.y", -1).alias("naive")
-    steps = predict(fitted.select("*", naive), by_fold, horizon, future=tests)
+    fitted = fit_models(folded.where("step < 1"), by_fold, min_rows=min_rows).where(F.size("series_y") >= min_rows)
+    steps = predict(fitted, by_fold, horizon, future=tests).withColumnRenamed("last_value", "naive")
     return steps.select(*by_fold.keys, "step", layout.date, "actual", "naive", FORECAST)

@@ -3,67 +3,79 @@
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from panelcast.functions.blocks import blockwise
+from panelcast.functions.blocks import blockwise, with_fields
 from panelcast.functions.frames import join_keys
 from panelcast.kernels.arma import fit_exact
 from panelcast.kernels.design import DifferencedRegression
 from panelcast.layout import Layout
-from panelcast.operators.arima.packing import SERIES_INPUTS, identify_series, pack_series
-from panelcast.operators.arima.pinned import COEFFICIENTS, Orders, named_coefficients, pack_pinned, pinned_candidate
+from panelcast.operators.arima.pinned import (
+    COEFFICIENTS,
+    Orders,
+    named_coefficients,
+    pinned_candidate,
+    with_pinned_differencing,
+)
 from panelcast.operators.arima.search import propose_candidates, stable_models
+from panelcast.operators.packing import SERIES_COLUMNS, SERIES_INPUTS, pack_series
+from panelcast.operators.stationarity import with_differencing
 
 ESTIMATES = (
-    f"d int, sd int, {COEFFICIENTS}, constant double, beta array<double>, "
+    f"{COEFFICIENTS}, constant double, beta array<double>, "
     "sigma2 double, loglik double, aicc double, n_params int, n_obs int"
 )
-DEVIANCE_TOLERANCE = 1e-3
+# Deviance that a fit may leave ungained: nothing that matters to AICc, and next to nothing for pinned orders.
+CHOICE_TOLERANCE = 1e-2
+PINNED_TOLERANCE = 1e-6
 
 
 def fit_models(panel: DataFrame, layout: Layout, orders: Orders | None = None, min_rows: int = 2) -> DataFrame:
     """Fit every series of a panel, with the given `orders` or else with orders chosen by AICc.
 
-    Returns the keys, the packed `series` and its `model`. The model's `status` is 'constant', or else
-    'too_short' under `min_rows` known values, and both leave its other fields null; or it is 'ok'. AR
+    Returns the packed series with `status`, `d`, `sd` and the `ESTIMATES`. The status is 'constant', or else
+    'too_short' under `min_rows` known values, and both leave the rest null; or it is 'ok'. AR
     polynomials subtract their coefficients and MA polynomials add them, `constant` is null if unused, and
     `beta` is 0 for a regressor that cannot be estimated. A week with a null value counts as unknown.
     """
+    return fit_packed(pack_series(panel, layout), layout, orders, min_rows)
+
+
+def fit_packed(packed: DataFrame, layout: Layout, orders: Orders | None = None, min_rows: int = 2) -> DataFrame:
+    """Do what `fit_models` does, for series that are already packed."""
     period, fittable = layout.period, F.col("status") == "ok"
     if orders is None:
-        series, space = identify_series(panel, layout), stable_models(period)
-        candidates, tolerance = propose_candidates(period, fittable), DEVIANCE_TOLERANCE
+        series, space = with_differencing(packed, layout), stable_models(period)
+        candidates, tolerance = propose_candidates(period, fittable), CHOICE_TOLERANCE
     else:
-        series, space = pack_pinned(panel, layout, orders), orders.space(period)
-        candidates, tolerance = pinned_candidate(orders, period, fittable), DEVIANCE_TOLERANCE**2
+        series, space = with_pinned_differencing(packed, orders), orders.space(period)
+        candidates, tolerance = [pinned_candidate(orders, period, fittable)], PINNED_TOLERANCE
         min_rows = max(min_rows, orders.min_rows(period))
 
     status = (
-        F.when(F.array_min("series.y") == F.array_max("series.y"), "constant")
-        .when(F.size("series.y") - F.size("series.gaps") < min_rows, "too_short")
+        F.when(F.array_min("series_y") == F.array_max("series_y"), "constant")
+        .when(F.size("series_y") - F.size("series_gaps") < min_rows, "too_short")
         .otherwise("ok")
     )
-    proposed = series.withColumn("status", status).withColumn("candidates", candidates)
-    proposed = proposed.select("*", F.posexplode("candidates").alias("preference", "candidate"))
-    inputs = [*SERIES_INPUTS, "d", "sd", "candidate.orders", "candidate.with_constant", "candidate.start"]
+    numbered = "transform(candidates, (c, preference) -> struct(c.orders, c.with_constant, c.start, preference))"
+    proposed = series.withColumn("status", status).withColumn("candidates", F.array(*candidates))
+    proposed = proposed.selectExpr("*", f"inline({numbered}) AS (orders, with_constant, start, preference)")
+    inputs = [*SERIES_INPUTS, "d", "sd", "orders", "with_constant", "start"]
     estimates = blockwise(_estimate, inputs, ESTIMATES, fittable, space=space, period=period, tolerance=tolerance)
-    by_aicc = Window.partitionBy(*layout.keys).orderBy(F.round("estimates.aicc", 2), "preference")
-    return (
-        proposed.withColumn("estimates", estimates)
-        .withColumn("rank", F.row_number().over(by_aicc))
-        .where("rank = 1")
-        .select(*layout.keys, "series", F.struct("status", "estimates.*").alias("model"))
-    )
+    by_aicc = Window.partitionBy(*layout.keys).orderBy(F.round("aicc", 2), "preference")
+    chosen = with_fields(proposed, estimates).withColumn("rank", F.row_number().over(by_aicc)).where("rank = 1")
+    differencing = [F.when(fittable, F.col(name)).alias(name) for name in ("d", "sd")]
+    return chosen.select(*packed.columns, "status", *differencing, *StructType.fromDDL(ESTIMATES).names)
 
 
-def model_table(fitted: DataFrame, layout: Layout) -> DataFrame:
-    """Return fitted models as flat rows, to be inspected or stored, with the last date each was `trained_through`."""
-    return fitted.select(*layout.keys, "model.*", F.element_at("series.dates", -1).alias("trained_through"))
+def model_table(fitted: DataFrame) -> DataFrame:
+    """Return fitted models without their data, to be stored, with the last date each was `trained_through`."""
+    return fitted.withColumn("trained_through", F.element_at("series_dates", -1)).drop(*SERIES_COLUMNS)
 
 
 def attach_models(panel: DataFrame, layout: Layout, models: DataFrame) -> DataFrame:
     """Pair the rows of a `model_table` with their series as it is now, in the form that `fit_models` gives."""
-    model = F.struct(*(name for name in models.columns if name not in layout.keys)).alias("model")
-    return join_keys(pack_series(panel, layout), models.select(*layout.keys, model), layout.keys)
+    return join_keys(pack_series(panel, layout), models, layout.keys)
 
 
 def _estimate(block, space, period, tolerance):
@@ -74,8 +86,6 @@ def _estimate(block, space, period, tolerance):
     constant, beta = regression.coefficients(weights)
     n_arma = block.orders.sum(axis=1)
     return {
-        "d": block.d,
-        "sd": block.sd,
         **named_coefficients(space, partials, block.orders),
         "constant": np.ma.masked_array(constant, ~block.with_constant),
         "beta": beta + 0.0,

@@ -25,21 +25,21 @@ def estimate_missing_weeks(panel: DataFrame, layout: Layout, horizon: int = HORI
     fitted = fit_models(_with_unknown_weeks(known, layout, min_known), layout)
 
     cycle_days = 7 * layout.period
-    gaps = f"""transform(series.gaps, (t, i) -> struct(
-        'gap' AS kind, series.dates[t - 1] AS week, projection.gap_errors[i] AS error,
-        int(coalesce(datediff(get(series.dates, t - 1 + {layout.period}), series.dates[t - 1]) div {cycle_days}, 1))
+    gaps = f"""transform(series_gaps, (t, i) -> struct(
+        'gap' AS kind, series_dates[t - 1] AS week, gap_errors[i] AS error,
+        int(coalesce(datediff(get(series_dates, t - 1 + {layout.period}), series_dates[t - 1]) div {cycle_days}, 1))
             AS cycles))"""
     future = f"""transform(sequence(1, {horizon}), step -> struct(
-        'future' AS kind, date_add(element_at(series.dates, -1), 7 * step) AS week,
-        projection.errors[step - 1] AS error, 1 AS cycles))"""
+        'future' AS kind, date_add(last_date, 7 * step) AS week,
+        future_errors[step - 1] AS error, 1 AS cycles))"""
     weeks = (
         with_projection(fitted, layout, horizon)
-        .select(*layout.keys, "model.beta", "_last_value", F.inline(F.expr(f"concat({gaps}, {future})")))
+        .select(*layout.keys, "beta", "last_value", F.inline(F.expr(f"concat({gaps}, {future})")))
         .withColumn("cycle", F.explode(F.sequence(F.lit(0), F.col("cycles") - 1)))
         .withColumn(layout.date, F.date_add("week", F.col("cycle") * cycle_days))
         .withColumns(calendar_parts(layout.date))
     )
-    value = F.coalesce(F.col("error") + weighted_sum(F.col("beta"), CALENDAR), "_last_value")
+    value = F.coalesce(F.col("error") + weighted_sum(F.col("beta"), CALENDAR), "last_value")
     return weeks.select(*layout.keys, layout.date, "kind", value.alias(FORECAST))
 
 

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from panelcast.functions.blocks import blockwise
 from panelcast.functions.numbers import FLAT_WITHIN
 from panelcast.kernels.arma import SIGNS, ModelSpace, conditional_filter, first_order_deviance, fit_conditional
-from panelcast.kernels.design import DifferencedRegression, gap_indicators, orthonormalize
+from panelcast.kernels.design import DifferencedRegression, gap_indicators, orthonormalize, regressors
 from panelcast.kernels.polynomials import divide, multiply, seasonal_product, truncate
 from panelcast.layout import Layout
-from panelcast.operators.arima.packing import SERIES_INPUTS, pack_series
 from panelcast.operators.arima.search import CANDIDATE
+from panelcast.operators.packing import SERIES_INPUTS, pack_series
 
 FACTORS = ("ar", "ma", "sar", "sma")
 COEFFICIENTS = ", ".join(f"{factor} array<double>" for factor in FACTORS)
@@ -55,14 +55,14 @@ class Orders:
         return ModelSpace(period, max(*self.arma, 1), [BOUND, BOUND, SEASONAL_AR_BOUND, BOUND])
 
 
-def pack_pinned(panel: DataFrame, layout: Layout, orders: Orders) -> DataFrame:
-    """Return `pack_series` with the given differencing orders as `d` and `sd`."""
-    return pack_series(panel, layout).withColumns({"d": F.lit(orders.d), "sd": F.lit(orders.sd)})
+def with_pinned_differencing(packed: DataFrame, orders: Orders) -> DataFrame:
+    """Add the given differencing orders to packed series, as `d` and `sd`."""
+    return packed.selectExpr("*", f"{orders.d} AS d", f"{orders.sd} AS sd")
 
 
 def pinned_candidate(orders: Orders, period: int, where: Column) -> Column:
-    """Return an array of the one candidate with these orders, with starting values for the row's `series`."""
-    return F.array(blockwise(_start, [*SERIES_INPUTS, "d", "sd"], CANDIDATE, where, orders=orders, period=period))
+    """Return the candidate with these orders, with starting values for a packed row."""
+    return blockwise(_start, [*SERIES_INPUTS, "d", "sd"], CANDIDATE, where, orders=orders, period=period)
 
 
 def named_coefficients(space, partials, orders):
@@ -77,10 +77,11 @@ def fit_conditional_squares(panel: DataFrame, layout: Layout, orders: Orders, mi
     Returns the coefficient arrays, the sum of squares `css`, `sigma2` and `n_obs`. Regressors are taken
     out by ordinary least squares first. If differencing leaves nothing to explain, all results are 0.
     """
-    enough = F.size("series.dates") >= max(min_rows, orders.min_rows(layout.period))
+    enough = F.size("series_dates") >= max(min_rows, orders.min_rows(layout.period))
     returns = f"{COEFFICIENTS}, css double, sigma2 double, n_obs int"
     fit = blockwise(_conditional_squares, [*SERIES_INPUTS, "d", "sd"], returns, orders=orders, period=layout.period)
-    return pack_pinned(panel, layout, orders).where(enough).withColumn("fit", fit).select(*layout.keys, "fit.*")
+    packed = with_pinned_differencing(pack_series(panel, layout), orders)
+    return packed.where(enough).select(*layout.keys, fit.alias("fit")).select(*layout.keys, "fit.*")
 
 
 def fit_ar1_errors(panel: DataFrame, layout: Layout, min_rows: int = 20) -> DataFrame:
@@ -88,9 +89,9 @@ def fit_ar1_errors(panel: DataFrame, layout: Layout, min_rows: int = 20) -> Data
 
     Returns `rho`, `intercept`, `beta`, and the `last_date` and `last_error` from which to forecast.
     """
-    series = pack_series(panel, layout).where(F.size("series.dates") >= min_rows)
+    series = pack_series(panel, layout).where(F.size("series_dates") >= min_rows)
     fit = blockwise(_alternate, SERIES_INPUTS, "rho double, intercept double, beta array<double>, last_error double")
-    last_date = F.element_at("series.dates", -1).alias("last_date")
+    last_date = F.element_at("series_dates", -1).alias("last_date")
     return series.withColumn("fit", fit).select(*layout.keys, last_date, "fit.*")
 
 
@@ -132,7 +133,7 @@ def _conditional_squares(block, orders, period):
 
 
 def _alternate(block, max_passes=500, settled=1e-9):
-    levels = np.concatenate([np.ones_like(block.y)[:, None], block.x.mT, block.y[:, None]], axis=1)
+    levels = np.concatenate([np.ones_like(block.y)[:, None], regressors(block), block.y[:, None]], axis=1)
     known = truncate(1.0 - gap_indicators(block).sum(axis=1, keepdims=True), block.n)
     paired = known[..., 1:] * known[..., :-1]
     now, before = levels[..., 1:] * paired, levels[..., :-1] * paired

@@ -8,21 +8,22 @@ from numpy.fft import irfft, rfft
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.blocks import blockwise
+from panelcast.functions.blocks import blockwise, with_fields
 from panelcast.functions.dates import calendar_parts
 from panelcast.functions.frames import join_keys
 from panelcast.functions.numbers import or_zero, weighted_sum
 from panelcast.kernels import polynomials
-from panelcast.kernels.design import gap_indicators
+from panelcast.kernels.design import gap_indicators, regressors
 from panelcast.kernels.toeplitz import Covariance, autocovariance, fft_size
 from panelcast.layout import FORECAST, HORIZON, NOISE, SEED, Layout
 from panelcast.operators.arima.fitting import fit_models
-from panelcast.operators.arima.packing import SERIES_INPUTS
 from panelcast.operators.arima.pinned import FACTORS, Orders, fit_ar1_errors
+from panelcast.operators.packing import SERIES_COLUMNS, SERIES_INPUTS
 from panelcast.operators.series import forecast_steps, require_horizon, step_date
 from panelcast.operators.weekly import with_features
 
 EXPECTED_NOISE = 0.5
+_PROJECTION = ("future_errors", "std_errors", "gap_errors")
 
 
 def forecast(
@@ -55,30 +56,29 @@ def predict(
     `step`, and must hold any other regressor. A series without a model repeats its last value. Nothing is
     clipped at zero.
     """
-    projected = with_projection(fitted, layout, horizon).withColumn("last_date", F.element_at("series.dates", -1))
-    steps = projected.select("*", forecast_steps(horizon)).withColumn(layout.date, step_date(start))
-    steps = with_features(steps, layout.keys, seed, date=layout.date)
+    steps = with_projection(fitted, layout, horizon).select("*", forecast_steps(horizon))
+    steps = with_features(steps.withColumn(layout.date, step_date(start)), layout.keys, seed, date=layout.date)
     if future is not None:
         row = [*layout.keys, "step"]
         steps = join_keys(steps.drop(*set(future.columns) - set(row)), future, row, "left")
-    modelled = F.expr("projection.errors[step - 1]") + weighted_sum(F.col("model.beta"), layout.regressors)
-    value = F.when(F.col("model.status") == "ok", modelled).otherwise(F.col("_last_value"))
-    std_error = or_zero(F.expr("projection.std_errors[step - 1]"))
-    return steps.withColumns({FORECAST: value, "std_error": std_error}).drop("projection", "_last_value")
+    modelled = F.expr("future_errors[step - 1]") + weighted_sum(F.col("beta"), layout.regressors)
+    value = F.when(F.col("status") == "ok", modelled).otherwise(F.col("last_value"))
+    std_error = or_zero(F.expr("std_errors[step - 1]"))
+    return steps.withColumns({FORECAST: value, "std_error": std_error}).drop(*SERIES_COLUMNS, *_PROJECTION)
 
 
 def with_projection(fitted: DataFrame, layout: Layout, horizon: int) -> DataFrame:
-    """Add the `projection`: future `errors`, their `std_errors`, and the regression errors of the unknown weeks."""
-    model = [f"model.{field}" for field in ("d", "sd", *FACTORS, "beta", "sigma2")]
+    """Add the expected regression errors `future_errors` and `gap_errors`, the `std_errors`, and the series' end."""
     projection = blockwise(
         _project,
-        [*SERIES_INPUTS, *model, or_zero("model.constant").alias("constant")],
-        "errors array<double>, std_errors array<double>, gap_errors array<double>",
-        F.col("model.status") == "ok",
+        [*SERIES_INPUTS, "d", "sd", *FACTORS, "beta", "sigma2", "coalesce(constant, 0d) AS constant"],
+        ", ".join(f"{name} array<double>" for name in _PROJECTION),
+        F.col("status") == "ok",
         period=layout.period,
         horizon=require_horizon(horizon),
     )
-    return fitted.withColumns({"projection": projection, "_last_value": F.element_at("series.y", -1)})
+    ends = {"last_date": F.element_at("series_dates", -1), "last_value": F.element_at("series_y", -1)}
+    return with_fields(fitted, projection).withColumns(ends)
 
 
 def with_intervals(steps: DataFrame, levels: Sequence[int] = (80, 95)) -> DataFrame:
@@ -107,7 +107,7 @@ def forecast_with_ar1_errors(panel: DataFrame, layout: Layout, horizon: int = HO
 
 def _project(block, period, horizon):
     """Return the best linear estimates of the regression errors, given exactly the weeks that are known."""
-    pulses, errors = gap_indicators(block), block.y - np.matvec(block.x, block.beta)
+    pulses, errors = gap_indicators(block), block.y - np.vecmat(block.beta, regressors(block))
     levels = np.concatenate([pulses, errors[:, None]], axis=1)
     changes, length = polynomials.difference(levels, block.n, block.d, block.sd, period)
     changes[:, -1] = polynomials.truncate(changes[:, -1] - block.constant[:, None], length)
@@ -129,4 +129,4 @@ def _project(block, period, horizon):
     impulse_response = polynomials.divide(polynomials.steps_from(ma, 0, horizon), ar)
     std_errors = np.sqrt(block.sigma2[:, None] * np.cumsum(impulse_response**2, axis=1))
     gap_errors = np.matvec(pulses, errors), np.count_nonzero(block.gaps, axis=1)
-    return {"errors": future, "std_errors": std_errors, "gap_errors": gap_errors}
+    return {"future_errors": future, "std_errors": std_errors, "gap_errors": gap_errors}

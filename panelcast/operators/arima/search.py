@@ -5,13 +5,12 @@ from itertools import product
 
 import numpy as np
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from panelcast.functions.blocks import blockwise
 from panelcast.kernels.arma import ModelSpace, conditional_filter, first_order_deviance, fit_conditional
 from panelcast.kernels.design import DifferencedRegression
 from panelcast.kernels.toeplitz import fft_size
-from panelcast.operators.arima.packing import SERIES_INPUTS
+from panelcast.operators.packing import SERIES_INPUTS
 
 CANDIDATE = "orders array<int>, with_constant boolean, start array<array<double>>"
 
@@ -34,14 +33,14 @@ def stable_models(period: int) -> ModelSpace:
     return ModelSpace(period, max(MAX_ORDERS), [radius, radius, radius**period, radius**period])
 
 
-def propose_candidates(period: int, where: Column) -> Column:
-    """Return an array of candidates for the `series` of a row with orders `d` and `sd`.
+def propose_candidates(period: int, where: Column) -> list[Column]:
+    """Return the candidates, the simpler first, for a packed row with orders `d` and `sd`.
 
     One is the winner of the stepwise search. That search ranks by conditional squares, which misjudge
     a moving average near its bound, so the best model of at most one coefficient is entered as well.
     """
     inputs = [*SERIES_INPUTS, "d", "sd"]
-    return F.array(*(blockwise(kernel, inputs, CANDIDATE, where, period=period) for kernel in (_simplest, _stepwise)))
+    return [blockwise(kernel, inputs, CANDIDATE, where, period=period) for kernel in (_simplest, _stepwise)]
 
 
 def _constant_choices(block, period):

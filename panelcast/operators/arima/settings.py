@@ -4,22 +4,23 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.blocks import blockwise
+from panelcast.functions.blocks import blockwise, with_fields
 from panelcast.functions.frames import join_keys
 from panelcast.functions.numbers import FLAT_WITHIN, finite, or_zero
 from panelcast.kernels import polynomials
+from panelcast.kernels.design import regressors
 from panelcast.kernels.toeplitz import Covariance, autocovariance
 from panelcast.layout import FORECAST, HORIZON, Layout
-from panelcast.operators.arima.packing import pack_series
 from panelcast.operators.arima.pinned import FACTORS
 from panelcast.operators.arima.prediction import with_expected_value
 from panelcast.operators.arima.search import MIN_ROOT
+from panelcast.operators.packing import pack_series
 from panelcast.operators.series import spread
 
 SETTING = "setting_id"
 # With an autoregressive root nearer the unit circle, a stationary likelihood says nothing useful.
 MIN_STATIONARY_ROOT = 1.001
-_INPUTS = ("series.y", "series.x", "d", "sd", *FACTORS, "intercept", "beta")
+_INPUTS = ("series_y AS y", "series_x AS x", "d", "sd", *FACTORS, "intercept", "beta")
 
 
 def check_roots(settings: DataFrame, period: int) -> DataFrame:
@@ -42,7 +43,7 @@ def score_settings(settings: DataFrame, panel: DataFrame, layout: Layout) -> Dat
 
     Settings that are not stationary, have too few observations or leave no error to model are left out.
     """
-    n_obs = F.size("series.dates") - F.col("d") - layout.period * F.col("sd")
+    n_obs = F.size("series_dates") - F.col("d") - layout.period * F.col("sd")
     n_params = sum(map(F.size, FACTORS), F.lit(1))
     paired = _with_series(settings, panel, layout).withColumns({"n_obs": n_obs, "k": n_params}).where("n_obs > k + 1")
     returns = "usable boolean, sigma2 double, log_determinant double"
@@ -65,12 +66,12 @@ def run_settings(settings: DataFrame, panel: DataFrame, layout: Layout) -> DataF
     """
     wanted = settings.withColumn("horizon", F.coalesce("horizon", F.lit(HORIZON))).where("horizon >= 1")
     memory = F.size("ar") + F.col("d") + layout.period * (F.size("sar") + F.col("sd"))
-    paired = _with_series(wanted, panel, layout).withColumn("memory", memory).where("size(series.dates) > memory")
+    paired = _with_series(wanted, panel, layout).withColumn("memory", memory).where("size(series_dates) > memory")
     projection = blockwise(_recursion, [*_INPUTS, "memory", "horizon"], "errors array<double>", period=layout.period)
     steps = (
-        paired.withColumns({"projection": projection, "last_date": F.element_at("series.dates", -1)})
-        .select("*", F.posexplode("projection.errors").alias("_position", "error"))
-        .withColumn("step", F.col("_position") + 1)
+        with_fields(paired, projection)
+        .select("*", F.posexplode("errors").alias("_position", "error"))
+        .withColumns({"step": F.col("_position") + 1, "last_date": F.element_at("series_dates", -1)})
     )
     return with_expected_value(steps, layout).select(SETTING, "step", layout.date, FORECAST)
 
@@ -91,7 +92,7 @@ def _with_series(settings: DataFrame, panel: DataFrame, layout: Layout) -> DataF
 
 
 def _regression_errors(block):
-    return polynomials.truncate(block.y - block.intercept[:, None] - np.matvec(block.x, block.beta), block.n)
+    return polynomials.truncate(block.y - block.intercept[:, None] - np.vecmat(block.beta, regressors(block)), block.n)
 
 
 def _smallest_roots(block, period):

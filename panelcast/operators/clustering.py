@@ -5,7 +5,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.arrays import array_sum, centred
+from panelcast.functions.arrays import centred, total
+from panelcast.functions.frames import with_column_once
 from panelcast.functions.numbers import FLAT_WITHIN
 from panelcast.layout import SEED, Layout
 from panelcast.sources.workspace import materialize
@@ -18,34 +19,33 @@ MAX_STARTS = 10
 def monthly_profiles(panel: DataFrame, layout: Layout) -> DataFrame:
     """Return each series' twelve monthly means, standardised, as `profile`. Flat and incomplete ones are left out."""
     means = F.array(*(F.expr(f"avg(`{layout.target}`) FILTER (WHERE month = {month})") for month in MONTHS))
-    deviation = F.sqrt(array_sum(F.transform("profile", lambda value: value * value)) / len(MONTHS))
+    monthly = panel.groupBy(*layout.keys).agg(means.alias("means"))
     return (
-        panel.groupBy(*layout.keys)
-        .agg(means.alias("profile"))
-        .withColumn("profile", centred(F.col("profile")))
-        .withColumn("deviation", deviation)
-        .where(F.col("deviation") >= FLAT_WITHIN)
-        .select(*layout.keys, F.expr("transform(profile, value -> value / deviation) AS profile"))
+        with_column_once(monthly, "deviations", F.expr(centred("means")))
+        .withColumn("spread", F.expr(f"sqrt({total('deviations', 'item * item')} / {len(MONTHS)})"))
+        .where(F.col("spread") >= FLAT_WITHIN)
+        .select(*layout.keys, F.expr("zip_with(deviations, array_repeat(spread, 12), (a, b) -> a / b) AS profile"))
     )
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = SEED) -> DataFrame:
     """Add each profile's k-means `cluster_id` and its squared `distance` to that cluster's centre.
 
-    K-means runs until no centre moves, and starts afresh if a cluster ends up empty although there are
-    enough distinct profiles to fill it.
+    K-means runs until no centre moves, and starts afresh, with a more thorough seeding, if a cluster
+    ends up empty although there are enough distinct profiles to fill it.
     """
     profiles = materialize(profiles)
     fillable = profiles.select("profile").distinct().limit(clusters).count()
     if fillable == 0:
         return profiles.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
     for start in range(MAX_STARTS):
-        kmeans = KMeans(k=clusters, tol=1e-9, maxIter=MAX_ITERATIONS, seed=seed + start)
+        kmeans = KMeans(k=clusters, initSteps=2 + start, tol=1e-9, maxIter=MAX_ITERATIONS, seed=seed + start)
         model = kmeans.fit(profiles.select(array_to_vector("profile").alias("features")))
         if sum(size > 0 for size in model.summary.clusterSizes) == fillable:
             break
 
-    centres = F.lit([centre.tolist() for centre in model.clusterCenters()])
-    distances = F.transform(centres, lambda centre: array_sum(F.zip_with(centre, "profile", lambda a, b: (a - b) ** 2)))
+    centres = ", ".join(f"array({', '.join(f'{value}d' for value in centre)})" for centre in model.clusterCenters())
+    distance = total("zip_with(centre, profile, (a, b) -> a - b)", "item * item")
+    distances = F.expr(f"transform(array({centres}), centre -> {distance})")
     nearest = {"cluster_id": F.expr("int(array_position(_all, array_min(_all))) - 1"), "distance": F.array_min("_all")}
     return profiles.withColumn("_all", distances).withColumns(nearest).drop("_all")

@@ -5,22 +5,34 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.arrays import array_sum, autocorrelation, partial_autocorrelation
-from panelcast.functions.numbers import FLAT_WITHIN
+from panelcast.functions import arrays
+from panelcast.functions.frames import with_column_once
 from panelcast.layout import Layout
+from panelcast.operators.packing import pack_series
 from panelcast.operators.regression import without_exact_fits
-from panelcast.operators.series import pack_values, spread
+
+
+def _autocorrelations(packed: DataFrame, layout: Layout, deviations: str, max_lag: str) -> DataFrame:
+    """Return the length `n` and the `acf` per `lag` of an array of deviations that are not all 0.
+
+    The lagged products are generated and summed in compiled code, inside the series' own partition.
+    """
+    series = with_column_once(packed, "e", F.expr(deviations))
+    series = series.select(*layout.keys, "e", F.expr("size(e) AS n"), F.expr(f"{arrays.total('e', 'item * item')} AS ss"))
+    pairs = series.selectExpr("*", f"explode(sequence(1, {max_lag})) AS lag")
+    pairs = pairs.selectExpr("*", "posexplode(e) AS (t, value)").where("t >= lag")
+    return pairs.groupBy(*layout.keys, "n", "lag").agg(F.expr("sum(value * e[t - lag]) / first(ss) AS acf"))
 
 
 def correlogram(panel: DataFrame, layout: Layout, max_lag: int | None = None) -> DataFrame:
     """Return `acf` and `pacf` of each non-constant series per `lag`, up to one cycle unless told otherwise."""
-    series = pack_values(spread(panel, layout.keys), layout).where("array_max(y) > array_min(y)")
-    lags = F.least(F.lit(max_lag or layout.period), F.size("y") - 1)
-    both = F.arrays_zip(F.col("acf"), partial_autocorrelation(F.col("acf")).alias("pacf"))
+    packed = pack_series(panel, layout.with_regressors()).where(f"{arrays.extent('series_y')} > 0")
     return (
-        series.withColumn("acf", autocorrelation(F.col("y"), lags))
-        .select(*layout.keys, F.posexplode(both).alias("_position", "_both"))
-        .select(*layout.keys, (F.col("_position") + 1).alias("lag"), "_both.*")
+        _autocorrelations(packed, layout, arrays.centred("series_y"), f"least({max_lag or layout.period}, n - 1)")
+        .groupBy(*layout.keys)
+        .agg(F.expr("sort_array(collect_list(struct(lag, acf))).acf AS acf"))
+        .selectExpr("*", f"posexplode({arrays.partial_autocorrelations('acf')}) AS (place, pacf)")
+        .select(*layout.keys, F.expr("place + 1 AS lag"), F.expr("acf[place] AS acf"), "pacf")
     )
 
 
@@ -30,13 +42,13 @@ def ljung_box(panel: DataFrame, layout: Layout, level: float = 0.95, min_rows: i
     `q_stat` covers `lags` lags: a fifth of the series, and at most two cycles. Series that are short or
     that the regression fits exactly are left out.
     """
-    n, lags, most_lags = F.size("y").cast("double"), F.col("lags"), 2 * layout.period
-    series = pack_values(without_exact_fits(panel, layout), layout, "residual").where(n >= min_rows)
-    weighted = F.transform(autocorrelation(F.col("y"), lags), lambda acf, position: acf * acf / (n - position - 1))
+    most_lags = 2 * layout.period
+    packed = without_exact_fits(pack_series(panel, layout).where(f"size(series_y) >= {min_rows}"), layout)
     critical = ", ".join(f"{chi_squared_quantile(level, freedom)}d" for freedom in range(1, most_lags + 1))
     return (
-        series.withColumn("lags", F.least(F.lit(most_lags), (n / 5).cast("int")))
-        .select(*layout.keys, "lags", (n * (n + 2) * array_sum(weighted)).alias("q_stat"))
+        _autocorrelations(packed, layout, "residuals", f"least({most_lags}, int(n / 5))")
+        .groupBy(*layout.keys)
+        .agg(F.expr("max(lag) AS lags"), F.expr("sum(acf * acf * n * (n + 2) / (n - lag)) AS q_stat"))
         .withColumn("autocorrelated", F.expr(f"q_stat > element_at(array({critical}), lags)"))
     )
 

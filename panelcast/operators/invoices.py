@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.dates import MONTH_DAY_YEAR, parse_us_date, week_of, weeks_between
+from panelcast.functions.frames import latest_date
 from panelcast.functions.noise import fingerprint
 from panelcast.functions.numbers import finite, is_finite, or_zero, sum_money
 from panelcast.layout import STORES
@@ -42,12 +43,12 @@ def activity(lines: DataFrame) -> DataFrame:
     weeks = weekly_totals(lines, STORES.keys, sale_day())
     gaps = weeks.withColumn("gap", weeks_between(F.lag("date").over(STORES.in_time_order()), "date") - 1)
     stores = materialize(series_spans(gaps, STORES.keys, or_zero(F.max("gap")).alias("longest_gap")))
-    bounds = panel_bounds(stores)
+    start, latest = panel_bounds(stores)
     return stores.select(
         "*",
-        weeks_between("last_week", bounds.latest).alias("idle_weeks"),
-        (F.col("last_week") == bounds.latest).alias("active"),
-        bounds.start.alias("panel_start"),
+        weeks_between("last_week", latest).alias("idle_weeks"),
+        (F.col("last_week") == latest).alias("active"),
+        start.alias("panel_start"),
     )
 
 
@@ -77,7 +78,7 @@ def reconcile(lines: DataFrame) -> DataFrame:
             F.max(week).alias("last_week"),
         )
     )
-    active, dated = F.col("last_week") == stores.agg(F.max("last_week")).scalar(), F.col("dated_dollars")
+    active, dated = F.col("last_week") == latest_date(stores, "last_week"), F.col("dated_dollars")
     shares = {"inactive_dollars": F.when(active, 0.0).otherwise(dated), "panel_dollars": or_zero(F.when(active, dated))}
     return stores.withColumns(shares).drop("dated_dollars", "last_week")
 

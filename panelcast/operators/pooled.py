@@ -9,8 +9,8 @@ shuffle that follows carries one row per step and task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.functions.arrays import sweep, triangle
 from panelcast.layout import FORECAST, HORIZON, Layout
-from panelcast.operators.regression import cells, sweep
 from panelcast.operators.series import forecast_steps, in_date_order, spread, step_date
 
 LEVEL_WEEKS = 13
@@ -38,11 +38,11 @@ def train_pooled(series: DataFrame, layout: Layout, horizon: int = HORIZON) -> D
         .selectExpr("*", *_origin_terms())
         .selectExpr("*", f"explode(sequence(1, least({horizon}, size(dates) - origin))) AS step")
     )
-    variables = [*features.values(), f"{_mean('origin + step', 1)} - level"]
-    scaled = pairs.selectExpr("step", *(f"({value}) / scale AS _v{i}" for i, value in enumerate(variables)))
-    products = [F.expr(f"sum(_v{i} * _v{j}) AS {name}") for name, (i, j) in cells(len(features)).items()]
-    solved = sweep(scaled.groupBy("step").agg(*products), len(features))
-    return solved.selectExpr("step", *(f"_slope{i} AS {name}" for i, name in enumerate(features)))
+    variables = {**features, "outcome": f"{_mean('origin + step', 1)} - level"}
+    scaled = pairs.selectExpr("step", *(f"({value}) / scale AS {name}" for name, value in variables.items()))
+    products = scaled.groupBy("step").agg(F.expr(triangle(list(variables), "sum({} * {})".format)).alias("products"))
+    solved = products.selectExpr("step", f"element_at({sweep('products')}.swept, -1) AS weights")
+    return solved.selectExpr("step", *(f"weights[{i}] AS {name}" for i, name in enumerate(features)))
 
 
 def predict_pooled(series: DataFrame, layout: Layout, model: DataFrame, horizon: int = HORIZON) -> DataFrame:

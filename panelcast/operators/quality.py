@@ -2,22 +2,23 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.arrays import array_median
-from panelcast.functions.dates import calendar_parts, week_of
+from panelcast.functions.arrays import median
+from panelcast.functions.dates import calendar_parts
 from panelcast.functions.noise import uniform_draw
-from panelcast.functions.numbers import finite, is_constant, is_finite, or_zero
+from panelcast.functions.numbers import finite, is_constant, or_zero
 from panelcast.layout import NOISE, SEED, Layout
 from panelcast.operators.weekly import fill_weeks, weekly_totals
 
 
 def is_complete(layout: Layout) -> Column:
     """Tell whether a row's target and regressors are all present and finite."""
-    return reduce(and_, map(is_finite, (layout.target, *layout.regressors)))
+    finite_values = (f"abs(`{name}`) < double('inf')" for name in (layout.target, *layout.regressors))
+    return F.expr(f"({' AND '.join(finite_values)}) IS TRUE")
 
 
 def fail_for_series(layout: Layout, problem: str) -> Column:
@@ -85,7 +86,7 @@ def repair_panel(panel: DataFrame, layout: Layout, seed: int = SEED) -> DataFram
 
 
 def screen_series(panel: DataFrame, layout: Layout) -> DataFrame:
-    """Judge from each series' complete rows what a model could estimate: what varies, and if there is enough."""
+    """Tell from each series' complete rows what a model could estimate: what varies, and if there is enough."""
     marked = panel.withColumn("_complete", is_complete(layout))
     constant = {name: is_constant(F.when(F.col("_complete"), F.col(name))) for name in (layout.target, *layout.regressors)}
     constant_names = F.array(*(F.when(constant[name], name) for name in layout.regressors)).cast("array<string>")
@@ -124,7 +125,7 @@ def local_outliers(
     """
     neighbours = F.collect_list(layout.target).over(layout.in_time_order().rowsBetween(-reach, reach))
     levelled = panel.withColumn("_neighbours", neighbours).select(
-        *layout.keys, layout.date, layout.target, array_median(F.col("_neighbours")).alias("local_level")
+        *layout.keys, layout.date, layout.target, F.expr(median("_neighbours")).alias("local_level")
     )
     deviation, spread = F.col(layout.target) - F.col("local_level"), F.col("_spread")
     return (

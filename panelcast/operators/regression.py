@@ -1,129 +1,80 @@
-"""Ordinary least squares per series, in SQL.
-
-Spark aggregates each series' means and covariances, and a few projections then solve the normal
-equations by sweeping out one regressor after the other. A regressor that the earlier ones determine
-is skipped, so constant and collinear columns cause no failure.
-"""
+"""Ordinary least squares per series, in SQL: Spark aggregates the moments and `sweep` solves for the rest."""
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.frames import computed_once
-from panelcast.functions.numbers import FLAT_WITHIN, is_constant
+from panelcast.functions import arrays
+from panelcast.functions.frames import with_column_once
+from panelcast.functions.numbers import FLAT_WITHIN
 from panelcast.layout import NOISE, Layout
-from panelcast.operators.series import spread, with_time_index
+from panelcast.operators.packing import pack_series, unpack_weeks
 
-# Shares of a variable's variance below which what is left of it is rounding error.
-COLLINEAR = 1e-10
-EXACT_FIT = 1e-14
 # The 95% point of the chi-squared distribution with one degree of freedom.
 CHI_SQUARED_1 = 3.84
 
 
-def _cell(i: int, j: int) -> str:
-    return f"_s{min(i, j)}_{max(i, j)}"
-
-
-def cells(count: int) -> dict[str, tuple[int, int]]:
-    """Name the columns that hold a symmetric matrix over `count` regressors followed by the target."""
-    return {_cell(i, j): (i, j) for i, j in combinations_with_replacement(range(count + 1), 2)}
-
-
-def sweep(moments: DataFrame, count: int) -> DataFrame:
-    """Solve the normal equations held in the `cells` of each row.
-
-    Adds `_slope<i>`, which is 0 for a skipped regressor, and `_left<i>`, the target's moment that the first
-    i regressors leave unexplained. The regressors' cells end up as minus the inverse of their matrix.
-    """
-    target = _cell(count, count)
-    swept = moments.selectExpr("*", f"{target} AS _left0", *(f"{_cell(i, i)} AS _own{i}" for i in range(count)))
-    carried = [f"`{name}`" for name in swept.columns if name not in cells(count)]
-    for k in range(count):
-        scale = f"if({_cell(k, k)} > {COLLINEAR} * _own{k}, 1 / {_cell(k, k)}, 0d)"
-        updated = {}
-        for name, (i, j) in cells(count).items():
-            if k not in (i, j):
-                updated[name] = f"{name} - {_cell(i, k)} * {scale} * {_cell(j, k)}"
-            else:
-                updated[name] = f"-{scale}" if i == j else f"{name} * {scale}"
-        left = f"if({updated[target]} > {EXACT_FIT} * _left0, {updated[target]}, 0d) AS _left{k + 1}"
-        swept = swept.selectExpr(*carried, left, *(f"{value} AS {name}" for name, value in updated.items()))
-        carried.append(f"_left{k + 1}")
-    solved = computed_once(swept, *cells(count), *(f"_left{i}" for i in range(count + 1)))
-    return solved.selectExpr("*", *(f"{_cell(i, count)} + 0d AS _slope{i}" for i in range(count)))
-
-
-def _as_variables(rows: DataFrame, variables: Sequence[Column | str]) -> DataFrame:
-    return rows.withColumns(
-        {f"_v{i}": (F.col(v) if isinstance(v, str) else v).cast("double") for i, v in enumerate(variables)}
-    )
+def with_residuals(packed: DataFrame, layout: Layout) -> DataFrame:
+    """Add the array of `residuals` of each packed series' regression with an intercept; they are 0 in its gaps."""
+    count = len(layout.regressors)
+    columns = f"transform(series_x || array(series_y), c -> {arrays.centred('c')})"
+    effects = "".join(f" - _slopes[{i}] * _columns[{i}][t]" for i in range(count))
+    solved = with_column_once(packed, "_columns", F.expr(columns))
+    solved = with_column_once(solved, "_slopes", F.expr(arrays.sweep(arrays.cross_products("_columns"))).swept[count])
+    residuals = F.expr(f"transform(_columns[{count}], (y, t) -> y{effects})")
+    return with_column_once(solved, "residuals", residuals).drop("_columns", "_slopes")
 
 
-def _moments(count: int) -> dict[str, str]:
-    """Return the aggregates of the variables `_v<i>`; those of a constant variable are exact."""
-    flat = [f"min(_v{i}) = max(_v{i})" for i in range(count + 1)]
-    means = {f"_mean{i}": f"if({flat[i]}, min(_v{i}), avg(_v{i}))" for i in range(count + 1)}
-    covariances = {
-        name: f"if({flat[i]} OR {flat[j]}, 0d, covar_pop(_v{i}, _v{j}))" for name, (i, j) in cells(count).items()
-    }
-    return {"_n": "count(*)", **means, **covariances}
+def without_exact_fits(packed: DataFrame, layout: Layout) -> DataFrame:
+    """Return `with_residuals` for the series in which the regression leaves more than rounding error."""
+    return with_residuals(packed, layout).where(f"exists(residuals, r -> abs(r) > {FLAT_WITHIN}d)")
 
 
-def fit_groups(
-    rows: DataFrame, keys: Sequence[str], target: Column | str, regressors: Sequence[Column | str], *extra: Column
-) -> DataFrame:
-    """Regress complete rows per group, with an intercept: one row of `sweep` results and `extra` aggregates each."""
-    count = len(regressors)
-    moments = [F.expr(f"{value} AS {name}") for name, value in _moments(count).items()]
-    return sweep(_as_variables(rows, [*regressors, target]).groupBy(*keys).agg(*moments, *extra), count)
+def fitted_values(panel: DataFrame, layout: Layout) -> DataFrame:
+    """Return each row's `fitted` value and `residual` under its series' own regression."""
+    packed = with_residuals(pack_series(panel, layout), layout)
+    fitted = "(series_y[t] - residuals[t])"
+    return unpack_weeks(packed, layout, f"{fitted} AS fitted", f"series_y[t] - {fitted} AS residual")
 
 
-def with_residuals(panel: DataFrame, layout: Layout) -> DataFrame:
-    """Add each row's `fitted` value and `residual` under its series' own regression.
+def fit_groups(rows: DataFrame, keys: Sequence[str], variables: Sequence[str], *extra: Column) -> DataFrame:
+    """Regress the last of the `variables` on an intercept and the others, per group of complete rows.
 
-    A row takes no part if its target and regressors are all null. The moments are window aggregates,
-    so the panel is shuffled once and stays in date order for the steps that follow.
+    Returns the row count `n`, the variables' `means`, the `swept` covariances, the `unexplained` variances,
+    and any `extra` aggregates. Only partial moments are shuffled, so a group may be of any size.
     """
-    count, whole = len(layout.regressors), layout.whole_series()
-    moments = {f"_mean{i}": f"avg(_v{i})" for i in range(count + 1)}
-    moments |= {name: f"covar_pop(_v{i}, _v{j})" for name, (i, j) in cells(count).items()}
-    variables = _as_variables(panel, [*layout.regressors, layout.target])
-    solved = sweep(variables.withColumns({name: F.expr(value).over(whole) for name, value in moments.items()}), count)
-    effects = "".join(f" + _slope{i} * (_v{i} - _mean{i})" for i in range(count))
-    fitted = solved.select(*panel.columns, F.expr(f"if(_left0 = 0, _v{count}, _mean{count}{effects}) AS fitted"))
-    return fitted.withColumn("residual", F.col(layout.target) - F.col("fitted"))
-
-
-def without_exact_fits(panel: DataFrame, layout: Layout) -> DataFrame:
-    """Return `with_residuals` for the series in which the regression leaves more than rounding error."""
-    rows = with_residuals(spread(panel, layout.keys), layout)
-    largest = F.max(F.abs("residual")).over(layout.all_rows())
-    return rows.withColumn("_largest", largest).where(F.col("_largest") > FLAT_WITHIN).drop("_largest")
+    names = [f"`{name}`" for name in variables]
+    flat = {name: f"min({name}) = max({name})" for name in names}
+    means = ", ".join(f"if({flat[name]}, min({name}), avg({name}))" for name in names)
+    covariances = arrays.triangle(names, lambda a, b: f"if({flat[a]} OR {flat[b]}, 0d, covar_pop({a}, {b}))")
+    moments = rows.groupBy(*keys).agg(
+        F.expr("count(*) AS n"), F.expr(f"array({means}) AS means"), F.expr(f"{covariances} AS moments"), *extra
+    )
+    return moments.select("*", F.inline(F.array(F.expr(arrays.sweep("moments")))))
 
 
 def coefficient_table(panel: DataFrame, layout: Layout) -> DataFrame:
     """Return each series' `estimate` and classical `std_error` per `term`; both are null for a skipped one."""
     count = len(layout.regressors)
     places = range(count)
-    kept = [f"{_cell(i, i)} != 0" for i in places]
-    freedom = "_n - 1" + "".join(f" - int({is_kept})" for is_kept in kept)
-    intercept = f"_mean{count}" + "".join(f" - _slope{i} * _mean{i}" for i in places)
-    intercept_factor = "1" + "".join(f" - _mean{i} * _mean{j} * {_cell(i, j)}" for i in places for j in places)
+    kept = [f"swept[{i}][{i}] != 0" for i in places]
+    freedom = "n - 1" + "".join(f" - int({is_kept})" for is_kept in kept)
+    intercept = f"means[{count}]" + "".join(f" - swept[{count}][{i}] * means[{i}]" for i in places)
+    leverage = [f" - means[{i}] * means[{j}] * swept[{max(i, j)}][{min(i, j)}]" for i in places for j in places]
 
     def term(name: str, is_kept: str, estimate: str, variance_factor: str) -> Column:
-        std_error = f"sqrt(try_divide(_left{count}, {freedom}) * ({variance_factor}))"
         return F.struct(
             F.lit(name).alias("term"),
             F.expr(f"if({is_kept}, {estimate}, NULL) AS estimate"),
-            F.expr(f"if({is_kept}, {std_error}, NULL) AS std_error"),
+            F.expr(f"if({is_kept}, sqrt(scale * ({variance_factor})), NULL) AS std_error"),
         )
 
-    slopes = [term(name, kept[i], f"_slope{i}", f"-{_cell(i, i)}") for i, name in enumerate(layout.regressors)]
-    terms = F.array(term("intercept", "true", intercept, intercept_factor), *slopes)
-    return fit_groups(panel, layout.keys, layout.target, layout.regressors).select(*layout.keys, F.inline(terms))
+    terms = [term("intercept", "true", intercept, "1" + "".join(leverage))]
+    terms += [term(layout.regressors[i], kept[i], f"swept[{count}][{i}]", f"-swept[{i}][{i}]") for i in places]
+    fits = fit_groups(panel, layout.keys, [*layout.regressors, layout.target])
+    scale = F.expr(f"try_divide(unexplained[{count}], {freedom})")
+    return fits.withColumn("scale", scale).select(*layout.keys, F.inline(F.array(*terms)))
 
 
 def noise_effect(panel: DataFrame, layout: Layout, min_rows: int = 10) -> DataFrame:
@@ -134,11 +85,11 @@ def noise_effect(panel: DataFrame, layout: Layout, min_rows: int = 10) -> DataFr
     others = [name for name in layout.regressors if name != NOISE]
     repeats = F.count("*").over(Window.partitionBy(*layout.keys, NOISE))
     counted = panel.repartition(*layout.keys).withColumn("_repeats", repeats)
-    shared_weeks = F.count_if(F.col("_repeats") > 1).cast("int").alias("shared_weeks")
-    fits = fit_groups(counted, layout.keys, layout.target, [*others, NOISE], shared_weeks)
-    without, with_noise = (1 - F.try_divide(f"_left{used}", "_left0") for used in (len(others), len(others) + 1))
-    gain = (with_noise - without) * (F.col("_n") - len(others) - 2)
-    return fits.where(f"_left0 > 0 AND _n >= {min_rows}").select(
+    shared_weeks = F.expr("int(count_if(_repeats > 1)) AS shared_weeks")
+    fits = fit_groups(counted, layout.keys, [*others, NOISE, layout.target], shared_weeks)
+    without, with_noise = (F.expr(f"1 - unexplained[{len(others) + more}] / unexplained[0]") for more in (0, 1))
+    gain = (with_noise - without) * (F.col("n") - len(others) - 2)
+    return fits.where(f"unexplained[0] > 0 AND n >= {min_rows}").select(
         *layout.keys,
         "shared_weeks",
         without.alias("r2_without"),
@@ -154,20 +105,20 @@ def score_ar_orders(panel: DataFrame, layout: Layout, max_order: int = 5, min_ro
     level and on earlier changes: that is the same fit as on lagged levels, but stays accurate for a
     trending series. Series that some order fits exactly have no finite AICc and are left out.
     """
-    value = F.col(layout.target)
-    back = [value, *(F.lag(value, lag).over(layout.in_time_order()) for lag in range(1, max_order + 1))]
-    changes = {f"_change{lag}": back[lag] - back[lag + 1] for lag in range(max_order)}
-    rows = with_time_index(panel.withColumns({"_level": back[1], **changes}), layout).where(F.col("t") > max_order)
-    variance = F.when(is_constant(value), 0.0).otherwise(F.var_pop(value)).alias("_variance")
-    fits = fit_groups(rows, layout.keys, "_change0", ["_level", *list(changes)[1:]], variance)
-
-    left = ["_variance", *(f"least(_variance, _left{p})" for p in range(1, max_order + 1))]
-    aicc = "_n * (ln(2 * pi() * rss / _n) + 1) + 2 * (p + 2) + try_divide(2 * (p + 2) * (p + 3), _n - p - 3)"
+    lagged = [f"slice(changes, {max_order - lag}, n)" for lag in (*range(1, max_order), 0)]
+    variables = f"array(slice(series_y, {max_order}, n), {', '.join(lagged)})"
+    around_mean = arrays.let("c", f"slice(series_y, {max_order + 1}, n)", arrays.total(arrays.centred("c"), "item * item"))
+    unexplained = f"{arrays.sweep(arrays.cross_products('columns'))}.unexplained"
+    sums = arrays.let("ss", around_mean, f"transform({unexplained}, (v, p) -> if(p = 0, ss, least(v, ss)))")
+    aicc = "n * (ln(2 * pi() * rss / n) + 1) + 2 * (p + 2) + try_divide(2 * (p + 2) * (p + 3), n - p - 3)"
+
+    packed = pack_series(panel, layout.with_regressors()).where(F.size("series_y") >= max(min_rows, max_order + 1))
+    packed = packed.selectExpr("*", f"size(series_y) - {max_order} AS n", f"{arrays.differences('series_y')} AS changes")
+    packed = with_column_once(packed, "columns", F.expr(f"transform({variables}, c -> {arrays.centred('c')})"))
     return (
-        fits.withColumn("_rss", F.expr(f"transform(array({', '.join(left)}), v -> v * _n)"))
-        .where(f"_n + {max_order} >= {min_rows} AND array_min(_rss) >= 1e-4")
-        .withColumn("_aicc", F.expr(f"transform(_rss, (rss, p) -> {aicc})"))
-        .select(*layout.keys, "_aicc", F.posexplode("_rss").alias("p", "rss"))
-        .withColumns({"aicc": F.expr("_aicc[p]"), "chosen": F.expr("p + 1 = array_position(_aicc, array_min(_aicc))")})
-        .drop("_aicc")
+        with_column_once(packed, "sums", F.expr(sums))
+        .where("array_min(sums) >= 1e-4")
+        .selectExpr("*", f"transform(sums, (rss, p) -> {aicc}) AS scores")
+        .selectExpr("*", "array_position(scores, array_min(scores)) - 1 AS best", "posexplode(sums) AS (p, rss)")
+        .select(*layout.keys, "p", "rss", F.expr("scores[p] AS aicc"), F.expr("p = best AS chosen"))
     )

@@ -1,75 +1,60 @@
 """Trend, yearly pattern and seasonal strength by moving averages."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.functions import arrays
+from panelcast.functions.frames import with_column_once
 from panelcast.layout import Layout
-from panelcast.operators.series import with_time_index
+from panelcast.operators.packing import pack_series, unpack_weeks
 
 # Seasonal differencing pays off above this strength (Wang, Smith and Hyndman, 2006).
 STRONG_SEASON = 0.64
 
 
-def with_seasonal_means(panel: DataFrame, layout: Layout, value: str) -> DataFrame:
-    """Add the time index, the centred one-cycle mean `trend`, `detrended` and its `season_mean`.
-
-    The trend is null where its window is incomplete. For an even period the window's two outer rows
-    count half. Null values are left out of every mean.
-    """
-    ordered, period, reach = layout.in_time_order(), layout.period, layout.period // 2
-    inner_reach = (period - 1) // 2
-    shifted = {"_before": F.lag, "_after": F.lead}
-    rows = panel.withColumns(
-        {
-            "_inner": F.avg(value).over(ordered.rowsBetween(-inner_reach, inner_reach)),
-            **{name: shift(value, reach).over(ordered) for name, shift in shifted.items()},
-            "_far_date": F.lead(layout.date, reach).over(ordered),
-        }
-    )
-    outer = "(coalesce(_before, _inner) + coalesce(_after, _inner)) / 2"
-    mean = "_inner" if period % 2 else f"_inner + ({outer} - _inner) / {period}"
-    trend = F.expr(f"if(t > {reach} AND _far_date IS NOT NULL, {mean}, NULL)")
-    rows = with_time_index(rows, layout).select(
-        *panel.columns, "t", "season", trend.alias("trend"), (F.col(value) - trend).alias("detrended")
-    )
-    return rows.withColumn("season_mean", F.avg("detrended").over(Window.partitionBy(*layout.keys, "season")))
+def _with_detrended(packed: DataFrame, values: str, period: int) -> DataFrame:
+    """Add `detrended`, the values minus their centred one-cycle mean, which lacks half a cycle at each end."""
+    middle = f"slice({values}, {period // 2 + 1}, greatest(size({values}) - {period // 2 * 2}, 0))"
+    detrended = f"zip_with({middle}, {arrays.centred_means(values, period)}, (value, trend) -> value - trend)"
+    return with_column_once(packed, "detrended", F.expr(detrended))
 
 
 def decompose(panel: DataFrame, layout: Layout) -> DataFrame:
-    """Split series of at least two cycles into `trend`, a `seasonal` pattern that sums to 0, and `remainder`."""
-    first_cycle = F.when(F.col("t") <= layout.period, F.col("season_mean"))
-    rows = with_seasonal_means(panel, layout, layout.target).withColumns(
-        {"_n": F.count("*").over(layout.all_rows()), "_offset": F.avg(first_cycle).over(layout.all_rows())}
-    )
-    seasonal = F.col("season_mean") - F.col("_offset")
-    return rows.where(F.col("_n") >= 2 * layout.period).select(
-        *layout.keys,
-        layout.date,
-        "season",
-        "trend",
-        seasonal.alias("seasonal"),
-        (F.col("detrended") - seasonal).alias("remainder"),
+    """Split series of at least two cycles into `trend`, a `seasonal` pattern that sums to 0, and `remainder`.
+
+    Trend and remainder are null in the half cycle at each end.
+    """
+    period, reach = layout.period, layout.period // 2
+    packed = pack_series(panel, layout.with_regressors()).where(f"size(series_y) >= {2 * period}")
+    pattern = arrays.let("means", arrays.season_means("detrended", period), arrays.centred("means"))
+    packed = with_column_once(_with_detrended(packed, "series_y", period), "pattern", F.expr(pattern))
+    detrended, seasonal = f"get(detrended, t - {reach})", f"pattern[pmod(t - {reach}, {period})]"
+    return unpack_weeks(
+        packed,
+        layout,
+        f"t % {period} + 1 AS season",
+        f"series_y[t] - {detrended} AS trend",
+        f"{seasonal} AS seasonal",
+        f"{detrended} - {seasonal} AS remainder",
     )
 
 
-def strength_of_season(layout: Layout, value: str, flat_within: float) -> Column:
-    """Aggregate rows of `with_seasonal_means` to the share of the detrended variance that the seasons explain.
+def with_strength(packed: DataFrame, values: str, period: int, flat_within: float) -> DataFrame:
+    """Add the seasonal `strength` of an array in a packed row, and the seasonal differences `sd` it asks for.
 
-    It is null for a flat series, and for one of up to three cycles, where the means would mostly fit noise.
+    The strength is the share of the detrended variance that the season means explain. It is null for flat
+    values, and up to three cycles, where those means would mostly fit noise.
     """
-    unexplained = F.try_divide(F.var_pop(F.col("detrended") - F.col("season_mean")), F.var_pop("detrended"))
-    measurable = (F.count(value) > 3 * layout.period) & (F.max("detrended") - F.min("detrended") > flat_within)
-    return F.when(measurable, F.greatest(1 - unexplained, F.lit(0.0)))
-
-
-def seasonal_differences(strength: str = "strength") -> Column:
-    """Return how often to difference at the seasonal lag, 0 or 1."""
-    return F.when(F.col(strength) > STRONG_SEASON, 1).otherwise(0)
+    explained = arrays.total("sequence(0, size(z) - 1)", f"means[item % {period}] * z[item]")
+    share = arrays.let("means", arrays.season_means("z", period), f"{explained} / {arrays.total('z', 'item * item')}")
+    strength = f"least(greatest({arrays.let('z', arrays.centred('detrended'), share)}, 0d), 1d)"
+    measurable = f"size(series_y) - size(series_gaps) > {3 * period} AND {arrays.extent('detrended')} > {flat_within}d"
+    detrended = _with_detrended(packed, values, period)
+    scored = with_column_once(detrended, "strength", F.expr(f"if({measurable}, {strength}, NULL)"))
+    return scored.select(*packed.columns, "strength", F.expr(f"if(strength > {STRONG_SEASON}d, 1, 0) AS sd"))
 
 
 def measure_seasonality(panel: DataFrame, layout: Layout) -> DataFrame:
     """Return each series' length `n_obs`, seasonal `strength` and number of seasonal differences `sd`."""
-    strength = strength_of_season(layout, layout.target, flat_within=1e-6)
-    rows = with_seasonal_means(panel, layout, layout.target)
-    scored = rows.groupBy(*layout.keys).agg(F.count("*").cast("int").alias("n_obs"), strength.alias("strength"))
-    return scored.withColumn("sd", seasonal_differences())
+    scored = with_strength(pack_series(panel, layout.with_regressors()), "series_y", layout.period, flat_within=1e-6)
+    return scored.select(*layout.keys, F.size("series_y").alias("n_obs"), "strength", "sd")

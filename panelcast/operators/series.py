@@ -32,12 +32,6 @@ def regressor_vector(layout: Layout) -> Column:
     return F.array(*(F.col(name).cast("double") for name in layout.regressors)).cast("array<double>")
 
 
-def pack_values(panel: DataFrame, layout: Layout, value: str | None = None) -> DataFrame:
-    """Return one row per series with its `last_date` and, as `y`, the target or another column in date order."""
-    values = in_date_order(layout, F.col(value or layout.target).cast("double").alias("y"))
-    return panel.groupBy(*layout.keys).agg(F.max(layout.date).alias("last_date"), values["y"].alias("y"))
-
-
 def pack_records(panel: DataFrame, layout: Layout) -> DataFrame:
     """Return one row per series with its length `n_obs` and its `dates`, `values` and `regressors` in order."""
     weeks = in_date_order(layout, layout.target, regressor_vector(layout).alias("regressors"))

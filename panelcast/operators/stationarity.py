@@ -1,45 +1,47 @@
 """How often a series must be differenced (Hyndman and Khandakar, 2008)."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.arrays import differences, kpss_statistic
+from panelcast.functions.frames import with_column_once
 from panelcast.functions.numbers import FLAT_WITHIN
 from panelcast.layout import Layout
+from panelcast.operators.packing import pack_series
 from panelcast.operators.regression import with_residuals
-from panelcast.operators.seasonality import seasonal_differences, strength_of_season, with_seasonal_means
-from panelcast.operators.series import in_date_order, pack_values
+from panelcast.operators.seasonality import with_strength
 
 # The 5% critical value of the KPSS test for level stationarity.
 KPSS_CRITICAL = 0.463
-
-
-def _with_kpss(series: DataFrame, values: Column) -> DataFrame:
-    """Add `kpss`, the statistics after 0, 1 and 2 differences, and `d`, the first number that passes."""
-    levels = series.withColumn("_level", values).withColumn("_change", differences(F.col("_level")))
-    stages = F.array("_level", "_change", differences(F.col("_change")))
-    tested = levels.select(*series.columns, F.transform(stages, lambda v: kpss_statistic(v, FLAT_WITHIN)).alias("kpss"))
-    return tested.withColumn("d", F.expr(f"if(kpss[0] <= {KPSS_CRITICAL}, 0, if(kpss[1] <= {KPSS_CRITICAL}, 1, 2))"))
+MAX_DIFFERENCES = 2
 
 
 def kpss_tests(panel: DataFrame, layout: Layout) -> DataFrame:
-    """Return each series' KPSS statistics `kpss_0` to `kpss_2` and the number of differences `d` they call for."""
-    tested = _with_kpss(pack_values(panel, layout), F.col("y"))
-    return tested.select(*layout.keys, *(F.col("kpss")[d].alias(f"kpss_{d}") for d in range(3)), "d")
+    """Return the KPSS statistics `kpss_0` to `kpss_2` after that many differences, and the first `d` that passes."""
+    stages = f"array(series_y, {differences('series_y')}, {differences(differences('series_y'))})"
+    statistics = F.expr(f"transform({stages}, stage -> {kpss_statistic('stage', FLAT_WITHIN)})")
+    return with_column_once(pack_series(panel, layout.with_regressors()), "kpss", statistics).select(
+        *layout.keys,
+        *(F.expr(f"kpss[{d}] AS kpss_{d}") for d in range(MAX_DIFFERENCES + 1)),
+        F.expr(f"if(kpss[0] <= {KPSS_CRITICAL}d, 0, if(kpss[1] <= {KPSS_CRITICAL}d, 1, 2)) AS d"),
+    )
 
 
-def choose_differencing(panel: DataFrame, layout: Layout, *extra: Column) -> DataFrame:
-    """Return each series' seasonal `strength` and differencing orders `sd` and `d`, beside `extra` aggregates.
+def with_differencing(packed: DataFrame, layout: Layout) -> DataFrame:
+    """Add each packed series' seasonal `strength` and its differencing orders `sd` and `d`.
 
     Both tests run on the residuals of the regression, so what the regressors explain is not differenced
-    away. The seasonal decision comes first, and the unit-root tests see its outcome.
+    away. The seasonal decision comes first, and the unit-root tests see its outcome without the unknown weeks.
     """
-    rows = with_seasonal_means(with_residuals(panel, layout), layout, "residual")
-    series = rows.groupBy(*layout.keys).agg(
-        *extra,
-        in_date_order(layout, "residual")["residual"].alias("_residuals"),
-        strength_of_season(layout, "residual", FLAT_WITHIN).alias("strength"),
-    )
-    residuals = F.col("_residuals")
-    adjusted = F.when(F.col("sd") == 1, differences(residuals, layout.period)).otherwise(residuals)
-    return _with_kpss(series.withColumn("sd", seasonal_differences()), adjusted).drop("_residuals", "kpss")
+    seasonal = with_strength(with_residuals(packed, layout), "residuals", layout.period, FLAT_WITHIN)
+    known = "transform(residuals, (r, t) -> if(array_contains(series_gaps, t + 1), NULL, r))"
+    start = f"named_struct('d', 0, 'values', if(sd = 1, {differences(known, layout.period)}, {known}))"
+    fails = f"stage.d = passed AND {kpss_statistic('stage.values', FLAT_WITHIN)} > {KPSS_CRITICAL}d"
+    once_more = f"named_struct('d', stage.d + 1, 'values', {differences('stage.values')})"
+    last = f"aggregate(sequence(0, {MAX_DIFFERENCES - 1}), {start}, (stage, passed) -> if({fails}, {once_more}, stage))"
+    return with_column_once(seasonal, "d", F.expr(f"{last}.d")).drop("residuals")
+
+
+def choose_differencing(panel: DataFrame, layout: Layout) -> DataFrame:
+    """Return each series' keys with the columns of `with_differencing`."""
+    return with_differencing(pack_series(panel, layout), layout).select(*layout.keys, "strength", "sd", "d")

@@ -5,11 +5,10 @@ import math
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from panelcast.functions.blocks import blockwise
+from panelcast.functions.blocks import blockwise, with_fields
 from panelcast.layout import Layout
-from panelcast.operators.series import in_date_order, spread
+from panelcast.operators.packing import pack_series, unpack_weeks
 
 
 def stl(panel: DataFrame, layout: Layout, seasonal_window: int = 11, passes: int = 2) -> DataFrame:
@@ -20,24 +19,22 @@ def stl(panel: DataFrame, layout: Layout, seasonal_window: int = 11, passes: int
     """
     if seasonal_window < 3 or seasonal_window % 2 == 0:
         raise ValueError(f"seasonal_window must be odd and at least 3, not {seasonal_window}")
-    weeks = in_date_order(layout, F.col(layout.target).cast("double").alias("y"))
     parts = blockwise(
         _decompose,
-        ["weeks.y"],
-        "trend array<double>, seasonal array<double>",
+        ["series_y AS y"],
+        "trends array<double>, seasonals array<double>",
         period=layout.period,
         seasonal_window=seasonal_window,
         passes=passes,
     )
-    series = spread(panel, layout.keys).groupBy(*layout.keys).agg(weeks.alias("weeks")).withColumn("parts", parts)
-    rows = series.select(*layout.keys, "parts", F.posexplode("weeks").alias("t", "week")).select(
-        *layout.keys,
-        F.col("week.date").alias(layout.date),
-        F.col("week.y").alias(layout.target),
-        F.expr("parts.trend[t] AS trend"),
-        F.expr("parts.seasonal[t] AS seasonal"),
+    return unpack_weeks(
+        with_fields(pack_series(panel, layout.with_regressors()), parts),
+        layout,
+        f"series_y[t] AS `{layout.target}`",
+        "trends[t] AS trend",
+        "seasonals[t] AS seasonal",
+        "series_y[t] - trends[t] - seasonals[t] AS remainder",
     )
-    return rows.withColumn("remainder", F.col(layout.target) - F.col("trend") - F.col("seasonal"))
 
 
 def _decompose(block, period, seasonal_window, passes):
@@ -52,7 +49,7 @@ def _decompose(block, period, seasonal_window, passes):
                 seasonal = _pattern(values - trend, period, seasonal_window)
             trend = _loess(values - seasonal, trend_window, linear=True)
         trends[rows, :n], seasonals[rows, :n] = trend + level, seasonal
-    return {"trend": (trends, block.n), "seasonal": (seasonals, block.n)}
+    return {"trends": (trends, block.n), "seasonals": (seasonals, block.n)}
 
 
 def _pattern(detrended, period, window):

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.dates import add_weeks, calendar_parts, parse_iso_date, week_of, weeks_between
+from panelcast.functions.frames import first_dates, latest_date
 from panelcast.functions.noise import uniform_draw
 from panelcast.functions.numbers import finite, or_zero
 from panelcast.layout import NOISE, SEED
@@ -45,11 +46,9 @@ def series_spans(weekly: DataFrame, keys: Sequence[str], *extra: Column) -> Data
     )
 
 
-def panel_bounds(spans: DataFrame) -> Column:
-    """Return, as a scalar subquery, the `latest` week of any series and the earliest `start` of those that reach it."""
-    longest_active = F.struct("last_week", -F.unix_date("first_week"))
-    bounds = F.struct(F.max_by("first_week", longest_active).alias("start"), F.max("last_week").alias("latest"))
-    return spans.agg(bounds).scalar()
+def panel_bounds(spans: DataFrame) -> list[Column]:
+    """Return the weeks that a panel covers: the earliest of any series that reaches the latest, and that latest."""
+    return first_dates(spans.orderBy(F.desc("last_week"), "first_week"), "first_week", "last_week")
 
 
 def keep_active(weekly: DataFrame, keys: Sequence[str], week: Column) -> DataFrame:
@@ -77,8 +76,8 @@ def fill_weeks(weekly: DataFrame, keys: Sequence[str], start: Column | None = No
 def active_panel(weekly: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Return the zero-filled panel of the series with a row in the latest week, all over the same weeks."""
     weekly = materialize(weekly)
-    bounds = panel_bounds(series_spans(weekly, keys))
-    panel = fill_weeks(keep_active(weekly, keys, bounds.latest), keys, bounds.start)
+    start, latest = panel_bounds(series_spans(weekly, keys))
+    panel = fill_weeks(keep_active(weekly, keys, latest), keys, start)
     return panel.withColumns({name: or_zero(name) for name in weekly.columns if name not in (*keys, "date")})
 
 
@@ -94,7 +93,7 @@ def finished_weeks_panel(
     """Return a zero-filled panel that ends with the last finished week and starts where each series does."""
     with_last_day = {**measures, "_last_day": F.max("_day")}
     weekly = materialize(weekly_totals(rows.withColumn("_day", day), keys, F.col("_day"), with_last_day, week_start))
-    closing = weekly.agg(week_of(F.date_sub(F.max("_last_day"), 6), week_start)).scalar()
+    closing = week_of(F.date_sub(latest_date(weekly, "_last_day"), 6), week_start)
     finished = weekly.where(F.col("date") <= closing).select(*keys, "date", *measures)
     panel = fill_weeks(keep_active(finished, keys, closing), keys)
     return panel.withColumns({name: or_zero(name) for name in measures})

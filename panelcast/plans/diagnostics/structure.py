@@ -16,8 +16,7 @@ def regression_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regression_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each week's sales into what the regressors explain and the residual that the later tests run on."""
-    rows = regression.with_residuals(read_table(spark, data_dir, "store_weeks"), STORES)
-    return rows.select("store_number", "date", "fitted", "residual")
+    return regression.fitted_values(read_table(spark, data_dir, "store_weeks"), STORES)
 
 
 def noise_regressor_effect(spark: SparkSession, data_dir: str) -> DataFrame:

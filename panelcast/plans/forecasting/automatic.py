@@ -55,7 +55,7 @@ def forecast_with_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
     weeks = materialize(with_discounts(panel, promotions, layout))
     plans = weeks.where("step > 0").select("store_number", "step", "discount_pct")
     steps = arima.predict(arima.fit_models(weeks.where("step = 0"), layout), layout, future=plans)
-    lift = or_zero(F.element_at("model.beta", -1))
+    lift = or_zero(F.element_at("beta", -1))
     return steps.select("store_number", "date", "discount_pct", lift.alias("lift"), FORECAST)
 
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from panelcast.jobs.models import save_models
 from panelcast.layout import STORES
-from panelcast.operators.arima import Orders, fit_models
-from panelcast.operators.arima.pinned import fit_conditional_squares
+from panelcast.operators.arima.fitting import fit_packed
+from panelcast.operators.arima.pinned import Orders, fit_conditional_squares
 from panelcast.operators.arima.settings import check_roots, score_settings
+from panelcast.operators.packing import pack_series
 from panelcast.operators.regression import score_ar_orders, without_exact_fits
 from panelcast.sources.tables import read_table
 from panelcast.sources.workspace import new_run_folder
@@ -28,8 +29,8 @@ def arima_css_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arima_exact_ml_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a regression with ARMA(1,1) errors by exact maximum likelihood to every store that has errors to model."""
-    panel = without_exact_fits(read_table(spark, data_dir, "store_weeks"), STORES)
-    models = fit_models(panel, STORES, Orders(p=1, q=1, constant=True), min_rows=20).select("store_number", "model.*")
+    packed = without_exact_fits(pack_series(read_table(spark, data_dir, "store_weeks"), STORES), STORES)
+    models = fit_packed(packed, STORES, Orders(p=1, q=1, constant=True), min_rows=20)
     return models.where(F.col("status") == "ok").selectExpr(
         "store_number", "ar[0] AS ar", "ma[0] AS ma", "constant AS intercept", "beta", "sigma2", "loglik", "n_obs"
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.dates import add_weeks, week_of
-from panelcast.functions.frames import join_keys
+from panelcast.functions.frames import first_dates, join_keys, latest_date
 from panelcast.functions.noise import fingerprint
 from panelcast.functions.numbers import sum_money
 from panelcast.operators.invoices import sale_day
@@ -35,10 +35,10 @@ def close_weeks(lines: DataFrame, root: str, open_weeks: int = 2, every: str | N
 
     def handle(batch: DataFrame, number: int) -> None:
         previous = spark.read.schema("week date").parquet(f"{root}/clock/batch={number - 1}") if number else None
-        was_closed = F.expr(BEFORE_ALL_WEEKS) if previous is None else _literal_week(previous)
+        was_closed = F.expr(BEFORE_ALL_WEEKS) if previous is None else latest_date(previous, "week")
         entered = write_table(_ledger_rows(batch, was_closed, open_weeks), f"{root}/ledger/batch={number}")
         clock = entered.agg(F.greatest(F.max("closes"), was_closed).alias("week"))
-        now_closed = _literal_week(write_table(clock, f"{root}/clock/batch={number}"))
+        now_closed = latest_date(write_table(clock, f"{root}/clock/batch={number}"), "week")
 
         ledger = spark.read.schema(entered.schema).parquet(f"{root}/ledger")
         closing = ledger.where(F.col("late").isNull() & (F.col("week") > was_closed) & (F.col("week") <= now_closed))
@@ -51,11 +51,6 @@ def close_weeks(lines: DataFrame, root: str, open_weeks: int = 2, every: str | N
     return read_if_written(spark, f"{root}/closed", TOTALS_SCHEMA)
 
 
-def _literal_week(single_row: DataFrame) -> Column:
-    """Return the `week` of a one-row table as a literal, which Parquet readers can use to skip files."""
-    return F.date_from_unix_date(F.lit(single_row.select(F.unix_date("week")).first()[0]))
-
-
 def _ledger_rows(batch: DataFrame, was_closed: Column, open_weeks: int) -> DataFrame:
     """Reduce rows to their identity and the latest week that their arrival `closes`; `late` ones stay whole."""
     content = [F.col(name) for name in batch.columns if name != "loaded_at"]
@@ -73,7 +68,7 @@ def _ledger_rows(batch: DataFrame, was_closed: Column, open_weeks: int) -> DataF
 def _first_seen_late(entered: DataFrame, ledger: DataFrame, number: int) -> DataFrame:
     """Return the batch's late lines, once each, without those that were counted or diverted before."""
     late = entered.where("late IS NOT NULL")
-    oldest = _literal_week(late.agg(F.min("week").alias("week")))
+    (oldest,) = first_dates(late.orderBy("week"), "week")
     seen = ledger.where((F.col("week") >= oldest) & (F.col("late").isNull() | (F.col("batch") < number)))
     firsts = late.groupBy(*LINE).agg(F.min_by("late", "late.loaded_at").alias("late"))
     return join_keys(firsts, seen.select(*LINE).distinct(), LINE, "left_anti").select("late.*")

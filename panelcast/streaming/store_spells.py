@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.functions.frames import latest_date, with_column_once
 from panelcast.operators.invoices import sale_day
 from panelcast.sources.tables import read_if_written, write_table
 from panelcast.sources.workspace import materialize, new_run_folder
@@ -20,7 +21,7 @@ def track_spells(lines: DataFrame, root: str, max_pause_days: int = 28, every: s
     """
     # Sessions count one second per day, which keeps time zones out; the half second makes the limit inclusive.
     moment = F.timestamp_seconds(F.unix_date(sale_day()))
-    days = lines.select("store_number", F.explode(F.array(moment)).alias("moment"))
+    days = with_column_once(lines, "moment", moment)
     spell = F.session_window("moment", f"{max_pause_days}.5 seconds").alias("spell")
     spells = days.groupBy("store_number", spell).agg(F.count("*").alias("n_lines"))
     spells = spells.select(
@@ -32,7 +33,7 @@ def track_spells(lines: DataFrame, root: str, max_pause_days: int = 28, every: s
 
     def publish(all_spells: DataFrame, _: int) -> None:
         all_spells = materialize(all_spells)
-        pause = F.datediff(all_spells.agg(F.max("last_date")).scalar(), "last_date")
+        pause = F.datediff(latest_date(all_spells, "last_date"), "last_date")
         write_table(all_spells.withColumn("ongoing", pause <= max_pause_days), f"{root}/current")
 
     run_batches(spells, root, "complete", publish, every)
