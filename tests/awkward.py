@@ -10,6 +10,10 @@ import pyarrow.parquet as pq
 NAN, INF = float("nan"), float("inf")
 FIRST_SUNDAY = date(2020, 1, 5)
 HUGE_KEY = 2**62 + 1
+BAD_DATES = (
+    *(None, "", "N/A", " 1/7/2024", "1/7/2024 ", "1/7/2024\n", "1/7/2024 10:15", "1/7/24", "2024-01-07"),
+    *("001/7/2024", "\uff11/7/2024", "02/30/2024", "2/31/2024", "2/29/2023", "13/1/2024", "0/1/2024"),
+)
 
 _TYPES = {
     "text": pa.string(),
@@ -96,11 +100,12 @@ def invoice_lines() -> list[tuple]:
         add(text, store, int(rng.integers(-500, 30000)) / 100, min(loaded, datetime(2024, 3, 22, 3)), item=item)
 
     night = datetime(2024, 3, 19, 2)
-    bad_dates = [None, "", " 1/7/2024", "1/7/2024 ", "1/7/2024\n", "1/7/24", "2024-01-07", "02/30/2024", "2/29/2023"]
-    for text in [*bad_dates, "13/1/2024", "0/1/2024", "001/7/2024", "１/7/2024", "1/7/2024 10:15", "N/A"]:
+    for text in BAD_DATES:
         add(text, 7, 1.25, night)
         add(text, None, NAN, night)
     add("N/A", 99, 5.0, night)
+    for item in (3, 5, 6, None):
+        add("3/18/2024", 7, 1.0, night, item=item)
     for amount in (None, NAN, INF, -INF):
         add("3/18/2024", 40, amount, night, units=None)
     for amount in (1e15, 0.01, -1e15):
@@ -132,8 +137,8 @@ def export_lines() -> list[tuple]:
     files = {
         "plain.csv": ["Date,Store Number,Sale (Dollars)", *body],
         "mixed up.csv": [
-            '﻿SALE  (DOLLARS) ,"Note, ""long""",%, Store Number,"Date",Posted',
-            f'1,"{"a,\"\"" * 9000}",,2,12/31/2023,2024-01-01',
+            '\ufeffSALE  (DOLLARS) ,"Note, ""long""",%, Store Number,"Date",Posted',
+            '1,"' + 'a,""' * 9000 + '",,2,12/31/2023,2024-01-01',
             '2.5,"""",,3,12/31/2023,2024-02-29',
         ],
         "kinds.csv": ["a,b,c,d,e", f"1,2023-02-29,2024-01-01,{'1' * 19},1e3", "-2,2023-02-28,5,1,NA"],

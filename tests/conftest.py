@@ -39,3 +39,17 @@ def awkward_dir(tmp_path_factory) -> str:
 def data_dir(request) -> str:
     """Each of the two table folders in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def setting(spark):
+    """A function that changes a session setting for one test."""
+    changed = []
+
+    def change(name: str, value: str) -> None:
+        changed.append((name, spark.conf.get(name)))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in reversed(changed):
+        spark.conf.set(name, value)

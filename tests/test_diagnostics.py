@@ -6,7 +6,7 @@ from pytest import approx
 
 from panelcast.layout import STORES, Layout
 from panelcast.operators.correlation import chi_squared_quantile
-from panelcast.operators.regression import with_residuals
+from panelcast.operators.regression import fitted_values
 from panelcast.operators.seasonality import decompose
 from panelcast.operators.stl import stl
 from panelcast.plans.diagnostics import structure
@@ -45,7 +45,7 @@ def test_regression_residuals(spark, data_dir):
 
 
 def test_filtering_on_residuals_keeps_the_plan_small(spark, awkward_dir, capsys):
-    with_residuals(read_table(spark, awkward_dir, "store_weeks"), STORES).where("residual > 0").explain()
+    fitted_values(read_table(spark, awkward_dir, "store_weeks"), STORES).where("residual > 0").explain()
     assert len(capsys.readouterr().out) < 50_000
 
 

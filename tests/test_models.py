@@ -171,7 +171,7 @@ def test_settings_forecast_by_their_recursion(spark, data_dir):
 def fit(spark, series: dict, layout=PRODUCTS.with_regressors(), orders=None) -> dict:
     rows = [row for key, values in series.items() for row in panel_rows(key, values)]
     fitted = fit_models(spark.createDataFrame(rows, SCHEMAS["product_weeks"]), layout, orders)
-    return {model["unique_id"]: model for model in rows_of(model_table(fitted, layout))}
+    return {model["unique_id"]: model for model in rows_of(model_table(fitted))}
 
 
 def test_search_recognises_known_processes(spark):
