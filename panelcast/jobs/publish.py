@@ -43,5 +43,5 @@ def merge_runs(runs: DataFrame, root: str, horizon: int = HORIZON) -> DataFrame:
     accepted = append_new(complete, f"{root}/accepted", row)
     decided = newest_per_week(join_keys(accepted, complete, STORE_WEEK, "left_semi"))
     table = StoredTable(runs.sparkSession, root, CURRENT_SCHEMA, STORE_WEEK, by_quarter())
-    table.upsert(decided.withColumn("n_runs", F.col("n_runs").cast("int")))
+    table.upsert(decided)
     return table.read()

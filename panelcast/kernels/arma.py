@@ -17,6 +17,8 @@ from panelcast.kernels.toeplitz import Covariance, fft_size
 SIGNS = np.array([-1.0, 1.0, -1.0, 1.0])[:, None]
 # Series are faded to this share over one FFT length, which keeps a filter from wrapping around.
 FADE = 1e-5
+# Beyond this ratio of a spectrum's mean to its harmonic mean, doubles cannot carry the exact likelihood.
+MAX_CONDITION = 1e8
 
 
 class ModelSpace:
@@ -119,14 +121,22 @@ def fit_exact(space, regression, orders, start, tolerance):
     lowest, best_rss = np.full(len(start), np.inf), np.full(len(start), np.nan)
     best_weights = np.zeros(regression.columns.shape[:2])
 
-    def objective(partials, rows):
+    def spectrum(partials):
         ar, ma, backward = response(partials)
         density = (ma * ma.conj()).real / (ar * ar.conj()).real
+        return density, density.mean(axis=1) * (1.0 / density).mean(axis=1) > MAX_CONDITION, backward
+
+    start, doubtful = start.copy(), np.arange(len(start))
+    while len(doubtful := doubtful[spectrum(start[doubtful])[1]]):
+        start[doubtful] *= 0.95
+
+    def objective(partials, rows):
+        density, too_sharp, backward = spectrum(partials)
         covariance = Covariance(irfft(density), regression.length[rows])
         solved = covariance.solve(regression.columns[rows])
         gram = solved @ regression.columns[rows].mT
         weights, rss, deviance = regression.generalized_fit(gram, rows)
-        deviance += covariance.log_determinant
+        deviance = np.where(too_sharp, np.inf, deviance + covariance.log_determinant)
         better = deviance < lowest[rows]
         for best, current in ((lowest, deviance), (best_rss, rss), (best_weights, weights)):
             best[rows[better]] = current[better]

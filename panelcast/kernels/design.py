@@ -6,8 +6,9 @@ from panelcast.kernels.polynomials import difference, truncate
 
 # A column counts as determined by earlier ones when they leave less than this share of its size.
 DEPENDENT = 1e-9
-# An exact fit is given this much relative noise, so that its likelihood stays finite.
-NOISE_FLOOR = 1e-11
+# Residuals below the first share of a series' size are rounding error. Such an exact fit is given noise of
+# the second share instead, so that its likelihood stays finite.
+EXACT_FIT, NOISE_FLOOR = 1e-12, 1e-8
 # AICc needs two more observations than parameters, and the variance and the constant take two.
 RESERVED_OBSERVATIONS = 4
 
@@ -67,9 +68,10 @@ class DifferencedRegression:
         basis = basis * self.kept[:, :, None]
 
         self.ordinary_fit = np.matvec(basis, changes[:, -1])
-        self.residuals = changes[:, -1] - np.vecmat(self.ordinary_fit, basis)
+        residuals = changes[:, -1] - np.vecmat(self.ordinary_fit, basis)
+        exact = np.linalg.norm(residuals, axis=1) <= EXACT_FIT * sizes[:, -1]
+        self.residuals, self.least_rss = residuals * ~exact[:, None], exact * (NOISE_FLOOR * sizes[:, -1]) ** 2
         self.columns = np.concatenate([basis, self.residuals[:, None]], axis=1)
-        self.least_rss = (NOISE_FLOOR * np.where(sizes[:, -1] > 0, sizes[:, -1], 1.0)) ** 2
         gap_scales = (self.to_basis.diagonal(axis1=1, axis2=2) + ~self.kept)[:, :n_gaps]
         self.gap_volume = -2.0 * np.log(gap_scales).sum(axis=1)
 

@@ -16,7 +16,7 @@ def minimize(objective, start, free, curvature, tolerance):
     best = np.where(free, start, 0.0)
     rows = np.arange(len(best))
     lowest, slope = objective(best, rows)
-    slope, free = (slope * free)[:, used], free[:, used]
+    slope, free = np.where(free, np.nan_to_num(slope), 0.0)[:, used], free[:, used]
     identity = np.eye(used.sum())
     hessian = curvature[:, used][:, :, None] * identity
     reach = np.full(len(rows), 0.5)

@@ -111,7 +111,9 @@ def _start(block, orders, period):
     count, space = len(block.n), orders.space(period)
     regression = DifferencedRegression(block, orders.constant, period)
     if max(orders.p, orders.q) <= 1 and orders.sp == orders.sq == 0:
-        pairs = np.array(list(product(SCAN if orders.p else [0.0], SCAN if orders.q else [0.0])))
+        # The exact likelihood levels off at the bounds of ma, so a descent that starts there might stay.
+        ma_scan = np.r_[SCAN, -0.98, 0.98]
+        pairs = np.array(list(product(SCAN if orders.p else [0.0], ma_scan if orders.q else [0.0])))
         start = np.zeros((count, *space.limits.shape))
         start[:, :2, 0] = pairs[first_order_deviance(regression, pairs).argmin(axis=1)] * [-1, 1] / BOUND
     else:

@@ -9,23 +9,23 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.csv_text import normalized_name, split_fields, unless_missing, unquote
 from panelcast.functions.dates import parse_us_date
+from panelcast.functions.frames import with_column_once
 
 SALES_COLUMNS = ("date", "store_number", "sale_dollars")
+_BIGINT, _DOUBLE, _DATE, _STRING = range(4)
 
 
 def _headers(lines: DataFrame) -> DataFrame:
     """Return each file's `header_no` and `header` fields, which are null if their quoting is broken."""
     numbers = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
-    return lines.join(numbers, ["file_name", "line_no"], "left_semi").select(
-        "file_name",
-        F.col("line_no").alias("header_no"),
-        F.transform(split_fields(F.col("line")), unquote).alias("header"),
-    )
+    firsts = lines.join(numbers, ["file_name", "line_no"], "left_semi")
+    parsed = with_column_once(firsts, "header", F.transform(split_fields(F.col("line")), unquote))
+    return parsed.select("file_name", F.col("line_no").alias("header_no"), "header")
 
 
-def _records(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Return the lines below the header, with their file's columns from `headers` and their quoted `fields`."""
-    return lines.join(headers, "file_name").where("line_no > header_no").withColumn("fields", split_fields(F.col("line")))
+def _with_fields(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Give each line its file's columns from `headers`, and its `fields` with their quotes still on."""
+    return lines.join(headers, "file_name").withColumn("fields", split_fields(F.col("line")))
 
 
 def header_names(lines: DataFrame) -> DataFrame:
@@ -42,8 +42,7 @@ def column_types(lines: DataFrame) -> DataFrame:
     headers = _headers(lines).select("file_name", "header_no", F.array_size("header").alias("width"))
     fitting = F.when(F.array_size("fields") == F.col("width"), F.col("fields"))
     cells = (
-        lines.join(headers, "file_name")
-        .withColumn("fields", split_fields(F.col("line")))
+        _with_fields(lines, headers)
         .select("file_name", F.expr("line_no > header_no AS is_data"), F.posexplode(fitting).alias("index", "field"))
         .withColumn("value", F.when(F.col("is_data"), unless_missing(unquote(F.col("field")))))
         .withColumn("kind", _value_kind(F.col("value")))
@@ -64,9 +63,6 @@ def column_types(lines: DataFrame) -> DataFrame:
     return columns.select("file_name", "position", data_type.alias("data_type"), "n_values", n_missing.alias("n_missing"))
 
 
-_BIGINT, _DOUBLE, _DATE, _STRING = range(4)
-
-
 def _value_kind(value: Column) -> Column:
     is_day = value.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & value.try_cast("date").isNotNull()
     return (
@@ -90,7 +86,8 @@ def parse_sales(lines: DataFrame) -> DataFrame:
 
     headers = _headers(lines).withColumn("names", F.transform("header", normalized_name))
     headers = headers.select("file_name", "header_no", F.size("names").alias("width"), *map(only_place, SALES_COLUMNS))
-    texts = _records(lines, headers).select(
+    records = _with_fields(lines, headers).where("line_no > header_no")
+    texts = records.select(
         "file_name",
         "line_no",
         "line",

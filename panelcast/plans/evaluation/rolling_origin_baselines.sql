@@ -7,7 +7,8 @@ errors AS (
     FROM steps
 ),
 scores AS (
-    SELECT store_number, place, count(DISTINCT o)::INT AS n_origins, avg(abs(miss)) AS mae, sqrt(avg(miss ** 2)) AS rmse,
+    SELECT store_number, place, count(DISTINCT o)::INT AS n_origins,
+        avg(abs(miss)) AS mae, sqrt(avg(miss ** 2)) AS rmse,
         mae <= min(mae) OVER (PARTITION BY store_number) + 0.001 AS ties
     FROM errors
     GROUP BY store_number, place

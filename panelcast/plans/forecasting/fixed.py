@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.jobs.models import forecast_pooled
 from panelcast.layout import FORECAST, HORIZON, PRODUCTS, STORES
-from panelcast.operators.arima.prediction import forecast_with_ar1_errors
+from panelcast.operators.arima.pinned import Orders
+from panelcast.operators.arima.prediction import forecast, forecast_with_ar1_errors
 from panelcast.operators.arima.settings import run_settings
 from panelcast.operators.baselines import simple_forecasts
 from panelcast.operators.grouped import apply_per_series
@@ -17,12 +18,19 @@ from panelcast.operators.series import one_value_per_date
 from panelcast.sources.tables import read_table
 from panelcast.sources.workspace import new_run_folder
 
+YEARLY_DRIFT = Orders(sd=1, constant=True)
+
 
 def baseline_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast every product series by its mean, its last value, its drift and its value a year before."""
     return simple_forecasts(one_value_per_date(read_table(spark, data_dir, "product_weeks"), PRODUCTS), PRODUCTS)
 
 
+def arima_forecast(spark: SparkSession, data_dir: str, orders: Orders = YEARLY_DRIFT) -> DataFrame:
+    """Forecast every store with the same ARIMA orders: by default, last year's week plus the mean yearly change."""
+    return forecast(read_table(spark, data_dir, "store_weeks"), STORES.with_regressors(), orders=orders)
+
+
 def forecast_ar1_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and forecast a regression with AR(1) errors for every store."""
     return forecast_with_ar1_errors(read_table(spark, data_dir, "store_weeks"), STORES)

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from panelcast.functions.frames import join_keys
 from panelcast.sources.tables import empty_table, write_table
-from panelcast.sources.workspace import Folder, ScratchFolder, materialize
+from panelcast.sources.workspace import Folder, ScratchFolder, cached
 
 PARTITION = "part"
 
@@ -51,32 +51,32 @@ class StoredTable:
 
     def upsert(self, changes: DataFrame, is_deletion: Column | None = None) -> None:
         """Insert or replace the rows of `changes`, and remove the keys of those for which `is_deletion` holds."""
-        is_first_load = not self.current.is_marked("CREATED")
-        changes = changes if is_first_load else materialize(changes)
-        wanted = changes if is_deletion is None else changes.where(~is_deletion)
-        wanted = wanted.select(*StructType.fromDDL(self.schema).names, self.partition.alias(PARTITION))
-        if is_first_load:
-            self._write(wanted.hint("rebalance", PARTITION), self.current, "static")
+        if not self.current.is_marked("CREATED"):
+            self._write(self._to_store(changes, is_deletion).hint("rebalance", PARTITION), self.current, "static")
             self.current.mark("CREATED")
             return
-
         for staged in self.staging.subfolders():
             if staged.is_marked("READY") and not staged.is_marked("PUBLISHED"):
                 self._publish(staged)
-        touched = [row[0] for row in changes.select(self.partition).distinct().collect()]
-        if not touched:
-            return
-        stored = self._read(self.current).where(F.col(PARTITION).isin(touched))
-        merged = join_keys(stored, changes, self.keys, "left_anti").unionByName(wanted)
+
         staged = ScratchFolder(self.staging)
-        self._write(merged.hint("rebalance", PARTITION), staged, "static")
-        written = {folder.name for folder in staged.subfolders()}
-        for name in {f"{PARTITION}={value}" for value in touched} - written:
+        with cached(changes):
+            touched = [row[0] for row in changes.select(self.partition).distinct().collect()]
+            if not touched:
+                return
+            stored = self._read(self.current).where(F.col(PARTITION).isin(touched))
+            merged = join_keys(stored, changes, self.keys, "left_anti").union(self._to_store(changes, is_deletion))
+            self._write(merged.hint("rebalance", PARTITION), staged, "static")
+        for name in {f"{PARTITION}={value}" for value in touched} - {folder.name for folder in staged.subfolders()}:
             (staged / name).mark("EMPTIED")
         staged.mark("READY")
         self._publish(staged)
         staged.discard()
 
+    def _to_store(self, changes: DataFrame, is_deletion: Column | None) -> DataFrame:
+        wanted = changes if is_deletion is None else changes.where(~is_deletion)
+        return wanted.to(StructType.fromDDL(self.schema)).withColumn(PARTITION, self.partition)
+
     def _publish(self, staged: Folder) -> None:
         self._write(self._read(staged), self.current, "dynamic")
         for folder in staged.subfolders():

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.dates import add_weeks, week_of
-from panelcast.functions.frames import first_dates, join_keys, latest_date
+from panelcast.functions.frames import first_dates, latest_date
 from panelcast.functions.noise import fingerprint
 from panelcast.functions.numbers import sum_money
 from panelcast.operators.invoices import sale_day
@@ -19,9 +19,9 @@ from panelcast.sources.workspace import new_run_folder
 from panelcast.streaming.runner import run_batches, table_stream
 from panelcast.streaming.weekly_totals import TOTALS_SCHEMA
 
-# Rows are copies if they agree in these. The hash of the other columns only has to tell apart rows that
-# share a line id, store, week and amount.
-LINE = ("line_id", "store_number", "week", "sale_dollars", "fingerprint")
+# Rows are copies if they agree in these, so the hash only has to tell apart the versions of one line.
+LINE = ["line_id", "fingerprint"]
+SALE = ["store_number", "week", "sale_dollars"]
 BEFORE_ALL_WEEKS = "DATE '0000-01-01'"
 
 
@@ -42,7 +42,7 @@ def close_weeks(lines: DataFrame, root: str, open_weeks: int = 2, every: str | N
 
         ledger = spark.read.schema(entered.schema).parquet(f"{root}/ledger")
         closing = ledger.where(F.col("late").isNull() & (F.col("week") > was_closed) & (F.col("week") <= now_closed))
-        totals = closing.select(*LINE).distinct().groupBy("store_number", F.col("week").alias("date"))
+        totals = closing.select(*LINE, *SALE).distinct().groupBy("store_number", F.col("week").alias("date"))
         totals = totals.agg(sum_money("sale_dollars").alias("total_sales"), F.count("*").alias("n_lines"))
         write_table(totals, f"{root}/closed/batch={number}")
         write_table(_first_seen_late(entered, ledger, number), f"{root}/late/batch={number}")
@@ -62,7 +62,7 @@ def _ledger_rows(batch: DataFrame, was_closed: Column, open_weeks: int) -> DataF
         }
     )
     late = F.when(F.col("week") <= F.greatest("closes", was_closed), F.struct(*batch.columns))
-    return rows.select(*LINE, "closes", late.alias("late"))
+    return rows.select(*LINE, *SALE, "closes", late.alias("late"))
 
 
 def _first_seen_late(entered: DataFrame, ledger: DataFrame, number: int) -> DataFrame:
@@ -71,7 +71,7 @@ def _first_seen_late(entered: DataFrame, ledger: DataFrame, number: int) -> Data
     (oldest,) = first_dates(late.orderBy("week"), "week")
     seen = ledger.where((F.col("week") >= oldest) & (F.col("late").isNull() | (F.col("batch") < number)))
     firsts = late.groupBy(*LINE).agg(F.min_by("late", "late.loaded_at").alias("late"))
-    return join_keys(firsts, seen.select(*LINE).distinct(), LINE, "left_anti").select("late.*")
+    return firsts.join(seen.select(*LINE).distinct(), LINE, "left_anti").select("late.*")
 
 
 def stream_closed_weeks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.frames import latest_date, with_column_once
 from panelcast.operators.invoices import sale_day
 from panelcast.sources.tables import read_if_written, write_table
-from panelcast.sources.workspace import materialize, new_run_folder
+from panelcast.sources.workspace import cached, new_run_folder
 from panelcast.streaming.runner import run_batches, table_stream
 
 SPELLS_SCHEMA = "store_number bigint, first_date date, last_date date, n_lines bigint, ongoing boolean"
@@ -32,9 +32,9 @@ def track_spells(lines: DataFrame, root: str, max_pause_days: int = 28, every: s
     )
 
     def publish(all_spells: DataFrame, _: int) -> None:
-        all_spells = materialize(all_spells)
-        pause = F.datediff(latest_date(all_spells, "last_date"), "last_date")
-        write_table(all_spells.withColumn("ongoing", pause <= max_pause_days), f"{root}/current")
+        with cached(all_spells):
+            pause = F.datediff(latest_date(all_spells, "last_date"), "last_date")
+            write_table(all_spells.withColumn("ongoing", pause <= max_pause_days), f"{root}/current")
 
     run_batches(spells, root, "complete", publish, every)
     return read_if_written(lines.sparkSession, f"{root}/current", SPELLS_SCHEMA)

@@ -21,7 +21,16 @@ from panelcast.plans.diagnostics import quality, structure
 from panelcast.plans.preparation import audits, panels
 from panelcast.sources.tables import read_table
 from tests.awkward import week
-from tests.support import REGRESSORS, assert_same_rows, column, grouped, rows_of, run_statement, store_series, table_rows
+from tests.support import (
+    REGRESSORS,
+    assert_same_rows,
+    column,
+    grouped,
+    rows_of,
+    run_statement,
+    store_series,
+    table_rows,
+)
 
 
 def test_noise_is_uniform_and_depends_only_on_seed_key_and_date(spark):
