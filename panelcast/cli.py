@@ -12,8 +12,10 @@ from panelcast.jobs.refresh import PanelStore
 from panelcast.jobs.resumable import ResumableRun
 from panelcast.layout import HORIZON, SEED, STORES
 from panelcast.operators.forecast_log import newest_runs
+from panelcast.session import session_builder
 from panelcast.sources.csv import read_input
 from panelcast.sources.tables import SCHEMAS, write_table
+from panelcast.sources.workspace import require_apart
 from panelcast.streaming.closed_weeks import close_weeks
 from panelcast.streaming.forecast_monitor import monitor_forecasts
 from panelcast.streaming.forecast_update import update_forecasts
@@ -29,7 +31,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("panelcast").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"panelcast {options.pop('command')}").getOrCreate()
+    spark = session_builder(f"panelcast {options.pop('command')}").getOrCreate()
+    if "output" in options:
+        require_apart(spark, options["output"], *(options[name] for name in _INPUTS if name in options))
     options.pop("job")(spark, **options)
 
 
@@ -39,6 +43,7 @@ def _positive(text: str) -> int:
     return int(text)
 
 
+_INPUTS = ("panel", "fitted", "runs", "tables")
 _OPTIONS = {
     "horizon": {"type": _positive, "default": HORIZON, "help": "weeks to forecast"},
     "seed": {"type": int, "default": SEED, "help": "seed of the noise regressor"},

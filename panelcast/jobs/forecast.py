@@ -16,7 +16,7 @@ from panelcast.operators.series import require_horizon
 from panelcast.operators.subsets import first_series
 from panelcast.sources.csv import read_input, write_csv
 from panelcast.sources.tables import SCHEMAS, register_view
-from panelcast.sources.workspace import materialize
+from panelcast.sources.workspace import materialize, require_apart
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +39,7 @@ def forecast_store_panel(
     with the week it is for. `first` makes a trial run over that many stores.
     """
     require_horizon(horizon)
+    require_apart(spark, output, panel)
     weeks = register_view(read_input(spark, panel, SCHEMAS["store_weeks"]), view)
     if first is not None:
         weeks = first_series(weeks, STORES, first)
@@ -65,6 +66,8 @@ def forecast_product_panel(
     with their defects as CSV at `unsound`. `first` makes a trial run over that many series.
     """
     require_horizon(horizon)
+    require_apart(spark, output, panel, unsound)
+    require_apart(spark, unsound, panel)
     weeks = register_view(read_input(spark, panel, SCHEMAS["product_weeks"], multiline), view)
     if first is not None:
         weeks = first_series(weeks, PRODUCTS, first)

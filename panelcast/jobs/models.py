@@ -17,7 +17,7 @@ def save_models(panel: DataFrame, layout: Layout, path: str, min_rows: int = 10)
 
 
 def forecast_from_models(panel: DataFrame, layout: Layout, path: str, horizon: int = HORIZON) -> DataFrame:
-    """Forecast the weeks after each series' last with its stored model, unchanged, taking all its weeks into account."""
+    """Forecast each series from all its weeks, newer ones included, with its stored model unchanged."""
     fitted = arima.attach_models(panel, layout, panel.sparkSession.read.parquet(path))
     return arima.predict(fitted, layout, horizon).select(*layout.keys, layout.date, "trained_through", FORECAST)
 

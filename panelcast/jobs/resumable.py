@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.noise import uniform_draw
 from panelcast.layout import HORIZON, SEED, Layout
 from panelcast.operators import arima
+from panelcast.sources.tables import write_table
 from panelcast.sources.workspace import Folder
 
 log = logging.getLogger(__name__)
@@ -23,21 +24,26 @@ class ResumableRun:
 
     def __init__(self, spark: SparkSession, root: str, layout: Layout, horizon: int = HORIZON, chunks: int = 16):
         self.spark, self.layout, self.horizon, self.chunks = spark, layout, horizon, chunks
-        self.input, self.output, self.attempts = (Folder(spark, root) / name for name in ("input", "output", "attempts"))
+        folder = Folder(spark, root)
+        self.input, self.output, self.attempts = folder / "input", folder / "output", folder / "attempts"
 
     def start(self, panel: DataFrame, max_chunks: int | None = None) -> int:
         """Forecast the unfinished chunks, or at most `max_chunks` of them, and return how many are left."""
         if not self.input.is_marked("DONE"):
             self._split(panel)
-        pending = [chunk for chunk in self.input.subfolders() if not self._output_of(chunk).is_marked("DONE")]
+        if not self.input.is_marked(f"HORIZON_{self.horizon}"):
+            raise ValueError(f"The run in {self.input.path} was begun with a horizon other than {self.horizon}")
+        pending = [chunk for chunk in self.input.subfolders() if not (self.output / chunk.name).is_marked("DONE")]
         if not pending:
             return 0
+
         attempt = len(self.attempts.subfolders()) + 1
         (self.attempts / str(attempt)).mark("STARTED")
         for chunk in pending[:max_chunks]:
-            forecasts = arima.forecast(self.spark.read.schema(panel.schema).parquet(chunk.path), self.layout, self.horizon)
-            forecasts.withColumn("attempt", F.lit(attempt)).write.mode("overwrite").parquet(self._output_of(chunk).path)
-            self._output_of(chunk).mark("DONE")
+            weeks, output = self.spark.read.schema(panel.schema).parquet(chunk.path), self.output / chunk.name
+            forecasts = arima.forecast(weeks, self.layout, self.horizon)
+            write_table(forecasts.withColumn("attempt", F.lit(attempt)), output.path)
+            output.mark("DONE")
             pending.remove(chunk)
             log.info("Attempt %d stored %s; %d chunks are left", attempt, chunk.name, len(pending))
         return len(pending)
@@ -49,9 +55,6 @@ class ResumableRun:
             raise LookupError(f"No chunk has been finished in {self.output.path}")
         return self.spark.read.parquet(*finished)
 
-    def _output_of(self, chunk: Folder) -> Folder:
-        return self.output / chunk.name
-
     def _split(self, panel: DataFrame) -> None:
         """Cut the range of the series' hashes into equal parts; any two series thus make two chunks."""
         draw = uniform_draw(SEED, *self.layout.keys)
@@ -61,4 +64,5 @@ class ResumableRun:
         chunked.write.mode("overwrite").partitionBy("chunk").parquet(self.input.path)
         # An empty panel writes no chunk, yet should end in an empty result.
         (self.input / "chunk=0").mark("FIRST")
+        self.input.mark(f"HORIZON_{self.horizon}")
         self.input.mark("DONE")

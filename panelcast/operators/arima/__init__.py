@@ -1,14 +1,15 @@
 """Regression with seasonal ARIMA errors, one model per series.
 
-Fitting is a chain of DataFrame stages behind a single shuffle:
+Fitting is a chain of DataFrame stages:
 
-1. `packing` screens each series and gathers it into one row; `stationarity` picks its differencing in SQL.
+1. `operators.packing` gathers each series into one row, and `operators.stationarity` picks its differencing in SQL.
 2. `search` proposes candidate orders, which become rows of their own.
 3. `fitting` estimates each candidate by exact maximum likelihood and keeps the one with the lowest AICc.
 4. `prediction` projects the errors, and adds the regressors' effects week by week.
 """
 
-from panelcast.operators.arima.fitting import Orders, attach_models, fit_models, model_table
+from panelcast.operators.arima.fitting import attach_models, fit_models, model_table
+from panelcast.operators.arima.pinned import Orders
 from panelcast.operators.arima.prediction import forecast, predict, with_intervals
 
 __all__ = ["Orders", "attach_models", "fit_models", "forecast", "model_table", "predict", "with_intervals"]

@@ -1,7 +1,5 @@
 """Series with holes: missing weeks are unknown rather than 0, and the model estimates them too."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +8,7 @@ from panelcast.functions.numbers import or_zero, weighted_sum
 from panelcast.layout import CALENDAR, FORECAST, HORIZON, Layout
 from panelcast.operators.arima.fitting import fit_models
 from panelcast.operators.arima.prediction import with_projection
-from panelcast.operators.series import one_value_per_date
+from panelcast.operators.series import one_value_per_date, spread
 
 
 def estimate_missing_weeks(panel: DataFrame, layout: Layout, horizon: int = HORIZON, min_known: int = 20) -> DataFrame:
@@ -21,9 +19,10 @@ def estimate_missing_weeks(panel: DataFrame, layout: Layout, horizon: int = HORI
     weeks both before and after it.
     """
     known = one_value_per_date(panel.withColumn(layout.date, week_of(F.col(layout.date))), layout)
-    layout = replace(layout, regressors=CALENDAR)
+    layout = layout.with_regressors(*CALENDAR)
     fitted = fit_models(_with_unknown_weeks(known, layout, min_known), layout)
 
+    # A gap whose next cycle lies beyond a cut also stands for the same week of each cycle that was cut.
     cycle_days = 7 * layout.period
     gaps = f"""transform(series_gaps, (t, i) -> struct(
         'gap' AS kind, series_dates[t - 1] AS week, gap_errors[i] AS error,
@@ -52,7 +51,7 @@ def _with_unknown_weeks(known: DataFrame, layout: Layout, min_known: int) -> Dat
     """
     period, hole, place = layout.period, F.col("_hole"), F.col("_place")
     previous = F.lag(layout.date).over(layout.in_time_order())
-    rows = known.withColumns(
+    rows = spread(known, layout.keys).withColumns(
         {"_hole": or_zero(weeks_between(previous, layout.date) - 1), "_known": F.count("*").over(layout.whole_series())}
     )
     cut = F.greatest((hole / period).cast("int") - 3, F.lit(0)) * period

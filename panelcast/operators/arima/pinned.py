@@ -118,7 +118,8 @@ def _start(block, orders, period):
         start[:, :2, 0] = pairs[first_order_deviance(regression, pairs).argmin(axis=1)] * [-1, 1] / BOUND
     else:
         start = _minimize_squares(regression, orders, space)
-    return {"orders": np.tile(orders.arma, (count, 1)), "with_constant": np.full(count, orders.constant), "start": start}
+    with_constant = np.full(count, orders.constant)
+    return {"orders": np.tile(orders.arma, (count, 1)), "with_constant": with_constant, "start": start}
 
 
 def _conditional_squares(block, orders, period):

@@ -21,6 +21,7 @@ MAX_ORDERS = (5, 5, 2, 2)
 PILOT_ORDERS = (1, 1, 1, 0)
 FIRST_ORDERS = ((0, 0, 0, 0), (1, 0, 1, 0), (0, 1, 0, 1), (2, 2, 1, 1))
 MAX_MODELS = 94
+MAX_SCAN_POINTS = 48
 # Candidates are ranked, not reported, so their deviance need not be known more closely than this.
 RANKING_TOLERANCE = 0.02
 # An undifferenced series shorter than this keeps its mean: AICc would drop it for want of data alone.
@@ -107,7 +108,7 @@ def _simplest(block, period):
     space, everyone = stable_models(period), np.arange(len(block.n))
     choices, regressions = _constant_choices(block, period)
     # Spaced like this, the nearest point of the scan is within about one unit of deviance of any optimum.
-    points = math.ceil(0.75 * math.sqrt(fft_size(block.y.shape[1])))
+    points = min(math.ceil(0.75 * math.sqrt(fft_size(block.y.shape[1]))), MAX_SCAN_POINTS)
     sizes = np.sin(np.linspace(0, math.asin(space.radii[0]), points + 1)[1:])
     pairs = np.array([(0.0, 0.0), *(sign * size * axis for axis in np.eye(2) for sign in (1, -1) for size in sizes)])
 

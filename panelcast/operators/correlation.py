@@ -18,7 +18,7 @@ def _autocorrelations(packed: DataFrame, layout: Layout, deviations: str, max_la
     The lagged products are generated and summed in compiled code, inside the series' own partition.
     """
     series = with_column_once(packed, "e", F.expr(deviations))
-    series = series.select(*layout.keys, "e", F.expr("size(e) AS n"), F.expr(f"{arrays.total('e', 'item * item')} AS ss"))
+    series = series.selectExpr("*", "size(e) AS n", f"{arrays.total('e', 'item * item')} AS ss")
     pairs = series.selectExpr("*", f"explode(sequence(1, {max_lag})) AS lag")
     pairs = pairs.selectExpr("*", "posexplode(e) AS (t, value)").where("t >= lag")
     return pairs.groupBy(*layout.keys, "n", "lag").agg(F.expr("sum(value * e[t - lag]) / first(ss) AS acf"))
@@ -61,7 +61,7 @@ def chi_squared_quantile(level: float, freedom: int) -> float:
 
     half, step = freedom / 2, math.inf
     while abs(step) > 1e-11 * half:
-        tail = math.erfc(math.sqrt(half)) * (freedom % 2) + sum(gamma_density(k / 2, half) for k in range(freedom, 1, -2))
+        tail = sum(gamma_density(k / 2, half) for k in range(freedom, 1, -2)) + freedom % 2 * math.erfc(half**0.5)
         step = max((tail - (1 - level)) / gamma_density(freedom / 2, half), -half / 2)
         half += step
     return 2 * half

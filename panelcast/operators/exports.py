@@ -32,7 +32,7 @@ def header_names(lines: DataFrame) -> DataFrame:
     """Return each header field's `position`, `raw_name`, normalized `name`, and whether that `clashes`."""
     fields = _headers(lines).select("file_name", F.posexplode("header").alias("index", "raw_name"))
     named = fields.select(
-        "file_name", (F.col("index") + 1).alias("position"), "raw_name", normalized_name(F.col("raw_name")).alias("name")
+        "file_name", F.expr("index + 1 AS position"), "raw_name", normalized_name(F.col("raw_name")).alias("name")
     )
     return named.withColumn("clashes", F.count("*").over(Window.partitionBy("file_name", "name")) > 1)
 
@@ -59,8 +59,8 @@ def column_types(lines: DataFrame) -> DataFrame:
         .when((F.col("lowest") == _DATE) & (F.col("highest") == _DATE), "date")
         .otherwise("string")
     )
-    n_missing = F.col("n_lines") - F.col("n_values")
-    return columns.select("file_name", "position", data_type.alias("data_type"), "n_values", n_missing.alias("n_missing"))
+    n_missing = F.expr("n_lines - n_values AS n_missing")
+    return columns.select("file_name", "position", data_type.alias("data_type"), "n_values", n_missing)
 
 
 def _value_kind(value: Column) -> Column:

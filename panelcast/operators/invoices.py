@@ -90,7 +90,7 @@ def restate(lines: DataFrame) -> DataFrame:
     chosen before dates are checked, so a resent line can move to another week or out of the totals.
     """
     version = F.struct("loaded_at", finite("sale_dollars").alias("sale_dollars"), "store_number", "date")
-    current = lines.groupBy("line_id").agg(F.max(version).alias("version")).select("version.*", F.lit(True).alias("current"))
+    current = lines.groupBy("line_id").agg(F.max(version).alias("version")).selectExpr("version.*", "true AS current")
     both = current.unionByName(lines.select("store_number", "date", "sale_dollars"), allowMissingColumns=True)
     is_current, amount = F.col("current").isNotNull(), F.col("sale_dollars")
     measures = {
@@ -107,11 +107,10 @@ def arrival_delays(lines: DataFrame) -> DataFrame:
     """Count lines, stores and `dollars` by the `weeks_late` they were loaded, with the cumulative `share_loaded`."""
     weeks_late = weeks_between(week_of(sale_day()), F.to_date("loaded_at"))
     delays = _lines_stores_dollars(lines.withColumn("weeks_late", weeks_late), "weeks_late")
-    # These windows see one row per distinct delay, which the calendar bounds.
-    so_far = Window.orderBy("weeks_late")
+    # These windows see one row per distinct delay, which the calendar bounds; undated lines stay apart.
+    so_far = Window.partitionBy(F.isnull("weeks_late")).orderBy("weeks_late")
     overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    dated_lines = F.sum(F.when(F.col("weeks_late").isNotNull(), F.col("n_lines")))
-    shares = delays.withColumn("share_loaded", dated_lines.over(so_far) / dated_lines.over(overall))
+    shares = delays.withColumn("share_loaded", F.sum("n_lines").over(so_far) / F.sum("n_lines").over(overall))
     return shares.where("weeks_late IS NOT NULL")
 
 

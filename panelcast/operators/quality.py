@@ -88,7 +88,8 @@ def repair_panel(panel: DataFrame, layout: Layout, seed: int = SEED) -> DataFram
 def screen_series(panel: DataFrame, layout: Layout) -> DataFrame:
     """Tell from each series' complete rows what a model could estimate: what varies, and if there is enough."""
     marked = panel.withColumn("_complete", is_complete(layout))
-    constant = {name: is_constant(F.when(F.col("_complete"), F.col(name))) for name in (layout.target, *layout.regressors)}
+    values = (layout.target, *layout.regressors)
+    constant = {name: is_constant(F.when(F.col("_complete"), F.col(name))) for name in values}
     constant_names = F.array(*(F.when(constant[name], name) for name in layout.regressors)).cast("array<string>")
     screened = marked.groupBy(*layout.keys).agg(
         F.count_if("_complete").alias("n_obs"),

@@ -105,15 +105,16 @@ def score_ar_orders(panel: DataFrame, layout: Layout, max_order: int = 5, min_ro
     level and on earlier changes: that is the same fit as on lagged levels, but stays accurate for a
     trending series. Series that some order fits exactly have no finite AICc and are left out.
     """
-    lagged = [f"slice(changes, {max_order - lag}, n)" for lag in (*range(1, max_order), 0)]
+    lagged = [f"slice(moves, {max_order - lag}, n)" for lag in (*range(1, max_order), 0)]
     variables = f"array(slice(series_y, {max_order}, n), {', '.join(lagged)})"
-    around_mean = arrays.let("c", f"slice(series_y, {max_order + 1}, n)", arrays.total(arrays.centred("c"), "item * item"))
+    outcomes = f"slice(series_y, {max_order + 1}, n)"
+    around_mean = arrays.let("c", outcomes, arrays.total(arrays.centred("c"), "item * item"))
     unexplained = f"{arrays.sweep(arrays.cross_products('columns'))}.unexplained"
     sums = arrays.let("ss", around_mean, f"transform({unexplained}, (v, p) -> if(p = 0, ss, least(v, ss)))")
     aicc = "n * (ln(2 * pi() * rss / n) + 1) + 2 * (p + 2) + try_divide(2 * (p + 2) * (p + 3), n - p - 3)"
 
     packed = pack_series(panel, layout.with_regressors()).where(F.size("series_y") >= max(min_rows, max_order + 1))
-    packed = packed.selectExpr("*", f"size(series_y) - {max_order} AS n", f"{arrays.differences('series_y')} AS changes")
+    packed = packed.withColumns({"n": F.size("series_y") - max_order, "moves": F.expr(arrays.differences("series_y"))})
     packed = with_column_once(packed, "columns", F.expr(f"transform({variables}, c -> {arrays.centred('c')})"))
     return (
         with_column_once(packed, "sums", F.expr(sums))

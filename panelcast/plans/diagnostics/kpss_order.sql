@@ -3,7 +3,9 @@ WITH lagged AS (
     FROM store_weeks
     WINDOW weeks_in_order AS (PARTITION BY store_number ORDER BY date)
 ),
-stages AS (SELECT store_number, date, unnest([0, 1, 2]) AS stage, unnest([y, y - y1, y - 2 * y1 + y2]) AS v FROM lagged),
+stages AS (
+    SELECT store_number, date, unnest([0, 1, 2]) AS stage, unnest([y, y - y1, y - 2 * y1 + y2]) AS v FROM lagged
+),
 centred AS (
     SELECT *, v - avg(v) OVER whole AS e, floor(3 * sqrt(count(v) OVER whole) / 13)::INT AS max_lag
     FROM stages

@@ -63,6 +63,11 @@ class Folder:
         """Tell whether the location is a single file."""
         return self._files.isFile(self._location)
 
+    def holds(self, other: "Folder") -> bool:
+        """Tell whether another location is this one or lies below it."""
+        outer, inner = (each._files.makeQualified(each._location).toString() for each in (self, other))
+        return f"{inner}/".startswith(f"{outer}/")
+
     def subfolders(self) -> list["Folder"]:
         """Return the folders directly below this one, by name."""
         entries = self._files.listStatus(self._location) if self.exists() else []
@@ -86,6 +91,13 @@ class Folder:
         return (self / f"_{marker}").exists()
 
 
+def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
+    """Raise if replacing `output` would take one of a job's inputs with it."""
+    for path in inputs:
+        if Folder(spark, output).holds(Folder(spark, path)):
+            raise ValueError(f"Writing to {output} would replace the input {path}")
+
+
 class ScratchFolder(Folder):
     """A new, uniquely named folder below `parent`: the only kind that this package ever removes."""
 

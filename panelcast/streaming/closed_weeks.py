@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.dates import add_weeks, week_of
-from panelcast.functions.frames import first_dates, latest_date
+from panelcast.functions.frames import latest_date
 from panelcast.functions.noise import fingerprint
 from panelcast.functions.numbers import sum_money
 from panelcast.operators.invoices import sale_day
@@ -68,8 +68,9 @@ def _ledger_rows(batch: DataFrame, was_closed: Column, open_weeks: int) -> DataF
 def _first_seen_late(entered: DataFrame, ledger: DataFrame, number: int) -> DataFrame:
     """Return the batch's late lines, once each, without those that were counted or diverted before."""
     late = entered.where("late IS NOT NULL")
-    (oldest,) = first_dates(late.orderBy("week"), "week")
-    seen = ledger.where((F.col("week") >= oldest) & (F.col("late").isNull() | (F.col("batch") < number)))
+    # The calendar bounds this list, and with it the scan skips the ledger files of all other weeks.
+    weeks = [f"date_from_unix_date({row[0]})" for row in late.select(F.unix_date("week")).distinct().collect()]
+    seen = ledger.where(f"week IN ({', '.join(weeks) or 'NULL'}) AND (late IS NULL OR batch < {number})")
     firsts = late.groupBy(*LINE).agg(F.min_by("late", "late.loaded_at").alias("late"))
     return firsts.join(seen.select(*LINE).distinct(), LINE, "left_anti").select("late.*")
 

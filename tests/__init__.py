@@ -1,0 +1,6 @@
+"""The library's tests."""
+
+import os
+
+# Set before NumPy loads: a threaded OpenBLAS can deadlock in a process that has forked, as starting Spark does.
+os.environ["OPENBLAS_NUM_THREADS"] = "1"

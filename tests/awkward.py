@@ -78,7 +78,7 @@ def arma(n: int, ar=(), ma=(), seed: int = 0) -> np.ndarray:
     """Simulate an ARMA process with unit shocks."""
     shocks, values = np.random.default_rng(seed).standard_normal(n + 600), np.zeros(n + 600)
     for t in range(max(len(ar), len(ma)), len(values)):
-        past = sum(c * values[t - 1 - i] for i, c in enumerate(ar)) + sum(c * shocks[t - 1 - i] for i, c in enumerate(ma))
+        past = np.dot(ar, values[t - len(ar) : t][::-1]) + np.dot(ma, shocks[t - len(ma) : t][::-1])
         values[t] = past + shocks[t]
     return values[-n:]
 
@@ -87,11 +87,13 @@ def invoice_lines() -> list[tuple]:
     rng, rows = np.random.default_rng(1), []
 
     def add(text, store, amount, loaded, line_id=None, item=1, units=1, name="Shop", remark=None):
-        rows.append((len(rows) if line_id is None else line_id, text, store, name, item, units, 1.0, amount, remark, loaded))
+        line_id = len(rows) if line_id is None else line_id
+        rows.append((line_id, text, store, name, item, units, 1.0, amount, remark, loaded))
 
     for _ in range(900):
         store = [7, 7, 7, 10, 20, 30, None, HUGE_KEY][rng.integers(8)]
-        day = date(2023, 9, 1) + timedelta(days=int(rng.integers(60 if store == 20 else 0, 110 if store == 30 else 203)))
+        opens, closes = (60 if store == 20 else 0), (110 if store == 30 else 203)
+        day = date(2023, 9, 1) + timedelta(days=int(rng.integers(opens, closes)))
         if store == 10 and date(2023, 11, 1) < day < date(2023, 12, 20):
             continue
         text = f"{day:%m/%d/%Y}" if rng.random() < 0.5 else f"{day.month}/{day.day}/{day.year}"
@@ -130,7 +132,8 @@ def invoice_lines() -> list[tuple]:
 
 
 def export_lines() -> list[tuple]:
-    body = ["1/7/2024,1,2.50", "1/7/2024,1,2.50", '"01/07/2024","007","-3"', "1/7/2024,,NA", '1/7/2024,"NA",""', "", ","]
+    body = ["1/7/2024,1,2.50", "1/7/2024,1,2.50", '"01/07/2024","007","-3"', "1/7/2024,,NA", '1/7/2024,"NA",""']
+    body += ["", ","]
     body += ["1/7/2024,1", "1/7/2024,1,2,", '1/7/2024,1,"2', '1/7/2024,1,2"', '1/7/2024,"1"x,2', "1/7/2024,1,$1.50"]
     body += ['1/7/2024,1,"1,204.50"', "1/7/2024,-1,2", "1/7/2024, 1,2", "1/7/2024,1,2.", f"1/7/2024,{'9' * 19},2"]
     body += [f"1/7/2024,{'9' * 18},{'9' * 18}.5", "2/30/2024,1,2", "NA,1,2", ",x,2", "Date,Store Number,Sale (Dollars)"]
@@ -172,7 +175,8 @@ def store_weeks() -> list[tuple]:
         None: 200 + 150 * arma(140, seed=12),
         HUGE_KEY: 70 + 9 * arma(122, ma=[-0.6], seed=13),
     }
-    series |= {100 + n: 500 + 50 * arma(n, seed=n) for n in (1, 2, 3, 4, 5, 6, 9, 10, 19, 20, 23, 24, 38, 53, 103, 104, 105)}
+    lengths = (1, 2, 3, 4, 5, 6, 9, 10, 19, 20, 23, 24, 38, 53, 103, 104, 105)
+    series |= {100 + n: 500 + 50 * arma(n, seed=n) for n in lengths}
     rows = [row for seed, (key, values) in enumerate(series.items()) for row in panel_rows(key, values, seed=seed)]
     skipping = panel_rows(13, 800 + 90 * arma(150, seed=14), start=date(2020, 1, 8))
     return rows + skipping[:40] + skipping[47:]
@@ -257,12 +261,13 @@ def store_promotions() -> list[tuple]:
 
 
 def store_directory() -> list[tuple]:
-    return [(store, "Shop", None, county) for store, county in {1: "Elm", 2: "Elm", 3: "elm", 4: "Elm ", 5: None}.items()]
+    counties = {1: "Elm", 2: "Elm", 3: "elm", 4: "Elm ", 5: None}
+    return [(store, "Shop", None, county) for store, county in counties.items()]
 
 
 def product_catalog() -> list[tuple]:
-    items = {1: ("Oak", "Juice"), 2: ("Oak", None), 3: ("oak ", "juice"), 4: (None, "Juice"), 5: ("NA", ""), 6: ("", "Tea")}
-    return [(item, "Item", brand, category, 6, 1.0) for item, (brand, category) in items.items()]
+    items = [("Oak", "Juice"), ("Oak", None), ("oak ", "juice"), (None, "Juice"), ("NA", ""), ("", "Tea")]
+    return [(item, "Item", brand, category, 6, 1.0) for item, (brand, category) in enumerate(items, start=1)]
 
 
 def lineitem() -> list[tuple]:

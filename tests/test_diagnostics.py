@@ -89,7 +89,9 @@ def test_autocorrelations(spark, data_dir):
     assert_same_rows(rows_of(structure.autocorrelations(spark, data_dir)), expected)
 
 
-@pytest.mark.parametrize("freedom, point", [(1, 3.841459), (4, 9.487729), (5, 11.070498), (50, 67.504807), (100, 124.342113)])
+@pytest.mark.parametrize(
+    "freedom, point", [(1, 3.841459), (4, 9.487729), (5, 11.070498), (50, 67.504807), (100, 124.342113)]
+)
 def test_chi_squared_quantile_matches_the_tables(freedom, point):
     assert chi_squared_quantile(0.95, freedom) == approx(point, abs=1e-6)
 

@@ -66,7 +66,11 @@ def held_out_dir(sample_dir, tmp_path_factory) -> str:
     [
         (Orders(constant=True), lambda y: np.full(18, y.mean()), lambda y: np.full(18, y.std())),
         (Orders(d=1), lambda y: np.full(18, y[-1]), lambda y: np.sqrt(STEPS * np.mean(np.diff(y) ** 2))),
-        (Orders(d=1, constant=True), lambda y: y[-1] + STEPS * np.diff(y).mean(), lambda y: STEPS**0.5 * np.diff(y).std()),
+        (
+            Orders(d=1, constant=True),
+            lambda y: y[-1] + STEPS * np.diff(y).mean(),
+            lambda y: np.sqrt(STEPS) * np.diff(y).std(),
+        ),
         (Orders(sd=1), lambda y: y[-52:-34], lambda y: np.full(18, np.mean((y[52:] - y[:-52]) ** 2) ** 0.5)),
     ],
     ids=["mean", "random walk", "drift", "seasonal naive"],
@@ -143,7 +147,7 @@ def test_backtest_pairs_each_fold_with_its_test_rows(spark, awkward_dir):
     results = rows_of(rolling_backtest_arima(spark, awkward_dir))
     assert all(np.isfinite(row.pop("fc_base_units")) for row in results)
     expected = [
-        {"store_number": store, "fold": fold, "step": t - cut + 1, "date": s.dates[t], "actual": s.y[t], "naive": s.y[cut - 1]}
+        dict(store_number=store, fold=fold, step=t - cut + 1, date=s.dates[t], actual=s.y[t], naive=s.y[cut - 1])
         for store, s in store_series(awkward_dir).items()
         for fold in (1, 2, 3)
         if (cut := len(s.y) - 18 * fold) >= 20
@@ -160,7 +164,8 @@ def forecasts_of(spark, query, folder, values, promotions=()) -> list[dict]:
 
 def test_backtest_does_not_see_the_future(spark, tmp_path):
     y = 500 + 40 * arma(90, ar=[0.8])
-    honest, spoiled = (forecasts_of(spark, rolling_backtest_arima, tmp_path, v) for v in (y, np.r_[y[:-18], np.zeros(18)]))
+    honest = forecasts_of(spark, rolling_backtest_arima, tmp_path, y)
+    spoiled = forecasts_of(spark, rolling_backtest_arima, tmp_path, np.r_[y[:-18], np.zeros(18)])
     assert len(honest) == 54
     assert column(spoiled, "fc_base_units") == approx(column(honest, "fc_base_units"), rel=1e-12)
 
@@ -178,7 +183,8 @@ def test_a_planned_discount_adds_its_lift_to_its_week_only(spark, tmp_path):
     past = [(t, 1, week(t), week(t), 10.0) for t in range(30, 150, 7)]
     y = 500 + 10 * arma(150, ar=[0.5]) + 200 * np.isin(np.arange(150), range(30, 150, 7))
     plans = [(1, 1, week(152), week(152), 5.0), (2, 2, week(25), week(25), 5.0)]
-    without, planned = (forecasts_of(spark, automatic.forecast_with_promotions, tmp_path, y, past + p) for p in ([], plans))
+    without = forecasts_of(spark, automatic.forecast_with_promotions, tmp_path, y, past)
+    planned = forecasts_of(spark, automatic.forecast_with_promotions, tmp_path, y, past + plans)
     assert (planned[0]["lift"], planned[-1]["lift"]) == (approx(20, abs=1), 0)
     assert np.flatnonzero(column(planned, "discount_pct")).tolist() == [2, 20]
     added = column(planned, "fc_base_units") - column(without, "fc_base_units")
@@ -189,7 +195,8 @@ def test_unknown_weeks_are_left_out_of_the_likelihood_and_then_estimated(spark):
     y, layout = (100 + 10 * arma(80, ar=[0.7], ma=[0.3])).round(2), PRODUCTS.with_regressors()
     unknown = np.isin(np.arange(80), [1, 20, 21, 22, 50, 78])
     rows = [(*row[:2], None, *row[3:]) if hide else row for row, hide in zip(panel_rows("a", y), unknown)]
-    fitted = arima.fit_models(spark.createDataFrame(rows, SCHEMAS["product_weeks"]), layout, Orders(1, 0, 1, constant=True))
+    panel = spark.createDataFrame(rows, SCHEMAS["product_weeks"])
+    fitted = arima.fit_models(panel, layout, Orders(p=1, q=1, constant=True))
     (model,) = rows_of(with_projection(fitted, layout, 3))
 
     known, matrix = np.flatnonzero(~unknown), dense.covariance(model, 83)

@@ -3,6 +3,7 @@
 import re
 from datetime import date
 from decimal import Decimal
+from itertools import product
 
 import numpy as np
 import pytest
@@ -20,7 +21,8 @@ csv_text = st.text('aB_ ,"()é\t', max_size=8)
 
 
 def evaluate(spark, values: list, kind: str, function) -> list:
-    return [row[0] for row in spark.createDataFrame([(v,) for v in values], f"v {kind}").select(function(F.col("v"))).collect()]
+    frame = spark.createDataFrame([(v,) for v in values], f"v {kind}")
+    return [row[0] for row in frame.select(function(F.col("v"))).collect()]
 
 
 def test_dates_parse_exactly_when_the_calendar_has_them(spark):
@@ -30,7 +32,7 @@ def test_dates_parse_exactly_when_the_calendar_has_them(spark):
         except ValueError:
             return None
 
-    parts = [(year, month, day) for year in (0, 1, 1582, 1900, 2000, 2023, 9999) for month in range(14) for day in range(33)]
+    parts = list(product((0, 1, 1582, 1900, 2000, 2023, 9999), range(14), range(33)))
     texts = [f"{month}/{day:02}/{year:04}" for year, month, day in parts]
     assert evaluate(spark, texts, "string", parse_us_date) == [parse(*each) for each in parts]
 
@@ -77,5 +79,6 @@ def test_a_line_of_very_many_quoted_fields_is_split(spark):
 def test_centred_means(spark, width):
     values = np.random.default_rng(width).random(70)
     weights = np.ones(width) if width % 2 else np.r_[0.5, np.ones(width - 1), 0.5]
-    means, none = evaluate(spark, [values.tolist(), [1.0]], "array<double>", lambda _: F.expr(arrays.centred_means("v", width)))
+    smoothed = F.expr(arrays.centred_means("v", width))
+    means, none = evaluate(spark, [values.tolist(), [1.0]], "array<double>", lambda _: smoothed)
     assert means == pytest.approx(np.convolve(values, weights / width, "valid")) and none == []

@@ -75,6 +75,13 @@ def test_preparation_stops_at_an_amount_it_cannot_read(spark, tmp_path):
         run("prepare-stores", lines=tmp_path / "sales.csv", output=tmp_path / "panel")
 
 
+def test_a_job_refuses_to_replace_its_own_input(spark, tmp_path):
+    (tmp_path / "sales.csv").write_text(SALES_CSV)
+    with pytest.raises(ValueError, match="would replace the input"):
+        run("prepare-stores", lines=tmp_path / "sales.csv", output=tmp_path.as_uri())
+    assert (tmp_path / "sales.csv").exists()
+
+
 def test_store_forecast_files_and_view(spark, tmp_path):
     (tmp_path / "sales.csv").write_text(SALES_CSV)
     panel, output = tmp_path / "panel", tmp_path / "forecasts"
@@ -88,7 +95,7 @@ def test_store_forecast_files_and_view(spark, tmp_path):
     assert [(row["store_number"], row["Date"]) for row in rows[17:19]] == [("10", "2024-05-12"), ("20", "2024-01-14")]
     assert spark.table("store_panel").count() == 9
 
-    (panel / "extra.csv").write_text("store_number,date,total_sales,day,month,year,random_number\n20,NA,1,1,1,2024,0.5\n")
+    (panel / "extra.csv").write_text(",".join(csv_rows(panel)[0]) + "\n20,NA,1,1,1,2024,0.5\n")
     with pytest.raises(Exception, match='"store_number":20} has a missing date'):
         run("forecast-stores", panel=panel, output=output)
     assert csv_rows(output) == rows
@@ -181,6 +188,8 @@ def test_resumed_run_equals_an_unbroken_one(spark, awkward_dir, tmp_path):
     assert_same_rows(rows_of(resumed.forecasts().drop("attempt")), rows_of(arima.forecast(panel, STORES)), abs_tol=1e-6)
 
     complete = files_below(tmp_path)
+    with pytest.raises(ValueError, match="horizon other than 4"):
+        ResumableRun(spark, str(tmp_path), STORES, horizon=4).start(panel)
     run("resumable-forecast", panel=f"{awkward_dir}/store_weeks.parquet", root=tmp_path)
     assert files_below(tmp_path) == complete
 
@@ -188,7 +197,8 @@ def test_resumed_run_equals_an_unbroken_one(spark, awkward_dir, tmp_path):
 def test_two_stores_are_finished_in_separate_attempts(spark, tmp_path):
     rows = awkward.panel_rows(1, [5, 5]) + awkward.panel_rows(None, [7])
     awkward.write_rows(tmp_path / "store_weeks.parquet", "store_weeks", rows)
-    assert sorted(row["attempt"] for row in rows_of(resumable_forecast_run(spark, str(tmp_path)))) == [1] * 18 + [2] * 18
+    forecasts = rows_of(resumable_forecast_run(spark, str(tmp_path)))
+    assert sorted(row["attempt"] for row in forecasts) == [1] * 18 + [2] * 18
 
 
 def test_runs_merge_in_any_order_and_any_number_of_times(spark, awkward_dir, tmp_path):

@@ -130,8 +130,8 @@ def test_root_check(spark, data_dir):
     for setting in cleaned_settings(data_dir):
         roots = [dense.smallest_root(polynomial) for polynomial in dense.polynomials(setting)]
         ar_root, ma_root = (root if np.isfinite(root) else None for root in roots)
-        accepted = bool(min(roots) >= 1.01)
-        expected.append({"setting_id": setting["setting_id"], "ar_root": ar_root, "ma_root": ma_root, "accepted": accepted})
+        verdict = {"ar_root": ar_root, "ma_root": ma_root, "accepted": bool(min(roots) >= 1.01)}
+        expected.append({"setting_id": setting["setting_id"], **verdict})
     assert_same_rows(rows_of(fits.arima_root_check(spark, data_dir)), expected)
 
 
@@ -164,7 +164,8 @@ def test_settings_forecast_by_their_recursion(spark, data_dir):
                 u[t] = -excess
         dates, x = dense.future_calendar(s.dates[-1], horizon)
         for step, value in enumerate(u[n:] + setting["intercept"] + x @ setting["beta"]):
-            expected.append({"setting_id": setting["setting_id"], "step": step + 1, "date": dates[step], "fc_base_units": value})
+            forecast = {"step": step + 1, "date": dates[step], "fc_base_units": value}
+            expected.append({"setting_id": setting["setting_id"], **forecast})
     assert_same_rows(rows_of(fixed.forecast_from_settings(spark, data_dir)), expected, rel=1e-8, abs_tol=1e-6)
 
 

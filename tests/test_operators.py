@@ -34,7 +34,9 @@ from tests.support import (
 
 
 def test_noise_is_uniform_and_depends_only_on_seed_key_and_date(spark):
-    rows = spark.range(20_000).selectExpr("nullif(id div 200, 0) AS key", "date_from_unix_date(int(id % 200) * 7) AS date")
+    rows = spark.range(20_000).selectExpr(
+        "nullif(id div 200, 0) AS key", "date_from_unix_date(int(id % 200) * 7) AS date"
+    )
 
     def draws(frame, seed=42):
         return column(rows_of(with_features(frame, ["key"], seed).orderBy("key", "date")), "random_number")
@@ -43,7 +45,8 @@ def test_noise_is_uniform_and_depends_only_on_seed_key_and_date(spark):
     assert len(set(noise)) == len(noise) and np.sort(noise) == approx(np.linspace(0, 1, len(noise)), abs=0.015)
     for other in (np.roll(noise, 1), np.roll(noise, 200), draws(rows, seed=43)):
         assert abs(np.corrcoef(noise, other)[0, 1]) < 0.03
-    assert list(draws(rows.where("key = 99").selectExpr("int(key) AS key", "date").repartition(3))) == list(noise[-200:])
+    last_series = rows.where("key = 99").selectExpr("int(key) AS key", "date").repartition(3)
+    assert list(draws(last_series)) == list(noise[-200:])
 
 
 def test_filled_weeks_can_have_noise_of_their_own(spark, awkward_dir):
@@ -89,9 +92,11 @@ def test_sample_takes_exactly_a_tenth_of_each_stratum(spark, data_dir):
     strata = {store: 1 + 4 * place // len(ranked) for place, store in enumerate(ranked)}
     sample = rows_of(panels.sample_stores(spark, data_dir))
     picked = grouped(sample, "store_number")
-    assert Counter(strata[store] for store in picked) == {s: math.ceil(m / 10) for s, m in Counter(strata.values()).items()}
+    tenths = {stratum: math.ceil(size / 10) for stratum, size in Counter(strata.values()).items()}
+    assert Counter(strata[store] for store in picked) == tenths
     for store, rows in picked.items():
-        assert list(column(rows, "total_sales")) == list(series[store].y) and set(column(rows, "stratum")) == {strata[store]}
+        assert list(column(rows, "total_sales")) == list(series[store].y)
+        assert set(column(rows, "stratum")) == {strata[store]}
     shuffled = read_table(spark, data_dir, "store_weeks").select("store_number", "date", "total_sales").repartition(7)
     assert_same_rows(rows_of(stratified_series(shuffled, STORES)), sample)
 
@@ -132,7 +137,8 @@ def test_clusters_are_a_fixed_point_of_k_means(spark, data_dir):
     profiles, labels = column(rows, "profile"), column(rows, "cluster_id").astype(int)
     assert set(labels) == {0, 1, 2, 3}
     distances = np.array([np.sum((profiles - profiles[labels == k].mean(axis=0)) ** 2, axis=1) for k in range(4)])
-    assert column(rows, "distance") == approx(distances.min(axis=0), abs=1e-9) and list(distances.argmin(axis=0)) == list(labels)
+    assert column(rows, "distance") == approx(distances.min(axis=0), abs=1e-9)
+    assert list(distances.argmin(axis=0)) == list(labels)
     assert distances.min(axis=0).sum() < 0.7 * np.sum((profiles - profiles.mean(axis=0)) ** 2)
 
 
@@ -142,13 +148,15 @@ def test_rare_profiles_get_their_clusters_beside_a_mass_of_copies(spark):
 
 
 def test_series_function_gets_ordered_rows_and_its_context(spark):
-    rows = [(key, region, week(t), float(t)) for key in (2**62 + 1, None, 3) for region in ("n", None) for t in (2, 0, 1)]
+    keys = [(store, region) for store in (2**62 + 1, None, 3) for region in ("n", None)]
+    rows = [(*key, week(t), float(t)) for key in keys for t in (2, 0, 1)]
     panel = spark.createDataFrame(rows, "store bigint, region string, date date, units double")
 
     def describe(series, scale, join):
         return pd.DataFrame({"text": [join(str(scale * value) for value in series["units"])]})
 
-    results = apply_per_series(panel, Layout(("store", "region"), "units"), describe, "text string", scale=2, join=" ".join)
+    layout = Layout(("store", "region"), "units")
+    results = apply_per_series(panel, layout, describe, "text string", scale=2, join=" ".join)
     assert {tuple(row) for row in results.collect()} == {(*row[:2], "0.0 2.0 4.0") for row in rows}
 
 
@@ -159,6 +167,7 @@ def test_a_failing_series_function_names_its_series(spark):
 
 
 def test_spread_keeps_series_whole_and_uses_several_tasks(spark, sample_dir):
-    places = spread(read_table(spark, sample_dir, "store_weeks"), STORES.keys).select("store_number", F.spark_partition_id())
+    panel = read_table(spark, sample_dir, "store_weeks")
+    places = spread(panel, STORES.keys).select("store_number", F.spark_partition_id())
     stores, partitions = zip(*set(places.collect()))
     assert len(stores) == len(set(stores)) and len(set(partitions)) > 4

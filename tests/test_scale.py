@@ -80,6 +80,8 @@ def test_a_line_and_a_week_repeated_a_million_times(spark):
         "1 AS line_id", "'1/7/2024' AS date", "7 AS store_number", "0.01d AS sale_dollars", "timestamp(id) AS loaded_at"
     )
     assert restate(lines).drop("store_number", "date").collect() == [(0.01, 1, 10_000.0, 999_999)]
-    weeks = copies.selectExpr("'hot' AS unique_id", "date_add('2024-01-07', int(id % 2) * 7) AS date", "id % 2 AS base_units")
+    weeks = copies.selectExpr(
+        "'hot' AS unique_id", "date_add('2024-01-07', int(id % 2) * 7) AS date", "id % 2 AS base_units"
+    )
     forecasts = simple_forecasts(one_value_per_date(weeks, PRODUCTS), PRODUCTS, horizon=1)
     assert dict(forecasts.select("method", F.col("fc_base_units")).collect()) == {"mean": 0.5, "naive": 1, "drift": 2}

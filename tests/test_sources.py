@@ -18,7 +18,8 @@ SCHEMA = "store bigint, date date, sales int"
 
 def test_csv_types_can_be_inferred(spark, tmp_path):
     (tmp_path / "a.csv").write_text("Store Number,Week,Sale (Dollars)\n1,2024-01-07,NA\n2,2024-01-14,2.5\n")
-    assert read_csv(spark, str(tmp_path)).dtypes == [("store_number", "int"), ("week", "date"), ("sale_dollars", "double")]
+    types = read_csv(spark, str(tmp_path)).dtypes
+    assert types == [("store_number", "int"), ("week", "date"), ("sale_dollars", "double")]
 
 
 @pytest.mark.parametrize("header, message", [("Units Sold,Units (Sold)", "same name"), ("Amount,Other", "lacks")])
