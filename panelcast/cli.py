@@ -12,7 +12,7 @@ from panelcast.jobs.refresh import PanelStore
 from panelcast.jobs.resumable import ResumableRun
 from panelcast.layout import HORIZON, SEED, STORES
 from panelcast.operators.forecast_log import newest_runs
-from panelcast.session import session_builder
+from panelcast.session import job_session
 from panelcast.sources.csv import read_input
 from panelcast.sources.tables import SCHEMAS, write_table
 from panelcast.sources.workspace import require_apart
@@ -31,9 +31,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("panelcast").setLevel(logging.INFO)
-    spark = session_builder(f"panelcast {options.pop('command')}").getOrCreate()
-    if "output" in options:
-        require_apart(spark, options["output"], *(options[name] for name in _INPUTS if name in options))
+    spark = job_session(f"panelcast {options.pop('command')}")
+    require_apart(spark, [options[name] for name in _INPUTS if name in options], [options.get("output")])
     options.pop("job")(spark, **options)
 
 
@@ -49,6 +48,7 @@ _OPTIONS = {
     "seed": {"type": int, "default": SEED, "help": "seed of the noise regressor"},
     "first": {"type": _positive, "help": "make a trial run over this many series"},
     "start": {"choices": ("last", "next"), "default": "last", "help": "the week whose date the first forecast carries"},
+    "unsound": {"metavar": "LOCATION", "help": "list defective series here instead of stopping at them"},
     "chunks": {"type": _positive, "default": 16, "help": "number of parts in which results are stored"},
     "every": {"help": "keep running at this interval, such as '10 minutes'; by default stop when caught up"},
     "single-line": {
@@ -74,7 +74,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("prepare-stores", prepare.prepare_stores, "lines output", "seed single-line")
     add("prepare-products", prepare.prepare_products, "lines catalog output", "seed single-line")
-    add("forecast-stores", forecast.forecast_store_panel, "panel output", "horizon start first seed")
+    add("forecast-stores", forecast.forecast_store_panel, "panel output", "horizon start first seed unsound")
     add("forecast-products", forecast.forecast_product_panel, "panel output unsound", "horizon first seed single-line")
     add("invoices-to-forecast", forecast.prepare_and_forecast, "lines panel output", "horizon seed single-line")
     add("ingest-exports", ingest.ingest_folder, "exports table quarantine")

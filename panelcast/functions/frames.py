@@ -34,3 +34,9 @@ def first_dates(rows: DataFrame, *names: str) -> list[Column]:
 def latest_date(rows: DataFrame, name: str) -> Column:
     """Return the latest value of a date column as a literal."""
     return first_dates(rows.agg(F.max(name).alias(name)), name)[0]
+
+
+def within_range(table: DataFrame, load: DataFrame, name: str) -> DataFrame:
+    """Narrow a table to the range of values that a load has in one column, in a way that its scan can use."""
+    lowest, highest = load.agg(F.min(name), F.max(name)).first()
+    return table.where(F.col(name).between(F.lit(lowest), F.lit(highest)))

@@ -9,7 +9,7 @@ from panelcast.functions.frames import join_keys
 from panelcast.functions.numbers import sum_money
 from panelcast.jobs.prepare import prepare_stores
 from panelcast.jobs.publish import write_forecasts
-from panelcast.layout import HORIZON, PRODUCTS, SEED, STORES
+from panelcast.layout import HORIZON, PRODUCTS, SEED, STORES, Layout
 from panelcast.operators import arima
 from panelcast.operators.quality import validate_series
 from panelcast.operators.series import require_horizon
@@ -21,62 +21,59 @@ from panelcast.sources.workspace import materialize, require_apart
 log = logging.getLogger(__name__)
 
 
-def forecast_store_panel(
-    spark: SparkSession,
-    panel: str,
+def forecast_panel(
+    weeks: DataFrame,
+    layout: Layout,
     output: str,
     *,
+    unsound: str | None = None,
     horizon: int = HORIZON,
-    start: str = "last",
+    start: str = "next",
     first: int | None = None,
-    view: str = "store_panel",
     seed: int = SEED,
 ) -> DataFrame:
-    """Forecast every store of a Parquet or CSV panel, write the forecasts and return them.
+    """Forecast every series of a panel, write the forecasts and return them.
 
-    The panel is registered as `view`. A missing or repeated date stops the job before earlier output is
-    touched. This job's files date the first forecast with the last observed week; `start="next"` dates it
-    with the week it is for. `first` makes a trial run over that many stores.
+    Given a location for `unsound`, series with missing values or without exactly one row per week are listed
+    there, with their defects, instead of being forecast. Otherwise a missing or repeated date stops the job,
+    before earlier output is touched. `first` makes a trial run over that many series.
     """
     require_horizon(horizon)
-    require_apart(spark, output, panel)
-    weeks = register_view(read_input(spark, panel, SCHEMAS["store_weeks"]), view)
     if first is not None:
-        weeks = first_series(weeks, STORES, first)
-    forecasts = materialize(arima.forecast(weeks, STORES, horizon, start=start, seed=seed))
-    write_forecasts(forecasts, STORES, output)
+        weeks = first_series(weeks, layout, first)
+    if unsound is not None:
+        defective = materialize(validate_series(weeks, layout).where("NOT sound").drop("sound"))
+        n_defective = write_csv(defective, unsound)
+        log.info("Listed %d series that are not sound in %s", n_defective, unsound)
+        weeks = join_keys(weeks, defective, layout.keys, "left_anti")
+    forecasts = materialize(arima.forecast(weeks, layout, horizon, start=start, seed=seed))
+    write_forecasts(forecasts, layout, output)
     return forecasts
 
 
+def forecast_store_panel(
+    spark: SparkSession, panel: str, output: str, *, unsound: str | None = None, start: str = "last", **options
+) -> DataFrame:
+    """Forecast the stores of a Parquet or CSV panel, which is registered as the view store_panel.
+
+    This job's files date the first forecast with the last observed week; `start="next"` dates it with the week
+    it is for. The other options are those of `forecast_panel`.
+    """
+    require_apart(spark, inputs=[panel], outputs=[output, unsound])
+    weeks = register_view(read_input(spark, panel, SCHEMAS["store_weeks"]), "store_panel")
+    return forecast_panel(weeks, STORES, output, unsound=unsound, start=start, **options)
+
+
 def forecast_product_panel(
-    spark: SparkSession,
-    panel: str,
-    output: str,
-    unsound: str,
-    *,
-    horizon: int = HORIZON,
-    first: int | None = None,
-    view: str = "product_panel",
-    seed: int = SEED,
-    multiline: bool = True,
+    spark: SparkSession, panel: str, output: str, unsound: str, *, multiline: bool = True, **options
 ) -> DataFrame:
-    """Forecast every sound series of a Parquet or CSV product panel, write the forecasts and return them.
+    """Forecast the sound series of a Parquet or CSV product panel, and list the others.
 
-    Series with missing values, or without exactly one row per week, are not forecast. They are listed
-    with their defects as CSV at `unsound`. `first` makes a trial run over that many series.
+    The panel is registered as the view product_panel. The options are those of `forecast_panel`.
     """
-    require_horizon(horizon)
-    require_apart(spark, output, panel, unsound)
-    require_apart(spark, unsound, panel)
-    weeks = register_view(read_input(spark, panel, SCHEMAS["product_weeks"], multiline), view)
-    if first is not None:
-        weeks = first_series(weeks, PRODUCTS, first)
-    defective = materialize(validate_series(weeks, PRODUCTS).where("NOT sound").drop("sound"))
-    log.info("Listed %d series that are not sound in %s", write_csv(defective, unsound), unsound)
-    sound = join_keys(weeks, defective, PRODUCTS.keys, "left_anti")
-    forecasts = materialize(arima.forecast(sound, PRODUCTS, horizon, seed=seed))
-    write_forecasts(forecasts, PRODUCTS, output)
-    return forecasts
+    require_apart(spark, inputs=[panel], outputs=[output, unsound])
+    weeks = register_view(read_input(spark, panel, SCHEMAS["product_weeks"], multiline), "product_panel")
+    return forecast_panel(weeks, PRODUCTS, output, unsound=unsound, **options)
 
 
 def prepare_and_forecast(
@@ -93,6 +90,8 @@ def prepare_and_forecast(
 
     The returned forecasts also tell the `n_weeks` and `history_sales` that each was made from.
     """
+    require_horizon(horizon)
+    require_apart(spark, inputs=[lines], outputs=[panel, output])
     prepared = prepare_stores(spark, lines, panel, seed=seed, multiline=multiline)
     forecasts = forecast_store_panel(spark, panel, output, horizon=horizon, start="next", seed=seed)
     histories = prepared.rows.groupBy(*STORES.keys).agg(

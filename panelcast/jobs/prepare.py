@@ -30,7 +30,7 @@ def prepare_stores(
     `lines` is Parquet or CSV. Turn `multiline` off if no CSV field holds a line break, so that large files
     are split between tasks.
     """
-    require_apart(spark, output, lines)
+    require_apart(spark, inputs=[lines], outputs=[output])
     sales = read_input(spark, lines, "date string, store_number bigint, sale_dollars double", multiline)
     return _write_panel(feature_panel(weekly_sales(sales), STORES.keys, seed), output)
 
@@ -42,7 +42,7 @@ def prepare_products(
 
     Lines whose item has no known brand form one series with a null id.
     """
-    require_apart(spark, output, lines, catalog)
+    require_apart(spark, inputs=[lines, catalog], outputs=[output])
     units = read_input(spark, lines, "date string, item_number bigint, units_sold bigint", multiline)
     brands = read_input(spark, catalog, "item_number bigint, brand string", multiline)
     branded = units.join(brands.withColumnRenamed("brand", "unique_id"), "item_number", "left")

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.functions.frames import join_keys
+from panelcast.functions.frames import join_keys, within_range
 from panelcast.layout import FORECAST, HORIZON, Layout
 from panelcast.operators.forecast_log import RUN, STORE_WEEK, newest_per_week, with_completeness
 from panelcast.operators.ranking import with_row_index
@@ -21,8 +21,9 @@ CURRENT_SCHEMA = "store_number bigint, date date, fc_base_units double, origin_d
 def write_forecasts(forecasts: DataFrame, layout: Layout, output: str) -> None:
     """Write CSV files with a `row_index` in key and date order, the keys, `Date` and `FC_Base_Units`."""
     rows = forecasts.select(*layout.keys, F.col(layout.date).alias("Date"), F.col(FORECAST).alias("FC_Base_Units"))
-    numbered, _ = with_row_index(rows, "row_index", *map(F.asc_nulls_last, layout.keys), "Date")
-    log.info("Wrote %d forecasts to %s", write_csv(numbered, output), output)
+    numbered, count = with_row_index(rows, "row_index", *map(F.asc_nulls_last, layout.keys), "Date")
+    write_csv(numbered, output)
+    log.info("Wrote %d forecasts to %s", count, output)
 
 
 def read_forecasts(spark: SparkSession, path: str, keys: str = "store_number bigint") -> DataFrame:
@@ -41,7 +42,7 @@ def merge_runs(runs: DataFrame, root: str, horizon: int = HORIZON) -> DataFrame:
     complete = checked.where("complete").drop("complete")
     append_new(checked.where("NOT complete").drop("complete"), f"{root}/quarantine", row)
     accepted = append_new(complete, f"{root}/accepted", row)
-    decided = newest_per_week(join_keys(accepted, complete, STORE_WEEK, "left_semi"))
+    decided = newest_per_week(join_keys(within_range(accepted, complete, "date"), complete, STORE_WEEK, "left_semi"))
     table = StoredTable(runs.sparkSession, root, CURRENT_SCHEMA, STORE_WEEK, by_quarter())
     table.upsert(decided)
     return table.read()

@@ -8,7 +8,7 @@ from panelcast.functions.frames import join_keys
 from panelcast.functions.numbers import finite, is_finite
 from panelcast.layout import FORECAST, HORIZON, STORES
 
-RUN = ("store_number", "origin_date", "written_at")
+RUN = ("origin_date", "store_number", "written_at")
 STORE_WEEK = ("store_number", "date")
 
 

@@ -15,21 +15,24 @@ from panelcast.operators.series import forecast_steps, in_date_order, spread, st
 
 LEVEL_WEEKS = 13
 DAYS_PER_YEAR = 365.25
+# A series counts as varying by at least this share of its level, so that a flat one gets no undue weight.
+LEAST_VARIATION = 0.05
+# The ridge penalty weighs like one training pair. It holds a weight at 0 where a small panel says nothing about it.
+RIDGE = 1.0
 
 
 def pack_with_sums(panel: DataFrame, layout: Layout) -> DataFrame:
-    """Return one row per series with its `dates`, its running `sums` from 0, and its mean absolute value `scale`."""
+    """Return one row per series with its `dates`, its running `sums` from 0, and the `scale` of its variation."""
     rows = spread(panel, layout.keys).withColumn("sum", F.sum(layout.target).over(layout.so_far()))
-    series = rows.groupBy(*layout.keys).agg(
-        in_date_order(layout, "sum").alias("weeks"), F.avg(F.abs(layout.target)).alias("scale")
-    )
+    scale = F.greatest(F.stddev_pop(layout.target), LEAST_VARIATION * F.avg(F.abs(layout.target)))
+    series = rows.groupBy(*layout.keys).agg(in_date_order(layout, "sum").alias("weeks"), scale.alias("scale"))
     return series.select(*layout.keys, "scale", F.expr("weeks.date AS dates"), F.expr("array(0d) || weeks.sum AS sums"))
 
 
 def train_pooled(series: DataFrame, layout: Layout, horizon: int = HORIZON) -> DataFrame:
     """Fit the model to every origin and step of `pack_with_sums` rows: one row per `step`, one weight per feature.
 
-    Each series is divided by its scale, so that large ones do not outvote the rest.
+    Each series is divided by its scale, so that large or erratic ones do not outvote the rest.
     """
     features = _features(layout.period)
     pairs = (
@@ -40,7 +43,8 @@ def train_pooled(series: DataFrame, layout: Layout, horizon: int = HORIZON) -> D
     )
     variables = {**features, "outcome": f"{_mean('origin + step', 1)} - level"}
     scaled = pairs.selectExpr("step", *(f"({value}) / scale AS {name}" for name, value in variables.items()))
-    products = scaled.groupBy("step").agg(F.expr(triangle(list(variables), "sum({} * {})".format)).alias("products"))
+    sums = triangle(list(variables), lambda a, b: f"sum({a} * {b}) + {RIDGE if a == b else 0.0}d")
+    products = scaled.groupBy("step").agg(F.expr(sums).alias("products"))
     solved = products.selectExpr("step", f"element_at({sweep('products')}.swept, -1) AS weights")
     return solved.selectExpr("step", *(f"weights[{i}] AS {name}" for i, name in enumerate(features)))
 

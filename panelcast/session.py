@@ -15,3 +15,16 @@ SETTINGS = {
 def session_builder(name: str) -> SparkSession.Builder:
     """Return a builder with `SETTINGS`. They only save time and space: the library works in any session."""
     return SparkSession.builder.appName(name).config(map=SETTINGS)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Tell whether the session runs all its tasks in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def job_session(name: str) -> SparkSession:
+    """Start the session of a command. A local one shuffles into one partition per core unless told otherwise."""
+    spark = session_builder(name).getOrCreate()
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark

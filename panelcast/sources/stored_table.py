@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelcast.functions.frames import join_keys
+from panelcast.functions.frames import join_keys, within_range
 from panelcast.sources.tables import empty_table, write_table
 from panelcast.sources.workspace import Folder, ScratchFolder, cached
 
@@ -24,10 +24,13 @@ def by_hash(key: str, buckets: int = 4) -> Column:
 
 
 def append_new(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
-    """Append the rows whose keys the table at `path` does not hold yet, and return the table."""
+    """Append the rows whose keys the table at `path` does not hold yet, and return the table.
+
+    The first key must not be null. Only stored files that overlap the load's range of it are read.
+    """
     reader = rows.sparkSession.read.schema(rows.schema)
     if Folder(rows.sparkSession, path).exists():
-        rows = join_keys(rows, reader.parquet(path), keys, "left_anti")
+        rows = join_keys(rows, within_range(reader.parquet(path), rows, keys[0]), keys, "left_anti")
     rows.write.mode("append").parquet(path)
     return reader.parquet(path)
 
@@ -52,7 +55,7 @@ class StoredTable:
     def upsert(self, changes: DataFrame, is_deletion: Column | None = None) -> None:
         """Insert or replace the rows of `changes`, and remove the keys of those for which `is_deletion` holds."""
         if not self.current.is_marked("CREATED"):
-            self._write(self._to_store(changes, is_deletion).hint("rebalance", PARTITION), self.current, "static")
+            self._write(self._clustered(self._to_store(changes, is_deletion)), self.current, "static")
             self.current.mark("CREATED")
             return
         for staged in self.staging.subfolders():
@@ -66,7 +69,7 @@ class StoredTable:
                 return
             stored = self._read(self.current).where(F.col(PARTITION).isin(touched))
             merged = join_keys(stored, changes, self.keys, "left_anti").union(self._to_store(changes, is_deletion))
-            self._write(merged.hint("rebalance", PARTITION), staged, "static")
+            self._write(self._clustered(merged), staged, "static")
         for name in {f"{PARTITION}={value}" for value in touched} - {folder.name for folder in staged.subfolders()}:
             (staged / name).mark("EMPTIED")
         staged.mark("READY")
@@ -77,6 +80,14 @@ class StoredTable:
         wanted = changes if is_deletion is None else changes.where(~is_deletion)
         return wanted.to(StructType.fromDDL(self.schema)).withColumn(PARTITION, self.partition)
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Give each partition several writers but not all of them, so that it is neither slow nor in tiny files."""
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            return rows.hint("rebalance", PARTITION)
+        # The batches of a stateful stream run without adaptive execution.
+        writers = max(self.spark.sparkContext.defaultParallelism // 8, 1)
+        return rows.repartition(PARTITION, F.pmod(F.hash(*self.keys), F.lit(writers)))
+
     def _publish(self, staged: Folder) -> None:
         self._write(self._read(staged), self.current, "dynamic")
         for folder in staged.subfolders():

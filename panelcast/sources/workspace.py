@@ -2,11 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -14,7 +16,7 @@ def shared_root(spark: SparkSession) -> str:
     """Return the folder that every executor can reach. Only a local session may go without the setting."""
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder on storage that all executors share")
         root = tempfile.mkdtemp(prefix="panelcast-")
     if not spark.sparkContext.getCheckpointDir():
@@ -91,13 +93,6 @@ class Folder:
         return (self / f"_{marker}").exists()
 
 
-def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
-    """Raise if replacing `output` would take one of a job's inputs with it."""
-    for path in inputs:
-        if Folder(spark, output).holds(Folder(spark, path)):
-            raise ValueError(f"Writing to {output} would replace the input {path}")
-
-
 class ScratchFolder(Folder):
     """A new, uniquely named folder below `parent`: the only kind that this package ever removes."""
 
@@ -107,3 +102,13 @@ class ScratchFolder(Folder):
     def discard(self) -> None:
         """Remove the folder and what this run has written to it."""
         self._files.delete(self._location, True)
+
+
+def require_apart(spark: SparkSession, inputs: Sequence[str], outputs: Sequence[str | None]) -> None:
+    """Raise if replacing one of a job's outputs would take an input, or another output, with it."""
+    outputs = [output for output in outputs if output is not None]
+    for place, output in enumerate(outputs):
+        for kind, others in (("input", inputs), ("output", outputs[:place] + outputs[place + 1 :])):
+            for other in others:
+                if Folder(spark, output).holds(Folder(spark, other)):
+                    raise ValueError(f"Writing to {output} would replace the {kind} {other}")

@@ -8,7 +8,7 @@ from panelcast.layout import FORECAST, STORES
 from panelcast.operators.forecast_log import newest_per_week, tracking_signals
 from panelcast.sources.stored_table import StoredTable, by_hash
 from panelcast.sources.tables import read_table
-from panelcast.sources.workspace import new_run_folder
+from panelcast.sources.workspace import materialize, new_run_folder
 from panelcast.streaming.runner import keep_upserted, table_stream
 
 SIGNALS_SCHEMA = (
@@ -17,8 +17,13 @@ SIGNALS_SCHEMA = (
 
 
 def monitor_forecasts(weeks: DataFrame, log: DataFrame, root: str, every: str | None = None) -> DataFrame:
-    """Compare each arriving week with the newest usable forecast made before it; keep the signals in `root`/current."""
+    """Compare each arriving week with the newest usable forecast made before it; keep the signals in `root`/current.
+
+    The log is taken as it stands at the start, so a job that keeps running picks its forecasts only once.
+    """
     forecasts = newest_per_week(log.where(is_finite(FORECAST) & (F.col("origin_date") < F.col("date"))))
+    if every is not None:
+        forecasts = materialize(forecasts)
     table = StoredTable(weeks.sparkSession, root, SIGNALS_SCHEMA, STORES.keys, by_hash("store_number"))
     return keep_upserted(tracking_signals(weeks, forecasts), root, table, every)
 

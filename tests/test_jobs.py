@@ -100,6 +100,10 @@ def test_store_forecast_files_and_view(spark, tmp_path):
         run("forecast-stores", panel=panel, output=output)
     assert csv_rows(output) == rows
 
+    run("forecast-stores", panel=panel, output=output, unsound=tmp_path / "unsound")
+    assert {row["store_number"] for row in csv_rows(output)} == {"10", "NA"}
+    assert [(row["store_number"], row["null_dates"]) for row in csv_rows(tmp_path / "unsound")] == [("20", "1")]
+
 
 def test_invoices_to_forecast_tells_the_history_it_used(spark, awkward_dir):
     results = grouped(rows_of(invoices_to_forecast(spark, awkward_dir)), "store_number")
