@@ -124,7 +124,9 @@ def fit_exact(space, regression, orders, start, tolerance):
     def spectrum(partials):
         ar, ma, backward = response(partials)
         density = (ma * ma.conj()).real / (ar * ar.conj()).real
-        return density, density.mean(axis=1) * (1.0 / density).mean(axis=1) > MAX_CONDITION, backward
+        too_sharp = density.mean(axis=1) * (1.0 / density).mean(axis=1) > MAX_CONDITION
+        density[too_sharp] = 1.0
+        return density, too_sharp, backward
 
     start, doubtful = start.copy(), np.arange(len(start))
     while len(doubtful := doubtful[spectrum(start[doubtful])[1]]):

@@ -3,6 +3,10 @@
 import numpy as np
 
 MAX_STEPS = 200
+LONGEST_STEP = 0.5
+# Every update raises a curvature matrix's diagonal by this share, so that it can never become singular.
+RIDGE = 1e-5
+TINY = 1e-300
 
 
 def minimize(objective, start, free, curvature, tolerance):
@@ -11,21 +15,22 @@ def minimize(objective, start, free, curvature, tolerance):
     `objective(points, rows)` gives the values and gradients of the named rows, and `curvature` is a
     first guess of the second derivatives. A row is finished once a step gains less than `tolerance`
     and the next one promises no more. Returns the best points and their values.
+
+    Trial points lie on a grid far finer than the tolerance can tell. Rounding errors, which differ between
+    batches and machines, then vanish at every step instead of building up until they change the model.
     """
-    used = free.any(axis=0)
+    used, rows = free.any(axis=0), np.arange(len(start))
     best = np.where(free, start, 0.0)
-    rows = np.arange(len(best))
     lowest, slope = objective(best, rows)
-    slope, free = np.where(free, np.nan_to_num(slope), 0.0)[:, used], free[:, used]
-    identity = np.eye(used.sum())
-    hessian = curvature[:, used][:, :, None] * identity
-    reach = np.full(len(rows), 0.5)
-    gained = np.full(len(rows), np.inf)
+    slope, free = np.where(free & np.isfinite(slope), slope, 0.0)[:, used], free[:, used]
+    hessian = curvature[:, used][:, :, None] * np.eye(used.sum())
+    reach, gained = np.full(len(rows), LONGEST_STEP), np.full(len(rows), np.inf)
+    decimals = round(3 - np.log10(tolerance) / 2)
 
     for _ in range(MAX_STEPS):
         point = best[rows][:, used]
         step = _newton_step(hessian, slope, point, free[rows])
-        step *= (reach / np.maximum(np.abs(step).max(axis=1, initial=0.0), reach))[:, None]
+        step *= (reach / np.maximum(np.abs(step).max(axis=1, initial=TINY), reach))[:, None]
         promised = -np.vecdot(slope, step)
         going = (promised > tolerance) | ((gained > tolerance) & (promised > tolerance / 100))
         rows, point, step, slope, hessian, reach = (v[going] for v in (rows, point, step, slope, hessian, reach))
@@ -33,36 +38,40 @@ def minimize(objective, start, free, curvature, tolerance):
             break
 
         trial = best[rows]
-        trial[:, used] = np.clip(point + step, -1.0, 1.0)
+        trial[:, used] = np.clip(point + step, -1.0, 1.0).round(decimals)
         step = trial[:, used] - point
         value, new_slope = objective(trial, rows)
-        new_slope = np.where(np.isfinite(value)[:, None], new_slope[:, used] * free[rows], slope)
-        hessian = _secant_update(hessian, step, new_slope - slope)
+        new_slope = new_slope[:, used] * free[rows]
+        usable = np.isfinite(value + new_slope.sum(axis=1))
+        hessian[usable] = _secant_update(hessian[usable], step[usable], (new_slope - slope)[usable])
 
-        better = value < lowest[rows]
+        better = usable & (value < lowest[rows])
         gained = np.where(better, lowest[rows] - value, 0.0)
         best[rows[better]], lowest[rows[better]], slope[better] = trial[better], value[better], new_slope[better]
         length = np.abs(step).max(axis=1)
-        reach = np.where(better, np.clip(2.0 * length, reach, 0.5), length / 3.0 + 1e-300)
+        reach = np.where(better, np.clip(2.0 * length, reach, LONGEST_STEP), length / 3.0)
     return best, lowest
 
 
 def _newton_step(hessian, slope, point, free):
     """Solve for the step, holding entries that sit on a bound and would be pushed across it."""
-    step = -slope
-    for _ in range(2):
-        free = free & ~((np.abs(point) >= 1.0) & (point * step > 0))
-        system = np.where(free[:, :, None] & free[:, None, :], hessian, np.eye(slope.shape[1]))
-        step = -np.linalg.solve(system, (slope * free)[:, :, None])[:, :, 0]
+    on_bound, step = np.abs(point) >= 1.0, -slope
+    free, rows = free.copy(), np.arange(len(step))
+    while len(rows):
+        free &= ~(on_bound & (point * step > 0))
+        system = np.where(free[rows, :, None] & free[rows, None, :], hessian[rows], np.eye(slope.shape[1]))
+        step[rows] = -np.linalg.solve(system, (slope * free)[rows, :, None])[:, :, 0]
+        rows = np.flatnonzero((free & on_bound & (point * step > 0)).any(axis=1))
     return step
 
 
 def _secant_update(hessian, step, change):
     """Apply the BFGS update, with Powell's damping to keep the matrices positive definite."""
     expected = np.matvec(hessian, step)
-    assumed = np.maximum(np.vecdot(step, expected), 1e-300)
+    assumed = np.maximum(np.vecdot(step, expected), TINY)
     share = 0.8 * assumed / np.maximum(assumed - np.vecdot(step, change), 0.8 * assumed)
     change = expected + share[:, None] * (change - expected)
-    seen = np.maximum(np.vecdot(step, change), 1e-300)
+    seen = np.maximum(np.vecdot(step, change), 0.2 * assumed)
     added, removed = change / np.sqrt(seen)[:, None], expected / np.sqrt(assumed)[:, None]
-    return hessian + added[:, :, None] * added[:, None, :] - removed[:, :, None] * removed[:, None, :]
+    hessian = hessian + added[:, :, None] * added[:, None, :] - removed[:, :, None] * removed[:, None, :]
+    return hessian * (1.0 + RIDGE * np.eye(step.shape[1]))

@@ -100,7 +100,7 @@ def _stepwise(block, period):
 
     scores = [each.aicc(_conditional_fit(space, each, partials)[2], best.sum(axis=1)) for each in regressions]
     with_constant = choices[everyone, np.argmin(np.round(scores, 4), axis=0)]
-    return {"orders": best, "with_constant": with_constant, "start": partials.round(4)}
+    return {"orders": best, "with_constant": with_constant, "start": partials}
 
 
 def _simplest(block, period):
