@@ -22,6 +22,8 @@ from panelcast.streaming.weekly_totals import TOTALS_SCHEMA
 # Rows are copies if they agree in these, so the hash only has to tell apart the versions of one line.
 LINE = ["line_id", "fingerprint"]
 SALE = ["store_number", "week", "sale_dollars"]
+# Up to this many late lines are looked up during the ledger's scan, which spares shuffling the ledger.
+MAX_BROADCAST_FINGERPRINTS = 1_000_000
 BEFORE_ALL_WEEKS = "DATE '0000-01-01'"
 
 
@@ -69,8 +71,11 @@ def _first_seen_late(entered: DataFrame, ledger: DataFrame, number: int) -> Data
     """Return the batch's late lines, once each, without those that were counted or diverted before."""
     late = entered.where("late IS NOT NULL")
     # The calendar bounds this list, and with it the scan skips the ledger files of all other weeks.
-    weeks = [f"date_from_unix_date({row[0]})" for row in late.select(F.unix_date("week")).distinct().collect()]
-    seen = ledger.where(f"week IN ({', '.join(weeks) or 'NULL'}) AND (late IS NULL OR batch < {number})")
+    counts = dict(late.groupBy(F.unix_date("week")).count().collect())
+    weeks = ", ".join(f"date_from_unix_date({days})" for days in counts) or "NULL"
+    seen = ledger.where(f"week IN ({weeks}) AND (late IS NULL OR batch < {number})")
+    if sum(counts.values()) <= MAX_BROADCAST_FINGERPRINTS:
+        seen = seen.join(F.broadcast(late.select("fingerprint")), "fingerprint", "left_semi")
     firsts = late.groupBy(*LINE).agg(F.min_by("late", "late.loaded_at").alias("late"))
     return firsts.join(seen.select(*LINE).distinct(), LINE, "left_anti").select("late.*")
 
