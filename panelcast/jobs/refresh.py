@@ -3,6 +3,8 @@
 Below the job's root folder, panel/current is the stored panel. Every run adds a folder to loads/, named
 after the load time it reached, with the weekly totals of its lines and the changes they make to the panel.
 A load counts once it is marked as planned; applying its changes can then be repeated at will.
+
+`loaded_at` must tell when a row became visible: one that turns up with a time already passed is not seen.
 """
 
 from datetime import datetime

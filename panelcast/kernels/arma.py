@@ -29,6 +29,11 @@ class ModelSpace:
         self.lags = self.spacing[:, None] * np.arange(order + 1)
         self.limits = self.radii[:, None] ** np.arange(1, order + 1)
 
+    def memory(self, seasonal):
+        """Return after how many steps any autoregression of this space, or any ordinary one, has died out."""
+        steps = -16.0 * self.spacing / np.log(self.radii)
+        return max(steps[0], steps[2]) if seasonal else steps[0]
+
     def coefficients(self, partials):
         """Return the coefficients, and a function that carries a gradient back to the partials."""
         stages = [partials[..., :0]]
@@ -114,9 +119,7 @@ def fit_exact(space, regression, orders, start, tolerance):
     Returns the partials, the deviance, and the weights and sum of squares of the generalised fit.
     """
     width = regression.columns.shape[-1]
-    size, gaps = fft_size(2 * width), regression.n_gaps
-    memory = (-16.0 * space.spacing / np.log(space.radii))[[0, 2 * orders[:, 2].any()]].max()
-    grid = fft_size(max(size, size // 2 + memory))
+    grid = fft_size(fft_size(width) + space.memory(seasonal=orders[:, 2].any()))
     response = space.response(grid)
     lowest, best_rss = np.full(len(start), np.inf), np.full(len(start), np.nan)
     best_weights = np.zeros(regression.columns.shape[:2])
@@ -142,16 +145,27 @@ def fit_exact(space, regression, orders, start, tolerance):
         better = deviance < lowest[rows]
         for best, current in ((lowest, deviance), (best_rss, rss), (best_weights, weights)):
             best[rows[better]] = current[better]
-
-        fit, unknown = rfft(np.vecmat(weights, solved), size), rfft(solved[:, :gaps], size)
-        leverage = np.linalg.solve(regression.regularize(gram, rows)[:, :gaps, :gaps], unknown)
-        explained = fit * fit.conj() * (regression.n_obs[rows] / rss)[:, None] + (unknown.conj() * leverage).sum(axis=1)
-        by_lag = (covariance.inverse_diagonal_sums(size) - irfft(explained))[:, :width]
+        by_lag = _slope_by_lag(regression, rows, covariance, solved, gram, weights, rss)
         return deviance, backward(2.0 * hfft(by_lag, grid)[:, : grid // 2 + 1] * density)
 
     return *space.descend(objective, start, orders, regression.n_obs, tolerance), best_weights, best_rss
 
 
+def _slope_by_lag(regression, rows, covariance, solved, gram, weights, rss):
+    """Return the exact deviance's derivative by each diagonal of the covariance matrix.
+
+    That is the inverse matrix's sum along the diagonal, less the lagged products of the solved errors and of
+    the solved gap indicators.
+    """
+    width, gaps = solved.shape[-1], regression.n_gaps
+    size = fft_size(2 * width)
+    errors, indicators = rfft(np.vecmat(weights, solved), size), rfft(solved[:, :gaps], size)
+    leverage = np.linalg.solve(regression.regularize(gram, rows)[:, :gaps, :gaps], indicators)
+    products = errors * errors.conj() * (regression.n_obs[rows] / rss)[:, None]
+    products += (indicators.conj() * leverage).sum(axis=1)
+    return (covariance.inverse_diagonal_sums(size) - irfft(products))[:, :width]
+
+
 def first_order_deviance(regression, pairs):
     """Return the exact deviance (series, pair) of ARMA(1,1) errors at many (ar, ma) pairs.
 

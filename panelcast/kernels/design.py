@@ -1,5 +1,7 @@
 """Regression designs in orthonormal form, so that nearly collinear calendar terms stay harmless."""
 
+from typing import NamedTuple
+
 import numpy as np
 
 from panelcast.kernels.polynomials import difference, truncate
@@ -41,6 +43,17 @@ def gap_indicators(block):
     return 1.0 * (block.gaps[:, :, None] == np.arange(1, block.y.shape[1] + 1))
 
 
+class Fit(NamedTuple):
+    """The weights that turn a regression's columns into errors, those errors' sum of squares, and their deviance.
+
+    The deviance is −2·loglik at the best shock variance, short of the error model's log determinant.
+    """
+
+    weights: np.ndarray
+    rss: np.ndarray
+    deviance: np.ndarray
+
+
 class DifferencedRegression:
     """The regression of differenced values on gap indicators, a constant and differenced regressors.
 
@@ -81,16 +94,13 @@ class DifferencedRegression:
         return gram + diagonal[:, :, None] * np.eye(gram.shape[-1])
 
     def generalized_fit(self, gram, rows=slice(None)):
-        """Return the weights that turn `columns` into errors, their sum of squares, and its deviance.
-
-        The deviance is −2·loglik at the best shock variance, short of the error model's log determinant.
-        """
+        """Solve generalised least squares, given its Gram matrix."""
         gram = self.regularize(gram, rows)
         weights = np.ones(gram.shape[:-1])
         weights[..., :-1] = -np.linalg.solve(gram[..., :-1, :-1], gram[..., :-1, -1:])[..., 0]
         rss, n_obs = np.vecdot(weights, gram[..., -1]), self.n_obs[rows]
         unknown = np.linalg.slogdet(gram[..., : self.n_gaps, : self.n_gaps]).logabsdet + self.gap_volume[rows]
-        return weights, rss, n_obs * (np.log(2.0 * np.pi * rss / n_obs) + 1.0) + unknown
+        return Fit(weights, rss, n_obs * (np.log(2.0 * np.pi * rss / n_obs) + 1.0) + unknown)
 
     def coefficients(self, weights):
         """Return the constant and the slopes, in the regressors' own units, that go with `weights`."""

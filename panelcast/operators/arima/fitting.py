@@ -79,6 +79,7 @@ def attach_models(panel: DataFrame, layout: Layout, models: DataFrame) -> DataFr
 
 
 def _estimate(block, space, period, tolerance):
+    """Return the `ESTIMATES` of a block of candidates."""
     regression = DifferencedRegression(block, block.with_constant, period)
     partials, deviance, weights, rss = fit_exact(space, regression, block.orders, block.start, tolerance)
     # The noise floor belongs to the variance but not to the errors, which matters for an exact fit only.

@@ -108,6 +108,7 @@ def _minimize_squares(regression, orders, space):
 
 
 def _start(block, orders, period):
+    """Scan the exact likelihood of a first-order model; start any other from its conditional fit."""
     count, space = len(block.n), orders.space(period)
     regression = DifferencedRegression(block, orders.constant, period)
     if max(orders.p, orders.q) <= 1 and orders.sp == orders.sq == 0:
@@ -123,6 +124,7 @@ def _start(block, orders, period):
 
 
 def _conditional_squares(block, orders, period):
+    """Minimise the squares, and then report them by the plain recursion, which unlike the FFT is exact."""
     space = orders.space(period)
     regression = DifferencedRegression(block, orders.constant, period)
     varies = np.abs(regression.residuals).max(axis=1) > FLAT_WITHIN
@@ -136,6 +138,7 @@ def _conditional_squares(block, orders, period):
 
 
 def _alternate(block, max_passes=500, settled=1e-9):
+    """Regress with `rho` filtered out, re-estimate `rho` from the errors, and repeat until it has settled."""
     levels = np.concatenate([np.ones_like(block.y)[:, None], regressors(block), block.y[:, None]], axis=1)
     known = truncate(1.0 - gap_indicators(block).sum(axis=1, keepdims=True), block.n)
     paired = known[..., 1:] * known[..., :-1]

@@ -1,6 +1,7 @@
 """Proposing ARMA orders for series whose differencing is decided (Hyndman and Khandakar, 2008)."""
 
 import math
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -20,10 +21,14 @@ MIN_ROOT = 1.01
 MAX_ORDERS = (5, 5, 2, 2)
 PILOT_ORDERS = (1, 1, 1, 0)
 FIRST_ORDERS = ((0, 0, 0, 0), (1, 0, 1, 0), (0, 1, 0, 1), (2, 2, 1, 1))
+# A move changes one or both of the ordinary orders by 1, or else one or both of the seasonal orders.
+MOVES = np.array([move for move in product((-1, 0, 1), repeat=4) if any(move[:2]) != any(move[2:])])
 MAX_MODELS = 94
 MAX_SCAN_POINTS = 48
 # Candidates are ranked, not reported, so their deviance need not be known more closely than this.
 RANKING_TOLERANCE = 0.02
+# Scores that agree to this many decimals are a tie, which goes to the earlier candidate and not to rounding error.
+TIE_DECIMALS = 4
 # An undifferenced series shorter than this keeps its mean: AICc would drop it for want of data alone.
 MIN_ROWS_WITHOUT_MEAN = 10
 
@@ -52,14 +57,15 @@ def _constant_choices(block, period):
 
 
 def _conditional_fit(space, regression, partials):
+    """Refit the regression by conditional least squares, given its error model."""
     shocks = conditional_filter(space, regression.columns, regression.length)(partials)
     return regression.generalized_fit(shocks @ shocks.mT)
 
 
 def _stepwise(block, period):
-    """Move from the first orders to the best neighbour, for as long as that lowers the AICc.
+    """Estimate the regression once, under a pilot model, and let orders compete on its errors.
 
-    The regression is estimated once, under a pilot model, and the candidates compete on its errors.
+    Whether the constant earns its place is decided last, under the winning orders.
     """
     space, everyone = stable_models(period), np.arange(len(block.n))
     choices, regressions = _constant_choices(block, period)
@@ -67,40 +73,49 @@ def _stepwise(block, period):
     n_known = block.n - np.count_nonzero(block.gaps, axis=1)
     limits = np.minimum(MAX_ORDERS, n_known[:, None] // (3 * space.spacing)) * [1, 1, period > 1, period > 1]
 
-    def fit(errors, series, orders, start):
+    def score(errors, series, orders, start):
         length, least_rss = regression.length[series], regression.least_rss[series]
-        return fit_conditional(space, errors[series], length, least_rss, orders, start[series], RANKING_TOLERANCE)
-
-    partials = np.zeros((len(everyone), *space.limits.shape))
-    pilot, _ = fit(regression.residuals, everyone, np.minimum(PILOT_ORDERS, limits), partials)
-    errors = np.vecmat(_conditional_fit(space, regression, pilot)[0], regression.columns)
-
-    steps = [step for step in product((-1, 0, 1), repeat=2) if any(step)]
-    moves = np.array([(*step, 0, 0) for step in steps] + [(0, 0, *step) for step in steps])
-    tried = np.zeros((len(everyone), *np.add(MAX_ORDERS, 1)), bool)
-    lowest, best = np.full(len(everyone), np.inf), np.zeros_like(limits)
-    proposals = np.minimum(FIRST_ORDERS, limits[:, None])
-    while True:
-        open_to_try = ((proposals >= 0) & (proposals <= limits[:, None])).all(axis=2)
-        open_to_try[open_to_try] = ~tried[np.nonzero(open_to_try)[0], *proposals[open_to_try].T]
-        open_to_try &= open_to_try.cumsum(axis=1) + tried.sum(axis=(1, 2, 3, 4))[:, None] <= MAX_MODELS
-        series, orders = np.nonzero(open_to_try)[0], proposals[open_to_try]
-        if not len(series):
-            break
+        fitted, deviance = fit_conditional(space, errors[series], length, least_rss, orders, start, RANKING_TOLERANCE)
+        aicc = regression.aicc(deviance * regression.n_obs[series] / length, orders.sum(axis=1), series)
+        return fitted, aicc.round(TIE_DECIMALS)
+
+    white_noise = np.zeros((len(everyone), *space.limits.shape))
+    pilot, _ = score(regression.residuals, everyone, np.minimum(PILOT_ORDERS, limits), white_noise)
+    errors = np.vecmat(_conditional_fit(space, regression, pilot).weights, regression.columns)
+    orders, partials = _walk(partial(score, errors), limits, white_noise)
+
+    scores = [each.aicc(_conditional_fit(space, each, partials).deviance, orders.sum(axis=1)) for each in regressions]
+    with_constant = choices[everyone, np.round(scores, TIE_DECIMALS).argmin(axis=0)]
+    return {"orders": orders, "with_constant": with_constant, "start": partials}
+
+
+def _walk(score, limits, start):
+    """Move each series from the first orders to its best untried neighbour, for as long as that lowers the AICc.
+
+    All series take their steps together, and a neighbour starts from the coefficients of the model beside it.
+    """
+    lowest, best, partials = np.full(len(limits), np.inf), np.zeros_like(limits), start.copy()
+    tried = np.zeros((len(limits), *np.add(MAX_ORDERS, 1)), bool)
+    series, orders = _untried(np.minimum(FIRST_ORDERS, limits[:, None]), limits, tried)
+    while len(series):
         tried[series, *orders.T] = True
-        fitted, deviance = fit(errors, series, orders, partials)
-        deviance *= (regression.n_obs / regression.length)[series]
-        scores = regression.aicc(deviance, orders.sum(axis=1), series).round(4)
+        fitted, scores = score(series, orders, partials[series])
         ranked = np.lexsort((scores, series))
         winners = ranked[np.unique(series[ranked], return_index=True)[1]]
         winners = winners[scores[winners] < lowest[series[winners]]]
         improved = series[winners]
         lowest[improved], best[improved], partials[improved] = scores[winners], orders[winners], fitted[winners]
-        proposals = best[:, None] + moves
+        series, orders = _untried(best[:, None] + MOVES, limits, tried)
+    return best, partials
+
 
-    scores = [each.aicc(_conditional_fit(space, each, partials)[2], best.sum(axis=1)) for each in regressions]
-    with_constant = choices[everyone, np.argmin(np.round(scores, 4), axis=0)]
-    return {"orders": best, "with_constant": with_constant, "start": partials}
+def _untried(proposals, limits, tried):
+    """Return the series and orders of those proposals (series, proposal, factor) that are allowed and new."""
+    wanted = ((proposals >= 0) & (proposals <= limits[:, None])).all(axis=2)
+    series, places = np.nonzero(wanted)
+    wanted[series, places] = ~tried[series, *proposals[series, places].T]
+    wanted &= wanted.cumsum(axis=1) + tried.sum(axis=(1, 2, 3, 4))[:, None] <= MAX_MODELS
+    return np.nonzero(wanted)[0], proposals[wanted]
 
 
 def _simplest(block, period):
@@ -114,7 +129,7 @@ def _simplest(block, period):
 
     n_arma = np.count_nonzero(pairs, axis=1)[:, None]
     scores = np.concatenate([each.aicc(first_order_deviance(each, pairs).T, n_arma) for each in regressions])
-    choice, pair = np.divmod(scores.round(4).argmin(axis=0), len(pairs))
+    choice, pair = np.divmod(scores.round(TIE_DECIMALS).argmin(axis=0), len(pairs))
     start = np.zeros((len(everyone), *space.limits.shape))
     start[:, :2, 0] = np.clip(pairs[pair] * [-1, 1] / space.radii[:2], -1, 1).round(12)
     return {"orders": np.count_nonzero(start, axis=2), "with_constant": choices[everyone, choice], "start": start}

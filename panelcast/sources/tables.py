@@ -67,4 +67,4 @@ def register_view(rows: DataFrame, name: str, cache: bool = False) -> DataFrame:
     rows.createOrReplaceTempView(name)
     if cache:
         rows.sparkSession.catalog.cacheTable(name)
-    return rows.sparkSession.table(name)
+    return rows

@@ -11,7 +11,8 @@ from panelcast.sources.workspace import Folder
 
 def arriving_files(spark: SparkSession, path: str, table: str, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files at `path`, oldest first, under the declared schema of `table`."""
-    reader, source = spark.readStream.schema(SCHEMAS[table]), Folder(spark, path)
+    # By default Spark would skip a file whose modification time is a week behind the newest it has seen.
+    reader, source = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d"), Folder(spark, path)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if source.is_file():

@@ -1,11 +1,15 @@
 """Streams give the batch result however their input is cut up, and across stops and replayed batches."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
 import pytest
 
 from panelcast.cli import main
+from panelcast.sources.tables import read_table
+from panelcast.streaming.forecast_monitor import monitor_forecasts
 from panelcast.streaming.forecast_update import update_forecasts
 from panelcast.streaming.runner import arriving_files
 from tests import awkward
@@ -63,3 +67,23 @@ def test_a_week_that_arrives_out_of_order_is_counted_as_stale(spark, tmp_path):
     weeks = arriving_files(spark, str(tmp_path / "arrivals"), "store_weeks", max_files=1)
     (state,) = rows_of(update_forecasts(weeks, str(tmp_path)))
     assert (state["n_obs"], state["n_stale"], state["fc_base_units"], state["rmse"]) == pytest.approx((2, 1, 13, 10))
+
+
+def test_a_job_with_an_interval_keeps_taking_in_files_even_old_ones(spark, awkward_dir, tmp_path):
+    rows, arrivals = awkward.store_weeks(), tmp_path / "arrivals"
+    awkward.write_rows(arrivals / "0.parquet", "store_weeks", rows[::2])
+    awkward.write_rows(tmp_path / "1.parquet", "store_weeks", rows[1::2])
+    os.utime(tmp_path / "1.parquet", (1e9, 1e9))
+    weeks, log = arriving_files(spark, str(arrivals), "store_weeks"), read_table(spark, awkward_dir, "forecast_log")
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(monitor_forecasts, weeks, log, str(tmp_path), every="1 second")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            (tmp_path / "1.parquet").rename(arrivals / "1.parquet")
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same_rows(rows_of(job.result()), run_statement("stream_forecast_monitor", awkward_dir))
