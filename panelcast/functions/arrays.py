@@ -30,10 +30,20 @@ def median(values: str) -> str:
     return let("v", f"sort_array({values})", "(v[(size(v) - 1) div 2] + v[size(v) div 2]) / 2")
 
 
+def mean(values: str) -> str:
+    """Return the mean of the named array; that of a constant one is exact."""
+    return f"if({extent(values)} > 0, {total(values)} / size({values}), array_min({values}))"
+
+
 def centred(values: str) -> str:
-    """Subtract the mean of the named array from it; a constant one becomes exactly 0."""
-    mean = f"if({extent(values)} > 0, {total(values)} / size({values}), array_min({values}))"
-    return let("level", mean, f"transform({values}, item -> item - level)")
+    """Subtract the mean of the named array from it."""
+    return let("level", mean(values), f"transform({values}, item -> item - level)")
+
+
+def nulls_to_mean(values: str) -> str:
+    """Replace the nulls of the named array by the mean of its other values."""
+    level = let("known", f"array_compact({values})", mean("known"))
+    return let("level", level, f"transform({values}, item -> coalesce(item, level))")
 
 
 def _sliding(values: str, reach: int, term: str) -> str:
@@ -63,8 +73,8 @@ def centred_means(values: str, width: int) -> str:
 def season_means(values: str, period: int) -> str:
     """Return the mean at each place of the cycle, for an array of at least one cycle."""
     places = f"sequence(season, size(v) - 1, {period})"
-    mean = f"{total(places, 'v[item]')} / size({places})"
-    return let("v", values, f"transform(sequence(0, {period - 1}), season -> {mean})")
+    average = f"{total(places, 'v[item]')} / size({places})"
+    return let("v", values, f"transform(sequence(0, {period - 1}), season -> {average})")
 
 
 def triangle(names: Sequence[str], cell: Callable[[str, str], str]) -> str:

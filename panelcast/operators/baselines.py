@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.arrays import total
+from panelcast.functions.arrays import mean
 from panelcast.layout import FORECAST, HORIZON, Layout
 from panelcast.operators.packing import pack_series
 from panelcast.operators.series import forecast_steps, in_date_order, spread, step_date
@@ -22,8 +22,7 @@ def _methods(period: int) -> dict[str, str]:
 def simple_forecasts(panel: DataFrame, layout: Layout, horizon: int = HORIZON) -> DataFrame:
     """Forecast each series by every `method` that it is long enough for. Positions count values, not weeks."""
     ends = ["series_y AS y", "size(series_y) AS origin", "element_at(series_dates, -1) AS last_date"]
-    mean = f"{total('series_y')} / size(series_y) AS mean"
-    series = pack_series(panel, layout.with_regressors()).selectExpr("*", *ends, mean)
+    series = pack_series(panel, layout.with_regressors()).selectExpr("*", *ends, f"{mean('series_y')} AS mean")
     methods = _methods(layout.period)
     wide = series.select("*", forecast_steps(horizon)).select(
         *layout.keys,

@@ -12,7 +12,7 @@ from panelcast.functions.frames import latest_date
 from panelcast.functions.noise import fingerprint
 from panelcast.functions.numbers import finite, is_finite, or_zero, sum_money
 from panelcast.layout import STORES
-from panelcast.operators.weekly import panel_bounds, series_spans, weekly_totals
+from panelcast.operators.weekly import panel_bounds, weekly_totals
 from panelcast.sources.workspace import materialize
 
 
@@ -42,8 +42,15 @@ def activity(lines: DataFrame) -> DataFrame:
     """Describe each store's weeks of trading, whether it is `active`, and the `panel_start` that follows."""
     weeks = weekly_totals(lines, STORES.keys, sale_day())
     gaps = weeks.withColumn("gap", weeks_between(F.lag("date").over(STORES.in_time_order()), "date") - 1)
-    stores = materialize(series_spans(gaps, STORES.keys, or_zero(F.max("gap")).alias("longest_gap")))
-    start, latest = panel_bounds(stores)
+    stores = materialize(
+        gaps.groupBy("store_number").agg(
+            F.min("date").alias("first_week"),
+            F.max("date").alias("last_week"),
+            F.count("*").cast("int").alias("weeks_with_rows"),
+            or_zero(F.max("gap")).alias("longest_gap"),
+        )
+    )
+    start, latest = panel_bounds(stores, "first_week", "last_week")
     return stores.select(
         "*",
         weeks_between("last_week", latest).alias("idle_weeks"),

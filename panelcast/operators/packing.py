@@ -9,6 +9,7 @@ row whatever the size of the panel.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.functions import arrays
 from panelcast.layout import Layout
 from panelcast.operators.quality import fail_for_series, is_complete, require_dates
 from panelcast.operators.series import in_date_order, spread
@@ -29,22 +30,21 @@ def pack_series(panel: DataFrame, layout: Layout) -> DataFrame:
         layout.date,
         *(F.when(complete, F.expr(f"double(`{name}`)")).alias(field) for field, name in fields.items()),
     )
-    means = [F.expr(f"if(min({field}) = max({field}), min({field}), avg({field})) AS {field}") for field in fields]
     gathered = spread(weeks, layout.keys).groupBy(*layout.keys)
-    gathered = gathered.agg(
-        in_date_order(layout, *fields).alias("_weeks"), F.expr("count(_y) < count(*) AS _has_gaps"), *means
-    )
+    gathered = gathered.agg(in_date_order(layout, *fields).alias("_weeks"), F.expr("count(_y) < count(*) AS _has_gaps"))
 
-    y, *x = (f"if(_has_gaps, transform(_weeks.{field}, v -> coalesce(v, {field})), _weeks.{field})" for field in fields)
+    columns = f"array({', '.join(f'_weeks.{field}' for field in fields)})"
+    filled = f"if(_has_gaps, transform({columns}, c -> {arrays.nulls_to_mean('c')}), {columns}) AS _columns"
     gaps = "if(_has_gaps, array_compact(transform(_weeks._y, (v, t) -> if(v IS NULL, t + 1, NULL))), array())"
-    repeats_a_date = F.expr("size(array_distinct(_weeks.date)) < size(_weeks)")
+    distinct_dates = F.expr("size(array_distinct(_weeks.date)) = size(_weeks)")
+    y = F.when(distinct_dates, F.expr("_columns[0]")).otherwise(fail_for_series(layout, "has a repeated date"))
     series = F.struct(
         F.expr("_weeks.date AS series_dates"),
-        F.when(repeats_a_date, fail_for_series(layout, "has a repeated date")).otherwise(F.expr(y)).alias("series_y"),
-        F.expr(f"cast(array({', '.join(x)}) AS array<array<double>>) AS series_x"),
+        y.alias("series_y"),
+        F.expr(f"slice(_columns, 2, {len(layout.regressors)}) AS series_x"),
         F.expr(f"{gaps} AS series_gaps"),
     )
-    return gathered.select(*layout.keys, F.inline(F.array(series)))
+    return gathered.selectExpr("*", filled).select(*layout.keys, F.inline(F.array(series)))
 
 
 def unpack_weeks(packed: DataFrame, layout: Layout, *columns: str) -> DataFrame:

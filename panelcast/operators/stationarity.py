@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.arrays import differences, kpss_statistic
+from panelcast.functions.arrays import differences, kpss_statistic, let
 from panelcast.functions.frames import with_column_once
 from panelcast.functions.numbers import FLAT_WITHIN
 from panelcast.layout import Layout
@@ -34,8 +34,9 @@ def with_differencing(packed: DataFrame, layout: Layout) -> DataFrame:
     away. The seasonal decision comes first, and the unit-root tests see its outcome without the unknown weeks.
     """
     seasonal = with_strength(with_residuals(packed, layout), "residuals", layout.period, FLAT_WITHIN)
-    known = "transform(residuals, (r, t) -> if(array_contains(series_gaps, t + 1), NULL, r))"
-    start = f"named_struct('d', 0, 'values', if(sd = 1, {differences(known, layout.period)}, {known}))"
+    with_holes = "transform(residuals, (r, t) -> if(array_contains(series_gaps, t + 1), NULL, r))"
+    adjusted = let("r", with_holes, f"if(sd = 1, {differences('r', layout.period)}, r)")
+    start = f"named_struct('d', 0, 'values', {adjusted})"
     fails = f"stage.d = passed AND {kpss_statistic('stage.values', FLAT_WITHIN)} > {KPSS_CRITICAL}d"
     once_more = f"named_struct('d', stage.d + 1, 'values', {differences('stage.values')})"
     last = f"aggregate(sequence(0, {MAX_DIFFERENCES - 1}), {start}, (stage, passed) -> if({fails}, {once_more}, stage))"

@@ -36,51 +36,45 @@ def weekly_totals(
     return totals.where("n_lines > 0").withColumnRenamed("_week", "date")
 
 
-def series_spans(weekly: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
-    """Return each series' `first_week`, `last_week`, number of `weeks_with_rows` and any `extra` aggregates."""
-    return weekly.groupBy(*keys).agg(
-        F.min("date").alias("first_week"),
-        F.max("date").alias("last_week"),
-        F.count("*").cast("int").alias("weeks_with_rows"),
-        *extra,
-    )
-
-
-def panel_bounds(spans: DataFrame) -> list[Column]:
-    """Return the weeks that a panel covers: the earliest of any series that reaches the latest, and that latest."""
-    return first_dates(spans.orderBy(F.desc("last_week"), "first_week"), "first_week", "last_week")
+def panel_bounds(spans: DataFrame, first: str, last: str) -> list[Column]:
+    """Return the ends of a panel: the earliest `first` of the rows with the latest `last`, and that latest."""
+    return first_dates(spans.orderBy(F.desc(last), first), first, last)
 
 
 def keep_active(weekly: DataFrame, keys: Sequence[str], week: Column) -> DataFrame:
     """Keep the whole history of the series whose last row is in `week`, whatever its amount."""
-    history = Window.partitionBy(*keys).orderBy("date")
-    last_week = F.max("date").over(history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return weekly.withColumn("_last_week", last_week).where(F.col("_last_week") == week).drop("_last_week")
+    return _in_series(weekly, keys).where(F.col("_last_week") == week).select(*weekly.columns)
 
 
-def fill_weeks(weekly: DataFrame, keys: Sequence[str], start: Column | None = None) -> DataFrame:
-    """Add the weeks that a series lacks, from `start` or else its own first week, with nulls and `filled` set.
-
-    Each row emits the gap before itself, so no grid of series and weeks is built and joined.
-    """
-    previous = F.lag("date").over(Window.partitionBy(*keys).orderBy("date"))
-    before_first = F.lit(0) if start is None else weeks_between(start, "date")
-    n_missing = F.coalesce(weeks_between("_previous", "date") - 1, before_first)
-    expanded = weekly.withColumn("_previous", previous).withColumn("_n_missing", n_missing)
-    expanded = expanded.withColumn("_offset", F.explode(F.sequence(-F.col("_n_missing"), F.lit(0))))
-    filled = F.col("_offset") < 0
-    values = [F.when(~filled, F.col(name)).alias(name) for name in weekly.columns if name not in (*keys, "date")]
-    return expanded.select(*keys, add_weeks("date", F.col("_offset")).alias("date"), *values, filled.alias("filled"))
+def fill_weeks(weekly: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the weeks that a series lacks between its first and its last, with null values and `filled` set."""
+    return _with_gaps(_in_series(weekly, keys), keys, start=F.col("date"))
 
 
 def active_panel(weekly: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Return the zero-filled panel of the series with a row in the latest week, all over the same weeks."""
-    weekly = materialize(weekly)
-    start, latest = panel_bounds(series_spans(weekly, keys))
-    panel = fill_weeks(keep_active(weekly, keys, latest), keys, start)
+    placed = materialize(_in_series(weekly, keys))
+    start, latest = panel_bounds(placed, "date", "_last_week")
+    panel = _with_gaps(placed.where(F.col("_last_week") == latest), keys, start)
     return panel.withColumns({name: or_zero(name) for name in weekly.columns if name not in (*keys, "date")})
 
 
+def _in_series(weekly: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Tell each row its series' `_previous` and `_last_week`, after which no further shuffle is needed."""
+    history = Window.partitionBy(*keys).orderBy("date")
+    whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return weekly.withColumns({"_previous": F.lag("date").over(history), "_last_week": F.max("date").over(whole)})
+
+
+def _with_gaps(placed: DataFrame, keys: Sequence[str], start: Column) -> DataFrame:
+    """Let each row emit the gap before itself, a first row back to `start`, so that no grid is built and joined."""
+    n_missing = F.coalesce(weeks_between("_previous", "date") - 1, weeks_between(start, "date"))
+    expanded = placed.withColumn("_offset", F.explode(F.sequence(-n_missing, F.lit(0))))
+    filled, measures = F.col("_offset") < 0, placed.drop(*keys, "date", "_previous", "_last_week").columns
+    values = [F.when(~filled, F.col(name)).alias(name) for name in measures]
+    return expanded.select(*keys, add_weeks("date", F.col("_offset")).alias("date"), *values, filled.alias("filled"))
+
+
 def amount_panel(rows: DataFrame, key: str, date: str, amount: str) -> DataFrame:
     """Prepare any source, given its key, its date, timestamp or ISO text, and its amount, which is not rounded."""
     totals = weekly_totals(rows, [key], parse_iso_date(F.col(date)), {"total_sales": F.sum(finite(amount))})
