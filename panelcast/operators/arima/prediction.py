@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.blocks import blockwise, with_fields
 from panelcast.functions.dates import calendar_parts
 from panelcast.functions.frames import join_keys
-from panelcast.functions.numbers import or_zero, weighted_sum
+from panelcast.functions.numbers import weighted_sum
 from panelcast.kernels import polynomials
 from panelcast.kernels.design import gap_indicators, regressors
 from panelcast.kernels.toeplitz import Covariance, autocovariance, fft_size
@@ -53,8 +53,8 @@ def predict(
     """Expand fitted series to one row per `step`, with its date, regressors, point forecast and `std_error`.
 
     Dates and standard regressors are made on the spot. `future` adds or overrides columns by keys and
-    `step`, and must hold any other regressor. A series without a model repeats its last value. Nothing is
-    clipped at zero.
+    `step`, and must hold any other regressor. A series without a model, or too short for the one it was
+    given, repeats its last value. Nothing is clipped at zero.
     """
     steps = with_projection(fitted, layout, horizon).select("*", forecast_steps(horizon))
     steps = with_features(steps.withColumn(layout.date, step_date(start)), layout.keys, seed, date=layout.date)
@@ -62,8 +62,8 @@ def predict(
         row = [*layout.keys, "step"]
         steps = join_keys(steps.drop(*set(future.columns) - set(row)), future, row, "left")
     modelled = F.expr("future_errors[step - 1]") + weighted_sum(F.col("beta"), layout.regressors)
-    value = F.when(F.col("status") == "ok", modelled).otherwise(F.col("last_value"))
-    std_error = or_zero(F.expr("std_errors[step - 1]"))
+    value = F.when(F.col("future_errors").isNotNull(), modelled).otherwise(F.col("last_value"))
+    std_error = F.expr("if(status = 'constant', 0d, std_errors[step - 1])")
     return steps.withColumns({FORECAST: value, "std_error": std_error}).drop(*SERIES_COLUMNS, *_PROJECTION)
 
 
@@ -73,7 +73,7 @@ def with_projection(fitted: DataFrame, layout: Layout, horizon: int) -> DataFram
         _project,
         [*SERIES_INPUTS, "d", "sd", *FACTORS, "beta", "sigma2", "coalesce(constant, 0d) AS constant"],
         ", ".join(f"{name} array<double>" for name in _PROJECTION),
-        F.col("status") == "ok",
+        F.expr(f"status = 'ok' AND size(series_y) - size(series_gaps) > d + {layout.period} * sd"),
         period=layout.period,
         horizon=require_horizon(horizon),
     )

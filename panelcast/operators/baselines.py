@@ -58,6 +58,5 @@ def backtest_simple_forecasts(
         F.expr(f"int(count(*) div {horizon}) AS n_origins"), F.expr(f"array({', '.join(scores)}) AS scores")
     )
     winner = F.expr(f"filter(scores, s -> s.mae <= array_min(scores.mae) + {tie_within})[0].method AS winner")
-    return scored.select("*", winner).select("*", F.inline("scores")).select(
-        *layout.keys, "method", "n_origins", "mae", "rmse", F.expr("method = winner AS best")
-    )
+    by_method = scored.select("*", winner).select("*", F.inline("scores"))
+    return by_method.select(*layout.keys, "method", "n_origins", "mae", "rmse", F.expr("method = winner AS best"))

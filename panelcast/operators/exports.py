@@ -105,5 +105,5 @@ def parse_sales(lines: DataFrame) -> DataFrame:
     )
     typed = {"date": F.col("date"), "store_number": store.try_cast("long"), "sale_dollars": amount.try_cast("double")}
     values = [F.when(F.col("status") == "ok", value).alias(name) for name, value in typed.items()]
-    judged = texts.withColumn("date", parse_us_date(F.col("date"))).withColumn("status", status)
-    return judged.select("file_name", "line_no", "status", *values, "line")
+    classified = texts.withColumn("date", parse_us_date(F.col("date"))).withColumn("status", status)
+    return classified.select("file_name", "line_no", "status", *values, "line")

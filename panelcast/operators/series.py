@@ -9,16 +9,18 @@ from panelcast.functions.dates import add_weeks
 from panelcast.functions.numbers import is_constant, is_finite, to_cent
 from panelcast.layout import HORIZON, SEED, Layout
 from panelcast.operators.weekly import with_features
+from panelcast.session import is_local
 
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Put each series in one partition, using every core, or all shuffle partitions if more are configured.
+    """Put each series in one partition, using every core, or on a cluster all shuffle partitions if those are more.
 
     The count is explicit because adaptive execution sizes partitions by bytes, and would merge series
-    that are small to store but slow to fit into a few tasks.
+    that are small to store but slow to fit into a few tasks. Call this before any window over the same
+    keys: after one, Spark would drop it as redundant and merge the partitions after all.
     """
     spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    configured = 0 if is_local(spark) else int(spark.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
 
 

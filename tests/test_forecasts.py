@@ -179,6 +179,13 @@ def test_saved_models_take_newer_weeks_into_account_without_refitting(spark, tmp
     assert twice - once == approx(once - plain, abs=1e-6)
 
 
+def test_a_series_too_short_for_its_stored_model_repeats_its_last_value(spark):
+    panel = spark.createDataFrame(panel_rows(1, np.arange(120) ** 2), SCHEMAS["store_weeks"])
+    models = arima.model_table(arima.fit_models(panel, STORES, Orders(sd=1)))
+    steps = arima.predict(arima.attach_models(panel.where(F.col("date") > week(100)), STORES, models), STORES)
+    assert {(row["fc_base_units"], row["std_error"]) for row in rows_of(steps)} == {(119**2, None)}
+
+
 def test_a_planned_discount_adds_its_lift_to_its_week_only(spark, tmp_path):
     past = [(t, 1, week(t), week(t), 10.0) for t in range(30, 150, 7)]
     y = 500 + 10 * arma(150, ar=[0.5]) + 200 * np.isin(np.arange(150), range(30, 150, 7))

@@ -170,4 +170,5 @@ def test_spread_keeps_series_whole_and_uses_several_tasks(spark, sample_dir):
     panel = read_table(spark, sample_dir, "store_weeks")
     places = spread(panel, STORES.keys).select("store_number", F.spark_partition_id())
     stores, partitions = zip(*set(places.collect()))
-    assert len(stores) == len(set(stores)) and len(set(partitions)) > 4
+    assert len(stores) == len(set(stores))
+    assert len(set(partitions)) > min(spark.sparkContext.defaultParallelism, 8) / 2

@@ -1,6 +1,7 @@
-"""Properties that decide whether the queries hold up on a cluster: plans, skew, and empty partitions."""
+"""Properties that decide whether the queries hold up on a cluster: plans, skew and empty input."""
 
 import io
+from collections import Counter
 from contextlib import redirect_stdout
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from panelcast.catalog import named_queries
 from panelcast.layout import PRODUCTS
 from panelcast.operators.baselines import simple_forecasts
+from panelcast.operators.exports import parse_sales
 from panelcast.operators.invoices import restate, weekly_sales
 from panelcast.operators.series import one_value_per_date
 from panelcast.sources.tables import read_table
@@ -85,3 +87,17 @@ def test_a_line_and_a_week_repeated_a_million_times(spark):
     )
     forecasts = simple_forecasts(one_value_per_date(weeks, PRODUCTS), PRODUCTS, horizon=1)
     assert dict(forecasts.select("method", F.col("fc_base_units")).collect()) == {"mean": 0.5, "naive": 1, "drift": 2}
+
+
+def test_the_lines_of_an_outsized_export_are_split_between_tasks(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    lines = spark.range(40_000, numPartitions=8).selectExpr(
+        "if(id < 200, string(id div 10), 'outsized') AS file_name",
+        "int(id) AS line_no",
+        "if(id <= 200 AND id % 10 = 0, 'date,store_number,sale_dollars', '1/7/2024,' || id || ',2.50') AS line",
+    )
+    parsed = parse_sales(lines).select("file_name", "status", F.spark_partition_id().alias("task")).collect()
+    tasks = Counter(row.task for row in parsed if (row.file_name, row.status) == ("outsized", "ok"))
+    assert tasks.total() == 39_799 and max(tasks.values()) <= 10_000
