@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from panelcast.catalog import named_queries
+from panelcast.functions.dates import WEEKDAYS
 from panelcast.jobs import forecast, ingest, models, prepare, publish
 from panelcast.jobs.refresh import PanelStore
 from panelcast.jobs.resumable import ResumableRun
@@ -48,9 +49,13 @@ _OPTIONS = {
     "seed": {"type": int, "default": SEED, "help": "seed of the noise regressor"},
     "first": {"type": _positive, "help": "make a trial run over this many series"},
     "start": {"choices": ("last", "next"), "default": "last", "help": "the week whose date the first forecast carries"},
+    "week-start": {"choices": WEEKDAYS, "default": "sunday", "help": "the first day of a week"},
+    "fill-noise": {"choices": ("shared", "per_row"), "default": "shared", "help": "the noise of zero-filled weeks"},
+    "regressors": {"nargs": "*", "choices": STORES.regressors, "help": "use only these regressors"},
     "unsound": {"metavar": "LOCATION", "help": "list defective series here instead of stopping at them"},
     "chunks": {"type": _positive, "default": 16, "help": "number of parts in which results are stored"},
     "every": {"help": "keep running at this interval, such as '10 minutes'; by default stop when caught up"},
+    "max-files": {"type": _positive, "help": "take in at most this many files per batch"},
     "single-line": {
         "dest": "multiline",
         "action": "store_false",
@@ -72,10 +77,11 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{option}", **_OPTIONS[option])
         return command
 
-    add("prepare-stores", prepare.prepare_stores, "lines output", "seed single-line")
-    add("prepare-products", prepare.prepare_products, "lines catalog output", "seed single-line")
-    add("forecast-stores", forecast.forecast_store_panel, "panel output", "horizon start first seed unsound")
-    add("forecast-products", forecast.forecast_product_panel, "panel output unsound", "horizon first seed single-line")
+    modelling = "horizon first regressors seed"
+    add("prepare-stores", prepare.prepare_stores, "lines output", "week-start fill-noise seed single-line")
+    add("prepare-products", prepare.prepare_products, "lines catalog output", "week-start fill-noise seed single-line")
+    add("forecast-stores", forecast.forecast_store_panel, "panel output", f"{modelling} start unsound")
+    add("forecast-products", forecast.forecast_product_panel, "panel output unsound", f"{modelling} single-line")
     add("invoices-to-forecast", forecast.prepare_and_forecast, "lines panel output", "horizon seed single-line")
     add("ingest-exports", ingest.ingest_folder, "exports table quarantine")
     add("refresh-panel", _refresh_panel, "lines root", "seed single-line")
@@ -84,11 +90,11 @@ def _parser() -> argparse.ArgumentParser:
     add("forecast-from-models", _forecast_from_models, "panel fitted output", "horizon")
     add("merge-runs", _merge_runs, "runs root", "horizon")
     add("export-forecasts", _export_forecasts, "runs output")
-    add("stream-totals", _over_stream(maintain_weekly_totals, "invoice_lines"), "arrivals root", "every")
-    add("stream-closed-weeks", _over_stream(close_weeks, "invoice_lines"), "arrivals root", "every")
-    add("stream-spells", _over_stream(track_spells, "invoice_lines"), "arrivals root", "every")
-    add("stream-forecasts", _over_stream(update_forecasts, "store_weeks"), "arrivals root", "every")
-    add("stream-monitor", _stream_monitor, "arrivals runs root", "every")
+    add("stream-totals", _over_stream(maintain_weekly_totals, "invoice_lines"), "arrivals root", "every max-files")
+    add("stream-closed-weeks", _over_stream(close_weeks, "invoice_lines"), "arrivals root", "every max-files")
+    add("stream-spells", _over_stream(track_spells, "invoice_lines"), "arrivals root", "every max-files")
+    add("stream-forecasts", _over_stream(update_forecasts, "store_weeks"), "arrivals root", "every max-files")
+    add("stream-monitor", _stream_monitor, "arrivals runs root", "every max-files")
     add("query", _query, "tables output").add_argument("name", choices=list(named_queries()))
     return parser
 
@@ -128,16 +134,18 @@ def _export_forecasts(spark: SparkSession, runs: str, output: str) -> None:
 
 
 def _over_stream(job: Callable, table: str) -> Callable:
-    def run(spark: SparkSession, arrivals: str, root: str, every: str | None) -> None:
-        job(arriving_files(spark, arrivals, table), root, every=every)
+    def run(spark: SparkSession, arrivals: str, root: str, every: str | None, max_files: int | None) -> None:
+        job(arriving_files(spark, arrivals, table, max_files), root, every=every)
 
     run.__doc__ = job.__doc__
     return run
 
 
-def _stream_monitor(spark: SparkSession, arrivals: str, runs: str, root: str, every: str | None) -> None:
+def _stream_monitor(
+    spark: SparkSession, arrivals: str, runs: str, root: str, every: str | None, max_files: int | None
+) -> None:
     """Compare arriving store weeks with the logged forecasts, and keep each store's tracking signal."""
-    weeks = arriving_files(spark, arrivals, "store_weeks")
+    weeks = arriving_files(spark, arrivals, "store_weeks", max_files)
     monitor_forecasts(weeks, read_input(spark, runs, SCHEMAS["forecast_log"]), root, every)
 
 

@@ -1,6 +1,7 @@
 """The forecast jobs: a weekly panel in, automatic ARIMA forecasts as CSV out."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,15 +31,19 @@ def forecast_panel(
     horizon: int = HORIZON,
     start: str = "next",
     first: int | None = None,
+    regressors: Sequence[str] | None = None,
     seed: int = SEED,
 ) -> DataFrame:
     """Forecast every series of a panel, write the forecasts and return them.
 
     Given a location for `unsound`, series with missing values or without exactly one row per week are listed
     there, with their defects, instead of being forecast. Otherwise a missing or repeated date stops the job,
-    before earlier output is touched. `first` makes a trial run over that many series.
+    before earlier output is touched. `first` makes a trial run over that many series, and `regressors` replace
+    those of the layout.
     """
     require_horizon(horizon)
+    if regressors is not None:
+        layout = layout.with_regressors(*regressors)
     if first is not None:
         weeks = first_series(weeks, layout, first)
     if unsound is not None:

@@ -6,9 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.layout import PRODUCTS, SEED, STORES
-from panelcast.operators.invoices import sale_day, weekly_sales
-from panelcast.operators.weekly import feature_panel, weekly_panel
+from panelcast.functions.numbers import sum_money
+from panelcast.layout import PRODUCTS, STORES
+from panelcast.operators.invoices import sale_day
+from panelcast.operators.weekly import weekly_panel
 from panelcast.sources.csv import read_input, write_csv
 from panelcast.sources.workspace import require_apart
 
@@ -22,32 +23,31 @@ class WrittenPanel(NamedTuple):
     n_rows: int
 
 
-def prepare_stores(
-    spark: SparkSession, lines: str, output: str, *, seed: int = SEED, multiline: bool = True
-) -> WrittenPanel:
+def prepare_stores(spark: SparkSession, lines: str, output: str, *, multiline: bool = True, **options) -> WrittenPanel:
     """Write the weekly sales panel of the active stores.
 
     `lines` is Parquet or CSV. Turn `multiline` off if no CSV field holds a line break, so that large files
-    are split between tasks.
+    are split between tasks. The other options are those of `weekly_panel`.
     """
     require_apart(spark, inputs=[lines], outputs=[output])
     sales = read_input(spark, lines, "date string, store_number bigint, sale_dollars double", multiline)
-    return _write_panel(feature_panel(weekly_sales(sales), STORES.keys, seed), output)
+    measures = {STORES.target: sum_money("sale_dollars")}
+    return _write_panel(weekly_panel(sales, STORES.keys, sale_day(), measures, **options), output)
 
 
 def prepare_products(
-    spark: SparkSession, lines: str, catalog: str, output: str, *, seed: int = SEED, multiline: bool = True
+    spark: SparkSession, lines: str, catalog: str, output: str, *, multiline: bool = True, **options
 ) -> WrittenPanel:
     """Write the weekly units panel of the active brands, as the product forecast reads it.
 
-    Lines whose item has no known brand form one series with a null id.
+    Lines whose item has no known brand form one series with a null id. The options are those of `prepare_stores`.
     """
     require_apart(spark, inputs=[lines, catalog], outputs=[output])
     units = read_input(spark, lines, "date string, item_number bigint, units_sold bigint", multiline)
     brands = read_input(spark, catalog, "item_number bigint, brand string", multiline)
     branded = units.join(brands.withColumnRenamed("brand", "unique_id"), "item_number", "left")
     measures = {PRODUCTS.target: F.sum("units_sold").cast("double")}
-    return _write_panel(weekly_panel(branded, PRODUCTS.keys, sale_day(), measures, seed=seed), output)
+    return _write_panel(weekly_panel(branded, PRODUCTS.keys, sale_day(), measures, **options), output)
 
 
 def _write_panel(panel: DataFrame, output: str) -> WrittenPanel:

@@ -25,7 +25,7 @@ class ResumableRun:
     def __init__(self, spark: SparkSession, root: str, layout: Layout, horizon: int = HORIZON, chunks: int = 16):
         self.spark, self.layout, self.horizon, self.chunks = spark, layout, horizon, chunks
         folder = Folder(spark, root)
-        self.input, self.output, self.attempts = folder / "input", folder / "output", folder / "attempts"
+        self.input, self.output, self.attempts = folder / "panel-copy", folder / "output", folder / "attempts"
 
     def start(self, panel: DataFrame, max_chunks: int | None = None) -> int:
         """Forecast the unfinished chunks, or at most `max_chunks` of them, and return how many are left."""

@@ -55,8 +55,7 @@ class StoredTable:
     def upsert(self, changes: DataFrame, is_deletion: Column | None = None) -> None:
         """Insert or replace the rows of `changes`, and remove the keys of those for which `is_deletion` holds."""
         if not self.current.is_marked("CREATED"):
-            self._write(self._clustered(self._to_store(changes, is_deletion)), self.current, "static")
-            self.current.mark("CREATED")
+            self._create(self._to_store(changes, is_deletion))
             return
         for staged in self.staging.subfolders():
             if staged.is_marked("READY") and not staged.is_marked("PUBLISHED"):
@@ -76,6 +75,14 @@ class StoredTable:
         self._publish(staged)
         staged.discard()
 
+    def _create(self, rows: DataFrame) -> None:
+        """Write the first load. It may replace an earlier attempt at that, but nothing else."""
+        if self.current.exists() and not self.staging.is_marked("BEGUN"):
+            raise FileExistsError(f"{self.current.path} exists, but was not created as a stored table")
+        self.staging.mark("BEGUN")
+        self._write(self._clustered(rows), self.current, "static")
+        self.current.mark("CREATED")
+
     def _to_store(self, changes: DataFrame, is_deletion: Column | None) -> DataFrame:
         wanted = changes if is_deletion is None else changes.where(~is_deletion)
         return wanted.to(StructType.fromDDL(self.schema)).withColumn(PARTITION, self.partition)

@@ -69,6 +69,23 @@ def test_preparation_reads_csv_replaces_its_output_and_reports_its_size(spark, t
     assert sorted(np.unique(column(rows, "random_number"), return_counts=True)[1]) == [1, 1, 1, 1, 1, 4]
 
 
+def test_week_start_noise_and_regressors_are_options(spark, tmp_path):
+    (tmp_path / "sales.csv").write_text(SALES_CSV)
+    panel, output = tmp_path / "panel", tmp_path / "forecasts"
+    run("prepare-stores", "--week-start=monday", "--fill-noise=per_row", lines=tmp_path / "sales.csv", output=panel)
+    rows = csv_rows(panel)
+    assert {row["date"] for row in rows} == {"2024-01-01", "2024-01-08", "2024-01-15"}
+    assert len({row["random_number"] for row in rows}) == len(rows) == 6
+
+    rare_buyer = awkward.panel_rows(1, np.where(awkward.arma(100) > 1, 500, 0))
+    awkward.write_rows(tmp_path / "rare.parquet", "store_weeks", rare_buyer)
+    forecasts = []
+    for seed in (1, 2):
+        run("forecast-stores", "--regressors=month", f"--seed={seed}", panel=tmp_path / "rare.parquet", output=output)
+        forecasts.append(csv_rows(output))
+    assert forecasts[0] == forecasts[1]
+
+
 def test_preparation_stops_at_an_amount_it_cannot_read(spark, tmp_path):
     (tmp_path / "sales.csv").write_text(SALES_CSV + "1/14/2024,,10,$1.50\n")
     with pytest.raises(Exception, match=r"Cannot read as double: \$1.50"):

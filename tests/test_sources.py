@@ -65,7 +65,7 @@ def test_upsert_rewrites_only_the_partitions_it_touches(spark, table, tmp_path):
     changes = spark.createDataFrame([(1, SPRING, None), (None, SUMMER, 30), (3, SUMMER, 5)], SCHEMA)
     table.upsert(changes, is_deletion=F.col("sales").isNull())
     assert sorted(row.sales for row in table.read().collect()) == [1, 4, 5, 30]
-    assert all(path.exists() for path in untouched) and not list((tmp_path / "staging").iterdir())
+    assert all(path.exists() for path in untouched) and not table.staging.subfolders()
 
 
 def test_a_partition_lost_while_being_replaced_is_restored_by_the_next_load(spark, table, tmp_path, monkeypatch):
@@ -82,6 +82,18 @@ def test_a_partition_lost_while_being_replaced_is_restored_by_the_next_load(spar
     assert sorted(row.sales for row in table.read().collect()) == [1, 2, 4, 30]
 
 
+def test_a_first_load_leaves_foreign_files_alone(spark, tmp_path):
+    (tmp_path / "current").mkdir()
+    with pytest.raises(FileExistsError):
+        StoredTable(spark, str(tmp_path), SCHEMA, ["store"], by_quarter()).upsert(spark.createDataFrame([], SCHEMA))
+
+
+def test_a_local_session_without_the_setting_gets_a_folder_of_its_own():
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    assert [shared_root(SimpleNamespace(conf={}, sparkContext=context))] == chosen
+
+
 def test_run_folders_lie_in_the_configured_place(spark):
     first, second = (new_run_folder(spark, "job") for _ in range(2))
     assert first != second and first.startswith(shared_root(spark))
