@@ -24,7 +24,6 @@ FIRST_ORDERS = ((0, 0, 0, 0), (1, 0, 1, 0), (0, 1, 0, 1), (2, 2, 1, 1))
 # A move changes one or both of the ordinary orders by 1, or else one or both of the seasonal orders.
 MOVES = np.array([move for move in product((-1, 0, 1), repeat=4) if any(move[:2]) != any(move[2:])])
 MAX_MODELS = 94
-MAX_SCAN_POINTS = 48
 # Candidates are ranked, not reported, so their deviance need not be known more closely than this.
 RANKING_TOLERANCE = 0.02
 # Scores that agree to this many decimals are a tie, which goes to the earlier candidate and not to rounding error.
@@ -122,9 +121,7 @@ def _simplest(block, period):
     """Scan white noise, AR(1) and MA(1) errors, with and without a constant, by their exact AICc."""
     space, everyone = stable_models(period), np.arange(len(block.n))
     choices, regressions = _constant_choices(block, period)
-    # Spaced like this, the nearest point of the scan is within about one unit of deviance of any optimum.
-    points = min(math.ceil(0.75 * math.sqrt(fft_size(block.y.shape[1]))), MAX_SCAN_POINTS)
-    sizes = np.sin(np.linspace(0, math.asin(space.radii[0]), points + 1)[1:])
+    sizes = np.sin(np.linspace(0, math.asin(space.radii[0]), _scan_points(block) + 1)[1:])
     pairs = np.array([(0.0, 0.0), *(sign * size * axis for axis in np.eye(2) for sign in (1, -1) for size in sizes)])
 
     n_arma = np.count_nonzero(pairs, axis=1)[:, None]
@@ -133,3 +130,13 @@ def _simplest(block, period):
     start = np.zeros((len(everyone), *space.limits.shape))
     start[:, :2, 0] = np.clip(pairs[pair] * [-1, 1] / space.radii[:2], -1, 1).round(12)
     return {"orders": np.count_nonzero(start, axis=2), "with_constant": choices[everyone, choice], "start": start}
+
+
+def _scan_points(block):
+    """Return enough points for the nearest to lie within about one unit of deviance of any optimum.
+
+    Where each point is costly, with decades of weeks or more than a year of gaps, the refit goes further instead.
+    """
+    if block.gaps.shape[1] >= 64:
+        return 4
+    return min(math.ceil(0.75 * math.sqrt(fft_size(block.y.shape[1]))), 48)
