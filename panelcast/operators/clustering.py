@@ -36,11 +36,13 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = SEED) -
     """
     profiles = materialize(profiles)
     fillable = profiles.select("profile").distinct().limit(clusters).count()
-    if fillable == 0:
+    if fillable < 2:
         return profiles.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
+    # Unlike the block solver, the row solver copes with a seeding that finds fewer centres than were asked for.
+    kmeans = KMeans(k=fillable, solver="row", tol=1e-9, maxIter=MAX_ITERATIONS)
+    features = profiles.select(array_to_vector("profile").alias("features"))
     for start in range(MAX_STARTS):
-        kmeans = KMeans(k=clusters, initSteps=2 + start, tol=1e-9, maxIter=MAX_ITERATIONS, seed=seed + start)
-        model = kmeans.fit(profiles.select(array_to_vector("profile").alias("features")))
+        model = kmeans.setParams(initSteps=2 + start, seed=seed + start).fit(features)
         if sum(size > 0 for size in model.summary.clusterSizes) == fillable:
             break
 

@@ -147,6 +147,13 @@ def test_rare_profiles_get_their_clusters_beside_a_mass_of_copies(spark):
     assert cluster_profiles(profiles).select("cluster_id").distinct().count() == 4
 
 
+@pytest.mark.parametrize("distinct", [1, 2, 3, 4])
+def test_up_to_four_distinct_profiles_are_a_cluster_each(spark, distinct):
+    shapes = [(shape,) for shape in np.random.default_rng(0).standard_normal((distinct, 12)).tolist()]
+    rows = rows_of(cluster_profiles(spark.createDataFrame(shapes * 3, "profile array<double>")))
+    assert set(column(rows, "cluster_id")) == set(range(distinct)) and column(rows, "distance") == approx(0)
+
+
 def test_series_function_gets_ordered_rows_and_its_context(spark):
     keys = [(store, region) for store in (2**62 + 1, None, 3) for region in ("n", None)]
     rows = [(*key, week(t), float(t)) for key in keys for t in (2, 0, 1)]
