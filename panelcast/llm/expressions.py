@@ -1,0 +1,11 @@
+"""Idioms for the operators that are written in built-in functions alone."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Return `body(value)` with the value computed once. Inside a lambda, Spark would compute it at each mention."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -1,17 +1,44 @@
 """The corpus operators as named queries: functions of a session and a folder of tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.llm import quality, toxicity
+from panelcast.llm.decontamination import benchmark_matches, contamination_report
 from panelcast.llm.language import train_language_model
+from panelcast.llm.near_dedup import Similarity, near_duplicate_groups
 from panelcast.llm.packing import cut_pieces, place_pieces
 from panelcast.llm.pivot_search import quantized, top_inner_products
+from panelcast.llm.quotations import thread_messages, transcripts
+from panelcast.llm.secret_scan import train_secret_scanner
+from panelcast.llm.starter_findings import starter_findings
 from panelcast.llm.substring_dedup import remove_repeats
+from panelcast.llm.training import TextScorer, score_of
 from panelcast.sources.tables import read_table
 
 
-def _in_fold(folds: int, fold: int) -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, after learning from the labels of the two thirds that are not held out."""
+    return _classified(spark, data_dir, toxicity.train_toxicity_model, toxicity.THRESHOLD)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality, after learning from the labels of the two thirds that are not held out."""
+    return _classified(spark, data_dir, quality.train_quality_model, quality.THRESHOLD)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for every document whether it holds half of a benchmark item or more, in any order."""
+    docs = read_table(spark, data_dir, "documents")
+    return contamination_report(docs, benchmark_matches(docs, read_table(spark, data_dir, "benchmark")))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List everything in the documents that looks like a credential, with the forest's verdict."""
+    scanner = train_secret_scanner(starter_findings(spark))
+    return scanner.scan(read_table(spark, data_dir, "documents"), path="source")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,16 +47,26 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are connected by a similarity of 85% between their five-word shingles."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), Similarity(percent=85))
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut repeated passages of 20 words or more, and digest the words that each document keeps."""
     cleaned = remove_repeats(read_table(spark, data_dir, "documents"), window=20)
-    kept_words = F.trim(F.regexp_replace("text", r"[ \t-\r]{2,}+|[\t-\r]", " "))
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]{2,}+|[\t-\r]", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render the conversations as dialogues in reply order, without quotations."""
+    return transcripts(thread_messages(read_table(spark, data_dir, "conversations")))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, after learning from the four fifths that are not held out."""
-    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(5, 0))
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(0, of=5))
     model = train_language_model(docs.where(~F.col("held_out")))
     return model.identify(docs).select("doc_id", "held_out", "lang_pred", "score")
 
@@ -38,3 +75,16 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens, and list each piece with its place and a checksum."""
     pieces = cut_pieces(read_table(spark, data_dir, "documents"))
     return place_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % of == fold
+
+
+def _classified(
+    spark: SparkSession, data_dir: str, train: Callable[[DataFrame, DataFrame], TextScorer], threshold: float
+) -> DataFrame:
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=3)
+    model = train(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), score_of(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
