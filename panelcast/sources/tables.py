@@ -56,9 +56,9 @@ def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table in place of any earlier one, and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
+def write_table(rows: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
+    """Write a Parquet table, by default in place of any earlier one, and return it as stored."""
+    rows.write.mode(mode).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
