@@ -30,15 +30,14 @@ class AttentiveGru:
         states = np.stack([state for state, *_ in self._steps(_both_directions(inputs))])
         return self._pool(_side_by_side(states), present)[0]
 
-    def gradients(self, inputs: np.ndarray, present: np.ndarray, labels: np.ndarray) -> tuple[Weights, np.ndarray]:
-        """Return the derivatives of the mean cross-entropy by the weights and by the inputs."""
+    def gradients(self, inputs: np.ndarray, present: np.ndarray, d_logits: np.ndarray) -> tuple[Weights, np.ndarray]:
+        """Propagate the loss's derivatives by the logits back to the weights and to the inputs."""
         w, both = self.weights, _both_directions(inputs)
         steps = list(self._steps(both))
         states = np.stack([state for state, *_ in steps])
         joined = _side_by_side(states)
-        logits, keys, attention, pooled = self._pool(joined, present)
+        _, keys, attention, pooled = self._pool(joined, present)
 
-        d_logits = (sigmoid(logits) - labels.astype(logits.dtype)) / len(labels)
         share = attention * d_logits
         d_energy = share * (w["classify"] @ (joined - pooled))
         d_keys = d_energy[:, None] * w["attend"][:, None] * (1 - keys**2)

@@ -1,8 +1,9 @@
 """Toxicity scores from a bidirectional gated recurrent network over word and character inputs.
 
 Each word enters as its own embedding, beside the mean embedding of its character trigrams, which unknown words have
-too. The network scores overlapping windows that cover the whole text, and a document is as toxic as its worst window.
-Only documents are labelled, so each training step learns from the worst window of each document in its batch.
+too. The network scores overlapping windows that cover the whole text, and a document is judged by its three worst
+ones, so no amount of harmless text around them can hide them. Their weights are learnt with the rest, which lets the
+labels decide how much a single stray word counts.
 
 A document's label says little about any one of its hundreds of words. One coordinate of each word's embedding
 therefore starts out as the evidence, counted in the sample, that the word marks toxic documents.
@@ -31,14 +32,15 @@ from panelcast.llm.words import plain_words
 
 THRESHOLD = 0.7
 WINDOW, STRIDE = 48, 36
+WORST_WINDOWS = 3
 MAX_VOCABULARY = 100_000
 
 _WORD_WIDTH, _TRIGRAM_WIDTH, _HIDDEN = 8, 4, 8
 _TRIGRAM_BITS = 14
 _WINDOWS_AT_ONCE = 512
 # A marker is a word of which this share of the documents is toxic; beforehand, one word in so many is taken for one.
-_MARKER_PURITY, _WORDS_PER_MARKER = 0.95, 2_000
-_MARKER_SCALE, _EMBEDDING_RATE = 4.0, 0.1
+_MARKER_PURITY, _WORDS_PER_MARKER = 0.95, 10_000
+_MARKER_SCALE, _EMBEDDING_RATE = 4.0, 0.05
 
 
 class Tokens:
@@ -82,24 +84,32 @@ class Tokens:
 
 @dataclass
 class ToxicityModel:
-    """The known words, the two embedding tables and the network. Row 0 of `word_vectors` is for unknown words."""
+    """The known words, the embedding tables, the network, and the log-weights of a document's worst windows.
+
+    Row 0 of `word_vectors` is for unknown words.
+    """
 
     vocabulary: pa.Array
     word_vectors: np.ndarray
     trigram_vectors: np.ndarray
     network: AttentiveGru
+    ranks: np.ndarray
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """Return for each text the highest probability of toxicity among all its windows; 0 if it has no word."""
+        """Return for each text the probability that it is toxic, from all its windows; 0 if it has no word."""
         tokens, scores = Tokens(texts), np.zeros(len(texts))
         rows = np.flatnonzero(tokens.counts)
         if len(rows):
             vectors = self.embed(self.word_rows(tokens), *tokens.trigrams(np.arange(len(tokens.words))))
             codes, present, bounds = tokens.windows(rows)
             logits = self.window_logits(vectors, codes, present)
-            scores[rows] = sigmoid(np.maximum.reduceat(logits, bounds[:-1]).astype(float))
+            scores[rows] = sigmoid(logits[_worst(logits, bounds)].astype(float) @ self.rank_weights())
         return scores
 
+    def rank_weights(self) -> np.ndarray:
+        """Return the shares, worst first, with which the worst windows' logits make up a document's."""
+        return np.exp(self.ranks) / np.exp(self.ranks).sum()
+
     def word_rows(self, tokens: Tokens) -> np.ndarray:
         """Return each distinct word's row in `word_vectors`."""
         return pc.index_in(tokens.words, self.vocabulary).fill_null(-1).to_numpy() + 1
@@ -112,9 +122,8 @@ class ToxicityModel:
     def window_logits(self, vectors: np.ndarray, codes: np.ndarray, present: np.ndarray) -> np.ndarray:
         """Run the network over any number of windows, a bounded number at a time."""
         parts = [slice(first, first + _WINDOWS_AT_ONCE) for first in range(0, codes.shape[1], _WINDOWS_AT_ONCE)]
-        return np.concatenate(
-            [self.network.logits(_inputs(vectors, codes[:, part], present[:, part]), present[:, part]) for part in parts]
-        )
+        inputs = ((_inputs(vectors, codes[:, part], present[:, part]), present[:, part]) for part in parts)
+        return np.concatenate([self.network.logits(*each) for each in inputs])
 
 
 def _inputs(vectors: np.ndarray, codes: np.ndarray, present: np.ndarray) -> np.ndarray:
@@ -131,27 +140,45 @@ def fit_toxicity(texts: pa.Array, labels: np.ndarray, steps: int = 200, seed: in
         return ConstantScorer(int(labels[usable].sum()), len(usable))
     generator = np.random.default_rng(seed)
     model = _untrained_model(tokens, labels, generator)
-    word_rows, optimiser = model.word_rows(tokens), Adam(model.network.weights, rate=0.02, steps=steps, decay=0.05)
-
+    optimiser = Adam(model.network.weights | {"ranks": model.ranks}, rate=0.02, steps=steps, decay=0.05)
+    word_rows = model.word_rows(tokens)
     for batch in balanced_batches(labels[usable], 32, steps, generator):
-        codes, present, bounds = tokens.windows(usable[batch])
-        local, distinct = pd.factorize(codes.ravel())
-        local = local.reshape(codes.shape)
-        vectors = model.embed(word_rows[distinct], *tokens.trigrams(distinct))
-        logits = model.window_logits(vectors, local, present)
-        worst = np.lexsort((-logits, owners(bounds)))[bounds[:-1]]
-
-        present = present[:, worst]
-        inputs = _inputs(vectors, local[:, worst], present)
-        gradients, d_inputs = model.network.gradients(inputs, present, labels[usable[batch]])
-        optimiser.step(gradients)
-        seen, moves = codes[:, worst][present], -_EMBEDDING_RATE * d_inputs.mT[present]
-        trigrams, counts = tokens.trigrams(seen)
-        np.add.at(model.word_vectors, word_rows[seen], moves[:, :_WORD_WIDTH])
-        np.add.at(model.trigram_vectors, trigrams, np.repeat(moves[:, _WORD_WIDTH:] / counts[:, None], counts, axis=0))
+        _learn(model, optimiser, tokens, word_rows, usable[batch], labels[usable[batch]].astype(np.float32))
     return model
 
 
+def _learn(
+    model: ToxicityModel, optimiser: Adam, tokens: Tokens, word_rows: np.ndarray, rows: np.ndarray, labels: np.ndarray
+) -> None:
+    """Take one step down the cross-entropy of some texts. All their windows are scored, and the worst ones learn."""
+    codes, present, bounds = tokens.windows(rows)
+    local, distinct = pd.factorize(codes.ravel())
+    local, vectors = local.reshape(codes.shape), model.embed(word_rows[distinct], *tokens.trigrams(distinct))
+    logits = model.window_logits(vectors, local, present)
+    worst, shares = _worst(logits, bounds), model.rank_weights()
+    judged = logits[worst] @ shares
+    d_judged = (sigmoid(judged) - labels) / len(labels)
+
+    chosen = worst.ravel()
+    codes, local, present = codes[:, chosen], local[:, chosen], present[:, chosen]
+    d_logits = np.outer(d_judged, shares).ravel()
+    gradients, d_inputs = model.network.gradients(_inputs(vectors, local, present), present, d_logits)
+    optimiser.step(gradients | {"ranks": d_judged @ (logits[worst] - judged[:, None]) * shares})
+
+    # Plain descent moves an embedding in proportion to how often it is seen, so rare words cannot be memorised.
+    seen, moves = codes[present], -_EMBEDDING_RATE * d_inputs.mT[present]
+    trigrams, counts = tokens.trigrams(seen)
+    spelling_moves = moves[:, _WORD_WIDTH:] / counts[:, None].astype(np.float32)
+    np.add.at(model.word_vectors, word_rows[seen], moves[:, :_WORD_WIDTH])
+    np.add.at(model.trigram_vectors, trigrams, np.repeat(spelling_moves, counts, axis=0))
+
+
+def _worst(logits: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Return each text's `WORST_WINDOWS` highest windows. A text with fewer repeats its last."""
+    places = np.minimum(bounds[:-1, None] + np.arange(WORST_WINDOWS), bounds[1:, None] - 1)
+    return np.lexsort((-logits, owners(bounds)))[places]
+
+
 def _untrained_model(tokens: Tokens, labels: np.ndarray, generator: np.random.Generator) -> ToxicityModel:
     clean, toxic = _independent_uses(tokens, labels)
     base_rate = min((toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2), _MARKER_PURITY)
@@ -163,7 +190,8 @@ def _untrained_model(tokens: Tokens, labels: np.ndarray, generator: np.random.Ge
     word_vectors[1:, 0] = _MARKER_SCALE * sigmoid(evidence[known] - np.log(_WORDS_PER_MARKER))
     trigram_vectors = generator.normal(0, 0.01, (1 << _TRIGRAM_BITS, _TRIGRAM_WIDTH)).astype(np.float32)
     network = AttentiveGru.new(generator, _WORD_WIDTH + _TRIGRAM_WIDTH, _HIDDEN)
-    return ToxicityModel(tokens.words.take(known), word_vectors, trigram_vectors, network)
+    ranks = np.zeros(WORST_WINDOWS, np.float32)
+    return ToxicityModel(tokens.words.take(known), word_vectors, trigram_vectors, network, ranks)
 
 
 def _independent_uses(tokens: Tokens, labels: np.ndarray) -> np.ndarray:
