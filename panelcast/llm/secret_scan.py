@@ -41,7 +41,7 @@ DICTIONARY = tuple(
 )
 
 _CANDIDATE = (
-    r"(?<![A-Za-z0-9+/_-])"
+    r"(?<![A-Za-z0-9+/_-])(?=\S{8})"
     r"""(?:(?<=[=:] ?["']?)(?!//)[^\s"'<>,;=]{8,}+={0,2}|[A-Za-z0-9+/_-]{16,}+(?:={1,2}(?![\w"']))?)"""
 )
 _CONTEXT_CHARS = 48
@@ -91,9 +91,9 @@ class SecretScanner:
 
         Repeated rows are reported once, and a null id is carried along.
         """
-        judged = self._judged(docs, F.struct("doc_id", F.xxhash64("text").alias("version")), path)
+        judged = self._judged(docs.select("doc_id", F.xxhash64("text").alias("version"), "text", _path(path)))
         listed = F.arrays_zip("candidates", "scores", F.transform("gaps", F.length).alias("gaps"))
-        rows = judged.select("row.*", F.posexplode(listed)).where(F.col("col.scores").isNotNull())
+        rows = judged.select("doc_id", "version", F.posexplode(listed)).where(F.col("col.scores").isNotNull())
         rows = rows.select("doc_id", "version", "pos", "col.gaps", "col.candidates.*", "col.scores").distinct()
         in_text = Window.partitionBy("doc_id", "version", "path").orderBy("pos")
         end = F.sum(F.col("gaps") + F.length("value")).over(in_text)
@@ -110,17 +110,17 @@ class SecretScanner:
         self, docs: DataFrame, path: str | None = None, threshold: float = THRESHOLD, mask: str = REDACTED
     ) -> DataFrame:
         """Replace the secrets in `text` by `mask`. All rows and all other columns stay as they are."""
-        judged = self._judged(docs, F.struct("*"), path)
+        carried = [f"_{place}" for place in range(len(docs.columns))]
+        judged = self._judged(docs.select("*", "text", _path(path)).toDF(*carried, "text", "path"))
         shown = F.zip_with(
             "candidates", "scores", lambda found, score: F.when(score >= threshold, mask).otherwise(found["value"])
         )
         text = F.array_join(F.zip_with("gaps", shown, lambda gap, value: F.concat_ws("", gap, value)), "")
-        return judged.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+        columns = (text if name.lower() == "text" else stand_in for name, stand_in in zip(docs.columns, carried))
+        return judged.select(*columns).toDF(*docs.columns)
 
-    def _judged(self, docs: DataFrame, row: Column, path: str | None) -> DataFrame:
-        """Return `row` with the text's `candidates`, their `scores`, and the `gaps` before, between and after them."""
-        path = F.coalesce(F.col(path).cast("string"), F.lit("")) if path else F.lit("")
-        texts = docs.select(row.alias("row"), "text", path.alias("path"))
+    def _judged(self, texts: DataFrame) -> DataFrame:
+        """Add to `text` and `path` the `candidates`, their `scores`, and the `gaps` before, between and after them."""
         texts = with_column_once(texts, "values", F.regexp_extract_all("text", F.lit(_CANDIDATE), 0))
         gaps = F.when(F.size("values") > 0, F.split("text", _CANDIDATE)).when(F.isnotnull("text"), F.array("text"))
         texts = with_column_once(texts, "gaps", gaps)
@@ -136,7 +136,11 @@ class SecretScanner:
         texts = with_column_once(texts, "candidates", F.transform("values", in_context))
         texts = texts.withColumn("inputs", F.transform("candidates", lambda c: finding_features(c, self.dictionary)))
         votes = f"transform(inputs, features -> ({' + '.join(self.trees)}) / {len(self.trees)})"
-        return with_column_once(texts, "scores", F.expr(votes)).select("row", "gaps", "candidates", "scores")
+        return with_column_once(texts, "scores", F.expr(votes))
+
+
+def _path(name: str | None) -> Column:
+    return F.coalesce(F.col(name).cast("string") if name else F.lit(None), F.lit("")).alias("path")
 
 
 def train_secret_scanner(
@@ -159,7 +163,9 @@ def train_secret_scanner(
     sample = materialize(sample.select(features.alias("features"), "label"))
     if sample.isEmpty():
         return SecretScanner(("1",), tuple(dictionary))
-    forest = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, minInstancesPerNode=2, seed=0).fit(sample)
+    # A node becomes a leaf if none of the features drawn for it helps, so the draw has to be generous.
+    learner = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy="0.7", seed=0)
+    forest = learner.fit(sample)
     trees = (_tree_sql(map(str.strip, tree.toDebugString.splitlines()[1:])) for tree in forest.trees)
     return SecretScanner(tuple(trees), tuple(dictionary))
 

@@ -26,7 +26,7 @@ _SAMPLE_PATHS = ("tests/test_client.py", "docs/setup.md", "examples/demo.js", "p
 _PLACEHOLDERS = ("your_token_here", "xxxxxxxxxxxxxxxxxxxx", "changeme", "INSERT-API-KEY-HERE", "${SECRET_VALUE}")
 
 
-def starter_findings(spark: SparkSession, per_kind: int = 120) -> DataFrame:
+def starter_findings(spark: SparkSession, per_kind: int = 600) -> DataFrame:
     """Return `per_kind` findings of each of some twenty kinds, in the columns that `train_secret_scanner` takes."""
     digest = F.sha2(F.col("id").cast("string"), 512)
     base64 = F.base64(F.unhex(F.substring(digest, 1, 112)))
