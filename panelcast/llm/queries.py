@@ -88,3 +88,17 @@ def _classified(
     model = train(docs, read_table(spark, data_dir, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), score_of(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+QUERIES = (
+    toxicity_scores,
+    quality_scores,
+    benchmark_contamination,
+    secret_findings,
+    nearest_embeddings,
+    near_duplicates,
+    substring_dedup,
+    chat_transcripts,
+    document_languages,
+    packed_pieces,
+)
