@@ -19,9 +19,10 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from panelcast.llm.batches import binary_array, bounds_of, list_array, owners, ranges, run_starts, text_slices
-from panelcast.llm.words import RunningHash, spaced_words
+from panelcast.llm.words import RunningHash, scrambled, spaced_words
 
 WINDOW = 20
 # Text whose windows make up one bucket, and text that a task hashes at a time.
@@ -30,7 +31,7 @@ _SLICE_BYTES = 4 << 20
 
 _PLACE = np.dtype([("doc_step", "<i8"), ("start", "<i4")])
 _CELLS = pa.schema({"bucket": pa.int64(), "size": pa.int32(), "hashes": pa.binary(), "places": pa.binary()})
-_RESULT = "doc_id long, n_words long, n_removed long, removed array<struct<start: int, end: int>>, text string"
+_INTERVALS = "array<struct<start: int, end: int>>"
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -45,7 +46,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, bucket_bytes: int = BU
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     marked = docs.join(removal_intervals(docs, window, bucket_bytes), "doc_id", "left")
-    return marked.mapInArrow(_cut, _RESULT)
+    return marked.mapInArrow(_cut, f"doc_id long, n_words long, n_removed long, removed {_INTERVALS}, text string")
 
 
 def removal_intervals(docs: DataFrame, window: int = WINDOW, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -54,24 +55,20 @@ def removal_intervals(docs: DataFrame, window: int = WINDOW, bucket_bytes: int =
         raise ValueError("A window needs at least one word")
     docs = docs.select(F.col("doc_id").cast("long"), "text").dropna()
     buckets = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // bucket_bytes + 1
-    cells = docs.mapInArrow(
-        partial(_deal_windows, window=window, buckets=buckets), "bucket long, size int, hashes binary, places binary"
-    )
-    repeats = cells.groupBy("bucket").applyInArrow(_later_occurrences, "doc_id long, starts array<int>")
-    by_document = repeats.groupBy("doc_id").agg(F.sort_array(F.flatten(F.collect_list("starts"))).alias("starts"))
-    starts = F.col("starts")
-    firsts = F.filter(starts, lambda start, i: F.coalesce(start - F.get(starts, i - 1) > window, F.lit(True)))
-    lasts = F.filter(starts, lambda start, i: F.coalesce(F.get(starts, i + 1) - start > window, F.lit(True)))
-    merged = F.zip_with(firsts, lasts, lambda first, last: F.struct(first.alias("start"), (last + window).alias("end")))
-    return by_document.select("doc_id", merged.alias("removed"))
+    windows = docs.mapInArrow(partial(_deal_windows, window=window, buckets=buckets), from_arrow_schema(_CELLS))
 
+    def find_repeats(cells: pa.Table) -> pa.Table:
+        return _later_occurrences(cells, buckets)
 
-def _deal_windows(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Yield one cell per slice and bucket.
+    def merge_repeats(cells: pa.Table) -> pa.Table:
+        return _maximal_intervals(cells, window)
 
-    A cell lists `size` places. The first of them come with hashes and are the slice's earliest occurrences. The
-    others are already known to be repeats; they only pass through, and are dealt by document to spread them evenly.
-    """
+    repeats = windows.groupBy("bucket").applyInArrow(find_repeats, windows.schema)
+    return repeats.groupBy("bucket").applyInArrow(merge_repeats, f"doc_id long, removed {_INTERVALS}")
+
+
+def _deal_windows(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Deal each slice's earliest occurrences by their hash. The others are known repeats, and only pass through."""
     for docs in text_slices(batches, _SLICE_BYTES):
         docs = docs.sort_by("doc_id")
         words = spaced_words(docs["text"])
@@ -80,18 +77,64 @@ def _deal_windows(batches: Iterator[pa.RecordBatch], window: int, buckets: int)
         doc_ids, starts = docs["doc_id"].to_numpy()[row], firsts - words.bounds[row]
         hashes, routes = (RunningHash(words.hashes(seed)).of(firsts, window) for seed in (0, 1))
         known = pd.Index(hashes).duplicated()
-        bucket = np.where(known, doc_ids, (routes >> 24).view(np.int64)) % buckets
-        order = np.argsort((2 * bucket + known).astype(np.min_scalar_type(2 * buckets)), kind="stable")
-        cells = [
-            {
-                "bucket": bucket[cell[0]],
-                "size": len(cell),
-                "hashes": hashes[cell[~known[cell]]].tobytes(),
-                "places": _pack_places(doc_ids[cell], starts[cell]),
-            }
-            for cell in np.split(order, np.flatnonzero(run_starts(bucket[order])))[1:]
-        ]
-        yield pa.RecordBatch.from_pylist(cells, _CELLS)
+        bucket = _bucket_of(np.where(known, doc_ids.view(np.uint64), routes), buckets)
+        yield _cells(bucket, doc_ids, starts, known, hashes)
+
+
+def _later_occurrences(cells: pa.Table, buckets: int) -> pa.Table:
+    """Count one bucket's windows, and deal those that are not the earliest of their kind by document."""
+    doc_ids, starts = _places(cells)
+    hashes = [np.frombuffer(cell, np.uint64) for cell in cells["hashes"].to_pylist()]
+    hashed = ranges(bounds_of(cells["size"].to_numpy())[:-1], np.array([len(cell) for cell in hashes]))
+    kinds, _ = pd.factorize(np.concatenate(hashes))
+    shared = np.flatnonzero(np.bincount(kinds)[kinds] > 1)
+    shared = shared[np.lexsort((starts[hashed[shared]], doc_ids[hashed[shared]], kinds[shared]))]
+
+    is_repeat = np.ones(len(starts), bool)
+    is_repeat[hashed] = False
+    is_repeat[hashed[shared]] = ~run_starts(kinds[shared])
+    doc_ids, starts, known = doc_ids[is_repeat], starts[is_repeat], is_repeat[is_repeat]
+    bucket = _bucket_of(doc_ids.view(np.uint64), buckets)
+    return pa.table(_cells(bucket, doc_ids, starts, known, np.empty(0, np.uint64)))
+
+
+def _maximal_intervals(cells: pa.Table, window: int) -> pa.Table:
+    """Merge the repeated windows of one bucket's documents where they overlap or touch."""
+    doc_ids, starts = _places(cells)
+    order = np.lexsort((starts, doc_ids))
+    doc_ids, starts = doc_ids[order], starts[order]
+    opens = run_starts(doc_ids) | (np.diff(starts, prepend=0) > window)
+    intervals = pa.StructArray.from_arrays([starts[opens], starts[np.roll(opens, -1)] + window], ["start", "end"])
+    heads = np.flatnonzero(run_starts(doc_ids[opens]))
+    removed = list_array(intervals, np.append(heads, len(intervals)))
+    return pa.table({"doc_id": doc_ids[opens][heads], "removed": removed})
+
+
+def _bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
+    return (scrambled(keys) % buckets).astype(np.min_scalar_type(2 * buckets))
+
+
+def _cells(
+    bucket: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray, known: np.ndarray, hashes: np.ndarray
+) -> pa.RecordBatch:
+    """Pack windows into one row per bucket: first those with `hashes`, then the `known` repeats, which need none."""
+    order = np.argsort(2 * bucket + known, kind="stable")
+    cells = [
+        {
+            "bucket": int(bucket[cell[0]]),
+            "size": len(cell),
+            "hashes": hashes[cell[~known[cell]]].tobytes(),
+            "places": _pack_places(doc_ids[cell], starts[cell]),
+        }
+        for cell in np.split(order, np.flatnonzero(run_starts(bucket[order])))[1:]
+    ]
+    return pa.RecordBatch.from_pylist(cells, _CELLS)
+
+
+def _places(cells: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Return the document and start of every window in the cells."""
+    doc_ids, starts = zip(*map(_unpack_places, cells["places"].to_pylist(), cells["size"].to_pylist()))
+    return np.concatenate(doc_ids), np.concatenate(starts)
 
 
 def _pack_places(doc_ids: np.ndarray, starts: np.ndarray) -> bytes:
@@ -108,26 +151,6 @@ def _unpack_places(packed: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
     return places["doc_step"].cumsum(), places["start"]
 
 
-def _later_occurrences(cells: pa.Table) -> pa.Table:
-    """Count one bucket's windows, and list by document those that are not the earliest of their kind."""
-    sizes, packed = cells["size"].to_numpy(), cells["places"].to_pylist()
-    doc_ids, starts = map(np.concatenate, zip(*map(_unpack_places, packed, sizes.tolist())))
-    hashes = [np.frombuffer(cell, np.uint64) for cell in cells["hashes"].to_pylist()]
-    hashed = ranges(bounds_of(sizes)[:-1], np.array([len(cell) for cell in hashes]))
-    kinds, _ = pd.factorize(np.concatenate(hashes))
-    shared = np.flatnonzero(np.bincount(kinds)[kinds] > 1)
-    shared = shared[np.lexsort((starts[hashed[shared]], doc_ids[hashed[shared]], kinds[shared]))]
-
-    is_repeat = np.ones(len(starts), bool)
-    is_repeat[hashed] = False
-    is_repeat[hashed[shared]] = ~run_starts(kinds[shared])
-    repeats = np.flatnonzero(is_repeat)
-    repeats = repeats[np.argsort(doc_ids[repeats], kind="stable")]
-    heads = np.flatnonzero(run_starts(doc_ids[repeats]))
-    by_document = list_array(starts[repeats], np.append(heads, len(repeats)))
-    return pa.table({"doc_id": doc_ids[repeats[heads]], "starts": by_document})
-
-
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Take the `removed` words out of the texts, each with the white space after it."""
     for docs in text_slices(batches):
