@@ -70,7 +70,9 @@ def removal_intervals(docs: DataFrame, window: int = WINDOW, bucket_bytes: int =
 def _deal_windows(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """Deal each slice's earliest occurrences by their hash. The others are known repeats, and only pass through."""
     for docs in text_slices(batches, _SLICE_BYTES):
-        docs = docs.sort_by("doc_id")
+        docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        versions = docs["text"].dictionary_encode().indices.to_numpy()
+        docs = docs.filter(run_starts(docs["doc_id"].to_numpy(), versions))
         words = spaced_words(docs["text"])
         firsts, bounds = words.windows(window)
         row = owners(bounds)
@@ -90,9 +92,11 @@ def _later_occurrences(cells: pa.Table, buckets: int) -> pa.Table:
     shared = np.flatnonzero(np.bincount(kinds)[kinds] > 1)
     shared = shared[np.lexsort((starts[hashed[shared]], doc_ids[hashed[shared]], kinds[shared]))]
 
+    opens_kind, shared = run_starts(kinds[shared]), hashed[shared]
+    earliest = shared[opens_kind][opens_kind.cumsum() - 1]
     is_repeat = np.ones(len(starts), bool)
     is_repeat[hashed] = False
-    is_repeat[hashed[shared]] = ~run_starts(kinds[shared])
+    is_repeat[shared] = (doc_ids[shared] != doc_ids[earliest]) | (starts[shared] != starts[earliest])
     doc_ids, starts, known = doc_ids[is_repeat], starts[is_repeat], is_repeat[is_repeat]
     bucket = _bucket_of(doc_ids.view(np.uint64), buckets)
     return pa.table(_cells(bucket, doc_ids, starts, known, np.empty(0, np.uint64)))
