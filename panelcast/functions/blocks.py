@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from panelcast.functions.frames import row_name
 from panelcast.kernels.toeplitz import fft_size
 
 # Time steps per block. It bounds a task's working memory and keeps the arrays near the CPU cache.
@@ -25,24 +26,36 @@ def blockwise(
     inputs: Sequence[str],
     returns: str,
     where: Column | None = None,
+    named_by: Sequence[str] = (),
+    block_steps: int = BLOCK_STEPS,
     **options,
 ) -> Column:
     """Return the struct column that `kernel(block, **options)` computes; null where `where` is not true.
 
     `inputs` are column names or aliased SQL expressions. The block has an array attribute for each, with
     lists padded by zeros, and `n`, the lengths of the first. The kernel gives one array per field of
-    `returns`; a pair (array, lengths) cuts each row to its own length.
+    `returns`; a pair (array, lengths) cuts each row to its own length. If the kernel fails, the error gives
+    the `named_by` columns of the row at fault.
     """
     schema = StructType.fromDDL(returns)
     arrow_type = to_arrow_type(schema)
 
+    def compute(rows: pa.StructArray) -> dict:
+        block = {field.name: _padded(values) for field, values in zip(rows.type, rows.flatten())}
+        try:
+            with np.errstate(all="ignore"):
+                return kernel(SimpleNamespace(n=_lengths(rows.field(0)), **block), **options)
+        except (ArithmeticError, IndexError, ValueError) as error:
+            if len(rows) == 1:
+                raise RuntimeError(f"The series {block['name'][0]} cannot be computed: {error}") from error
+            for row in range(len(rows)):
+                compute(rows.take([row]))
+            raise
+
     def run(batch: pa.Array) -> pa.Array:
         parts, places, done = [pa.nulls(1, arrow_type)], np.zeros(len(batch), np.int64), 1
-        for rows, lengths in _blocks(batch):
-            taken = batch.take(rows)
-            block = {field.name: _padded(values) for field, values in zip(taken.type, taken.flatten())}
-            with np.errstate(all="ignore"):
-                result = kernel(SimpleNamespace(n=lengths, **block), **options)
+        for rows in _blocks(batch, block_steps):
+            result = compute(batch.take(rows))
             fields = [_to_arrow(result[field.name], field.type) for field in arrow_type]
             parts.append(pa.StructArray.from_arrays(fields, fields=list(arrow_type)))
             places[rows] = done + np.arange(len(rows))
@@ -50,7 +63,7 @@ def blockwise(
         return pa.concat_arrays(parts).take(places)
 
     run.__name__ = kernel.__name__.lstrip("_")
-    argument = F.expr(f"struct({', '.join(inputs)})")
+    argument = F.expr(f"struct({', '.join(inputs)})").withField("name", row_name(named_by))
     argument = argument if where is None else F.when(where, argument)
     # The kernels are deterministic; saying otherwise keeps the optimiser from copying the call into filters.
     return F.arrow_udf(run, schema).asNondeterministic()(argument)
@@ -64,18 +77,16 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return rows.withColumn("_record", record).select(*rows.columns, "_record.*")
 
 
-def _blocks(batch: pa.StructArray):
-    """Yield the positions and lengths of rows that have a similar length and number of gaps."""
+def _blocks(batch: pa.StructArray, block_steps: int):
+    """Yield the positions of rows that have a similar length, and that all have unknown weeks or all have none."""
     rows = np.flatnonzero(batch.is_valid().to_numpy(zero_copy_only=False))
     lengths = _lengths(batch.field(0))
     gaps = _lengths(batch.field("gaps")) if "gaps" in batch.type.names else np.zeros_like(lengths)
     groups = {}
     for row in rows:
-        groups.setdefault((fft_size(lengths[row]), int(gaps[row] // 4).bit_length()), []).append(row)
-    for (width, doublings), members in groups.items():
-        count = min(len(members), -(-len(members) * (width << doublings) // BLOCK_STEPS))
-        for part in np.array_split(np.array(members), count):
-            yield part, lengths[part]
+        groups.setdefault((fft_size(lengths[row]), gaps[row] > 0), []).append(row)
+    for (width, _), members in groups.items():
+        yield from np.array_split(np.array(members), min(len(members), -(-len(members) * width // block_steps)))
 
 
 def _lengths(lists: pa.Array) -> np.ndarray:

@@ -16,6 +16,11 @@ def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     return joined.drop(*twins.values())
 
 
+def row_name(keys: Sequence[str]) -> Column:
+    """Return a row's keys as JSON, for error messages."""
+    return F.to_json(F.struct(*keys), {"ignoreNullFields": "false"})
+
+
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is computed once per row, however it is used later.
 
@@ -36,6 +41,21 @@ def latest_date(rows: DataFrame, name: str) -> Column:
     return first_dates(rows.agg(F.max(name).alias(name)), name)[0]
 
 
+def dates_of(rows: DataFrame) -> Column:
+    """Run a query and return its distinct values of `date`, which the calendar bounds, as a literal array."""
+    return F.expr(f"array({_date_literals(rows)})").cast("array<date>")
+
+
+def among_dates_of(rows: DataFrame) -> Column:
+    """Run a query and return a filter for its values of `date`, in a form that scans can use."""
+    return F.expr(f"date IN ({_date_literals(rows) or 'NULL'})")
+
+
+def _date_literals(rows: DataFrame) -> str:
+    days = rows.select(F.unix_date("date")).distinct().dropna().collect()
+    return ", ".join(f"date_from_unix_date({day})" for (day,) in sorted(days))
+
+
 def within_range(table: DataFrame, load: DataFrame, name: str) -> DataFrame:
     """Narrow a table to the range of values that a load has in one column, in a way that its scan can use."""
     lowest, highest = load.agg(F.min(name), F.max(name)).first()

@@ -17,9 +17,13 @@ def save_models(panel: DataFrame, layout: Layout, path: str, min_rows: int = 10)
 
 
 def forecast_from_models(panel: DataFrame, layout: Layout, path: str, horizon: int = HORIZON) -> DataFrame:
-    """Forecast each series from all its weeks, newer ones included, with its stored model unchanged."""
+    """Forecast each series from all its weeks, newer ones included, with its stored model unchanged.
+
+    No series is left out: `basis` is 'no_model', and the forecast null, for one that the table lacks.
+    """
     fitted = arima.attach_models(panel, layout, panel.sparkSession.read.parquet(path))
-    return arima.predict(fitted, layout, horizon).select(*layout.keys, layout.date, "trained_through", FORECAST)
+    steps = arima.predict(fitted, layout, horizon)
+    return steps.select(*layout.keys, layout.date, "trained_through", FORECAST, "basis")
 
 
 def forecast_pooled(panel: DataFrame, layout: Layout, model_path: str, horizon: int = HORIZON) -> DataFrame:

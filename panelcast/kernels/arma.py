@@ -9,6 +9,7 @@ the orders nor the period.
 import numpy as np
 from numpy.fft import hfft, irfft, rfft
 
+from panelcast.kernels.design import Fit
 from panelcast.kernels.optimize import minimize
 from panelcast.kernels.polynomials import truncate
 from panelcast.kernels.toeplitz import Covariance, fft_size
@@ -19,6 +20,8 @@ SIGNS = np.array([-1.0, 1.0, -1.0, 1.0])[:, None]
 FADE = 1e-5
 # Beyond this ratio of a spectrum's mean to its harmonic mean, doubles cannot carry the exact likelihood.
 MAX_CONDITION = 1e8
+# The step of a numerical derivative by a partial autocorrelation.
+NUDGE = 1e-6
 
 
 class ModelSpace:
@@ -94,8 +97,23 @@ def conditional_filter(space, columns, length):
     return shocks
 
 
+def refit(space, regression, partials):
+    """Fit the regression under given error models: by conditional squares, or exactly where weeks are unknown."""
+    if regression.has_gaps:
+        return regression.exact_fit(space.coefficients(partials)[0] * SIGNS, np.arange(len(partials)))
+    shocks = conditional_filter(space, regression.columns, regression.length)(partials)
+    return regression.generalized_fit(shocks @ shocks.mT)
+
+
+def errors_under(space, regression, partials):
+    """Return the differenced errors that `refit` leaves."""
+    if regression.has_gaps:
+        return regression.errors(space.coefficients(partials)[0] * SIGNS)
+    return np.vecmat(refit(space, regression, partials).weights, regression.columns)
+
+
 def fit_conditional(space, errors, length, least_rss, orders, start, tolerance):
-    """Minimise the conditional sum of squares of `errors`. Returns the partials and length·log(sum)."""
+    """Minimise the conditional sum of squares of `errors`. Returns the partials, length·log(sum) and convergence."""
     size = fft_size(errors.shape[1])
     fading = FADE ** (np.arange(size) / size)
     spectra, response = rfft(errors * fading[: errors.shape[1]], size), space.response(size, FADE)
@@ -116,7 +134,7 @@ def fit_conditional(space, errors, length, least_rss, orders, start, tolerance):
 def fit_exact(space, regression, orders, start, tolerance):
     """Maximise the exact likelihood, with the regression and the shock variance profiled out.
 
-    Returns the partials, the deviance, and the weights and sum of squares of the generalised fit.
+    Returns the partials, the generalised fit with its whole deviance, and whether the descent converged.
     """
     width = regression.columns.shape[-1]
     grid = fft_size(fft_size(width) + space.memory(seasonal=orders[:, 2].any()))
@@ -134,6 +152,8 @@ def fit_exact(space, regression, orders, start, tolerance):
     start, doubtful = start.copy(), np.arange(len(start))
     while len(doubtful := doubtful[spectrum(start[doubtful])[1]]):
         start[doubtful] *= 0.95
+    if regression.has_gaps:
+        return _fit_by_filter(space, regression, orders, start, tolerance)
 
     def objective(partials, rows):
         density, too_sharp, backward = spectrum(partials)
@@ -145,33 +165,54 @@ def fit_exact(space, regression, orders, start, tolerance):
         better = deviance < lowest[rows]
         for best, current in ((lowest, deviance), (best_rss, rss), (best_weights, weights)):
             best[rows[better]] = current[better]
-        by_lag = _slope_by_lag(regression, rows, covariance, solved, gram, weights, rss)
+        by_lag = _slope_by_lag(covariance, np.vecmat(weights, solved), rss / regression.n_obs[rows])
         return deviance, backward(2.0 * hfft(by_lag, grid)[:, : grid // 2 + 1] * density)
 
-    return *space.descend(objective, start, orders, regression.n_obs, tolerance), best_weights, best_rss
+    partials, deviance, converged = space.descend(objective, start, orders, regression.n_obs, tolerance)
+    return partials, Fit(best_weights, best_rss, deviance), converged
 
 
-def _slope_by_lag(regression, rows, covariance, solved, gram, weights, rss):
+def _slope_by_lag(covariance, solved_errors, sigma2):
     """Return the exact deviance's derivative by each diagonal of the covariance matrix.
 
-    That is the inverse matrix's sum along the diagonal, less the lagged products of the solved errors and of
-    the solved gap indicators.
+    That is the inverse matrix's sum along the diagonal, less the lagged products of the solved errors.
     """
-    width, gaps = solved.shape[-1], regression.n_gaps
+    width = solved_errors.shape[-1]
     size = fft_size(2 * width)
-    errors, indicators = rfft(np.vecmat(weights, solved), size), rfft(solved[:, :gaps], size)
-    leverage = np.linalg.solve(regression.regularize(gram, rows)[:, :gaps, :gaps], indicators)
-    products = errors * errors.conj() * (regression.n_obs[rows] / rss)[:, None]
-    products += (indicators.conj() * leverage).sum(axis=1)
-    return (covariance.inverse_diagonal_sums(size) - irfft(products))[:, :width]
+    errors = rfft(solved_errors, size)
+    return (covariance.inverse_diagonal_sums(size) - irfft(errors * errors.conj() / sigma2[:, None]))[:, :width]
+
+
+def _fit_by_filter(space, regression, orders, start, tolerance):
+    """Do what `fit_exact` does with the Kalman filter, which runs each model together with its nudged versions."""
+    free = np.arange(start.shape[-1]) < orders[:, :, None]
+
+    def fit(partials, rows):
+        return regression.exact_fit(space.coefficients(partials)[0] * SIGNS, rows)
+
+    def objective(partials, rows):
+        model, factor, lag = entries = np.nonzero(free[rows])
+        nudged, inwards = partials[model], np.where(partials[entries] > 0, -NUDGE, NUDGE)
+        nudged[np.arange(len(model)), factor, lag] += inwards
+        deviance = fit(np.concatenate([partials, nudged]), np.r_[rows, rows[model]]).deviance
+        gradient = np.zeros_like(partials)
+        gradient[entries] = (deviance[len(rows) :] - deviance[model]) / inwards
+        return deviance[: len(rows)], gradient
+
+    partials, _, converged = space.descend(objective, start, orders, regression.n_obs, tolerance)
+    return partials, fit(partials, np.arange(len(start))), converged
 
 
 def first_order_deviance(regression, pairs):
     """Return the exact deviance (series, pair) of ARMA(1,1) errors at many (ar, ma) pairs.
 
-    The past acts on such a model through one number only, so the exact likelihood is the conditional
-    one plus a rank-one correction, and pairs with the same ma share a single pass over the data.
+    The past acts on such a model through one number only, so without unknown weeks the exact likelihood is the
+    conditional one plus a rank-one correction, and pairs with the same ma share a single pass over the data.
     """
+    if regression.has_gaps:
+        coefficients = np.pad(pairs, ((0, 0), (0, 2)))[:, :, None]
+        each_series = np.arange(len(regression.length))[:, None].repeat(len(pairs), axis=1)
+        return np.array([regression.exact_fit(coefficients, rows).deviance for rows in each_series])
     shocks = conditional_filter(ModelSpace(1, 1, np.ones(4)), regression.columns, regression.length)
     deviance = np.empty((len(pairs), len(regression.length)))
     for ma in np.unique(pairs[:, 1]):

@@ -1,9 +1,11 @@
 """Regression designs in orthonormal form, so that nearly collinear calendar terms stay harmless."""
 
+from types import SimpleNamespace
 from typing import NamedTuple
 
 import numpy as np
 
+from panelcast.kernels import kalman
 from panelcast.kernels.polynomials import difference, truncate
 
 # A column counts as determined by earlier ones when they leave less than this share of its size.
@@ -38,9 +40,23 @@ def regressors(block):
     return block.x.reshape(*block.x.shape[:2], block.y.shape[1])
 
 
-def gap_indicators(block):
-    """Return one 0/1 column for each unknown week; `block.gaps` counts their positions from 1."""
-    return 1.0 * (block.gaps[:, :, None] == np.arange(1, block.y.shape[1] + 1))
+def known_weeks(block):
+    """Mark, by series and time, the weeks that have their values; `block.gaps` counts the others from 1."""
+    known = np.arange(block.y.shape[1] + 1) <= block.n[:, None]
+    np.put_along_axis(known, block.gaps, False, axis=1)
+    return known[:, 1:]
+
+
+def integration_terms(d, sd, period, width):
+    """Return the paths that differencing removes, as columns, and the path that it turns into a constant 1."""
+    time, degree = np.arange(width), d + sd
+    powers = np.ones((degree.max() + 1, width))
+    for k in range(1, len(powers)):
+        powers[k] = powers[k - 1] * (time - k + 1) / k
+    seasons = time % period == np.arange(1, period)[:, None]
+    trends = powers[:-1] * (np.arange(degree.max()) < degree[:, None])[:, :, None]
+    patterns = [powers[k] * seasons * (k < sd)[:, None, None] for k in range(sd.max())]
+    return np.concatenate([trends, *patterns], axis=1), powers[degree] / (period**sd)[:, None]
 
 
 class Fit(NamedTuple):
@@ -54,39 +70,28 @@ class Fit(NamedTuple):
     deviance: np.ndarray
 
 
-class DifferencedRegression:
-    """The regression of differenced values on gap indicators, a constant and differenced regressors.
+class Regression:
+    """A regression on `n_free` starting values, which are integrated out, a constant and the regressors.
 
-    An unknown week gets an indicator of its own, which makes its placeholder value irrelevant
-    (Gómez, Maravall and Peña, 1999). `columns` holds the orthonormal design followed by the ordinary
-    least-squares residuals; the methods take Gram matrices of those columns under some error model.
+    `columns` holds the orthonormal design followed by the ordinary least-squares residuals; the methods take Gram
+    matrices of those columns under some error model. `length` is that of the differenced series.
     """
 
-    def __init__(self, block, with_constant, period):
-        self.n_gaps = n_gaps = block.gaps.shape[1]
-        ones = truncate(np.ones_like(block.y), block.n)
-        terms = np.concatenate([ones[:, None], regressors(block)], axis=1)
-        terms *= orthonormalize(terms)[0].any(axis=2, keepdims=True)
-        levels = np.concatenate([gap_indicators(block), terms, block.y[:, None]], axis=1)
-        sizes = np.linalg.norm(levels, axis=2)
-        changes, self.length = difference(levels, block.n, block.d, block.sd, period)
-        changes[:, n_gaps] = truncate(ones, self.length * with_constant)
-
-        basis, self.to_basis = orthonormalize(changes[:, :-1], sizes[:, :-1])
+    def __init__(self, columns, sizes, n_values, n_free):
+        self.n_free = n_free
+        basis, self.to_basis = orthonormalize(columns[:, :-1], sizes[:, :-1])
         self.kept = basis.any(axis=2)
-        self.n_obs = self.length - self.kept[:, :n_gaps].sum(axis=1)
-        slopes = self.kept[:, n_gaps + 1 :]
+        self.n_obs = n_values - self.kept[:, :n_free].sum(axis=1)
+        slopes = self.kept[:, n_free + 1 :]
         slopes &= slopes.cumsum(axis=1) <= (self.n_obs - RESERVED_OBSERVATIONS)[:, None]
-        self.n_params = self.kept[:, n_gaps:].sum(axis=1) + 1
+        self.n_params = self.kept[:, n_free:].sum(axis=1) + 1
         basis = basis * self.kept[:, :, None]
 
-        self.ordinary_fit = np.matvec(basis, changes[:, -1])
-        residuals = changes[:, -1] - np.vecmat(self.ordinary_fit, basis)
+        self.ordinary_fit = np.matvec(basis, columns[:, -1])
+        residuals = columns[:, -1] - np.vecmat(self.ordinary_fit, basis)
         exact = np.linalg.norm(residuals, axis=1) <= EXACT_FIT * sizes[:, -1]
-        self.residuals, self.least_rss = residuals * ~exact[:, None], exact * (NOISE_FLOOR * sizes[:, -1]) ** 2
-        self.columns = np.concatenate([basis, self.residuals[:, None]], axis=1)
-        gap_scales = (self.to_basis.diagonal(axis1=1, axis2=2) + ~self.kept)[:, :n_gaps]
-        self.gap_volume = -2.0 * np.log(gap_scales).sum(axis=1)
+        self.least_rss = exact * (NOISE_FLOOR * sizes[:, -1]) ** 2
+        self.columns = np.concatenate([basis, (residuals * ~exact[:, None])[:, None]], axis=1)
 
     def regularize(self, gram, rows=slice(None)):
         """Make a Gram matrix positive definite in spite of dropped terms and exact fits."""
@@ -99,16 +104,109 @@ class DifferencedRegression:
         weights = np.ones(gram.shape[:-1])
         weights[..., :-1] = -np.linalg.solve(gram[..., :-1, :-1], gram[..., :-1, -1:])[..., 0]
         rss, n_obs = np.vecdot(weights, gram[..., -1]), self.n_obs[rows]
-        unknown = np.linalg.slogdet(gram[..., : self.n_gaps, : self.n_gaps]).logabsdet + self.gap_volume[rows]
-        return Fit(weights, rss, n_obs * (np.log(2.0 * np.pi * rss / n_obs) + 1.0) + unknown)
+        return Fit(weights, rss, n_obs * (np.log(2.0 * np.pi * rss / n_obs) + 1.0))
 
     def coefficients(self, weights):
         """Return the constant and the slopes, in the regressors' own units, that go with `weights`."""
         terms = np.vecmat(self.ordinary_fit - weights[:, :-1], self.to_basis)
-        return terms[:, self.n_gaps], terms[:, self.n_gaps + 1 :]
+        return terms[:, self.n_free], terms[:, self.n_free + 1 :]
 
     def aicc(self, deviance, n_arma, rows=slice(None)):
         """Return the AICc of models with `n_arma` further coefficients; infinite if those are too many."""
         n_params = self.n_params[rows] + n_arma
         spare = self.n_obs[rows] - n_params - 1
         return np.where(spare > 0, deviance + 2 * n_params * (1 + (n_params + 1) / np.maximum(spare, 1)), np.inf)
+
+
+class DifferencedRegression(Regression):
+    """Series without unknown weeks, whose starting values are simply differenced away."""
+
+    has_gaps = False
+
+    def __init__(self, block, with_constant, period):
+        ones = truncate(np.ones_like(block.y), block.n)
+        levels = _independent_levels(block, ones)
+        changes, self.length = difference(levels, block.n, block.d, block.sd, period)
+        changes[:, 0] = truncate(ones, self.length * with_constant)
+        super().__init__(changes, np.linalg.norm(levels, axis=2), self.length, n_free=0)
+
+    @property
+    def residuals(self):
+        """The differenced errors of ordinary least squares."""
+        return self.columns[:, -1]
+
+
+class GappedRegression(Regression):
+    """The same model with the same likelihood, in levels, because no difference can be taken across an unknown week."""
+
+    has_gaps = True
+
+    def __init__(self, block, with_constant, period):
+        self.block, self.period, self.known = block, period, known_weeks(block)
+        self.length = block.n - block.d - period * block.sd
+        starts, drift = integration_terms(block.d, block.sd, period, block.y.shape[1])
+        levels = _independent_levels(block, self.known)
+        levels[:, 0] *= drift * np.reshape(with_constant, (-1, 1))
+        levels = np.concatenate([starts * self.known[:, None], levels], axis=1)
+        super().__init__(levels, np.linalg.norm(levels, axis=2), self.known.sum(axis=1), n_free=starts.shape[1])
+        # The starting values are measured by the weeks that differencing would use up.
+        on_first_weeks = orthonormalize(truncate(starts[..., : self.n_free], block.n - self.length))[1]
+        self.volume = _log_scale(on_first_weeks) - _log_scale(self.to_basis[:, : self.n_free, : self.n_free])
+
+    def exact_fit(self, coefficients, rows):
+        """Return the fits of the series `rows` under error models (row, factor, lag), with their whole deviance."""
+        model = self._model(coefficients, rows)
+        gram, log_determinant = kalman.gram_matrices(model, self.period, self.columns, self.known, rows)
+        fit = self.generalized_fit(gram, rows)
+        free = np.linalg.slogdet(self.regularize(gram, rows)[:, : self.n_free, : self.n_free]).logabsdet
+        deviance = fit.deviance + log_determinant + free + 2.0 * self.volume[rows]
+        return fit._replace(deviance=np.where(np.isfinite(deviance), deviance, np.inf))
+
+    def errors(self, coefficients):
+        """Return the differenced errors under the given models, with unknown weeks at their conditional means."""
+        block, everyone = self.block, np.arange(len(self.length))
+        constant, beta = self.coefficients(self.exact_fit(coefficients, everyone).weights)
+        levels = expected_errors(block, self._model(coefficients, everyone), constant, beta, self.period)
+        return truncate(difference(levels, block.n, block.d, block.sd, self.period)[0] - constant[:, None], self.length)
+
+    @property
+    def residuals(self):
+        """The `errors` if their differences are white noise."""
+        return self.errors(np.zeros((len(self.length), 4, 1)))
+
+    def _model(self, coefficients, rows):
+        ar, ma, sar, sma = coefficients.swapaxes(0, 1)
+        return SimpleNamespace(ar=ar, ma=ma, sar=sar, sma=sma, d=self.block.d[rows], sd=self.block.sd[rows])
+
+
+def regression_of(block, with_constant, period):
+    """Return the regression of a block, in the form that its unknown weeks, if it has any, call for."""
+    return (GappedRegression if block.gaps.size else DifferencedRegression)(block, with_constant, period)
+
+
+def expected_errors(block, model, constant, beta, period, horizon=0):
+    """Return the conditional mean of the regression errors in every week, and `horizon` more, given the known ones."""
+    ahead = ((0, 0), (0, horizon))
+    known, errors = np.pad(known_weeks(block), ahead), np.pad(block.y - np.vecmat(beta, regressors(block)), ahead)
+    starts, drift = integration_terms(block.d, block.sd, period, known.shape[1])
+    starts = orthonormalize(starts * known[:, None])[1] @ starts
+    path = constant[:, None] * drift
+    path += np.vecmat(np.matvec(starts, (errors - path) * known), starts)
+
+    columns = np.concatenate([starts, (errors - path)[:, None]], axis=1)
+    gram, _ = kalman.gram_matrices(model, period, columns, known, np.arange(len(known)))
+    unused = ~starts.any(axis=2, keepdims=True) * np.eye(starts.shape[1])
+    path += np.vecmat(np.linalg.solve(gram[:, :-1, :-1] + unused, gram[:, :-1, -1:])[..., 0], starts)
+    return path + kalman.smooth(model, period, errors - path, known)
+
+
+def _independent_levels(block, known):
+    """Return ones, the regressors and the values over the known weeks, zeroing a regressor that others determine."""
+    terms = np.concatenate([np.ones_like(block.y)[:, None], regressors(block)], axis=1) * known[:, None]
+    terms *= orthonormalize(terms)[0].any(axis=2, keepdims=True)
+    return np.concatenate([terms, (block.y * known)[:, None]], axis=1)
+
+
+def _log_scale(to_basis):
+    scales = to_basis.diagonal(axis1=1, axis2=2)
+    return np.log(np.where(scales == 0, 1.0, scales)).sum(axis=1)

@@ -14,7 +14,8 @@ def minimize(objective, start, free, curvature, tolerance):
 
     `objective(points, rows)` gives the values and gradients of the named rows, and `curvature` is a
     first guess of the second derivatives. A row is finished once a step gains less than `tolerance`
-    and the next one promises no more. Returns the best points and their values.
+    and the next one promises no more. Returns the best points, their values, and which rows finished
+    within `MAX_STEPS`.
 
     Trial points lie on a grid far finer than the tolerance can tell. Rounding errors, which differ between
     batches and machines, then vanish at every step instead of building up until they change the model.
@@ -50,7 +51,7 @@ def minimize(objective, start, free, curvature, tolerance):
         best[rows[better]], lowest[rows[better]], slope[better] = trial[better], value[better], new_slope[better]
         length = np.abs(step).max(axis=1)
         reach = np.where(better, np.clip(2.0 * length, reach, LONGEST_STEP), length / 3.0)
-    return best, lowest
+    return best, lowest, ~np.isin(np.arange(len(best)), rows)
 
 
 def _newton_step(hessian, slope, point, free):

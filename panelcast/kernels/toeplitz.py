@@ -7,8 +7,6 @@ from panelcast.kernels.polynomials import seasonal_product, smallest_root
 
 # Added to the variance, relatively, so that rounding cannot make a matrix indefinite.
 NUGGET = 1e-14
-# A predictor that this many further lags have not improved is complete, which keeps very long series cheap.
-SETTLED_AFTER = 1024
 
 
 def fft_size(points):
@@ -43,9 +41,6 @@ def durbin_levinson(covariances, n):
         partial = unexplained / variances[t - 1]
         predictor[1 : t + 1] -= np.einsum("ij,j->ij", predictor[t - 1 :: -1], partial)
         variances[t] = variances[t - 1] - partial * unexplained
-        if t % SETTLED_AFTER == 0 and not (variances[t] < variances[t - SETTLED_AFTER] * (1.0 - 1e-13)).any():
-            variances[t:] = variances[t]
-            break
     return predictor.T.copy(), variances[-1], (np.log(variances) * inside).sum(axis=0)
 
 

@@ -3,7 +3,7 @@
 Fitting is a chain of DataFrame stages:
 
 1. `operators.packing` gathers each series into one row, and `operators.stationarity` picks its differencing in SQL.
-2. `search` proposes candidate orders, which become rows of their own.
+2. `search` proposes two candidates, as further columns of that row.
 3. `fitting` estimates each candidate by exact maximum likelihood and keeps the one with the lowest AICc.
 4. `prediction` projects the errors, and adds the regressors' effects week by week.
 """

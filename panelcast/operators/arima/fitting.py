@@ -1,14 +1,16 @@
 """Estimating candidate models by exact maximum likelihood, and choosing among them."""
 
+from functools import reduce
+
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelcast.functions.blocks import blockwise, with_fields
+from panelcast.functions.blocks import BLOCK_STEPS, blockwise, with_fields
 from panelcast.functions.frames import join_keys
 from panelcast.kernels.arma import fit_exact
-from panelcast.kernels.design import DifferencedRegression
+from panelcast.kernels.design import regression_of
 from panelcast.layout import Layout
 from panelcast.operators.arima.pinned import (
     COEFFICIENTS,
@@ -23,20 +25,23 @@ from panelcast.operators.stationarity import with_differencing
 
 ESTIMATES = (
     f"{COEFFICIENTS}, constant double, beta array<double>, "
-    "sigma2 double, loglik double, aicc double, n_params int, n_obs int"
+    "sigma2 double, loglik double, aicc double, n_params int, n_obs int, converged boolean"
 )
 # Deviance that a fit may leave ungained: nothing that matters to AICc, and next to nothing for pinned orders.
 CHOICE_TOLERANCE = 1e-2
 PINNED_TOLERANCE = 1e-6
+# Blocks shrink for models that remember more weeks than this, since each series' spectrum grows with that memory.
+USUAL_MEMORY = 2048
 
 
 def fit_models(panel: DataFrame, layout: Layout, orders: Orders | None = None, min_rows: int = 2) -> DataFrame:
     """Fit every series of a panel, with the given `orders` or else with orders chosen by AICc.
 
-    Returns the packed series with `status`, `d`, `sd` and the `ESTIMATES`. The status is 'constant', or else
-    'too_short' under `min_rows` known values, and both leave the rest null; or it is 'ok'. AR
-    polynomials subtract their coefficients and MA polynomials add them, `constant` is null if unused, and
-    `beta` is 0 for a regressor that cannot be estimated. A week with a null value counts as unknown.
+    Returns the packed series with `status`, `d`, `sd`, the `ESTIMATES` and `level`. The status is 'constant', with
+    that value as `level`, or else 'too_short' under `min_rows` known values, and both leave the rest null; or it is
+    'ok'. AR polynomials subtract their coefficients and MA polynomials add them, `constant` is null if unused, and
+    `beta` is 0 for a regressor that cannot be estimated. `converged` is false if the order search or the fit stopped
+    at its limit of steps. A week with a null value counts as unknown.
     """
     return fit_packed(pack_series(panel, layout), layout, orders, min_rows)
 
@@ -46,10 +51,10 @@ def fit_packed(packed: DataFrame, layout: Layout, orders: Orders | None = None,
     period, fittable = layout.period, F.col("status") == "ok"
     if orders is None:
         series, space = with_differencing(packed, layout), stable_models(period)
-        candidates, tolerance = propose_candidates(period, fittable), CHOICE_TOLERANCE
+        candidates, tolerance = propose_candidates(layout, fittable), CHOICE_TOLERANCE
     else:
         series, space = with_pinned_differencing(packed, orders), orders.space(period)
-        candidates, tolerance = [pinned_candidate(orders, period, fittable)], PINNED_TOLERANCE
+        candidates, tolerance = [pinned_candidate(orders, layout, fittable)], PINNED_TOLERANCE
         min_rows = max(min_rows, orders.min_rows(period))
 
     status = (
@@ -57,15 +62,24 @@ def fit_packed(packed: DataFrame, layout: Layout, orders: Orders | None = None,
         .when(F.size("series_y") - F.size("series_gaps") < min_rows, "too_short")
         .otherwise("ok")
     )
-    numbered = "transform(candidates, (c, preference) -> struct(c.orders, c.with_constant, c.start, preference))"
-    proposed = series.withColumn("status", status).withColumn("candidates", F.array(*candidates))
-    proposed = proposed.selectExpr("*", f"inline({numbered}) AS (orders, with_constant, start, preference)")
-    inputs = [*SERIES_INPUTS, "d", "sd", "orders", "with_constant", "start"]
-    estimates = blockwise(_estimate, inputs, ESTIMATES, fittable, space=space, period=period, tolerance=tolerance)
-    by_aicc = Window.partitionBy(*layout.keys).orderBy(F.round("aicc", 2), "preference")
-    chosen = with_fields(proposed, estimates).withColumn("rank", F.row_number().over(by_aicc)).where("rank = 1")
+    slowdown = max(int(space.memory(seasonal=orders is None or orders.sp > 0)) // USUAL_MEMORY, 1)
+    options = {"block_steps": BLOCK_STEPS // slowdown, "space": space, "period": period, "tolerance": tolerance}
+
+    def estimate(candidate: str) -> Column:
+        fields = [f"{candidate}.{field} AS {field}" for field in ("orders", "with_constant", "start")]
+        return blockwise(_estimate, [*SERIES_INPUTS, "d", "sd", *fields], ESTIMATES, fittable, layout.keys, **options)
+
+    def better(model: Column, rival: Column) -> Column:
+        return F.when(F.round(rival["aicc"], 2) < F.round(model["aicc"], 2), rival).otherwise(model)
+
+    names = [f"_candidate{place}" for place in range(len(candidates))]
+    proposed = series.withColumn("status", status).withColumns(dict(zip(names, candidates)))
+    estimated = proposed.withColumns({f"{name}_fit": estimate(name) for name in names})
+    chosen = with_fields(estimated, reduce(better, (F.col(f"{name}_fit") for name in names)))
+    chosen = chosen.withColumn("converged", F.expr(" AND ".join(["converged", *(f"{n}.searched" for n in names)])))
+    level = F.expr("if(status = 'constant', series_y[0], NULL) AS level")
     differencing = [F.when(fittable, F.col(name)).alias(name) for name in ("d", "sd")]
-    return chosen.select(*packed.columns, "status", *differencing, *StructType.fromDDL(ESTIMATES).names)
+    return chosen.select(*packed.columns, "status", *differencing, *StructType.fromDDL(ESTIMATES).names, level)
 
 
 def model_table(fitted: DataFrame) -> DataFrame:
@@ -74,14 +88,18 @@ def model_table(fitted: DataFrame) -> DataFrame:
 
 
 def attach_models(panel: DataFrame, layout: Layout, models: DataFrame) -> DataFrame:
-    """Pair the rows of a `model_table` with their series as it is now, in the form that `fit_models` gives."""
-    return join_keys(pack_series(panel, layout), models, layout.keys)
+    """Pair each series as it is now with its row of a `model_table`, in the form that `fit_models` gives.
+
+    A series that the table lacks gets the status 'no_model'.
+    """
+    paired = join_keys(pack_series(panel, layout), models, layout.keys, "left")
+    return paired.withColumn("status", F.coalesce("status", F.lit("no_model")))
 
 
 def _estimate(block, space, period, tolerance):
     """Return the `ESTIMATES` of a block of candidates."""
-    regression = DifferencedRegression(block, block.with_constant, period)
-    partials, deviance, weights, rss = fit_exact(space, regression, block.orders, block.start, tolerance)
+    regression = regression_of(block, block.with_constant, period)
+    partials, (weights, rss, deviance), converged = fit_exact(space, regression, block.orders, block.start, tolerance)
     # The noise floor belongs to the variance but not to the errors, which matters for an exact fit only.
     deviance -= regression.n_obs * regression.least_rss / rss
     constant, beta = regression.coefficients(weights)
@@ -95,4 +113,5 @@ def _estimate(block, space, period, tolerance):
         "aicc": regression.aicc(deviance, n_arma),
         "n_params": regression.n_params + n_arma,
         "n_obs": regression.n_obs,
+        "converged": converged,
     }

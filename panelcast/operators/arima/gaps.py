@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.dates import add_weeks, calendar_parts, week_of, weeks_between
-from panelcast.functions.numbers import or_zero, weighted_sum
+from panelcast.functions.dates import calendar_parts, week_of
+from panelcast.functions.numbers import weighted_sum
 from panelcast.layout import CALENDAR, FORECAST, HORIZON, Layout
 from panelcast.operators.arima.fitting import fit_models
 from panelcast.operators.arima.prediction import with_projection
 from panelcast.operators.series import one_value_per_date, spread
+from panelcast.operators.weekly import fill_weeks
 
 
 def estimate_missing_weeks(panel: DataFrame, layout: Layout, horizon: int = HORIZON, min_known: int = 20) -> DataFrame:
@@ -16,49 +17,21 @@ def estimate_missing_weeks(panel: DataFrame, layout: Layout, horizon: int = HORI
 
     Series with at least `min_known` weeks get a regression on the calendar with automatic ARIMA errors.
     It is fitted by the exact likelihood of the known weeks alone, and every estimate draws on the known
-    weeks both before and after it.
+    weeks both before and after it. Holes of any size cost time in proportion to their weeks.
     """
     known = one_value_per_date(panel.withColumn(layout.date, week_of(F.col(layout.date))), layout)
+    counted = spread(known, layout.keys).withColumn("_known", F.count("*").over(layout.whole_series()))
+    enough = counted.where(F.col("_known") >= min_known).drop("_known").withColumnRenamed(layout.date, "date")
+    weeks = fill_weeks(enough, layout.keys).withColumnRenamed("date", layout.date)
     layout = layout.with_regressors(*CALENDAR)
-    fitted = fit_models(_with_unknown_weeks(known, layout, min_known), layout)
+    fitted = fit_models(weeks.withColumns(calendar_parts(layout.date)), layout)
 
-    # A gap whose next cycle lies beyond a cut also stands for the same week of each cycle that was cut.
-    cycle_days = 7 * layout.period
-    gaps = f"""transform(series_gaps, (t, i) -> struct(
-        'gap' AS kind, series_dates[t - 1] AS week, gap_errors[i] AS error,
-        int(coalesce(datediff(get(series_dates, t - 1 + {layout.period}), series_dates[t - 1]) div {cycle_days}, 1))
-            AS cycles))"""
-    future = f"""transform(sequence(1, {horizon}), step -> struct(
-        'future' AS kind, date_add(last_date, 7 * step) AS week,
-        future_errors[step - 1] AS error, 1 AS cycles))"""
-    weeks = (
-        with_projection(fitted, layout, horizon)
-        .select(*layout.keys, "beta", "last_value", F.inline(F.expr(f"concat({gaps}, {future})")))
-        .withColumn("cycle", F.explode(F.sequence(F.lit(0), F.col("cycles") - 1)))
-        .withColumn(layout.date, F.date_add("week", F.col("cycle") * cycle_days))
-        .withColumns(calendar_parts(layout.date))
+    gaps = "transform(series_gaps, (t, i) -> struct('gap' AS kind, series_dates[t - 1] AS at, gap_errors[i] AS error))"
+    week_ahead = "struct('future' AS kind, last_date + 7 * step AS at, future_errors[step - 1] AS error)"
+    future = f"transform(sequence(1, {horizon}), step -> {week_ahead})"
+    unknown = with_projection(fitted, layout, horizon).select(
+        *layout.keys, "beta", "last_value", F.inline(F.expr(f"concat({gaps}, {future})"))
     )
     value = F.coalesce(F.col("error") + weighted_sum(F.col("beta"), CALENDAR), "last_value")
-    return weeks.select(*layout.keys, layout.date, "kind", value.alias(FORECAST))
-
-
-def _with_unknown_weeks(known: DataFrame, layout: Layout, min_known: int) -> DataFrame:
-    """Add rows with a null value for the holes between known weeks.
-
-    The cost of a fit grows with the cube of the unknown weeks, and one stray date can open a hole of
-    centuries. So whole cycles are cut from the middle of a hole of four cycles or more. The weeks that
-    were cut are still estimated: they repeat the errors of the cycle before the cut.
-    """
-    period, hole, place = layout.period, F.col("_hole"), F.col("_place")
-    previous = F.lag(layout.date).over(layout.in_time_order())
-    rows = spread(known, layout.keys).withColumns(
-        {"_hole": or_zero(weeks_between(previous, layout.date) - 1), "_known": F.count("*").over(layout.whole_series())}
-    )
-    cut = F.greatest((hole / period).cast("int") - 3, F.lit(0)) * period
-    rows = rows.where(F.col("_known") >= min_known).withColumn("_place", F.explode(F.sequence(F.lit(0), hole - cut)))
-    weeks_back = place + F.when(place > period, cut).otherwise(0)
-    return rows.select(
-        *layout.keys,
-        add_weeks(layout.date, -weeks_back).alias(layout.date),
-        F.when(place == 0, F.col(layout.target)).alias(layout.target),
-    ).withColumns(calendar_parts(layout.date))
+    dated = unknown.withColumns({layout.date: F.col("at"), **calendar_parts("at")})
+    return dated.select(*layout.keys, layout.date, "kind", value.alias(FORECAST))

@@ -1,7 +1,7 @@
 """Models whose orders the caller fixes, and the cheaper estimators that suit them."""
 
 from dataclasses import dataclass
-from itertools import product
+from itertools import combinations, product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.blocks import blockwise
 from panelcast.functions.numbers import FLAT_WITHIN
 from panelcast.kernels.arma import SIGNS, ModelSpace, conditional_filter, first_order_deviance, fit_conditional
-from panelcast.kernels.design import DifferencedRegression, gap_indicators, orthonormalize, regressors
+from panelcast.kernels.design import known_weeks, orthonormalize, regression_of, regressors
 from panelcast.kernels.polynomials import divide, multiply, seasonal_product, truncate
 from panelcast.layout import Layout
 from panelcast.operators.arima.search import CANDIDATE
@@ -19,10 +19,9 @@ from panelcast.operators.packing import SERIES_INPUTS, pack_series
 FACTORS = ("ar", "ma", "sar", "sma")
 COEFFICIENTS = ", ".join(f"{factor} array<double>" for factor in FACTORS)
 BOUND = 0.99
-# A seasonal autoregression any closer to 1 remembers centuries, and should be a seasonal difference.
-SEASONAL_AR_BOUND = 0.95
-# Small models are scanned over these coefficients first, so that they end in their global optimum.
+# Coefficients are scanned over these values, two at a time, so that small models end in their global optimum.
 SCAN = np.r_[-BOUND, -0.95, np.arange(-9, 10) / 10, 0.95, BOUND]
+_INPUTS = (*SERIES_INPUTS, "d", "sd")
 
 
 @dataclass(frozen=True)
@@ -52,7 +51,7 @@ class Orders:
 
     def space(self, period: int) -> ModelSpace:
         """Return the stationary and invertible models of these orders."""
-        return ModelSpace(period, max(*self.arma, 1), [BOUND, BOUND, SEASONAL_AR_BOUND, BOUND])
+        return ModelSpace(period, max(*self.arma, 1), [BOUND] * 4)
 
 
 def with_pinned_differencing(packed: DataFrame, orders: Orders) -> DataFrame:
@@ -60,9 +59,9 @@ def with_pinned_differencing(packed: DataFrame, orders: Orders) -> DataFrame:
     return packed.selectExpr("*", f"{orders.d} AS d", f"{orders.sd} AS sd")
 
 
-def pinned_candidate(orders: Orders, period: int, where: Column) -> Column:
+def pinned_candidate(orders: Orders, layout: Layout, where: Column) -> Column:
     """Return the candidate with these orders, with starting values for a packed row."""
-    return blockwise(_start, [*SERIES_INPUTS, "d", "sd"], CANDIDATE, where, orders=orders, period=period)
+    return blockwise(_start, _INPUTS, CANDIDATE, where, layout.keys, orders=orders, period=layout.period)
 
 
 def named_coefficients(space, partials, orders):
@@ -74,12 +73,12 @@ def named_coefficients(space, partials, orders):
 def fit_conditional_squares(panel: DataFrame, layout: Layout, orders: Orders, min_rows: int = 0) -> DataFrame:
     """Fit fixed orders by conditional least squares, with all values and shocks before the series taken as 0.
 
-    Returns the coefficient arrays, the sum of squares `css`, `sigma2` and `n_obs`. Regressors are taken
-    out by ordinary least squares first. If differencing leaves nothing to explain, all results are 0.
+    Returns the coefficient arrays, the sum of squares `css`, `sigma2`, `n_obs` and `converged`. Regressors are
+    taken out by ordinary least squares first. If differencing leaves nothing to explain, all results are 0.
     """
     enough = F.size("series_dates") >= max(min_rows, orders.min_rows(layout.period))
-    returns = f"{COEFFICIENTS}, css double, sigma2 double, n_obs int"
-    fit = blockwise(_conditional_squares, [*SERIES_INPUTS, "d", "sd"], returns, orders=orders, period=layout.period)
+    returns = f"{COEFFICIENTS}, css double, sigma2 double, n_obs int, converged boolean"
+    fit = blockwise(_conditional_squares, _INPUTS, returns, named_by=layout.keys, orders=orders, period=layout.period)
     packed = with_pinned_differencing(pack_series(panel, layout), orders)
     return packed.where(enough).select(*layout.keys, fit.alias("fit")).select(*layout.keys, "fit.*")
 
@@ -87,30 +86,34 @@ def fit_conditional_squares(panel: DataFrame, layout: Layout, orders: Orders, mi
 def fit_ar1_errors(panel: DataFrame, layout: Layout, min_rows: int = 20) -> DataFrame:
     """Fit a regression with AR(1) errors by alternating least squares (Cochrane and Orcutt, 1949).
 
-    Returns `rho`, `intercept`, `beta`, and the `last_date` and `last_error` from which to forecast.
+    Returns `rho`, `intercept`, `beta`, `converged`, and the `last_date` and `last_error` from which to forecast.
     """
     series = pack_series(panel, layout).where(F.size("series_dates") >= min_rows)
-    fit = blockwise(_alternate, SERIES_INPUTS, "rho double, intercept double, beta array<double>, last_error double")
+    returns = "rho double, intercept double, beta array<double>, last_error double, converged boolean"
+    fit = blockwise(_alternate, SERIES_INPUTS, returns, named_by=layout.keys)
     last_date = F.element_at("series_dates", -1).alias("last_date")
     return series.withColumn("fit", fit).select(*layout.keys, last_date, "fit.*")
 
 
-def _minimize_squares(regression, orders, space):
-    """Descend from the best point of a scan, or from zero if the model has too many coefficients for one."""
+def _minimize_squares(regression, errors, orders, space):
+    """Scan every pair of coefficients, with the others at 0, and descend from the best point."""
     free = np.arange(space.limits.shape[1]) < np.array(orders.arma)[:, None]
-    points = list(product(SCAN if free.sum() <= 2 else [0.0], repeat=free.sum()))
+    axes, at_once = np.eye(free.sum()), min(free.sum(), 2)
+    grid = np.array(list(product(SCAN, repeat=at_once)))
+    points = np.concatenate([grid @ axes[list(chosen)] for chosen in combinations(range(len(axes)), at_once)])
     scan = np.zeros((len(points), *free.shape))
     scan[:, free] = np.clip(points / space.limits[free], -1, 1)
-    shocks = conditional_filter(space, regression.residuals[:, None], regression.length)
+    shocks = conditional_filter(space, errors[:, None], regression.length)
     squares = [np.vecdot(values, values)[:, 0] for values in map(shocks, scan[:, None])]
     start, each = scan[np.argmin(squares, axis=0)], np.tile(orders.arma, (len(regression.length), 1))
-    return fit_conditional(space, regression.residuals, regression.length, regression.least_rss, each, start, 1e-6)[0]
+    partials, _, converged = fit_conditional(space, errors, regression.length, regression.least_rss, each, start, 1e-6)
+    return partials, converged
 
 
 def _start(block, orders, period):
     """Scan the exact likelihood of a first-order model; start any other from its conditional fit."""
     count, space = len(block.n), orders.space(period)
-    regression = DifferencedRegression(block, orders.constant, period)
+    regression = regression_of(block, orders.constant, period)
     if max(orders.p, orders.q) <= 1 and orders.sp == orders.sq == 0:
         # The exact likelihood levels off at the bounds of ma, so a descent that starts there might stay.
         ma_scan = np.r_[SCAN, -0.98, 0.98]
@@ -118,29 +121,32 @@ def _start(block, orders, period):
         start = np.zeros((count, *space.limits.shape))
         start[:, :2, 0] = pairs[first_order_deviance(regression, pairs).argmin(axis=1)] * [-1, 1] / BOUND
     else:
-        start = _minimize_squares(regression, orders, space)
-    with_constant = np.full(count, orders.constant)
-    return {"orders": np.tile(orders.arma, (count, 1)), "with_constant": with_constant, "start": start}
+        start, _ = _minimize_squares(regression, regression.residuals, orders, space)
+    each, with_constant = np.tile(orders.arma, (count, 1)), np.full(count, orders.constant)
+    return {"orders": each, "with_constant": with_constant, "start": start, "searched": np.ones(count, bool)}
 
 
 def _conditional_squares(block, orders, period):
     """Minimise the squares, and then report them by the plain recursion, which unlike the FFT is exact."""
     space = orders.space(period)
-    regression = DifferencedRegression(block, orders.constant, period)
-    varies = np.abs(regression.residuals).max(axis=1) > FLAT_WITHIN
-    partials = _minimize_squares(regression, orders, space) * varies[:, None, None]
+    regression = regression_of(block, orders.constant, period)
+    errors = regression.residuals
+    varies = np.abs(errors).max(axis=1) > FLAT_WITHIN
+    partials, converged = _minimize_squares(regression, errors, orders, space)
+    partials = partials * varies[:, None, None]
     ar, ma, sar, sma = space.coefficients(partials)[0].swapaxes(0, 1)
-    filtered = multiply(seasonal_product(ar, sar, period), regression.residuals * varies[:, None])
+    filtered = multiply(seasonal_product(ar, sar, period), errors * varies[:, None])
     shocks = truncate(divide(filtered, seasonal_product(ma, sma, period)), regression.length)
     css = np.vecdot(shocks, shocks)
     coefficients = named_coefficients(space, partials, np.tile(orders.arma, (len(css), 1)))
-    return {**coefficients, "css": css, "sigma2": css / regression.n_obs, "n_obs": regression.n_obs}
+    n_obs = regression.n_obs
+    return {**coefficients, "css": css, "sigma2": css / n_obs, "n_obs": n_obs, "converged": converged}
 
 
 def _alternate(block, max_passes=500, settled=1e-9):
     """Regress with `rho` filtered out, re-estimate `rho` from the errors, and repeat until it has settled."""
     levels = np.concatenate([np.ones_like(block.y)[:, None], regressors(block), block.y[:, None]], axis=1)
-    known = truncate(1.0 - gap_indicators(block).sum(axis=1, keepdims=True), block.n)
+    known = known_weeks(block)[:, None]
     paired = known[..., 1:] * known[..., :-1]
     now, before = levels[..., 1:] * paired, levels[..., :-1] * paired
     rho, weights = np.zeros(len(levels)), np.ones(levels.shape[:2])
@@ -156,4 +162,5 @@ def _alternate(block, max_passes=500, settled=1e-9):
         if not len(rows):
             break
     last_error = np.vecmat(weights, levels * known)[np.arange(len(levels)), block.n - 1]
-    return {"rho": rho, "intercept": -weights[:, 0], "beta": -weights[:, 1:-1], "last_error": last_error}
+    fit = {"rho": rho, "intercept": -weights[:, 0], "beta": -weights[:, 1:-1], "last_error": last_error}
+    return fit | {"converged": ~np.isin(np.arange(len(levels)), rows)}

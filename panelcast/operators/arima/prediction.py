@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from panelcast.functions.blocks import blockwise, with_fields
 from panelcast.functions.dates import calendar_parts
 from panelcast.functions.frames import join_keys
-from panelcast.functions.numbers import weighted_sum
+from panelcast.functions.numbers import is_finite, weighted_sum
 from panelcast.kernels import polynomials
-from panelcast.kernels.design import gap_indicators, regressors
+from panelcast.kernels.design import expected_errors, regressors
 from panelcast.kernels.toeplitz import Covariance, autocovariance, fft_size
 from panelcast.layout import FORECAST, HORIZON, NOISE, SEED, Layout
 from panelcast.operators.arima.fitting import fit_models
 from panelcast.operators.arima.pinned import FACTORS, Orders, fit_ar1_errors
 from panelcast.operators.packing import SERIES_COLUMNS, SERIES_INPUTS
+from panelcast.operators.quality import fail_for_series
 from panelcast.operators.series import forecast_steps, require_horizon, step_date
 from panelcast.operators.weekly import with_features
 
@@ -52,33 +53,40 @@ def predict(
 ) -> DataFrame:
     """Expand fitted series to one row per `step`, with its date, regressors, point forecast and `std_error`.
 
-    Dates and standard regressors are made on the spot. `future` adds or overrides columns by keys and
-    `step`, and must hold any other regressor. A series without a model, or too short for the one it was
-    given, repeats its last value. Nothing is clipped at zero.
+    Dates and standard regressors are made on the spot. `future` adds or overrides columns by keys and `step`, and
+    must hold any other regressor: a missing one is an error that names the series. Nothing is clipped at zero.
+
+    `basis` says where a forecast comes from: the 'model'; the stored level of a 'constant' one; the 'last_value' of a
+    series too short for its model; or, with a null forecast, 'no_model'.
     """
     steps = with_projection(fitted, layout, horizon).select("*", forecast_steps(horizon))
     steps = with_features(steps.withColumn(layout.date, step_date(start)), layout.keys, seed, date=layout.date)
     if future is not None:
         row = [*layout.keys, "step"]
         steps = join_keys(steps.drop(*set(future.columns) - set(row)), future, row, "left")
-    modelled = F.expr("future_errors[step - 1]") + weighted_sum(F.col("beta"), layout.regressors)
-    value = F.when(F.col("future_errors").isNotNull(), modelled).otherwise(F.col("last_value"))
-    std_error = F.expr("if(status = 'constant', 0d, std_errors[step - 1])")
+    effect = weighted_sum(F.col("beta"), layout.regressors)
+    effect = F.when(is_finite(effect), effect).otherwise(fail_for_series(layout, "lacks a future regressor"))
+    fallback = F.expr("CASE basis WHEN 'constant' THEN level WHEN 'last_value' THEN last_value END")
+    value = F.when(F.col("basis") == "model", F.expr("future_errors[step - 1]") + effect).otherwise(fallback)
+    std_error = F.expr("if(basis = 'constant' AND last_value = level, 0d, std_errors[step - 1])")
     return steps.withColumns({FORECAST: value, "std_error": std_error}).drop(*SERIES_COLUMNS, *_PROJECTION)
 
 
 def with_projection(fitted: DataFrame, layout: Layout, horizon: int) -> DataFrame:
-    """Add the expected regression errors `future_errors` and `gap_errors`, the `std_errors`, and the series' end."""
+    """Add the expected `future_errors` and `gap_errors`, the `std_errors`, the `basis`, and the series' end."""
     projection = blockwise(
         _project,
         [*SERIES_INPUTS, "d", "sd", *FACTORS, "beta", "sigma2", "coalesce(constant, 0d) AS constant"],
         ", ".join(f"{name} array<double>" for name in _PROJECTION),
         F.expr(f"status = 'ok' AND size(series_y) - size(series_gaps) > d + {layout.period} * sd"),
+        layout.keys,
         period=layout.period,
         horizon=require_horizon(horizon),
     )
     ends = {"last_date": F.element_at("series_dates", -1), "last_value": F.element_at("series_y", -1)}
-    return with_fields(fitted, projection).withColumns(ends)
+    fallback = "if(status IN ('constant', 'no_model'), status, 'last_value')"
+    basis = F.expr(f"if(future_errors IS NULL, {fallback}, 'model')")
+    return with_fields(fitted, projection).withColumns({**ends, "basis": basis})
 
 
 def with_intervals(steps: DataFrame, levels: Sequence[int] = (80, 95)) -> DataFrame:
@@ -107,26 +115,28 @@ def forecast_with_ar1_errors(panel: DataFrame, layout: Layout, horizon: int = HO
 
 def _project(block, period, horizon):
     """Return the best linear estimates of the regression errors, given exactly the weeks that are known."""
-    pulses, errors = gap_indicators(block), block.y - np.vecmat(block.beta, regressors(block))
-    levels = np.concatenate([pulses, errors[:, None]], axis=1)
-    changes, length = polynomials.difference(levels, block.n, block.d, block.sd, period)
-    changes[:, -1] = polynomials.truncate(changes[:, -1] - block.constant[:, None], length)
-    covariances = autocovariance(block, period, fft_size(errors.shape[1]) + horizon)
-    solved = Covariance(covariances, length).solve(changes)
-
-    gram = solved @ changes.mT
-    corrections = np.matvec(np.linalg.pinv(gram[:, :-1, :-1], 1e-12, hermitian=True), gram[:, :-1, -1])
-    errors = errors - np.vecmat(corrections, pulses)
-    evidence = solved[:, -1] - np.vecmat(corrections, solved[:, :-1])
-
-    size = fft_size(2 * covariances.shape[1])
-    expected = polynomials.steps_from(irfft(rfft(covariances, size) * rfft(evidence, size)), length, horizon)
-    unit_roots = polynomials.with_unit_roots(np.ones((len(errors), 1)), block.d, block.sd, period)
-    future = polynomials.extend(errors, block.n, unit_roots, expected + block.constant[:, None])
+    unit_roots = polynomials.with_unit_roots(np.ones((len(block.n), 1)), block.d, block.sd, period)
+    if block.gaps.size:
+        errors = expected_errors(block, block, block.constant, block.beta, period, horizon)
+        future = polynomials.steps_from(errors, block.n, horizon)
+    else:
+        errors = block.y - np.vecmat(block.beta, regressors(block))
+        future = polynomials.extend(errors, block.n, unit_roots, _expected_changes(block, errors, period, horizon))
 
     ar = polynomials.multiply(unit_roots, polynomials.seasonal_product(-block.ar, -block.sar, period))
     ma = polynomials.seasonal_product(block.ma, block.sma, period)
     impulse_response = polynomials.divide(polynomials.steps_from(ma, 0, horizon), ar)
     std_errors = np.sqrt(block.sigma2[:, None] * np.cumsum(impulse_response**2, axis=1))
-    gap_errors = np.matvec(pulses, errors), np.count_nonzero(block.gaps, axis=1)
+    gap_errors = np.take_along_axis(errors, block.gaps - 1, axis=1), np.count_nonzero(block.gaps, axis=1)
     return {"future_errors": future, "std_errors": std_errors, "gap_errors": gap_errors}
+
+
+def _expected_changes(block, errors, period, horizon):
+    """Return the coming differences of errors that are known in every week."""
+    changes, length = polynomials.difference(errors, block.n, block.d, block.sd, period)
+    centred = polynomials.truncate(changes - block.constant[:, None], length)
+    covariances = autocovariance(block, period, fft_size(errors.shape[1]) + horizon)
+    evidence = Covariance(covariances, length).solve(centred[:, None])[:, 0]
+    size = fft_size(2 * covariances.shape[1])
+    expected = irfft(rfft(covariances, size) * rfft(evidence, size))
+    return polynomials.steps_from(expected, length, horizon) + block.constant[:, None]

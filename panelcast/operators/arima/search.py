@@ -8,12 +8,13 @@ import numpy as np
 from pyspark.sql import Column
 
 from panelcast.functions.blocks import blockwise
-from panelcast.kernels.arma import ModelSpace, conditional_filter, first_order_deviance, fit_conditional
-from panelcast.kernels.design import DifferencedRegression
+from panelcast.kernels.arma import ModelSpace, errors_under, first_order_deviance, fit_conditional, refit
+from panelcast.kernels.design import RESERVED_OBSERVATIONS, regression_of
 from panelcast.kernels.toeplitz import fft_size
+from panelcast.layout import Layout
 from panelcast.operators.packing import SERIES_INPUTS
 
-CANDIDATE = "orders array<int>, with_constant boolean, start array<array<double>>"
+CANDIDATE = "orders array<int>, with_constant boolean, start array<array<double>>, searched boolean"
 
 # No root of a chosen model's polynomials in B has a smaller modulus.
 MIN_ROOT = 1.01
@@ -28,8 +29,6 @@ MAX_MODELS = 94
 RANKING_TOLERANCE = 0.02
 # Scores that agree to this many decimals are a tie, which goes to the earlier candidate and not to rounding error.
 TIE_DECIMALS = 4
-# An undifferenced series shorter than this keeps its mean: AICc would drop it for want of data alone.
-MIN_ROWS_WITHOUT_MEAN = 10
 
 
 def stable_models(period: int) -> ModelSpace:
@@ -38,27 +37,26 @@ def stable_models(period: int) -> ModelSpace:
     return ModelSpace(period, max(MAX_ORDERS), [radius, radius, radius**period, radius**period])
 
 
-def propose_candidates(period: int, where: Column) -> list[Column]:
+def propose_candidates(layout: Layout, where: Column) -> list[Column]:
     """Return the candidates, the simpler first, for a packed row with orders `d` and `sd`.
 
     One is the winner of the stepwise search. That search ranks by conditional squares, which misjudge
     a moving average near its bound, so the best model of at most one coefficient is entered as well.
+    `searched` is false if the search stopped at `MAX_MODELS` and not for want of a better neighbour.
     """
-    inputs = [*SERIES_INPUTS, "d", "sd"]
-    return [blockwise(kernel, inputs, CANDIDATE, where, period=period) for kernel in (_simplest, _stepwise)]
+    inputs, kernels = [*SERIES_INPUTS, "d", "sd"], (_simplest, _stepwise)
+    return [blockwise(kernel, inputs, CANDIDATE, where, layout.keys, period=layout.period) for kernel in kernels]
 
 
 def _constant_choices(block, period):
-    """Return two choices per series, with a mean or drift if it is allowed and without if not required."""
-    n_differences = block.d + block.sd
-    choices = np.column_stack([n_differences < 2, (n_differences == 0) & (block.n < MIN_ROWS_WITHOUT_MEAN)])
-    return choices, [DifferencedRegression(block, choice, period) for choice in choices.T]
-
+    """Return two choices per series for AICc to decide between: with a mean or drift if it is allowed, and without.
 
-def _conditional_fit(space, regression, partials):
-    """Refit the regression by conditional least squares, given its error model."""
-    shocks = conditional_filter(space, regression.columns, regression.length)(partials)
-    return regression.generalized_fit(shocks @ shocks.mT)
+    Where AICc is not even defined for a mean, it cannot speak against one, and both choices have it.
+    """
+    n_differences = block.d + block.sd
+    undecidable = block.n - np.count_nonzero(block.gaps, axis=1) < RESERVED_OBSERVATIONS
+    choices = np.column_stack([n_differences < 2, (n_differences == 0) & undecidable])
+    return choices, [regression_of(block, choice, period) for choice in choices.T]
 
 
 def _stepwise(block, period):
@@ -73,19 +71,18 @@ def _stepwise(block, period):
     limits = np.minimum(MAX_ORDERS, n_known[:, None] // (3 * space.spacing)) * [1, 1, period > 1, period > 1]
 
     def score(errors, series, orders, start):
-        length, least_rss = regression.length[series], regression.least_rss[series]
-        fitted, deviance = fit_conditional(space, errors[series], length, least_rss, orders, start, RANKING_TOLERANCE)
+        length, floor = regression.length[series], regression.least_rss[series]
+        fitted, deviance, _ = fit_conditional(space, errors[series], length, floor, orders, start, RANKING_TOLERANCE)
         aicc = regression.aicc(deviance * regression.n_obs[series] / length, orders.sum(axis=1), series)
         return fitted, aicc.round(TIE_DECIMALS)
 
     white_noise = np.zeros((len(everyone), *space.limits.shape))
     pilot, _ = score(regression.residuals, everyone, np.minimum(PILOT_ORDERS, limits), white_noise)
-    errors = np.vecmat(_conditional_fit(space, regression, pilot).weights, regression.columns)
-    orders, partials = _walk(partial(score, errors), limits, white_noise)
+    orders, partials, searched = _walk(partial(score, errors_under(space, regression, pilot)), limits, white_noise)
 
-    scores = [each.aicc(_conditional_fit(space, each, partials).deviance, orders.sum(axis=1)) for each in regressions]
+    scores = [each.aicc(refit(space, each, partials).deviance, orders.sum(axis=1)) for each in regressions]
     with_constant = choices[everyone, np.round(scores, TIE_DECIMALS).argmin(axis=0)]
-    return {"orders": orders, "with_constant": with_constant, "start": partials}
+    return {"orders": orders, "with_constant": with_constant, "start": partials, "searched": searched}
 
 
 def _walk(score, limits, start):
@@ -105,7 +102,7 @@ def _walk(score, limits, start):
         improved = series[winners]
         lowest[improved], best[improved], partials[improved] = scores[winners], orders[winners], fitted[winners]
         series, orders = _untried(best[:, None] + MOVES, limits, tried)
-    return best, partials
+    return best, partials, tried.sum(axis=(1, 2, 3, 4)) < MAX_MODELS
 
 
 def _untried(proposals, limits, tried):
@@ -121,7 +118,9 @@ def _simplest(block, period):
     """Scan white noise, AR(1) and MA(1) errors, with and without a constant, by their exact AICc."""
     space, everyone = stable_models(period), np.arange(len(block.n))
     choices, regressions = _constant_choices(block, period)
-    sizes = np.sin(np.linspace(0, math.asin(space.radii[0]), _scan_points(block) + 1)[1:])
+    # Enough points for the nearest to lie within about one unit of deviance of any optimum.
+    points = math.ceil(0.75 * math.sqrt(fft_size(block.y.shape[1])))
+    sizes = np.sin(np.linspace(0, math.asin(space.radii[0]), points + 1)[1:])
     pairs = np.array([(0.0, 0.0), *(sign * size * axis for axis in np.eye(2) for sign in (1, -1) for size in sizes)])
 
     n_arma = np.count_nonzero(pairs, axis=1)[:, None]
@@ -129,14 +128,5 @@ def _simplest(block, period):
     choice, pair = np.divmod(scores.round(TIE_DECIMALS).argmin(axis=0), len(pairs))
     start = np.zeros((len(everyone), *space.limits.shape))
     start[:, :2, 0] = np.clip(pairs[pair] * [-1, 1] / space.radii[:2], -1, 1).round(12)
-    return {"orders": np.count_nonzero(start, axis=2), "with_constant": choices[everyone, choice], "start": start}
-
-
-def _scan_points(block):
-    """Return enough points for the nearest to lie within about one unit of deviance of any optimum.
-
-    Where each point is costly, with decades of weeks or more than a year of gaps, the refit goes further instead.
-    """
-    if block.gaps.shape[1] >= 64:
-        return 4
-    return min(math.ceil(0.75 * math.sqrt(fft_size(block.y.shape[1]))), 48)
+    orders, with_constant = np.count_nonzero(start, axis=2), choices[everyone, choice]
+    return {"orders": orders, "with_constant": with_constant, "start": start, "searched": np.ones(len(start), bool)}

@@ -25,7 +25,7 @@ _INPUTS = ("series_y AS y", "series_x AS x", "d", "sd", *FACTORS, "intercept", "
 
 def check_roots(settings: DataFrame, period: int) -> DataFrame:
     """Return each setting's least root moduli, null without roots, and whether the search would have `accepted` it."""
-    roots = blockwise(_smallest_roots, FACTORS, "ar double, ma double", period=period)
+    roots = blockwise(_smallest_roots, FACTORS, "ar double, ma double", named_by=[SETTING], period=period)
     return (
         settings.withColumns(_coefficient_lists())
         .withColumn("roots", roots)
@@ -47,7 +47,8 @@ def score_settings(settings: DataFrame, panel: DataFrame, layout: Layout) -> Dat
     n_params = sum(map(F.size, FACTORS), F.lit(1))
     paired = _with_series(settings, panel, layout).withColumns({"n_obs": n_obs, "k": n_params}).where("n_obs > k + 1")
     returns = "usable boolean, sigma2 double, log_determinant double"
-    scored = paired.withColumn("score", blockwise(_likelihood_terms, _INPUTS, returns, period=layout.period))
+    score = blockwise(_likelihood_terms, _INPUTS, returns, named_by=[SETTING], period=layout.period)
+    scored = paired.withColumn("score", score)
     deviance = "(n_obs * (ln(2 * pi() * score.sigma2) + 1) + score.log_determinant)"
     return scored.where("score.usable").selectExpr(
         SETTING,
@@ -67,7 +68,8 @@ def run_settings(settings: DataFrame, panel: DataFrame, layout: Layout) -> DataF
     wanted = settings.withColumn("horizon", F.coalesce("horizon", F.lit(HORIZON))).where("horizon >= 1")
     memory = F.size("ar") + F.col("d") + layout.period * (F.size("sar") + F.col("sd"))
     paired = _with_series(wanted, panel, layout).withColumn("memory", memory).where("size(series_dates) > memory")
-    projection = blockwise(_recursion, [*_INPUTS, "memory", "horizon"], "errors array<double>", period=layout.period)
+    inputs = [*_INPUTS, "memory", "horizon"]
+    projection = blockwise(_recursion, inputs, "errors array<double>", named_by=[SETTING], period=layout.period)
     steps = (
         with_fields(paired, projection)
         .select("*", F.posexplode("errors").alias("_position", "error"))

@@ -1,5 +1,7 @@
 """Grouping series by the shape of their year."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -11,6 +13,8 @@ from panelcast.functions.numbers import FLAT_WITHIN
 from panelcast.layout import SEED, Layout
 from panelcast.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 MONTHS = range(1, 13)
 MAX_ITERATIONS = 1000
 MAX_STARTS = 10
@@ -32,7 +36,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = SEED) -
     """Add each profile's k-means `cluster_id` and its squared `distance` to that cluster's centre.
 
     K-means runs until no centre moves, and starts afresh, with a more thorough seeding, if a cluster
-    ends up empty although there are enough distinct profiles to fill it.
+    ends up empty although there are enough distinct profiles to fill it. Stopping at either limit is logged.
     """
     profiles = materialize(profiles)
     fillable = profiles.select("profile").distinct().limit(clusters).count()
@@ -45,6 +49,10 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = SEED) -
         model = kmeans.setParams(initSteps=2 + start, seed=seed + start).fit(features)
         if sum(size > 0 for size in model.summary.clusterSizes) == fillable:
             break
+    else:
+        log.warning("K-means left a cluster empty in each of its %d starts", MAX_STARTS)
+    if model.summary.numIter >= MAX_ITERATIONS:
+        log.warning("K-means had not settled after %d iterations", MAX_ITERATIONS)
 
     centres = ", ".join(f"array({', '.join(f'{value}d' for value in centre)})" for centre in model.clusterCenters())
     distance = total("zip_with(centre, profile, (a, b) -> a - b)", "item * item")

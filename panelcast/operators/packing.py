@@ -1,9 +1,9 @@
 """A panel as one row per series, the form that the statistical tests and the model stages read.
 
 A packed row holds the arrays `series_dates` and `series_y`, one array per regressor in `series_x`, and
-`series_gaps`: the positions, from 1, of the weeks that lack their value or a regressor. There every array
-holds its mean as a placeholder. A series has one row per date, so the calendar bounds the size of a packed
-row whatever the size of the panel.
+`series_gaps`: the positions, from 1, of the weeks that lack their value or a regressor. There `series_known`
+is false, and every other array holds its mean as a placeholder. A repeated date is caught before its series is
+gathered, so the calendar bounds the size of a packed row whatever the panel holds.
 """
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from panelcast.layout import Layout
 from panelcast.operators.quality import fail_for_series, is_complete, require_dates
 from panelcast.operators.series import in_date_order, spread
 
-SERIES_COLUMNS = ("series_dates", "series_y", "series_x", "series_gaps")
+SERIES_COLUMNS = ("series_dates", "series_y", "series_x", "series_gaps", "series_known")
 SERIES_INPUTS = ("series_y AS y", "series_x AS x", "series_gaps AS gaps")
 
 
@@ -30,19 +30,20 @@ def pack_series(panel: DataFrame, layout: Layout) -> DataFrame:
         layout.date,
         *(F.when(complete, F.expr(f"double(`{name}`)")).alias(field) for field, name in fields.items()),
     )
-    gathered = spread(weeks, layout.keys).groupBy(*layout.keys)
+    repeats = F.lag(layout.date).over(layout.in_time_order()) == F.col(layout.date)
+    checked = F.when(repeats, fail_for_series(layout, "has a repeated date")).otherwise(F.col(layout.date))
+    gathered = spread(weeks, layout.keys).withColumn(layout.date, checked).groupBy(*layout.keys)
     gathered = gathered.agg(in_date_order(layout, *fields).alias("_weeks"), F.expr("count(_y) < count(*) AS _has_gaps"))
 
     columns = f"array({', '.join(f'_weeks.{field}' for field in fields)})"
     filled = f"if(_has_gaps, transform({columns}, c -> {arrays.nulls_to_mean('c')}), {columns}) AS _columns"
     gaps = "if(_has_gaps, array_compact(transform(_weeks._y, (v, t) -> if(v IS NULL, t + 1, NULL))), array())"
-    distinct_dates = F.expr("size(array_distinct(_weeks.date)) = size(_weeks)")
-    y = F.when(distinct_dates, F.expr("_columns[0]")).otherwise(fail_for_series(layout, "has a repeated date"))
     series = F.struct(
         F.expr("_weeks.date AS series_dates"),
-        y.alias("series_y"),
+        F.expr("_columns[0] AS series_y"),
         F.expr(f"slice(_columns, 2, {len(layout.regressors)}) AS series_x"),
         F.expr(f"{gaps} AS series_gaps"),
+        F.expr("transform(_weeks._y, v -> v IS NOT NULL) AS series_known"),
     )
     return gathered.selectExpr("*", filled).select(*layout.keys, F.inline(F.array(series)))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.arrays import median
 from panelcast.functions.dates import calendar_parts
+from panelcast.functions.frames import row_name
 from panelcast.functions.noise import uniform_draw
 from panelcast.functions.numbers import finite, is_constant, or_zero
 from panelcast.layout import NOISE, SEED, Layout
@@ -23,8 +24,7 @@ def is_complete(layout: Layout) -> Column:
 
 def fail_for_series(layout: Layout, problem: str) -> Column:
     """Stop the job, if evaluated, with a message that names the row's series."""
-    name = F.to_json(F.struct(*layout.keys), {"ignoreNullFields": "false"})
-    return F.raise_error(F.concat(F.lit("The series "), name, F.lit(f" {problem}")))
+    return F.raise_error(F.concat(F.lit("The series "), row_name(layout.keys), F.lit(f" {problem}")))
 
 
 def require_dates(panel: DataFrame, layout: Layout) -> DataFrame:

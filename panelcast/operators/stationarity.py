@@ -34,7 +34,7 @@ def with_differencing(packed: DataFrame, layout: Layout) -> DataFrame:
     away. The seasonal decision comes first, and the unit-root tests see its outcome without the unknown weeks.
     """
     seasonal = with_strength(with_residuals(packed, layout), "residuals", layout.period, FLAT_WITHIN)
-    with_holes = "transform(residuals, (r, t) -> if(array_contains(series_gaps, t + 1), NULL, r))"
+    with_holes = "zip_with(residuals, series_known, (r, known) -> if(known, r, NULL))"
     adjusted = let("r", with_holes, f"if(sd = 1, {differences('r', layout.period)}, r)")
     start = f"named_struct('d', 0, 'values', {adjusted})"
     fails = f"stage.d = passed AND {kpss_statistic('stage.values', FLAT_WITHIN)} > {KPSS_CRITICAL}d"

@@ -17,7 +17,7 @@ from panelcast.sources.workspace import new_run_folder
 def auto_arima_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose and fit each store's model automatically, and store the models for inspection and reuse."""
     panel = read_table(spark, data_dir, "store_weeks")
-    return save_models(panel, STORES, new_run_folder(spark, "models")).drop("trained_through")
+    return save_models(panel, STORES, new_run_folder(spark, "models")).drop("converged", "level", "trained_through")
 
 
 def arima_css_fit(spark: SparkSession, data_dir: str) -> DataFrame:

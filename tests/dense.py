@@ -91,6 +91,19 @@ def future_calendar(last_date, horizon: int) -> tuple[list, np.ndarray]:
     return dates, np.array([[day.day, day.month, day.year, 0.5] for day in dates])
 
 
+def with_unknown_weeks(model: dict, errors: np.ndarray, unknown: np.ndarray) -> tuple[float, np.ndarray]:
+    """Return the likelihood with the unknown errors integrated out, and all errors with those at their mean."""
+    d, sd, errors = model["d"], model["sd"], np.where(unknown, 0.0, errors)
+    changes = difference(errors, d, sd) - (model["constant"] or 0.0)
+    root = np.linalg.cholesky(covariance(model, len(changes)))
+    white, pulses = (np.linalg.solve(root, each) for each in (changes, difference(np.diag(1.0 * unknown), d, sd)))
+    pulses = pulses[:, unknown]
+    errors[unknown] = -np.linalg.lstsq(pulses, white)[0]
+    n, rss = len(changes) - unknown.sum(), np.sum((white + pulses @ errors[unknown]) ** 2)
+    volume = 2 * np.log(np.diag(root)).sum() + np.linalg.slogdet(pulses.T @ pulses)[1]
+    return -(n * (np.log(2 * np.pi * rss / n) + 1) + volume) / 2, errors
+
+
 def expected_errors(model: dict, errors: np.ndarray, horizon: int) -> np.ndarray:
     """Return the conditional mean of the regression errors that follow."""
     constant, roots = model["constant"] or 0.0, unit_roots(model["d"], model["sd"])

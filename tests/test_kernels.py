@@ -3,13 +3,16 @@
 from types import SimpleNamespace
 
 import numpy as np
+import pytest
 from pytest import approx
 
+from panelcast.kernels import optimize
 from panelcast.kernels.arma import ModelSpace, first_order_deviance, fit_conditional, fit_exact
-from panelcast.kernels.design import DifferencedRegression
+from panelcast.kernels.design import DifferencedRegression, GappedRegression, expected_errors
 from panelcast.kernels.optimize import minimize
 from panelcast.kernels.polynomials import truncate
 from panelcast.kernels.toeplitz import Covariance
+from panelcast.operators.arima import search
 from tests import dense
 from tests.awkward import arma
 
@@ -23,6 +26,11 @@ def regression_on_constant(*series: np.ndarray) -> DifferencedRegression:
     return DifferencedRegression(block, True, 52)
 
 
+def single_series(y: np.ndarray, d: int = 0, sd: int = 0, holes=()) -> SimpleNamespace:
+    fields = {"y": y, "x": np.zeros((0, 1)), "gaps": np.array(holes, int) + 1, "n": len(y), "d": d, "sd": sd}
+    return SimpleNamespace(**{name: np.array([value]) for name, value in fields.items()})
+
+
 def test_minimize_respects_bounds_and_fixed_entries():
     targets, coupling = np.array([[0.3, -0.2], [2.0, 0.0], [0.3, -0.2]]), np.array([[2.0, 1.0], [1.0, 2.0]])
 
@@ -31,8 +39,32 @@ def test_minimize_respects_bounds_and_fixed_entries():
         return np.vecdot(pull, points - targets[rows]) / 2, pull
 
     free = np.array([[True, True], [True, True], [True, False]])
-    best, _ = minimize(bowl, np.zeros((3, 2)), free, np.ones((3, 2)), 1e-12)
-    assert best == approx(np.array([[0.3, -0.2], [1.0, 0.5], [0.2, 0.0]]), abs=1e-5)
+    best, _, converged = minimize(bowl, np.zeros((3, 2)), free, np.ones((3, 2)), 1e-12)
+    assert best == approx(np.array([[0.3, -0.2], [1.0, 0.5], [0.2, 0.0]]), abs=1e-5) and converged.all()
+
+
+def test_a_descent_or_a_search_that_stops_at_its_limit_says_so(monkeypatch):
+    block = single_series(arma(200, ar=[0.6, -0.5], ma=[0.4]))
+    arguments = SPACE, DifferencedRegression(block, True, 52), np.array([[2, 1, 0, 0]]), np.zeros((1, 4, 5)), 1e-6
+    assert fit_exact(*arguments)[2].all() and search._stepwise(block, 52)["searched"].all()
+    monkeypatch.setattr(optimize, "MAX_STEPS", 2)
+    monkeypatch.setattr(search, "MAX_MODELS", 5)
+    assert not fit_exact(*arguments)[2].any() and not search._stepwise(block, 52)["searched"].any()
+
+
+@pytest.mark.parametrize("d, sd", [(0, 0), (1, 0), (2, 0), (0, 1), (1, 1)])
+@pytest.mark.parametrize("holes", [[], [0, 3, *range(70, 200), 230, 299]])
+def test_the_filter_gives_the_dense_likelihood_and_conditional_means(d, sd, holes):
+    coefficients = np.array([[0.5, -0.2], [0.4, 0.0], [0.3, 0.0], [-0.4, 0.1]])
+    model = dict(zip(("ar", "ma", "sar", "sma"), coefficients), d=d, sd=sd, constant=None)
+    y, unknown = 500 + 10 * np.cumsum(arma(300)), np.isin(np.arange(318), [*holes, *range(300, 318)])
+    block = single_series(y, d, sd, holes)
+    fit = GappedRegression(block, False, 52).exact_fit(coefficients[None], np.array([0]))
+    assert fit.deviance[0] == approx(-2 * dense.with_unknown_weeks(model, y, unknown[:300])[0], abs=1e-5)
+
+    in_block = SimpleNamespace(**{name: np.array([value]) for name, value in model.items()})
+    expected = dense.with_unknown_weeks(model | {"constant": 0.5}, np.pad(y, (0, 18)), unknown)[1]
+    assert expected_errors(block, in_block, np.array([0.5]), np.zeros((1, 0)), 52, 18)[0] == approx(expected, abs=1e-3)
 
 
 def test_overfitted_models_come_out_the_same_alone_and_in_a_batch():
@@ -74,7 +106,7 @@ def test_a_noiseless_curve_ends_at_a_model_whose_likelihood_can_be_computed():
     y = np.arange(120.0) ** 3
     start = np.zeros((1, 4, 5))
     start[0, 0, :3], start[0, 1, :3] = [-1, 1, -1], [1, 1, 1]
-    partials, deviance, _, _ = fit_exact(SPACE, regression_on_constant(y), np.array([[3, 3, 0, 0]]), start, 0.01)
+    partials, fit, _ = fit_exact(SPACE, regression_on_constant(y), np.array([[3, 3, 0, 0]]), start, 0.01)
     ar, ma, _, _ = SPACE.coefficients(partials)[0][0]
     matrix = dense.covariance({"ar": -ar, "ma": ma}, 120)
-    assert deviance[0] == approx(-2 * dense.best_loglik(np.ones((120, 1)), y, matrix), abs=0.01)
+    assert fit.deviance[0] == approx(-2 * dense.best_loglik(np.ones((120, 1)), y, matrix), abs=0.01)
