@@ -16,10 +16,15 @@ _NOT_IN_NAMES = "[^A-Za-z0-9_ ]"
 MISSING = ("", "NA")
 
 
+def is_well_formed(record: Column) -> Column:
+    """Tell whether every field of a record is either free of quotes or wholly inside them."""
+    return record.rlike(_LINE)
+
+
 def split_fields(line: Column) -> Column:
     """Return a line's fields with their quotes still on, or null if its quoting is broken."""
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), quoted)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_formed(line), quoted)
 
 
 def unquote(field: Column) -> Column:

@@ -1,16 +1,28 @@
-"""Loading CSV invoice exports into a typed table, with a quarantine for the lines that cannot be used."""
+"""Loading CSV into typed tables: the one large sales file, or exports with a quarantine for their unusable lines."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators.exports import SALES_COLUMNS, parse_sales
+from panelcast.operators.invoices import control_totals
+from panelcast.sources.csv import read_csv
 from panelcast.sources.stored_table import append_new
+from panelcast.sources.tables import SCHEMAS, write_table
 from panelcast.sources.text_lines import read_numbered_lines
-from panelcast.sources.workspace import materialize
+from panelcast.sources.workspace import materialize, require_apart
 
 LINE = ("file_name", "line_no")
 
 
+def load_sales(spark: SparkSession, file: str, table: str) -> DataFrame:
+    """Store a CSV file of invoice lines, however large, as a typed table in place of any earlier one.
+
+    Returns the `control_totals` of the stored table, to be held against the sender's.
+    """
+    require_apart(spark, inputs=[file], outputs=[table])
+    return control_totals(write_table(read_csv(spark, file, SCHEMAS["invoice_lines"]), table))
+
+
 def ingest_lines(lines: DataFrame, table: str, quarantine: str) -> DataFrame:
     """Append the usable export lines to `table`, and the others with their text and status to `quarantine`.
 

@@ -26,8 +26,8 @@ class WrittenPanel(NamedTuple):
 def prepare_stores(spark: SparkSession, lines: str, output: str, *, multiline: bool = True, **options) -> WrittenPanel:
     """Write the weekly sales panel of the active stores.
 
-    `lines` is Parquet or CSV. Turn `multiline` off if no CSV field holds a line break, so that large files
-    are split between tasks. The other options are those of `weekly_panel`.
+    `lines` is Parquet or CSV. Turn `multiline` off if no CSV field holds a line break, which saves a pass
+    over the files. The other options are those of `weekly_panel`.
     """
     require_apart(spark, inputs=[lines], outputs=[output])
     sales = read_input(spark, lines, "date string, store_number bigint, sale_dollars double", multiline)

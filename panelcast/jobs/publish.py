@@ -28,7 +28,7 @@ def write_forecasts(forecasts: DataFrame, layout: Layout, output: str) -> None:
 
 def read_forecasts(spark: SparkSession, path: str, keys: str = "store_number bigint") -> DataFrame:
     """Read the files of `write_forecasts` back, given the names and types of their key columns."""
-    return read_csv(spark, path, f"row_index bigint, {keys}, date date, {FORECAST} double", multiline=True)
+    return read_csv(spark, path, f"row_index bigint, {keys}, date date, {FORECAST} double")
 
 
 def merge_runs(runs: DataFrame, root: str, horizon: int = HORIZON) -> DataFrame:

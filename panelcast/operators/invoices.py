@@ -33,6 +33,17 @@ def daily_sales(lines: DataFrame) -> DataFrame:
     return days.select("store_number", "date", sale_day().alias("sale_date"), "total_sales")
 
 
+def control_totals(lines: DataFrame) -> DataFrame:
+    """Count the rows, remarks and dollars per store and `sale_month`, to show that a load lost and changed nothing."""
+    return lines.groupBy("store_number", F.trunc(sale_day(), "month").alias("sale_month")).agg(
+        F.count("*").alias("n_lines"),
+        F.count("remark").alias("n_remarks"),
+        F.count_if(F.col("remark").contains("\n")).alias("n_multiline"),
+        or_zero(F.sum(F.length("remark"))).alias("remark_chars"),
+        sum_money("sale_dollars").alias("dollars"),
+    )
+
+
 def weekly_sales(lines: DataFrame) -> DataFrame:
     """Return `n_lines` and `total_sales` per store and week, from a table or a stream of lines."""
     return weekly_totals(lines, STORES.keys, sale_day(), {"total_sales": sum_money("sale_dollars")})

@@ -6,11 +6,22 @@ from pyspark.sql.types import DataType, DateType, IntegralType, StringType, Stru
 
 from panelcast.functions.csv_text import normalize_name, unless_missing
 from panelcast.functions.dates import parse_iso_date
-from panelcast.sources.workspace import Folder
+from panelcast.functions.frames import with_column_once
+from panelcast.sources.csv_records import multiline_records
+from panelcast.sources.workspace import TABLE_PREFIX, Folder
 
 # Spark reads its null marker as null even inside quotes. With a marker that no file holds, only an
 # empty unquoted field is null, and "" stays the empty text.
 _UNUSED_NULL_MARKER = "\uffff"
+# Types in the order in which they are tried, each with a pattern that keeps Spark's lenient casts in check.
+_INFERRED_TYPES = {
+    "int": r"\A[-+]?\d+\z",
+    "bigint": r"\A[-+]?\d+\z",
+    "double": r"[\d.Ny]\z",
+    "date": r"\A\d{4}-\d\d-\d\d\z",
+    "timestamp": r"\A\d{4}-\d\d-\d\d",
+    "boolean": r"(?i)\A(true|false)\z",
+}
 
 
 def normalize_columns(rows: DataFrame) -> DataFrame:
@@ -22,22 +33,58 @@ def normalize_columns(rows: DataFrame) -> DataFrame:
     return rows.toDF(*names)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None, multiline: bool = False) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str | None = None, multiline: bool = True) -> DataFrame:
     """Read CSV files by their header, with normalized column names.
 
     With a `schema`, its columns are picked by name and a number that cannot be read stops the job; without
-    one, types are inferred in an extra pass. `multiline` admits line breaks inside quotes, at the price
-    that one task must then read a whole file. Files whose headers differ are refused.
+    one, types are inferred in an extra pass. Files whose headers differ are refused.
+
+    Large files are split between tasks, also where quoted fields hold line breaks. Finding those takes a pass of its
+    own, which `multiline=False` saves by promising that there are none.
     """
-    reader = spark.read.options(header=True, escape='"', multiLine=multiline, enforceSchema=False)
-    if schema is None:
-        return normalize_columns(reader.options(inferSchema=True, nullValue="NA").csv(path))
-    return conform(reader.option("nullValue", _UNUSED_NULL_MARKER).csv(path), schema)
+    options = {"escape": '"', "nullValue": "NA" if schema is None else _UNUSED_NULL_MARKER}
+    reader = spark.read.options(header=True, enforceSchema=False, inferSchema=schema is None, **options)
+    records = multiline_records(spark, path) if multiline else None
+    if records is None:
+        rows = reader.csv(path)
+    else:
+        names = spark.read.options(header=True, multiLine=True, **options).csv(path).columns
+        rows = _parsed(records, names, options)
+        rows = _with_inferred_types(normalize_columns(rows)) if schema is None else rows
+    return normalize_columns(rows) if schema is None else conform(rows, schema)
+
+
+def _parsed(records: DataFrame, names: list[str], options: dict[str, str]) -> DataFrame:
+    """Split records into text columns, after checking that every file's header has the same names."""
+    places = [f"_c{place}" for place in range(len(names))]
+    fields = F.from_csv("record", ", ".join(f"{place} string" for place in places), options)
+    found = F.array(*(F.lower(F.coalesce(F.nullif(fields[place], F.lit("")), F.lit(place))) for place in places))
+    complaint = F.raise_error(F.concat(F.lit("A CSV header does not conform to the others: "), "record"))
+    is_data = F.when(~F.col("is_header"), True).when(found == F.lit([name.lower() for name in names]), False)
+    data = records.where(is_data.otherwise(complaint))
+    return with_column_once(data, "fields", fields).select("fields.*").toDF(*names)
+
+
+def _with_inferred_types(texts: DataFrame) -> DataFrame:
+    """Give each column the first of `_INFERRED_TYPES` that all its values have, if it has any values."""
+
+    def inferred(name: str) -> Column:
+        value = unless_missing(F.col(name))
+        fitting = (
+            F.when(F.bool_and(value.rlike(form) & F.nvl2(value, value.try_cast(kind).isNotNull(), F.lit(None))), kind)
+            for kind, form in _INFERRED_TYPES.items()
+        )
+        return F.coalesce(*fitting, F.lit("string"))
+
+    kinds = texts.agg(*map(inferred, texts.columns)).first()
+    return conform(texts, ", ".join(f"`{name}` {kind}" for name, kind in zip(texts.columns, kinds)))
 
 
-def read_input(spark: SparkSession, path: str, schema: str, multiline: bool = False) -> DataFrame:
-    """Read the columns of `schema` from Parquet, if that is what lies at `path`, and else from CSV."""
+def read_input(spark: SparkSession, path: str, schema: str, multiline: bool = True) -> DataFrame:
+    """Read the columns of `schema` from the table or view `table:NAME`, from Parquet, or else from CSV."""
     path = str(path)
+    if path.startswith(TABLE_PREFIX):
+        return conform(spark.table(path.removeprefix(TABLE_PREFIX)), schema)
     if path.endswith(".parquet") or (Folder(spark, path).first_data_file() or "").endswith(".parquet"):
         return conform(spark.read.parquet(path), schema)
     return read_csv(spark, path, schema, multiline)
@@ -84,6 +131,7 @@ def write_csv(rows: DataFrame, path: str) -> int:
         header=True,
         escape='"',
         nullValue="" if has_text else "NA",
+        timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )

@@ -63,8 +63,14 @@ def write_table(rows: DataFrame, path: str, mode: str = "overwrite") -> DataFram
 
 
 def register_view(rows: DataFrame, name: str, cache: bool = False) -> DataFrame:
-    """Make rows available to SQL under a name, replacing an earlier view. Cache them only if they are reread."""
-    rows.createOrReplaceTempView(name)
+    """Give rows a table name, and return the table of that name.
+
+    An earlier view of that name is replaced and its memory freed. With `cache`, the rows are loaded into the
+    executors' memory at once; what does not fit spills to disk, and what is lost is read again from the source.
+    """
+    spark = rows.sparkSession
+    spark.catalog.dropTempView(name)
+    rows.createTempView(name)
     if cache:
-        rows.sparkSession.catalog.cacheTable(name)
-    return rows
+        spark.table(name).cache().count()
+    return spark.table(name)

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Marks an input as the name of a table or view, rather than a location.
+TABLE_PREFIX = "table:"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -106,6 +108,7 @@ class ScratchFolder(Folder):
 
 def require_apart(spark: SparkSession, inputs: Sequence[str], outputs: Sequence[str | None]) -> None:
     """Raise if replacing one of a job's outputs would take an input, or another output, with it."""
+    inputs = [each for each in inputs if not str(each).startswith(TABLE_PREFIX)]
     outputs = [output for output in outputs if output is not None]
     for place, output in enumerate(outputs):
         for kind, others in (("input", inputs), ("output", outputs[:place] + outputs[place + 1 :])):
