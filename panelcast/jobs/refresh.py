@@ -1,29 +1,35 @@
 """The store preparation on a schedule: each run reads only the invoice lines loaded since the one before.
 
-Below the job's root folder, panel/current is the stored panel. Every run adds a folder to loads/, named
-after the load time it reached, with the weekly totals of its lines and the changes they make to the panel.
-A load counts once it is marked as planned; applying its changes can then be repeated at will.
+Below the job's root folder, panel/current is the stored panel. totals/ holds the weekly totals of all stores, inactive
+ones too, as they may come back, and spans/ each store's first and last week. A run looks only at the store-weeks that
+its lines touch and at those that enter or leave the panel, which the spans tell.
+
+Every run adds a folder to loads/, named after the load time it reached, with the changes it makes to the panel. A load
+counts once it is marked as planned; applying its changes can then be repeated at will.
 
 `loaded_at` must tell when a row became visible: one that turns up with a time already passed is not seen.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.dates import timestamp
-from panelcast.functions.frames import join_keys
-from panelcast.functions.numbers import sum_money
+from panelcast.functions.frames import among_dates_of, join_keys
+from panelcast.functions.numbers import or_zero
 from panelcast.layout import NOISE, SEED, STORES
 from panelcast.operators.invoices import weekly_sales
-from panelcast.operators.weekly import feature_panel
+from panelcast.operators.weekly import feature_panel, panel_bounds, with_features
+from panelcast.sources.change_log import ChangeLog
 from panelcast.sources.stored_table import StoredTable, by_quarter
 from panelcast.sources.tables import SCHEMAS, empty_table, write_table
-from panelcast.sources.workspace import Folder
+from panelcast.sources.workspace import Folder, materialize
+from panelcast.streaming.weekly_totals import add_to_totals, totals_table
 
 STORE_WEEK = ("store_number", "date")
 CHANGES_SCHEMA = f"{SCHEMAS['store_weeks']}, old_sales double"
+SPANS_SCHEMA = "store_number bigint, first_week date, last_week date"
 _LOAD_NAME = "through-%Y%m%dT%H%M%S.%f"
 
 
@@ -33,6 +39,8 @@ class PanelStore:
     def __init__(self, spark: SparkSession, root: str, seed: int = SEED):
         self.spark, self.seed = spark, seed
         self.loads = Folder(spark, root) / "loads"
+        self.totals = totals_table(spark, f"{root}/totals")
+        self.spans = ChangeLog(spark, f"{root}/spans", SPANS_SCHEMA, STORES.keys)
         self.panel = StoredTable(spark, f"{root}/panel", SCHEMAS["store_weeks"], STORE_WEEK, by_quarter())
 
     def loaded_through(self) -> datetime | None:
@@ -46,7 +54,8 @@ class PanelStore:
         Each store and week whose sales differ has a `change_type` of 'insert', 'update' or 'delete', with
         its `old_sales` and `new_sales`.
         """
-        for load in self._planned_loads()[-1:]:
+        planned = self._planned_loads()
+        for load in planned[-1:]:
             self._apply(load)
         since = self.loaded_through()
         fresh = lines if since is None else lines.where(F.col("loaded_at") > timestamp(since))
@@ -55,25 +64,51 @@ class PanelStore:
             return _report(empty_table(self.spark, CHANGES_SCHEMA))
 
         load = self.loads / through.strftime(_LOAD_NAME)
-        self._plan(load, fresh.where(F.col("loaded_at") <= timestamp(through)))
+        self._plan(load, len(planned), fresh.where(F.col("loaded_at") <= timestamp(through)))
         self._apply(load)
         return _report(self._changes(load))
 
     def _planned_loads(self) -> list[Folder]:
         return [load for load in self.loads.subfolders() if load.is_marked("PLANNED")]
 
-    def _plan(self, load: Folder, lines: DataFrame) -> None:
-        """Store the load's totals and changes. Totals are kept for inactive stores too, as they may come back."""
-        added = write_table(weekly_sales(lines), f"{load.path}/totals")
-        paths = [f"{each.path}/totals" for each in (*self._planned_loads(), load)]
-        totals = self.spark.read.schema(added.schema).parquet(*paths)
-        totals = totals.groupBy(*STORE_WEEK).agg(sum_money("total_sales").alias("total_sales"))
-        old = self.panel.read().selectExpr(*STORE_WEEK, "total_sales AS old_sales", f"{NOISE} AS old_noise")
-        compared = join_keys(feature_panel(totals, STORES.keys, self.seed), old, STORE_WEEK, "full")
-        changes = compared.where(f"NOT (total_sales <=> old_sales AND {NOISE} <=> old_noise)")
-        write_table(changes.drop("old_noise"), f"{load.path}/changes")
+    def _plan(self, load: Folder, number: int, lines: DataFrame) -> None:
+        """Add the lines to the totals and spans, as their batch `number`, and store what that changes in the panel."""
+        added = materialize(weekly_sales(lines))
+        add_to_totals(self.totals, number, added)
+        stored_spans = join_keys(self.spans.read(number - 1), added, STORES.keys, "left_semi")
+        spans = stored_spans.union(added.select("store_number", "date", "date")).groupBy("store_number")
+        self.spans.write(number, spans.agg(F.min("first_week").alias("first_week"), F.max("last_week").alias("last_week")))
+
+        if number == 0:
+            changes = feature_panel(added, STORES.keys, self.seed).withColumn("old_sales", F.lit(None).cast("double"))
+        else:
+            changes = self._differences(materialize(self._affected_weeks(number, added)), number)
+        write_table(changes, f"{load.path}/changes")
         load.mark("PLANNED")
 
+    def _affected_weeks(self, number: int, added: DataFrame) -> DataFrame:
+        """Return the store-weeks that enter the panel, leave it or get new lines, and whether each now `belongs`."""
+        before, now = self.spans.read(number - 1), self.spans.read(number)
+        old_weeks, new_weeks = _panel_weeks(before, "was_last"), _panel_weeks(now, "last_week")
+        touched = added.groupBy("store_number").agg(F.collect_list("date").alias("touched"))
+        stores = join_keys(now, before.selectExpr("store_number", "last_week AS was_last"), STORES.keys, "left")
+        moved = F.concat(F.array_except(new_weeks, old_weeks), F.array_except(old_weeks, new_weeks))
+        belongs = F.size(new_weeks) > 0
+        weeks = F.array_union(moved, F.coalesce(F.when(belongs, F.col("touched")), F.array()))
+        stores = join_keys(stores, touched, STORES.keys, "left")
+        return stores.select("store_number", F.explode(weeks).alias("date"), belongs.alias("belongs"))
+
+    def _differences(self, affected: DataFrame, number: int) -> DataFrame:
+        """Work out the affected rows from the totals, and keep those that differ from the stored panel."""
+        in_those_weeks = among_dates_of(affected)
+        rows = join_keys(affected, self.totals.read(number, in_those_weeks).drop("n_lines"), STORE_WEEK, "left")
+        rows = with_features(rows, STORES.keys, self.seed, share_noise=F.col("total_sales").isNull())
+        rows = rows.withColumn("total_sales", F.when(F.col("belongs"), or_zero("total_sales")))
+        stored = self.panel.read(near=affected).where(in_those_weeks)
+        old = stored.selectExpr(*STORE_WEEK, "total_sales AS old_sales", f"{NOISE} AS old_noise")
+        compared = join_keys(rows, old, STORE_WEEK, "left")
+        return compared.where(f"NOT (total_sales <=> old_sales AND {NOISE} <=> old_noise)").drop("old_noise", "belongs")
+
     def _apply(self, load: Folder) -> None:
         if not load.is_marked("APPLIED"):
             self.panel.upsert(self._changes(load), is_deletion=F.col("total_sales").isNull())
@@ -83,6 +118,12 @@ class PanelStore:
         return self.spark.read.schema(CHANGES_SCHEMA).parquet(f"{load.path}/changes")
 
 
+def _panel_weeks(spans: DataFrame, last_week: str) -> Column:
+    """Return the weeks that the panel of these spans has for a store with the given last week: all of them or none."""
+    start, latest = panel_bounds(spans, "first_week", "last_week")
+    return F.when(F.col(last_week) == latest, F.sequence(start, latest, F.expr("INTERVAL 7 DAYS"))).otherwise(F.array())
+
+
 def _report(changes: DataFrame) -> DataFrame:
     return changes.where("NOT total_sales <=> old_sales").selectExpr(
         *STORE_WEEK,

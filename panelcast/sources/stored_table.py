@@ -18,11 +18,6 @@ def by_quarter(date: str = "date") -> Column:
     return F.year(date) * 10 + F.quarter(date)
 
 
-def by_hash(key: str, buckets: int = 4) -> Column:
-    """Partition a table that has one row per series by a hash of its key."""
-    return F.pmod(F.hash(key), F.lit(buckets))
-
-
 def append_new(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     """Append the rows whose keys the table at `path` does not hold yet, and return the table.
 
@@ -46,11 +41,12 @@ class StoredTable:
         self.spark, self.schema, self.keys, self.partition = spark, schema, keys, partition
         self.current, self.staging = Folder(spark, path) / "current", Folder(spark, path) / "staging"
 
-    def read(self) -> DataFrame:
-        """Return the stored rows; none before the first load."""
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """Return the stored rows, none before the first load; given some rows, only the partitions they fall in."""
         if not self.current.is_marked("CREATED"):
             return empty_table(self.spark, self.schema)
-        return self._read(self.current).drop(PARTITION)
+        rows = self._read(self.current)
+        return (rows if near is None else rows.where(F.col(PARTITION).isin(self._partitions_of(near)))).drop(PARTITION)
 
     def upsert(self, changes: DataFrame, is_deletion: Column | None = None) -> None:
         """Insert or replace the rows of `changes`, and remove the keys of those for which `is_deletion` holds."""
@@ -63,38 +59,33 @@ class StoredTable:
 
         staged = ScratchFolder(self.staging)
         with cached(changes):
-            touched = [row[0] for row in changes.select(self.partition).distinct().collect()]
+            touched = self._partitions_of(changes)
             if not touched:
                 return
             stored = self._read(self.current).where(F.col(PARTITION).isin(touched))
             merged = join_keys(stored, changes, self.keys, "left_anti").union(self._to_store(changes, is_deletion))
-            self._write(self._clustered(merged), staged, "static")
+            self._write(merged.hint("rebalance", PARTITION), staged, "static")
         for name in {f"{PARTITION}={value}" for value in touched} - {folder.name for folder in staged.subfolders()}:
             (staged / name).mark("EMPTIED")
         staged.mark("READY")
         self._publish(staged)
         staged.discard()
 
+    def _partitions_of(self, rows: DataFrame) -> list[int]:
+        return [row[0] for row in rows.select(self.partition).distinct().collect()]
+
     def _create(self, rows: DataFrame) -> None:
         """Write the first load. It may replace an earlier attempt at that, but nothing else."""
         if self.current.exists() and not self.staging.is_marked("BEGUN"):
             raise FileExistsError(f"{self.current.path} exists, but was not created as a stored table")
         self.staging.mark("BEGUN")
-        self._write(self._clustered(rows), self.current, "static")
+        self._write(rows.hint("rebalance", PARTITION), self.current, "static")
         self.current.mark("CREATED")
 
     def _to_store(self, changes: DataFrame, is_deletion: Column | None) -> DataFrame:
         wanted = changes if is_deletion is None else changes.where(~is_deletion)
         return wanted.to(StructType.fromDDL(self.schema)).withColumn(PARTITION, self.partition)
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Give each partition several writers but not all of them, so that it is neither slow nor in tiny files."""
-        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-            return rows.hint("rebalance", PARTITION)
-        # The batches of a stateful stream run without adaptive execution.
-        writers = max(self.spark.sparkContext.defaultParallelism // 8, 1)
-        return rows.repartition(PARTITION, F.pmod(F.hash(*self.keys), F.lit(writers)))
-
     def _publish(self, staged: Folder) -> None:
         self._write(self._read(staged), self.current, "dynamic")
         for folder in staged.subfolders():

@@ -6,16 +6,21 @@ from pyspark.sql import functions as F
 from panelcast.functions.numbers import is_finite
 from panelcast.layout import FORECAST, STORES
 from panelcast.operators.forecast_log import newest_per_week, tracking_signals
-from panelcast.sources.stored_table import StoredTable, by_hash
+from panelcast.sources.change_log import ChangeLog
 from panelcast.sources.tables import read_table
 from panelcast.sources.workspace import materialize, new_run_folder
-from panelcast.streaming.runner import keep_upserted, table_stream
+from panelcast.streaming.runner import keep_logged, table_stream
 
 SIGNALS_SCHEMA = (
     "store_number bigint, n_weeks bigint, last_date date, error_sum double, mae double, signal double, alarm boolean"
 )
 
 
+def signals_table(spark: SparkSession, root: str) -> ChangeLog:
+    """Return the table that `monitor_forecasts` keeps below `root`."""
+    return ChangeLog(spark, f"{root}/current", SIGNALS_SCHEMA, STORES.keys)
+
+
 def monitor_forecasts(weeks: DataFrame, log: DataFrame, root: str, every: str | None = None) -> DataFrame:
     """Compare each arriving week with the newest usable forecast made before it; keep the signals in `root`/current.
 
@@ -24,8 +29,7 @@ def monitor_forecasts(weeks: DataFrame, log: DataFrame, root: str, every: str |
     forecasts = newest_per_week(log.where(is_finite(FORECAST) & (F.col("origin_date") < F.col("date"))))
     if every is not None:
         forecasts = materialize(forecasts)
-    table = StoredTable(weeks.sparkSession, root, SIGNALS_SCHEMA, STORES.keys, by_hash("store_number"))
-    return keep_upserted(tracking_signals(weeks, forecasts), root, table, every)
+    return keep_logged(tracking_signals(weeks, forecasts), root, signals_table(weeks.sparkSession, root), every)
 
 
 def stream_forecast_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,18 +4,25 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from panelcast.layout import FORECAST, STORES
-from panelcast.sources.stored_table import StoredTable, by_hash
+from panelcast.operators.quality import fail_for_series
+from panelcast.sources.change_log import ChangeLog
 from panelcast.sources.workspace import new_run_folder
-from panelcast.streaming.runner import keep_upserted, table_stream
+from panelcast.streaming.runner import keep_logged, table_stream
 
 UPDATES_SCHEMA = "store_number bigint, n_obs bigint, date date, fc_base_units double, rmse double, n_stale bigint"
 STATE_SCHEMA = "n_obs bigint, last_day bigint, forecast double, squared_errors double, n_stale bigint"
 
 
+def updates_table(spark: SparkSession, root: str) -> ChangeLog:
+    """Return the table that `update_forecasts` keeps below `root`."""
+    return ChangeLog(spark, f"{root}/current", UPDATES_SCHEMA, STORES.keys)
+
+
 def update_forecasts(weeks: DataFrame, root: str, ma: float = -0.7, every: str | None = None) -> DataFrame:
     """Keep each store's forecast for next week, and the `rmse` of its past ones, in `root`/current.
 
@@ -52,11 +59,12 @@ def update_forecasts(weeks: DataFrame, root: str, ma: float = -0.7, every: str |
         "sqrt(try_divide(squared_errors, n_obs - 1)) AS rmse",
         "n_stale",
     )
-    table = StoredTable(weeks.sparkSession, root, UPDATES_SCHEMA, STORES.keys, by_hash("store_number"))
-    return keep_upserted(updates, root, table, every)
+    return keep_logged(updates, root, updates_table(weeks.sparkSession, root), every)
 
 
 def stream_forecast_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return each store's forecast for next week once all its weeks have been streamed."""
+    """Return each store's forecast for next week once all its weeks have been streamed; a skipped one is an error."""
     weeks = table_stream(spark, data_dir, "store_weeks")
-    return update_forecasts(weeks, new_run_folder(spark, "forecast-update")).drop("n_stale")
+    updates = update_forecasts(weeks, new_run_folder(spark, "forecast-update"))
+    skipped = F.when(F.col("n_stale") > 0, fail_for_series(STORES, "had weeks that arrived out of order"))
+    return updates.withColumn(FORECAST, skipped.otherwise(F.col(FORECAST))).drop("n_stale")

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.sources.stored_table import StoredTable
+from panelcast.sources.change_log import ChangeLog
 from panelcast.sources.tables import SCHEMAS, table_path
 from panelcast.sources.workspace import Folder
 
@@ -39,10 +39,26 @@ def run_batches(
     writer.foreachBatch(handle).start().awaitTermination()
 
 
-def keep_upserted(updates: DataFrame, root: str, table: StoredTable, every: str | None) -> DataFrame:
-    """Upsert the changed rows of a stateful stream into a table, and return the table.
+def keep_logged(
+    stream: DataFrame,
+    root: str,
+    table: ChangeLog,
+    every: str | None,
+    write: Callable[[int, DataFrame], None] | None = None,
+) -> DataFrame:
+    """Turn each batch of a stream into the same batch of a table, and return the table.
 
-    The rows carry totals rather than increments, so a batch that is replayed counts nothing twice.
+    By default the stream's changed rows are the table's; otherwise `write` derives and writes them. A batch that is
+    replayed after it was written is only read through, which a stateful stream needs in order to commit its state.
     """
-    run_batches(updates, root, "update", lambda changed, _: table.upsert(changed), every)
+    if table.holds(0) and not Folder(stream.sparkSession, f"{root}/checkpoint").exists():
+        raise FileExistsError(f"{table.folder.path} was written by a stream whose checkpoint is gone")
+
+    def handle(batch: DataFrame, number: int) -> None:
+        if table.holds(number):
+            batch.write.format("noop").mode("append").save()
+        else:
+            (write or table.write)(number, batch)
+
+    run_batches(stream, root, "update", handle, every)
     return table.read()

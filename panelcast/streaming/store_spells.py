@@ -1,45 +1,63 @@
 """Each store's spells of trading, which show who has gone quiet and who has come back."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.frames import latest_date, with_column_once
+from panelcast.functions.frames import join_keys, latest_date
+from panelcast.layout import STORES
 from panelcast.operators.invoices import sale_day
-from panelcast.sources.tables import read_if_written, write_table
+from panelcast.sources.change_log import ChangeLog
 from panelcast.sources.workspace import cached, new_run_folder
-from panelcast.streaming.runner import run_batches, table_stream
+from panelcast.streaming.runner import keep_logged, table_stream
 
-SPELLS_SCHEMA = "store_number bigint, first_date date, last_date date, n_lines bigint, ongoing boolean"
+MAX_PAUSE_DAYS = 28
+SPELLS_SCHEMA = "store_number bigint, spells array<struct<first_date: date, last_date: date, n_lines: bigint>>"
 
 
-def track_spells(lines: DataFrame, root: str, max_pause_days: int = 28, every: str | None = None) -> DataFrame:
+def track_spells(
+    lines: DataFrame, root: str, max_pause_days: int = MAX_PAUSE_DAYS, every: str | None = None
+) -> DataFrame:
     """Keep in `root`/current the runs of sale days that lie at most `max_pause_days` apart.
 
-    Spells are session windows without a watermark, so a late line can still join two of them. A spell is
-    `ongoing` while a sale on the latest day seen would extend it. That can change for every store in any
-    batch, so the table, which has one row per spell, is replaced each time.
+    The table has one row per store, and a batch rewrites those of the stores that it has lines for. Its days are
+    merged with their stored spells, so a late line can still join two of them.
     """
-    # Sessions count one second per day, which keeps time zones out; the half second makes the limit inclusive.
-    moment = F.timestamp_seconds(F.unix_date(sale_day()))
-    days = with_column_once(lines, "moment", moment)
-    spell = F.session_window("moment", f"{max_pause_days}.5 seconds").alias("spell")
-    spells = days.groupBy("store_number", spell).agg(F.count("*").alias("n_lines"))
-    spells = spells.select(
-        "store_number",
-        F.date_from_unix_date(F.unix_seconds("spell.start").cast("int")).alias("first_date"),
-        F.date_from_unix_date(F.unix_seconds("spell.end").cast("int") - max_pause_days).alias("last_date"),
-        "n_lines",
-    )
+    table = _spells_table(lines.sparkSession, root)
+
+    def extend(number: int, batch: DataFrame) -> None:
+        days = batch.withColumn("day", sale_day()).groupBy("store_number", "day").agg(F.count("day").alias("n_lines"))
+        days = days.where("n_lines > 0").selectExpr("store_number", "day AS first_date", "day AS last_date", "n_lines")
+        with cached(days):
+            stored = join_keys(table.read(number - 1), days, STORES.keys, "left_semi")
+            table.write(number, _merged(days.union(stored.select("store_number", F.inline("spells"))), max_pause_days))
 
-    def publish(all_spells: DataFrame, _: int) -> None:
-        with cached(all_spells):
-            pause = F.datediff(latest_date(all_spells, "last_date"), "last_date")
-            write_table(all_spells.withColumn("ongoing", pause <= max_pause_days), f"{root}/current")
+    keep_logged(lines, root, table, every, extend)
+    return read_spells(lines.sparkSession, root, max_pause_days)
 
-    run_batches(spells, root, "complete", publish, every)
-    return read_if_written(lines.sparkSession, f"{root}/current", SPELLS_SCHEMA)
+
+def read_spells(spark: SparkSession, root: str, max_pause_days: int = MAX_PAUSE_DAYS) -> DataFrame:
+    """Return one row per stored spell. It is `ongoing` if a sale on the latest day of any store would extend it."""
+    spells = _spells_table(spark, root).read().select("store_number", F.inline("spells"))
+    return spells.withColumn("ongoing", F.datediff(latest_date(spells, "last_date"), "last_date") <= max_pause_days)
 
 
 def stream_store_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the stores' spells of trading once all invoice lines have been streamed."""
     return track_spells(table_stream(spark, data_dir, "invoice_lines"), new_run_folder(spark, "store-spells"))
+
+
+def _spells_table(spark: SparkSession, root: str) -> ChangeLog:
+    return ChangeLog(spark, f"{root}/current", SPELLS_SCHEMA, STORES.keys)
+
+
+def _merged(periods: DataFrame, max_pause_days: int) -> DataFrame:
+    """Join each store's periods, of which the calendar allows only so many, wherever the pause between is short."""
+    in_order = Window.partitionBy("store_number").orderBy("first_date", "last_date")
+    reached = F.max("last_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = periods.withColumn("opens", F.datediff("first_date", reached) > max_pause_days)
+    spell = F.struct(
+        F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"), F.sum("n_lines").alias("n_lines")
+    )
+    numbered = marked.withColumn("number", F.count_if("opens").over(in_order))
+    spells = numbered.groupBy("store_number", "number").agg(spell.alias("spell"))
+    return spells.groupBy("store_number").agg(F.sort_array(F.collect_list("spell")).alias("spells"))

@@ -1,23 +1,41 @@
 """Weekly store totals that follow the invoice lines as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from panelcast.functions.frames import among_dates_of, join_keys
+from panelcast.functions.numbers import sum_money
 from panelcast.operators.invoices import weekly_sales
-from panelcast.sources.stored_table import StoredTable, by_quarter
-from panelcast.sources.workspace import new_run_folder
-from panelcast.streaming.runner import keep_upserted, table_stream
+from panelcast.sources.change_log import ChangeLog
+from panelcast.sources.workspace import cached, new_run_folder
+from panelcast.streaming.runner import keep_logged, table_stream
 
 TOTALS_SCHEMA = "store_number bigint, date date, total_sales double, n_lines bigint"
 
 
+def totals_table(spark: SparkSession, root: str) -> ChangeLog:
+    """Return the table that `maintain_weekly_totals` keeps below `root`."""
+    return ChangeLog(spark, f"{root}/current", TOTALS_SCHEMA, ["date", "store_number"])
+
+
+def add_to_totals(table: ChangeLog, number: int, added: DataFrame) -> None:
+    """Upsert, as batch `number`, the store-weeks that some weekly sales add to. Only those weeks are looked up."""
+    if number == 0:
+        table.write(number, added)
+        return
+    with cached(added):
+        stored = join_keys(table.read(number - 1, among_dates_of(added)), added, table.keys, "left_semi")
+        sums = sum_money("total_sales").alias("total_sales"), F.sum("n_lines").alias("n_lines")
+        table.write(number, stored.unionByName(added).groupBy(*table.keys).agg(*sums))
+
+
 def maintain_weekly_totals(lines: DataFrame, root: str, every: str | None = None) -> DataFrame:
     """Keep each store-week's sales and line count up to date in `root`/current.
 
-    No line is too late, so there is no watermark. The state is one small row per store and week, whatever
-    the number of lines.
+    No line is too late. The table itself is the state, so nothing accumulates in the stream.
     """
-    table = StoredTable(lines.sparkSession, root, TOTALS_SCHEMA, ["store_number", "date"], by_quarter())
-    return keep_upserted(weekly_sales(lines), root, table, every)
+    table = totals_table(lines.sparkSession, root)
+    return keep_logged(lines, root, table, every, lambda number, new: add_to_totals(table, number, weekly_sales(new)))
 
 
 def stream_weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:

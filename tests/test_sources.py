@@ -1,16 +1,20 @@
 """Files, stored tables and the shared workspace."""
 
+import csv
+import random
 from datetime import date
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.sources import change_log
 from panelcast.sources.csv import read_csv, read_input
 from panelcast.sources.stored_table import StoredTable, by_quarter
 from panelcast.sources.tables import register_view
 from panelcast.sources.text_lines import read_numbered_lines
 from panelcast.sources.workspace import new_run_folder, shared_root
+from tests.support import files_below, plan_of
 
 WINTER, SPRING, SUMMER = date(2024, 1, 7), date(2024, 4, 7), date(2024, 7, 7)
 SCHEMA = "store bigint, date date, sales int"
@@ -29,9 +33,39 @@ def test_unusable_headers_are_refused(spark, tmp_path, header, message):
         read_input(spark, str(tmp_path), "units_sold int")
 
 
-@pytest.mark.parametrize("multiline", [False, True])
-def test_files_with_other_column_orders_are_refused_not_misread(spark, tmp_path, multiline):
-    (tmp_path / "a.csv").write_text("store,sales\n1,2\n")
+@pytest.mark.parametrize("line_end, split_bytes", [("\n", 97), ("\r\n", 410)])
+def test_one_file_is_read_by_many_tasks_wherever_its_quoted_line_breaks_fall(
+    spark, tmp_path, setting, line_end, split_bytes
+):
+    generator, pieces = random.Random(0), ["a", "é漢", " ", ",", '"', '""', "\\", "\n", "\n\n", "\r\n", "\r", "7,x\n"]
+    remarks = ["".join(generator.choices(pieces, k=generator.choice([0, 1, 5, 30]))) for _ in range(150)]
+    rows = list(enumerate([*remarks, "no quote\n" * 150, "x" * 900, None, "\n"]))
+    with (tmp_path / "sales.csv").open("w", encoding="utf-8-sig", newline="") as file:
+        csv.writer(file, lineterminator=line_end, quoting=csv.QUOTE_STRINGS).writerows([("ID", "Re\nmark"), *rows])
+    setting("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    found = read_csv(spark, str(tmp_path / "sales.csv"), "id int, remark string").select("*", F.spark_partition_id())
+    found = found.collect()
+    assert sorted(row[:2] for row in found) == rows and len({row[2] for row in found}) > 8
+
+
+@pytest.mark.parametrize("rest", ["", '2,3" disk\n'])
+def test_a_stray_quote_is_refused_unless_records_are_single_lines(spark, tmp_path, rest):
+    (tmp_path / "a.csv").write_text(f'id,item\n1,5" disk\n{rest}')
+    with pytest.raises(Exception, match="read it as single lines"):
+        read_csv(spark, str(tmp_path), "item string").collect()
+    assert read_csv(spark, str(tmp_path), "item string", multiline=False).first().item == '5" disk'
+
+
+def test_types_are_inferred_beside_line_breaks_too(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('a,b,c,d,e,f\n1,3000000000,NA,2024-01-07,"x\ny",\n2,,2.5,2024-01-14,7,\n')
+    types = [kind for _, kind in read_csv(spark, str(tmp_path)).dtypes]
+    assert types == ["int", "bigint", "double", "date", "string", "string"]
+
+
+@pytest.mark.parametrize("multiline, sales", [(False, "2"), (True, "2"), (True, '"2\n"')])
+def test_files_with_other_column_orders_are_refused_not_misread(spark, tmp_path, multiline, sales):
+    (tmp_path / "a.csv").write_text(f"store,sales\n1,{sales}\n")
     (tmp_path / "b.csv").write_text("sales,store\n2,1\n")
     with pytest.raises(Exception, match="header does not conform"):
         read_csv(spark, str(tmp_path), "store int", multiline).collect()
@@ -45,13 +79,33 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, setting
     assert len(lines) == 1000 and all(row.line == f"{row.file_name} {row.line_no}" for row in lines)
 
 
-def test_a_view_replaces_an_earlier_one_and_can_be_cached(spark):
-    register_view(spark.range(2), "numbers")
-    assert register_view(spark.range(3), "numbers", cache=True).count() == 3
-    assert spark.catalog.isCached("numbers")
+def test_a_cached_view_answers_from_memory_and_frees_the_one_it_replaces(spark):
+    earlier = spark.range(2)
+    register_view(earlier, "numbers", cache=True)
+    assert earlier.storageLevel.useMemory
+    numbers = register_view(spark.range(3), "numbers", cache=True)
+    assert numbers.count() == 3 and "InMemoryTableScan" in plan_of(spark.sql("SELECT sum(id) FROM numbers"))
+    assert not earlier.storageLevel.useMemory
     spark.catalog.dropTempView("numbers")
 
 
+def test_a_change_log_only_adds_files_and_merges_its_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(change_log, "FAN_IN", 2)
+    log, expected = change_log.ChangeLog(spark, str(tmp_path), "store bigint, sales int", ["store"]), {}
+    assert log.read().isEmpty()
+    for number in range(6):
+        changes, before = dict.fromkeys((number % 3 or None, 10 + number), number), files_below(tmp_path)
+        log.write(number, spark.createDataFrame(list(changes.items()), log.schema))
+        expected |= changes
+        assert before.items() <= files_below(tmp_path).items() and dict(log.read().collect()) == expected
+    (tmp_path / "batch=6").mkdir()
+    assert log.read().count() == len(expected) and dict(log.read(4, F.col("store") == 2).collect()) == {2: 2}
+    assert {path.split("/")[-2] for path in log.read().inputFiles()} == {"batch=3", "batch=5"}
+    assert log.superseded() == [f"{tmp_path}/batch={number}" for number in (0, 1, 2)]
+    with pytest.raises(ValueError, match="cannot follow batch 5"):
+        log.write(7, log.read())
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path), SCHEMA, ["store", "date"], by_quarter())

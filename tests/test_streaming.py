@@ -9,19 +9,28 @@ import pytest
 
 from panelcast.cli import main
 from panelcast.sources.tables import read_table
-from panelcast.streaming.forecast_monitor import monitor_forecasts
-from panelcast.streaming.forecast_update import update_forecasts
+from panelcast.streaming.forecast_monitor import monitor_forecasts, signals_table
+from panelcast.streaming.forecast_update import update_forecasts, updates_table
 from panelcast.streaming.runner import arriving_files
+from panelcast.streaming.store_spells import read_spells
+from panelcast.streaming.weekly_totals import totals_table
 from tests import awkward
-from tests.support import assert_same_rows, rows_of, run_statement
+from tests.support import assert_same_rows, files_below, rows_of, run_statement
+
+TABLES = {"stream-totals": totals_table, "stream-forecasts": updates_table, "stream-monitor": signals_table}
 
 
 def stream_in_deliveries(command: str, table: str, rows: list[tuple], folder, *extra: str) -> None:
-    """Deliver the rows in three files, with a run after each. The second run seems to die before its commit."""
+    """Deliver the rows in three files, with a run after each. The second run seems to die before its commit.
+
+    No run may touch a file that the table already has.
+    """
     cuts = [0, len(rows) // 2, len(rows) * 9 // 10, len(rows)]
     for number, (start, end) in enumerate(zip(cuts, cuts[1:])):
         awkward.write_rows(folder / "arrivals" / f"{number}.parquet", table, rows[start:end])
+        before = files_below(folder / "current")
         main([command, f"--arrivals={folder / 'arrivals'}", f"--root={folder}", *extra])
+        assert before.items() <= files_below(folder / "current").items()
         if number == 1:
             for commit in ("1", ".1.crc"):
                 (folder / "checkpoint" / "commits" / commit).unlink(missing_ok=True)
@@ -39,8 +48,17 @@ def stream_in_deliveries(command: str, table: str, rows: list[tuple], folder, *e
 def test_stream_survives_restarts_and_replays(spark, awkward_dir, tmp_path, command, table, order, statement):
     extra = [f"--runs={awkward_dir}/forecast_log.parquet"] if command == "stream-monitor" else []
     stream_in_deliveries(command, table, sorted(getattr(awkward, table)(), key=order), tmp_path, *extra)
-    stored = spark.read.parquet(str(tmp_path / "current")).drop("part", "n_stale")
-    assert_same_rows(rows_of(stored), run_statement(statement, awkward_dir))
+    stored = TABLES[command](spark, str(tmp_path)).read() if command in TABLES else read_spells(spark, str(tmp_path))
+    assert_same_rows(rows_of(stored.drop("n_stale")), run_statement(statement, awkward_dir))
+
+
+@pytest.mark.parametrize("command", ["stream-totals", "stream-spells"])
+def test_one_late_line_writes_one_row(spark, tmp_path, command):
+    rows = [row for row in awkward.invoice_lines() if row[1] not in awkward.BAD_DATES]
+    for number, delivery in enumerate((rows, rows[:1])):
+        awkward.write_rows(tmp_path / "arrivals" / f"{number}.parquet", "invoice_lines", delivery)
+        main([command, f"--arrivals={tmp_path / 'arrivals'}", f"--root={tmp_path}"])
+    assert spark.read.parquet(str(tmp_path / "current" / "batch=1")).count() == 1
 
 
 def test_weeks_close_once_and_late_lines_are_diverted_once(spark, awkward_dir, tmp_path):
