@@ -59,8 +59,9 @@ _OPTIONS = {
     "single-line": {
         "dest": "multiline",
         "action": "store_false",
-        "help": "promise that no CSV field holds a line break, so that large files can be split",
+        "help": "promise that no CSV field holds a line break, which saves a pass over the files",
     },
+    "cache": {"action": "store_true", "help": "hold the panel in memory while it is checked and forecast"},
 }
 
 
@@ -80,9 +81,11 @@ def _parser() -> argparse.ArgumentParser:
     modelling = "horizon first regressors seed"
     add("prepare-stores", prepare.prepare_stores, "lines output", "week-start fill-noise seed single-line")
     add("prepare-products", prepare.prepare_products, "lines catalog output", "week-start fill-noise seed single-line")
-    add("forecast-stores", forecast.forecast_store_panel, "panel output", f"{modelling} start unsound")
-    add("forecast-products", forecast.forecast_product_panel, "panel output unsound", f"{modelling} single-line")
+    add("forecast-stores", forecast.forecast_store_panel, "panel output", f"{modelling} start unsound cache")
+    add("forecast-products", forecast.forecast_product_panel, "panel output unsound", f"{modelling} single-line cache")
     add("invoices-to-forecast", forecast.prepare_and_forecast, "lines panel output", "horizon seed single-line")
+    add("forecast-items", forecast.forecast_items, "lines output", "single-line")
+    add("load-sales", ingest.load_sales, "file table")
     add("ingest-exports", ingest.ingest_folder, "exports table quarantine")
     add("refresh-panel", _refresh_panel, "lines root", "seed single-line")
     add("resumable-forecast", _resumable_forecast, "panel root", "horizon chunks")
@@ -120,7 +123,9 @@ def _fit_models(spark: SparkSession, panel: str, output: str) -> None:
 def _forecast_from_models(spark: SparkSession, panel: str, fitted: str, output: str, horizon: int) -> None:
     """Forecast the stores from a table of fitted models, without refitting."""
     weeks = read_input(spark, panel, SCHEMAS["store_weeks"])
-    write_table(models.forecast_from_models(weeks, STORES, fitted, horizon), output)
+    forecasts = write_table(models.forecast_from_models(weeks, STORES, fitted, horizon), output)
+    if lacking := forecasts.where("basis = 'no_model'").count() // horizon:
+        log.warning("%d stores have no model in %s; their forecasts are null", lacking, fitted)
 
 
 def _merge_runs(spark: SparkSession, runs: str, root: str, horizon: int) -> None:

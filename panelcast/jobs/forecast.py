@@ -1,23 +1,24 @@
 """The forecast jobs: a weekly panel in, automatic ARIMA forecasts as CSV out."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.functions.arrays import total
 from panelcast.functions.frames import join_keys
-from panelcast.functions.numbers import sum_money
 from panelcast.jobs.prepare import prepare_stores
 from panelcast.jobs.publish import write_forecasts
-from panelcast.layout import HORIZON, PRODUCTS, SEED, STORES, Layout
+from panelcast.layout import FORECAST, HORIZON, PRODUCTS, SEED, STORES, Layout
 from panelcast.operators import arima
+from panelcast.operators.intermittent import croston_forecasts
 from panelcast.operators.quality import validate_series
 from panelcast.operators.series import require_horizon
 from panelcast.operators.subsets import first_series
 from panelcast.sources.csv import read_input, write_csv
-from panelcast.sources.tables import SCHEMAS, register_view
-from panelcast.sources.workspace import materialize, require_apart
+from panelcast.sources.tables import SCHEMAS, register_view, write_table
+from panelcast.sources.workspace import TABLE_PREFIX, materialize, require_apart
 
 log = logging.getLogger(__name__)
 
@@ -33,13 +34,14 @@ def forecast_panel(
     first: int | None = None,
     regressors: Sequence[str] | None = None,
     seed: int = SEED,
+    summaries: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Forecast every series of a panel, write the forecasts and return them.
 
     Given a location for `unsound`, series with missing values or without exactly one row per week are listed
     there, with their defects, instead of being forecast. Otherwise a missing or repeated date stops the job,
     before earlier output is touched. `first` makes a trial run over that many series, and `regressors` replace
-    those of the layout.
+    those of the layout. `summaries` of each packed series are added to the returned rows, but not to the files.
     """
     require_horizon(horizon)
     if regressors is not None:
@@ -51,36 +53,59 @@ def forecast_panel(
         n_defective = write_csv(defective, unsound)
         log.info("Listed %d series that are not sound in %s", n_defective, unsound)
         weeks = join_keys(weeks, defective, layout.keys, "left_anti")
-    forecasts = materialize(arima.forecast(weeks, layout, horizon, start=start, seed=seed))
+    summaries = dict(summaries or {})
+    fitted = arima.fit_models(weeks, layout).withColumns(summaries)
+    steps = arima.predict(fitted, layout, horizon, start=start, seed=seed)
+    forecasts = materialize(steps.select(*layout.keys, layout.date, FORECAST, *summaries))
     write_forecasts(forecasts, layout, output)
     return forecasts
 
 
 def forecast_store_panel(
-    spark: SparkSession, panel: str, output: str, *, unsound: str | None = None, start: str = "last", **options
+    spark: SparkSession,
+    panel: str,
+    output: str,
+    *,
+    unsound: str | None = None,
+    start: str = "last",
+    cache: bool = False,
+    **options,
 ) -> DataFrame:
-    """Forecast the stores of a Parquet or CSV panel, which is registered as the view store_panel.
+    """Forecast the stores of a panel: `table:NAME`, or Parquet or CSV files, which become the view store_panel.
 
-    This job's files date the first forecast with the last observed week; `start="next"` dates it with the week
-    it is for. The other options are those of `forecast_panel`.
+    With `cache` that view is held in memory. This job's files date the first forecast with the last observed week;
+    `start="next"` dates it with the week it is for. The other options are those of `forecast_panel`.
     """
     require_apart(spark, inputs=[panel], outputs=[output, unsound])
-    weeks = register_view(read_input(spark, panel, SCHEMAS["store_weeks"]), "store_panel")
+    weeks = _named_panel(spark, panel, "store_weeks", "store_panel", cache, multiline=False)
     return forecast_panel(weeks, STORES, output, unsound=unsound, start=start, **options)
 
 
 def forecast_product_panel(
-    spark: SparkSession, panel: str, output: str, unsound: str, *, multiline: bool = True, **options
+    spark: SparkSession, panel: str, output: str, unsound: str, *, multiline: bool = True, cache: bool = False, **options
 ) -> DataFrame:
-    """Forecast the sound series of a Parquet or CSV product panel, and list the others.
+    """Forecast the sound series of a product panel, and list the others.
 
-    The panel is registered as the view product_panel. The options are those of `forecast_panel`.
+    The panel is `table:NAME`, or Parquet or CSV files, which become the view product_panel; with `cache` that is held
+    in memory. The other options are those of `forecast_panel`.
     """
     require_apart(spark, inputs=[panel], outputs=[output, unsound])
-    weeks = register_view(read_input(spark, panel, SCHEMAS["product_weeks"], multiline), "product_panel")
+    weeks = _named_panel(spark, panel, "product_weeks", "product_panel", cache, multiline)
     return forecast_panel(weeks, PRODUCTS, output, unsound=unsound, **options)
 
 
+def _named_panel(spark: SparkSession, panel: str, table: str, view: str, cache: bool, multiline: bool) -> DataFrame:
+    weeks = read_input(spark, panel, SCHEMAS[table], multiline)
+    return weeks if str(panel).startswith(TABLE_PREFIX) else register_view(weeks, view, cache)
+
+
+def forecast_items(spark: SparkSession, lines: str, output: str, *, multiline: bool = True) -> DataFrame:
+    """Write the weekly demand for every item at every active store, by Croston's method, as a table."""
+    require_apart(spark, inputs=[lines], outputs=[output])
+    schema = "date string, store_number bigint, item_number bigint, units_sold bigint"
+    return write_table(croston_forecasts(read_input(spark, lines, schema, multiline)), output)
+
+
 def prepare_and_forecast(
     spark: SparkSession,
     lines: str,
@@ -97,9 +122,6 @@ def prepare_and_forecast(
     """
     require_horizon(horizon)
     require_apart(spark, inputs=[lines], outputs=[panel, output])
-    prepared = prepare_stores(spark, lines, panel, seed=seed, multiline=multiline)
-    forecasts = forecast_store_panel(spark, panel, output, horizon=horizon, start="next", seed=seed)
-    histories = prepared.rows.groupBy(*STORES.keys).agg(
-        F.count("*").cast("int").alias("n_weeks"), sum_money(STORES.target).alias("history_sales")
-    )
-    return join_keys(forecasts, histories, STORES.keys)
+    prepare_stores(spark, lines, panel, seed=seed, multiline=multiline)
+    history = {"n_weeks": F.size("series_y"), "history_sales": F.expr(total("series_y", "rint(item * 100)")) / 100}
+    return forecast_store_panel(spark, panel, output, horizon=horizon, start="next", seed=seed, summaries=history)

@@ -1,10 +1,11 @@
-"""Numbering a whole table without sending it through one task."""
+"""Numbering and ranking a whole table without sending it through one task."""
 
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.functions.frames import join_keys
 from panelcast.sources.workspace import materialize
 
 # Spark documents that a monotonically increasing id keeps the position within its partition in these bits.
@@ -24,3 +25,19 @@ def with_row_index(rows: DataFrame, name: str, *order: Column | str) -> tuple[Da
     first = F.expr(f"array({', '.join(f'{number}L' for number in firsts)})")[partition]
     index = first + F.col("_serial").bitwiseAND(2**_POSITION_BITS - 1)
     return ordered.select(index.alias(name), *rows.columns), firsts[-1] - 1
+
+
+def with_rank(rows: DataFrame, name: str, group: str, value: str) -> DataFrame:
+    """Add 1 plus the number of rows in the same `group` with a greater `value`, without a task holding a whole group.
+
+    The distinct values are sorted into ranges, and each range adds the rows that its group has in the ranges before.
+    """
+    order = F.desc(value)
+    counts = rows.groupBy(group, value).count().repartitionByRange(group, order)
+    counts = materialize(counts.withColumn("_range", F.spark_partition_id()))
+    through_range = F.sum("count").over(Window.partitionBy(group).orderBy("_range"))
+    sizes = counts.groupBy(group, "_range").agg(F.sum("count").alias("count"))
+    earlier = sizes.select(group, "_range", (through_range - F.col("count")).alias("_earlier"))
+    in_range = F.sum("count").over(Window.partitionBy(group, "_range").orderBy(order)) - F.col("count")
+    ranks = join_keys(counts, earlier, [group, "_range"]).withColumn(name, F.col("_earlier") + in_range + 1)
+    return join_keys(rows, ranks.select(group, value, name), [group, value])

@@ -9,5 +9,6 @@ steps AS (
     GROUP BY store_number
 )
 SELECT store_number, last_date + 7 * step AS date,
-    CASE WHEN len(y) >= 54 THEN y[len(y) + step - 52] + drift ELSE y[-1] END AS fc_base_units
+    CASE WHEN len(y) >= 54 THEN y[len(y) + step - 52] + drift ELSE y[-1] END AS fc_base_units,
+    CASE WHEN list_min(y) = list_max(y) THEN 'constant' WHEN len(y) >= 54 THEN 'model' ELSE 'last_value' END AS basis
 FROM steps

@@ -11,6 +11,7 @@ from panelcast.layout import CALENDAR, FORECAST, HORIZON, PRODUCTS, STORES
 from panelcast.operators import arima
 from panelcast.operators.arima.backtest import with_age
 from panelcast.operators.arima.gaps import estimate_missing_weeks
+from panelcast.operators.hierarchy import base_forecasts, node_series, reconcile
 from panelcast.operators.promotions import with_discounts
 from panelcast.sources.tables import read_table, table_path
 from panelcast.sources.workspace import materialize, new_run_folder
@@ -64,9 +65,15 @@ def forecast_from_saved_models(spark: SparkSession, data_dir: str, age: int = 4,
     panel, path = read_table(spark, data_dir, "store_weeks"), new_run_folder(spark, "models")
     older = with_age(panel, STORES).where(F.col("age") >= age).withColumn("n", F.count("*").over(STORES.all_rows()))
     save_models(older.where(F.col("n") >= min_rows), STORES, path)
-    return forecast_from_models(panel, STORES, path)
+    return forecast_from_models(panel, STORES, path).where("basis != 'no_model'").drop("basis")
 
 
 def forecast_with_missing_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the product series with their missing weeks treated as unknown, and estimate those weeks too."""
     return estimate_missing_weeks(read_table(spark, data_dir, "product_weeks"), PRODUCTS)
+
+
+def forecast_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast every store, every county and the total by a model each, and reconcile them so that they add up."""
+    nodes = node_series(read_table(spark, data_dir, "store_weeks"), read_table(spark, data_dir, "store_directory"))
+    return reconcile(base_forecasts(nodes)).withColumnRenamed("tier", "level")

@@ -7,15 +7,17 @@ from statistics import fmean
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.jobs.forecast import forecast_items
 from panelcast.jobs.models import forecast_pooled
 from panelcast.layout import FORECAST, HORIZON, PRODUCTS, STORES
+from panelcast.operators.arima.fitting import fit_models
 from panelcast.operators.arima.pinned import Orders
-from panelcast.operators.arima.prediction import forecast, forecast_with_ar1_errors
+from panelcast.operators.arima.prediction import forecast_with_ar1_errors, predict
 from panelcast.operators.arima.settings import run_settings
 from panelcast.operators.baselines import simple_forecasts
 from panelcast.operators.grouped import apply_per_series
 from panelcast.operators.series import one_value_per_date
-from panelcast.sources.tables import read_table
+from panelcast.sources.tables import read_table, table_path
 from panelcast.sources.workspace import new_run_folder
 
 YEARLY_DRIFT = Orders(sd=1, constant=True)
@@ -27,8 +29,18 @@ def baseline_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arima_forecast(spark: SparkSession, data_dir: str, orders: Orders = YEARLY_DRIFT) -> DataFrame:
-    """Forecast every store with the same ARIMA orders: by default, last year's week plus the mean yearly change."""
-    return forecast(read_table(spark, data_dir, "store_weeks"), STORES.with_regressors(), orders=orders)
+    """Forecast every store with the same ARIMA orders: by default, last year's week plus the mean yearly change.
+
+    `basis` tells the stores that are constant, or too short for these orders, from those that the model forecasts.
+    """
+    layout = STORES.with_regressors()
+    steps = predict(fit_models(read_table(spark, data_dir, "store_weeks"), layout, orders), layout)
+    return steps.select("store_number", "date", FORECAST, "basis")
+
+
+def forecast_store_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the item forecast job: the weekly demand for every item at every active store, by Croston's method."""
+    return forecast_items(spark, table_path(data_dir, "invoice_lines"), new_run_folder(spark, "item-forecasts"))
 
 
 def forecast_ar1_errors(spark: SparkSession, data_dir: str) -> DataFrame:

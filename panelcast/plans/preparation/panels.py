@@ -5,9 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.functions.frames import latest_date
 from panelcast.functions.numbers import sum_money
 from panelcast.jobs.prepare import prepare_products, prepare_stores
 from panelcast.jobs.refresh import PanelStore
+from panelcast.jobs.summary import yearly_sales
 from panelcast.layout import HORIZON, PRODUCTS, STORES
 from panelcast.operators.invoices import sale_day, weekly_sales
 from panelcast.operators.promotions import with_discounts
@@ -15,7 +17,7 @@ from panelcast.operators.quality import repair_panel
 from panelcast.operators.series import future_features, pack_records
 from panelcast.operators.subsets import first_series, stratified_series
 from panelcast.operators.weekly import active_panel, amount_panel, finished_weeks_panel, weekly_totals, with_features
-from panelcast.sources.tables import read_table, table_path, write_table
+from panelcast.sources.tables import read_table, register_view, table_path, write_table
 from panelcast.sources.workspace import new_run_folder
 
 
@@ -40,6 +42,16 @@ def refresh_panel_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.refresh(lines, through=latest)
 
 
+def query_cached_panel(spark: SparkSession, data_dir: str, table: str = "sales_data") -> DataFrame:
+    """Hold last week's panel in memory under a name and sum it up, then replace it by this week's and ask again."""
+    panel, answers = read_table(spark, data_dir, "store_weeks"), []
+    for load_no, load in enumerate((panel.where(F.col("date") < latest_date(panel, "date")), panel), 1):
+        register_view(load, table, cache=True)
+        answers.append(yearly_sales(spark, table).select(F.lit(load_no).alias("load_no"), "*"))
+    spark.catalog.uncacheTable(table)
+    return answers[0].union(answers[1])
+
+
 def weekly_store_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the weekly sales of all stores, closed ones too, with the standard regressors and no filled gaps."""
     return with_features(weekly_sales(read_table(spark, data_dir, "invoice_lines")).drop("n_lines"), STORES.keys)

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from panelcast.layout import PRODUCTS, STORES
+from panelcast.functions.blocks import blockwise
+from panelcast.layout import CALENDAR, PRODUCTS, STORES
 from panelcast.operators import arima
 from panelcast.operators.arima import Orders
 from panelcast.operators.arima.gaps import estimate_missing_weeks
@@ -18,7 +19,16 @@ from panelcast.plans.forecasting import automatic, fixed
 from panelcast.sources.tables import SCHEMAS, read_table
 from tests import dense
 from tests.awkward import arma, panel_rows, week, write_rows
-from tests.support import REGRESSORS, assert_same_rows, column, grouped, rows_of, store_series, table_rows
+from tests.support import (
+    REGRESSORS,
+    assert_same_rows,
+    column,
+    grouped,
+    rows_of,
+    run_statement,
+    store_series,
+    table_rows,
+)
 
 STEPS = np.arange(1, 19)
 
@@ -179,11 +189,94 @@ def test_saved_models_take_newer_weeks_into_account_without_refitting(spark, tmp
     assert twice - once == approx(once - plain, abs=1e-6)
 
 
-def test_a_series_too_short_for_its_stored_model_repeats_its_last_value(spark):
-    panel = spark.createDataFrame(panel_rows(1, np.arange(120) ** 2), SCHEMAS["store_weeks"])
-    models = arima.model_table(arima.fit_models(panel, STORES, Orders(sd=1)))
-    steps = arima.predict(arima.attach_models(panel.where(F.col("date") > week(100)), STORES, models), STORES)
-    assert {(row["fc_base_units"], row["std_error"]) for row in rows_of(steps)} == {(119**2, None)}
+def test_stored_models_are_kept_to_and_every_fallback_is_marked(spark):
+    then = panel_rows(1, np.arange(120) ** 2) + panel_rows(2, [0] * 56)
+    now = panel_rows(1, np.arange(101, 120) ** 2) + panel_rows(2, [0] * 56 + [900, 5000]) + panel_rows(None, [1, 2])
+    then, now = (spark.createDataFrame(rows, SCHEMAS["store_weeks"]) for rows in (then, now))
+    models = arima.model_table(arima.fit_models(then, STORES, Orders(sd=1)))
+    steps = arima.predict(arima.attach_models(now, STORES, models), STORES)
+    outcomes = set(steps.select("store_number", "basis", "fc_base_units", "std_error").collect())
+    assert outcomes == {(1, "last_value", 119**2, None), (2, "constant", 0, None), (None, "no_model", None, None)}
+
+
+def test_a_missing_future_regressor_stops_the_forecast_by_name(spark):
+    panel = spark.createDataFrame(panel_rows(77, 100 + arma(30)), SCHEMAS["store_weeks"])
+    future = spark.range(1, 11).selectExpr("77L AS store_number", "int(id) AS step", "0.5d AS random_number")
+    with pytest.raises(Exception, match='"store_number":77} lacks a future regressor'):
+        arima.forecast(panel, STORES, future=future).collect()
+
+
+def test_a_failing_kernel_names_its_series(spark):
+    def invert(block):
+        return {"inverse": np.linalg.inv(block.y[:, :, None])[:, 0, 0]}
+
+    series = spark.range(-3, 4, numPartitions=1).selectExpr("id + 50 AS store_number", "array(double(id)) AS y")
+    with pytest.raises(Exception, match='"store_number":50} cannot be computed: Singular matrix'):
+        series.select(blockwise(invert, ["y"], "inverse double", named_by=STORES.keys)).collect()
+
+
+@pytest.mark.parametrize("query", [automatic.forecast_from_saved_models, automatic.resumable_forecast_run])
+def test_stored_and_resumed_forecasts_beat_naive(spark, sample_dir, held_out_dir, query):
+    results = grouped(rows_of(query(spark, held_out_dir)), "store_number")
+    assert error_ratio(results, {store: s.y for store, s in store_series(sample_dir).items()}) < 0.9
+
+
+def test_the_backtest_beats_naive(spark, sample_dir):
+    stores = grouped(rows_of(rolling_backtest_arima(spark, sample_dir).where("fold = 1")), "store_number").values()
+    errors = [
+        [np.abs(column(rows, name) - column(rows, "actual")).sum() for name in ("fc_base_units", "naive")]
+        for rows in stores
+    ]
+    assert geometric_mean([ours / naive for ours, naive in errors if ours > 0 and naive > 0]) < 0.9
+
+
+def test_most_stores_gain_from_their_discounts(spark, sample_dir):
+    lifts = dict(automatic.forecast_with_promotions(spark, sample_dir).select("store_number", "lift").collect())
+    assert np.mean([lift > 0 for lift in lifts.values() if lift]) >= 0.7
+
+
+def test_forecasts_from_invoices_are_of_the_size_of_recent_sales(spark, sample_dir):
+    panel = grouped(run_statement("store_panel_without_noise", sample_dir), "store_number")
+    forecasts = grouped(rows_of(automatic.invoices_to_forecast(spark, sample_dir)), "store_number")
+    recent = {store: column(rows, "total_sales")[-52:].mean() for store, rows in panel.items()}
+    ratios = [column(forecasts[store], "fc_base_units").mean() / mean for store, mean in recent.items() if mean > 0]
+    assert 0.5 <= np.median(ratios) <= 2 and np.mean([0.5 <= ratio <= 2 for ratio in ratios]) >= 0.7
+
+
+def test_reconciled_forecasts_are_the_weighted_projection_of_the_base_ones(spark, data_dir):
+    counties = {row["store_number"]: row["county"] for row in table_rows(data_dir, "store_directory")}
+    series = store_series(data_dir)
+    dates = sorted({day for s in series.values() for day in s.dates})
+    sales = np.array([[dict(zip(s.dates, s.y)).get(day, 0) for day in dates] for s in series.values()])
+    results = grouped(rows_of(automatic.forecast_hierarchy(spark, data_dir)), "date")
+    assert list(results) == weeks_after(dates[-1])
+
+    def members(node: dict) -> list[bool]:
+        depth = ("total", "county", "store").index(node["level"])
+        return [(counties.get(key), key)[:depth] == (node["county"], node["store_number"])[:depth] for key in series]
+
+    for nodes in results.values():
+        assert len(nodes) == len(series) + len(set(map(counties.get, series))) + 1
+        summing, base = 1.0 * np.array(list(map(members, nodes))), column(nodes, "base_forecast")
+        is_store = np.array([node["level"] == "store" for node in nodes])
+        rules = (np.eye(len(nodes)) - summing @ (summing.T * is_store))[~is_store]
+        spread = rules * np.mean(np.diff((summing @ sales).round(2)) ** 2, axis=1)
+        expected = base - spread.T @ np.linalg.lstsq(spread @ rules.T, rules @ base)[0]
+        assert column(nodes, "fc_base_units") == approx(expected, rel=1e-7, abs=1e-4)
+
+
+def test_a_five_year_hole_in_a_random_walk_gets_the_conditional_mean(spark):
+    walks = {str(seed): (500 + 10 * np.cumsum(arma(460, seed=seed))).round(2) for seed in range(3)}
+    unknown, layout = np.isin(np.arange(478), [*range(100, 360), *range(460, 478)]), PRODUCTS.with_regressors(*CALENDAR)
+    rows = [row for key, y in walks.items() for row in panel_rows(key, np.where(unknown[:460], np.nan, y))]
+    panel = spark.createDataFrame(rows, SCHEMAS["product_weeks"])
+    results = grouped(rows_of(estimate_missing_weeks(panel, PRODUCTS)), "unique_id")
+    x = np.array([[day.day, day.month, day.year] for day in map(week, range(478))])
+    for model in rows_of(arima.fit_models(panel, layout)):
+        effect, y = x @ model["beta"], np.pad(walks[model["unique_id"]], (0, 18))
+        loglik, errors = dense.with_unknown_weeks(model, y - effect, unknown)
+        assert model["converged"] and model["loglik"] == approx(loglik, abs=1e-4)
+        assert column(results[model["unique_id"]], "fc_base_units") == approx((errors + effect)[unknown], abs=1e-4)
 
 
 def test_a_planned_discount_adds_its_lift_to_its_week_only(spark, tmp_path):

@@ -2,7 +2,7 @@
 
 import csv
 import logging
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -10,18 +10,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.cli import main
+from panelcast.jobs.ingest import load_sales
 from panelcast.jobs.publish import merge_runs, read_forecasts
 from panelcast.jobs.refresh import PanelStore
 from panelcast.jobs.resumable import ResumableRun
 from panelcast.layout import STORES
 from panelcast.operators import arima
+from panelcast.operators.invoices import weekly_sales
+from panelcast.operators.weekly import feature_panel
 from panelcast.plans.forecasting.automatic import invoices_to_forecast, resumable_forecast_run
 from panelcast.plans.preparation.panels import prepare_product_panel, prepare_weekly_panel
 from panelcast.sources.csv import read_csv, write_csv
 from panelcast.sources.stored_table import StoredTable
-from panelcast.sources.tables import SCHEMAS, read_table
+from panelcast.sources.tables import SCHEMAS, read_table, register_view
 from tests import awkward
-from tests.support import assert_same_rows, column, grouped, rows_of, run_statement, table_rows
+from tests.support import assert_same_rows, column, files_below, grouped, rows_of, run_statement, table_rows
 
 # Made up for the test.
 SALES_CSV = '''Date,Remark,STORE NUMBER,Sale (Dollars)
@@ -51,10 +54,6 @@ def csv_rows(folder: Path) -> list[dict]:
     return [row for text in texts for row in csv.DictReader(text.splitlines(keepends=True))]
 
 
-def files_below(folder: Path) -> dict[Path, int]:
-    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
-
-
 def test_preparation_reads_csv_replaces_its_output_and_reports_its_size(spark, tmp_path, caplog):
     (tmp_path / "sales.csv").write_text(SALES_CSV)
     with caplog.at_level(logging.INFO, "panelcast"):
@@ -179,13 +178,15 @@ def stop(*_, **__):
     raise InterruptedError
 
 
-@pytest.mark.parametrize("stopped_in", [None, "upsert", "_publish"])
+@pytest.mark.parametrize(
+    "stopped_in", [None, (PanelStore, "_differences"), (StoredTable, "upsert"), (StoredTable, "_publish")]
+)
 def test_refreshed_panel_equals_a_rebuild_whatever_stops_it(spark, awkward_dir, tmp_path, monkeypatch, stopped_in):
     lines = read_table(spark, awkward_dir, "invoice_lines")
     PanelStore(spark, str(tmp_path)).refresh(lines, through=datetime(2023, 12, 10))
     if stopped_in:
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-            patch.setattr(StoredTable, stopped_in, stop)
+            patch.setattr(*stopped_in, stop)
             PanelStore(spark, str(tmp_path)).refresh(lines, through=datetime(2024, 3, 14))
     run("refresh-panel", lines=f"{awkward_dir}/invoice_lines.parquet", root=tmp_path)
 
@@ -195,6 +196,50 @@ def test_refreshed_panel_equals_a_rebuild_whatever_stops_it(spark, awkward_dir,
     assert store.refresh(lines).isEmpty() and files_below(tmp_path) == before
 
 
+def test_a_refresh_of_recent_weeks_reads_no_old_quarter(spark, tmp_path):
+    sales = [(awkward.week(t), store) for t in range(61) for store in (1, None)]
+    rows = [(f"{day:%m/%d/%Y}", store, 1.5, datetime(2030, 1, 1)) for day, store in sales[:-2]]
+    rows += [(f"{day:%m/%d/%Y}", store, 2.0, datetime(2030, 1, 2)) for day, store in sales[-3:]]
+    lines = spark.createDataFrame(rows, "date string, store_number bigint, sale_dollars double, loaded_at timestamp_ntz")
+    store = PanelStore(spark, str(tmp_path))
+    store.refresh(lines, through=rows[-1][-1] - timedelta(hours=1))
+
+    oldest = min((tmp_path / "panel" / "current").glob("part=*"))
+    contents = {path: path.read_bytes() for path in oldest.glob("*.parquet")}
+    for path in contents:
+        path.write_bytes(b"unreadable, as made up for the test")
+    assert sorted(row.change_type for row in store.refresh(lines).collect()) == ["insert", "insert", "update"]
+    assert spark.read.parquet(f"{store.totals.folder.path}/batch=1").count() == 3
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert_same_rows(rows_of(store.panel.read()), rows_of(feature_panel(weekly_sales(lines), STORES.keys)))
+
+
+def test_a_sales_file_becomes_a_table_that_the_other_jobs_accept(spark, awkward_dir, tmp_path, setting):
+    lines, table = read_table(spark, awkward_dir, "invoice_lines"), tmp_path / "invoice_lines.parquet"
+    write_csv(lines.toDF(*map(str.upper, lines.columns)).coalesce(1), tmp_path / "csv")
+    setting("spark.sql.files.maxPartitionBytes", "9000")
+    run("load-sales", file=tmp_path / "csv", table=table)
+    totals = rows_of(load_sales(spark, str(tmp_path / "csv"), str(table)))
+    assert sorted(map(repr, spark.read.parquet(str(table)).collect())) == sorted(map(repr, lines.collect()))
+    remarks = [row["remark"] for row in rows_of(lines) if row["remark"] is not None]
+    expected = [lines.count(), len(remarks), sum("\n" in remark for remark in remarks), sum(map(len, remarks))]
+    assert [column(totals, name).sum() for name in ("n_lines", "n_remarks", "n_multiline", "remark_chars")] == expected
+
+    run("forecast-items", lines=table, output=tmp_path / "items")
+    items = rows_of(spark.read.parquet(str(tmp_path / "items")))
+    assert_same_rows(items, run_statement("forecast_store_items", awkward_dir))
+
+
+def test_the_forecast_takes_its_panel_from_a_table_in_memory(spark, tmp_path):
+    awkward.write_rows(tmp_path / "store_weeks.parquet", "store_weeks", awkward.panel_rows(1, [5, 5, 5]))
+    register_view(read_table(spark, str(tmp_path), "store_weeks"), "weekly_sales", cache=True)
+    (tmp_path / "store_weeks.parquet").unlink()
+    run("forecast-stores", panel="table:weekly_sales", output=tmp_path / "forecasts")
+    assert column(csv_rows(tmp_path / "forecasts"), "FC_Base_Units").tolist() == [5] * 18
+    spark.catalog.dropTempView("weekly_sales")
+
+
 def test_resumed_run_equals_an_unbroken_one(spark, awkward_dir, tmp_path):
     panel = read_table(spark, awkward_dir, "store_weeks")
     assert ResumableRun(spark, str(tmp_path), STORES, chunks=2).start(panel, max_chunks=1) == 1

@@ -1,11 +1,9 @@
 """Properties that decide whether the queries hold up on a cluster: plans, skew and empty input."""
 
-import io
+import re
 from collections import Counter
-from contextlib import redirect_stdout
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.catalog import named_queries
@@ -16,16 +14,11 @@ from panelcast.operators.invoices import restate, weekly_sales
 from panelcast.operators.series import one_value_per_date
 from panelcast.sources.tables import read_table
 from tests.awkward import COLUMNS, write_rows
+from tests.support import plan_of
 
 QUERIES = named_queries()
 
 
-def plan_of(frame: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        frame.explain()
-    return text.getvalue()
-
-
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty")
@@ -34,13 +27,31 @@ def empty_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch) -> list[str]:
+    """The plans of all that a test checkpoints or writes, which a result's own plan no longer shows."""
+    plans, frames = [], type(spark.range(0))
+
+    def recording(method):
+        return lambda frame: plans.append(plan_of(frame)) or method(frame)
+
+    monkeypatch.setattr(frames, "checkpoint", recording(frames.checkpoint))
+    monkeypatch.setattr(frames, "write", property(recording(frames.write.fget)))
+    return plans
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_an_empty_result_from_a_plan_without_all_pairs(spark, empty_dir, name):
+def test_empty_tables_give_an_empty_result_from_plans_without_all_pairs(spark, empty_dir, stored_plans, name):
     result = QUERIES[name](spark, empty_dir)
-    assert not any(node in plan_of(result) for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(stored_plans) + plan_of(result))
     assert result.collect() == []
 
 
+def test_the_store_forecast_job_fits_and_projects_after_a_single_shuffle(spark, empty_dir, stored_plans):
+    QUERIES["forecast_stores"](spark, empty_dir)
+    assert [stored_plans[0].count(node) for node in ("FileScan", "Exchange", "project(")] == [1, 1, 1]
+
+
 def test_weekly_totals_read_three_columns_once_and_combine_before_the_shuffle(spark, sample_dir):
     plan = plan_of(weekly_sales(read_table(spark, sample_dir, "invoice_lines")))
     before_shuffle = plan.split("Exchange")[1]
@@ -70,10 +81,12 @@ def test_diagnostics_take_one_shuffle_and_no_python(spark, sample_dir, name):
     assert plan.count("Exchange") == plan.count("FileScan") == 1 and "Python" not in plan
 
 
-def test_each_model_stage_runs_once_even_under_a_filter(spark, sample_dir):
-    plan = plan_of(QUERIES["forecast_intervals"](spark, sample_dir).where("lo_95 > 0"))
-    assert [plan.count(f"{stage}(") for stage in ("simplest", "stepwise", "estimate", "project")] == [1] * 4
-    assert plan.count("FileScan") == 1 and "SinglePartition" not in plan
+def test_the_model_stages_run_once_per_candidate_after_one_shuffle_in_several_tasks(spark, sample_dir):
+    forecasts = QUERIES["forecast_intervals"](spark, sample_dir).where("lo_95 > 0")
+    plan = plan_of(forecasts)
+    assert [plan.count(f"{stage}(") for stage in ("simplest", "stepwise", "estimate", "project")] == [1, 1, 2, 1]
+    assert plan.count("FileScan") == plan.count("Exchange") == 1 and "SinglePartition" not in plan
+    assert len(set(forecasts.select(F.spark_partition_id()).collect())) > 1
 
 
 def test_a_line_and_a_week_repeated_a_million_times(spark):
