@@ -15,7 +15,7 @@ from panelcast.llm import quality
 from panelcast.llm.decontamination import benchmark_matches, drop_contaminated
 from panelcast.llm.near_dedup import Similarity, drop_near_duplicates
 from panelcast.llm.packing import pack_documents
-from panelcast.llm.secret_scan import train_secret_scanner
+from panelcast.llm.secret_scan import REDACTED, train_secret_scanner
 from panelcast.llm.starter_findings import starter_findings
 from panelcast.llm.training import score_of
 from panelcast.sources.tables import read_table, write_table
@@ -39,9 +39,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the credentials in every document, and set `n_chars` to the length of what remains."""
+    """Mask the credentials in every document, and correct `n_chars` where that changes the text."""
     scanner = train_secret_scanner(starter_findings(spark))
-    return scanner.redact(docs, path="source").withColumn("n_chars", F.length("text").cast("long"))
+    n_chars = F.when(F.col("text").contains(REDACTED), F.length("text")).otherwise(F.col("n_chars"))
+    return scanner.redact(docs, path="source").withColumn("n_chars", n_chars)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
