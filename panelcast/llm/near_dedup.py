@@ -6,11 +6,12 @@
 3. Members that this has not connected may still be close to one another. They are settled exactly, with no cap, by
    a prefix filter over the shingles in which they differ from their leader.
 
-Two sets reach a similarity t exactly if (1 + t) |A △ B| <= (1 - t) (|A| + |B|). With D(A) = A △ L for a leader L, we
-have A △ B = D(A) △ D(B). So if the excess of A is (1 + t) |D(A)| - (1 - t) |A|, then A and B are linked exactly if
-their excesses add up to at most 2 (1 + t) |D(A) ∩ D(B)|. No set has a lower excess than L itself, so two sets that are
-linked without sharing a difference are both linked to L already. Step 3 can therefore join on shared differences,
-and all that a group has in common, such as boilerplate, produces no candidates.
+Write A ^ B for the symmetric difference. Two sets reach a similarity t exactly if (1 + t) |A ^ B| is at most
+(1 - t) (|A| + |B|). With D(A) = A ^ L for a leader L, A ^ B equals D(A) ^ D(B). So call (1 + t) |D(A)| - (1 - t) |A|
+the excess of A: then A and B are linked exactly if their excesses add up to at most 2 (1 + t) |D(A) & D(B)|. No set
+has a lower excess than L itself, so two sets that are linked without sharing a difference are both linked to L
+already. Step 3 can therefore join on shared differences, and what a whole group has in common, such as boilerplate,
+produces no candidates.
 """
 
 from collections.abc import Iterator

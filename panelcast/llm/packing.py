@@ -113,8 +113,7 @@ def place_pieces(pieces: DataFrame, max_length: int = SEQUENCE_LENGTH) -> DataFr
     Pieces need `doc_id`, `start` and `length`; other columns are carried along. Pieces of equal length are ranked by
     a hash of id and start, so the result does not depend on the input's order or partitioning.
     """
-    names = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
-    pieces = materialize(pieces.select("length", F.struct(*names).alias("piece")))
+    pieces = materialize(pieces.drop("sequence_id", "offset").select("length", F.struct("*").alias("piece")))
     histogram = dict(pieces.groupBy("length").count().collect())
     shards = max(_MIN_SHARDS, sum(histogram.values()) // _PIECES_PER_SHARD)
     pieces = pieces.withColumn("shard", F.pmod(F.xxhash64("piece.doc_id", "piece.start"), F.lit(shards)))

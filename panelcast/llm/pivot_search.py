@@ -2,8 +2,8 @@
 
 Every vector's distances to a set of pivots are computed once. By the triangle inequality, the largest difference
 between a query's and a candidate's pivot distances is a lower bound on their own distance d, and since
-2<q, x> = |q|² + |x|² - d², that is an upper bound on their score. Candidates are scored in the order of their bounds,
-until the next bound is below the k-th best score.
+2<q, x> = |q|² + |x|² - d², that is an upper bound on their score. Candidates are scored in the order of their
+bounds, until the next bound is below the k-th best score.
 
 Queries and candidates are each split into blocks of bounded size. A task searches one block of candidates for one
 block of queries, and only its k best per query are shuffled on.

@@ -55,6 +55,8 @@ def removal_intervals(docs: DataFrame, window: int = WINDOW, bucket_bytes: int =
         raise ValueError("A window needs at least one word")
     docs = docs.select(F.col("doc_id").cast("long"), "text").dropna()
     buckets = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // bucket_bytes + 1
+    # The sort also makes a task that is run again cut the same slices, and so deal its windows as it did before.
+    docs = docs.sortWithinPartitions("doc_id", "text")
     windows = docs.mapInArrow(partial(_deal_windows, window=window, buckets=buckets), from_arrow_schema(_CELLS))
 
     def find_repeats(cells: pa.Table) -> pa.Table:
@@ -70,7 +72,6 @@ def removal_intervals(docs: DataFrame, window: int = WINDOW, bucket_bytes: int =
 def _deal_windows(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """Deal each slice's earliest occurrences by their hash. The others are known repeats, and only pass through."""
     for docs in text_slices(batches, _SLICE_BYTES):
-        docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         versions = docs["text"].dictionary_encode().indices.to_numpy()
         docs = docs.filter(run_starts(docs["doc_id"].to_numpy(), versions))
         words = spaced_words(docs["text"])

@@ -69,7 +69,8 @@ def test_the_sample_corpus_yields_its_tokens_and_nothing_else_without_python(spa
         for row in table_rows(sample_dir, "documents")
         for match in re.finditer(r'(?i)token = "(\w+)"', row["text"])
     ]
-    assert expected and sorted(findings.where("is_secret").select("doc_id", "start", "end").collect()) == sorted(expected)
+    secrets = findings.where("is_secret").select("doc_id", "start", "end")
+    assert expected and sorted(secrets.collect()) == sorted(expected)
     assert not re.search("Python|Arrow|Pandas|UDF|RDD", plan_of(findings))
     assert not re.search("Python|Arrow|Pandas|UDF|RDD|Exchange", plan_of(scanner.redact(docs, "source")))
 
@@ -77,14 +78,16 @@ def test_the_sample_corpus_yields_its_tokens_and_nothing_else_without_python(spa
 def test_reviewed_findings_teach_the_forest_a_rule_of_their_own(spark):
     paths = {"tests/a.py": False, "app/a.py": True}
     rows = [(f"{HEX}{n}", "key=", None, path, label) for n in range(60) for path, label in paths.items()]
-    reviewed = frame(spark, [*rows, (None, "", "", "", True), ("", "", "", "", True), (HEX, "", "", "", None)], FINDINGS)
+    unusable = [(None, "", "", "", True), ("", "", "", "", True), (HEX, "", "", "", None)]
+    reviewed = frame(spark, rows + unusable, FINDINGS)
     docs = frame(spark, [(1, f"key={HEX}7", path) for path in paths], "doc_id long, text string, file string")
     assert dict(train_secret_scanner(reviewed).scan(docs, "file").select("path", "is_secret").collect()) == paths
     assert train_secret_scanner(reviewed.limit(0)).scan(docs, "file").where("is_secret").count() == 2
 
 
 def test_a_tree_as_sql_predicts_like_the_tree(spark):
-    points = spark.range(400).selectExpr("array(sin(id) * 1e-5, cos(id * 3), id % 2) AS features", "id % 3 % 2 AS label")
+    features = "array(sin(id) * 1e-5, cos(id * 3), id % 2) AS features"
+    points = spark.range(400).selectExpr(features, "id % 3 % 2 AS label")
     points = points.withColumn("vector", array_to_vector(F.col("features")))
     tree = DecisionTreeClassifier(featuresCol="vector", maxDepth=6).fit(points)
     expression = secret_scan._tree_sql(map(str.strip, tree.toDebugString.splitlines()[1:]))
