@@ -82,7 +82,14 @@ def forecast_store_panel(
 
 
 def forecast_product_panel(
-    spark: SparkSession, panel: str, output: str, unsound: str, *, multiline: bool = True, cache: bool = False, **options
+    spark: SparkSession,
+    panel: str,
+    output: str,
+    unsound: str,
+    *,
+    multiline: bool = True,
+    cache: bool = False,
+    **options,
 ) -> DataFrame:
     """Forecast the sound series of a product panel, and list the others.
 

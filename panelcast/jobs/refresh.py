@@ -77,7 +77,8 @@ class PanelStore:
         add_to_totals(self.totals, number, added)
         stored_spans = join_keys(self.spans.read(number - 1), added, STORES.keys, "left_semi")
         spans = stored_spans.union(added.select("store_number", "date", "date")).groupBy("store_number")
-        self.spans.write(number, spans.agg(F.min("first_week").alias("first_week"), F.max("last_week").alias("last_week")))
+        ends = F.min("first_week").alias("first_week"), F.max("last_week").alias("last_week")
+        self.spans.write(number, spans.agg(*ends))
 
         if number == 0:
             changes = feature_panel(added, STORES.keys, self.seed).withColumn("old_sales", F.lit(None).cast("double"))

@@ -19,7 +19,7 @@ PASS_CELLS = 2_000_000
 
 
 def gram_matrices(model, period, columns, known, series):
-    """Return Cᵀ·Σ⁻¹·C over the known weeks, and log det Σ, for each model with the columns C of its `series`."""
+    """Return Cᵀ·Σ⁻¹·C and log det Σ over the known weeks, for each model and its `series`' columns C."""
     count = columns.shape[1]
     grams, log_determinants = np.zeros((len(series), count, count)), np.zeros(len(series))
     for rows, process in _processes(model, period, columns.shape[1:]):

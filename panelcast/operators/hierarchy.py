@@ -29,7 +29,8 @@ def node_series(panel: DataFrame, directory: DataFrame) -> DataFrame:
 def base_forecasts(nodes: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Forecast each node by its own model, as `base_forecast`, with its mean squared weekly change as `variance`."""
     squares = arrays.total(arrays.differences("series_y"), "item * item")
-    fitted = arima.fit_models(nodes, NODES).withColumn("variance", F.expr(f"{squares} / greatest(size(series_y) - 1, 1)"))
+    variance = F.expr(f"{squares} / greatest(size(series_y) - 1, 1)")
+    fitted = arima.fit_models(nodes, NODES).withColumn("variance", variance)
     steps = arima.predict(fitted, NODES, horizon)
     return steps.select(*NODES.keys, "date", F.col(FORECAST).alias("base_forecast"), "variance")
 

@@ -55,9 +55,7 @@ def _merged(periods: DataFrame, max_pause_days: int) -> DataFrame:
     in_order = Window.partitionBy("store_number").orderBy("first_date", "last_date")
     reached = F.max("last_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = periods.withColumn("opens", F.datediff("first_date", reached) > max_pause_days)
-    spell = F.struct(
-        F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"), F.sum("n_lines").alias("n_lines")
-    )
+    spell = F.expr("struct(min(first_date) AS first_date, max(last_date) AS last_date, sum(n_lines) AS n_lines)")
     numbered = marked.withColumn("number", F.count_if("opens").over(in_order))
     spells = numbered.groupBy("store_number", "number").agg(spell.alias("spell"))
     return spells.groupBy("store_number").agg(F.sort_array(F.collect_list("spell")).alias("spells"))

@@ -200,7 +200,7 @@ def test_a_refresh_of_recent_weeks_reads_no_old_quarter(spark, tmp_path):
     sales = [(awkward.week(t), store) for t in range(61) for store in (1, None)]
     rows = [(f"{day:%m/%d/%Y}", store, 1.5, datetime(2030, 1, 1)) for day, store in sales[:-2]]
     rows += [(f"{day:%m/%d/%Y}", store, 2.0, datetime(2030, 1, 2)) for day, store in sales[-3:]]
-    lines = spark.createDataFrame(rows, "date string, store_number bigint, sale_dollars double, loaded_at timestamp_ntz")
+    lines = spark.createDataFrame(rows, "date string, store_number long, sale_dollars double, loaded_at timestamp_ntz")
     store = PanelStore(spark, str(tmp_path))
     store.refresh(lines, through=rows[-1][-1] - timedelta(hours=1))
 
