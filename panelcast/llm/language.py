@@ -78,12 +78,12 @@ class LanguageModel:
             best = pa.array(languages).take(joint.argmax(axis=1))
             return pa.StructArray.from_arrays([best, pa.array(posterior)], ["language", "posterior"])
 
-        guessed = docs.withColumn("score", text_function(classify, "language string, posterior double", "text"))
+        guessed = docs.withColumn("lang_pred", text_function(classify, "language string, posterior double", "text"))
         has_letter = F.col("text").rlike(r"\p{L}")
         return guessed.withColumns(
             {
-                "lang_pred": F.when(has_letter, F.col("score.language")).otherwise(language),
-                "score": F.when(has_letter, F.col("score.posterior")).otherwise(score),
+                "lang_pred": F.when(has_letter, F.col("lang_pred.language")).otherwise(language),
+                "score": F.when(has_letter, F.col("lang_pred.posterior")).otherwise(score),
             }
         )
 

@@ -46,10 +46,11 @@ _CANDIDATE = (
 )
 _CONTEXT_CHARS = 48
 # Patterns for the lower-cased words before a candidate, for the words on both sides of it, and for its path.
-_NAMES_CREDENTIAL = r"(token|secret|passw(or)?d|pwd|key|bearer|credentials?|authorization)\W{0,8}(\w+\W{1,4})?$"
-_NAMES_DIGEST = r"(commit|sha\d*|md5|checksum|digest|hash|etag|revision|integrity|uuid|(\b|_)id)\W{0,8}(\w+\W{1,4})?$"
+_WITHIN_TWO_WORDS = r"(\W{1,4}\w+)?\W{0,8}$"
+_NAMES_CREDENTIAL = rf"(token|secret|passw(or)?d|pwd|key|bearer|credentials?|authorization){_WITHIN_TWO_WORDS}"
+_NAMES_DIGEST = rf"(\b|_)(commit|sha\d*|md5|checksum|digest|hash|etag|revision|integrity|uuid|id){_WITHIN_TWO_WORDS}"
 _ASSIGNS = r"""[=:] ?["']?$"""
-_HEDGES = r"\b(example|sample|dummy|fake|placeholder)\b"
+_HEDGES = r"\b(example|sample|dummy|fake|placeholder)\b(?!\.\w)"
 _SAMPLE_PATH = r"(^|[/_.-])(tests?|docs?|examples?|fixtures?|readme|changelog|lock|sum)([/_.-]|$)"
 _SETTINGS_PATH = r"(^|[/_.-])(env|config|settings|credentials|secrets?|ya?ml|ini|properties)([/_.-]|$)"
 

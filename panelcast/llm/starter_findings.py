@@ -13,7 +13,7 @@ from panelcast.llm.secret_scan import DICTIONARY
 # What stands before a credential, a password, a digest, another assigned value, and a word in prose.
 _CREDENTIAL_LEADS = (
     'token = "', "api_key=", '"secret": "', "Authorization: Bearer ", "export ACCESS_TOKEN=", "client_secret: ",
-    "my key is ", "private_key = '", "--token ",
+    "my key is ", "private_key = '", "--token ", "do not commit token: ",
 )
 _PASSWORD_LEADS = ('password = "', "passwd: ", "DB_PASSWORD=", '"pwd": "')
 _DIGEST_LEADS = ("commit ", "sha256: ", 'checksum = "', "md5=", '"etag": "', "request_id=", "at revision ", "hash is ")
@@ -52,6 +52,7 @@ def starter_findings(spark: SparkSession, per_kind: int = 600) -> DataFrame:
         _kind(True, F.reverse(hexadecimal), _CREDENTIAL_LEADS, paths=_ANY_PATHS + _SAMPLE_PATHS),
         _kind(True, prefixed, _CREDENTIAL_LEADS + anywhere),
         _kind(True, _any_case(alphanumeric), anywhere),
+        _kind(True, alphanumeric, _CREDENTIAL_LEADS, _HEDGING_TAILS),
         _kind(True, password, _PASSWORD_LEADS),
         *(_kind(False, value, _DIGEST_LEADS + anywhere) for value in (hexadecimal, identifier, digits, date)),
         *(_kind(False, value, _CREDENTIAL_LEADS + anywhere) for value in (camel_case, joined, long_word)),
