@@ -18,7 +18,7 @@ from panelcast.operators.series import require_horizon
 from panelcast.operators.subsets import first_series
 from panelcast.sources.csv import read_input, write_csv
 from panelcast.sources.tables import SCHEMAS, register_view, write_table
-from panelcast.sources.workspace import TABLE_PREFIX, materialize, require_apart
+from panelcast.sources.workspace import TABLE_PREFIX, cached, materialize, require_apart
 
 log = logging.getLogger(__name__)
 
@@ -56,9 +56,8 @@ def forecast_panel(
     summaries = dict(summaries or {})
     fitted = arima.fit_models(weeks, layout).withColumns(summaries)
     steps = arima.predict(fitted, layout, horizon, start=start, seed=seed)
-    forecasts = materialize(steps.select(*layout.keys, layout.date, FORECAST, *summaries))
-    write_forecasts(forecasts, layout, output)
-    return forecasts
+    with cached(steps.select(*layout.keys, layout.date, FORECAST, *summaries)) as forecasts:
+        return write_forecasts(forecasts, layout, output)
 
 
 def forecast_store_panel(

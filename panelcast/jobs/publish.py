@@ -18,12 +18,16 @@ log = logging.getLogger(__name__)
 CURRENT_SCHEMA = "store_number bigint, date date, fc_base_units double, origin_date date, n_runs int"
 
 
-def write_forecasts(forecasts: DataFrame, layout: Layout, output: str) -> None:
-    """Write CSV files with a `row_index` in key and date order, the keys, `Date` and `FC_Base_Units`."""
-    rows = forecasts.select(*layout.keys, F.col(layout.date).alias("Date"), F.col(FORECAST).alias("FC_Base_Units"))
-    numbered, count = with_row_index(rows, "row_index", *map(F.asc_nulls_last, layout.keys), "Date")
-    write_csv(numbered, output)
+def write_forecasts(forecasts: DataFrame, layout: Layout, output: str) -> DataFrame:
+    """Write CSV files with a `row_index` in key and date order, the keys, `Date` and `FC_Base_Units`.
+
+    Returns the forecasts, with any further columns, from the checkpoint that numbering them has left.
+    """
+    numbered, count = with_row_index(forecasts, "row_index", *map(F.asc_nulls_last, layout.keys), layout.date)
+    values = F.col(layout.date).alias("Date"), F.col(FORECAST).alias("FC_Base_Units")
+    write_csv(numbered.select("row_index", *layout.keys, *values), output)
     log.info("Wrote %d forecasts to %s", count, output)
+    return numbered.drop("row_index")
 
 
 def read_forecasts(spark: SparkSession, path: str, keys: str = "store_number bigint") -> DataFrame:

@@ -16,7 +16,7 @@ def with_row_index(rows: DataFrame, name: str, *order: Column | str) -> tuple[Da
     """Put a gapless number from 1 in front of the rows, in the given order. Also returns their count.
 
     The rows are sorted into ranges and each range is shifted by the sizes of those before it, so only
-    one number per partition is collected. Sorting samples its input first: materialize costly rows.
+    one number per partition is collected. Sorting samples its input first: cache costly rows.
     """
     ordered = materialize(rows.orderBy(*order).withColumn("_serial", F.monotonically_increasing_id()))
     partition = F.shiftright("_serial", _POSITION_BITS).cast("int")

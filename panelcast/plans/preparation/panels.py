@@ -45,10 +45,10 @@ def refresh_panel_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_cached_panel(spark: SparkSession, data_dir: str, table: str = "sales_data") -> DataFrame:
     """Hold last week's panel in memory under a name and sum it up, then replace it by this week's and ask again."""
     panel, answers = read_table(spark, data_dir, "store_weeks"), []
-    for load_no, load in enumerate((panel.where(F.col("date") < latest_date(panel, "date")), panel), 1):
-        register_view(load, table, cache=True)
+    date, latest = F.col("date"), latest_date(panel, "date")
+    for load_no, loaded in enumerate((date < latest, date <= latest), 1):
+        register_view(panel.where(loaded), table, cache=True)
         answers.append(yearly_sales(spark, table).select(F.lit(load_no).alias("load_no"), "*"))
-    spark.catalog.uncacheTable(table)
     return answers[0].union(answers[1])
 
 

@@ -16,9 +16,9 @@ FAN_IN = 8
 class ChangeLog:
     """One row per key, below `path`, with one writer at a time. Reading takes each key from its latest batch.
 
-    Batch n only ever adds the folder `batch=n`, so the table can be read at any moment. Every eighth batch holds the
-    seven before it as well, every 64th the 63 before it, and so on. A row is thus rewritten, and a read opens folders,
-    a logarithmic number of times. The folders that are then `superseded` can be left to an expiry job.
+    Each attempt at batch n adds a folder below `batch=n` and touches nothing else, so the table can be read at any
+    moment. Every eighth batch holds the seven before it as well, every 64th the 63 before it, and so on. A row is thus
+    rewritten, and a read opens folders, a logarithmic number of times. What is then `superseded` can be expired.
 
     Files are sorted by the keys, so filters on the first key skip most of them.
     """
@@ -28,7 +28,7 @@ class ChangeLog:
 
     def holds(self, number: int) -> bool:
         """Tell whether a batch has been written in full."""
-        return self._batch(number).is_marked("WRITTEN")
+        return bool(self._whole_attempts(number))
 
     def last_batch(self) -> int:
         """Return the number of the latest whole batch, −1 if there is none."""
@@ -42,14 +42,15 @@ class ChangeLog:
         return self._latest(rows) if len(batches) > 1 else rows.drop("batch")
 
     def write(self, number: int, changes: DataFrame) -> None:
-        """Store a batch of changed rows, one per key, in place of an earlier attempt at it. Numbers count from 0."""
+        """Store a batch of changed rows, one per key. Numbers count from 0, and the latest whole attempt counts."""
         if number and not self.holds(number - 1):
             raise ValueError(f"Batch {number} cannot follow batch {self.last_batch()} in {self.folder.path}")
         changes = changes.to(StructType.fromDDL(self.schema))
         if absorbed := [earlier for earlier in _covering(number - 1) if earlier > number - _span(number)]:
             changes = self._latest(self._rows_of(absorbed).union(changes.withColumn("batch", F.lit(number))))
-        changes.sortWithinPartitions(*self.keys).write.mode("overwrite").parquet(self._batch(number).path)
-        self._batch(number).mark("WRITTEN")
+        attempt = self._batch(number) / f"attempt={len(self._batch(number).subfolders()):06d}"
+        changes.sortWithinPartitions(*self.keys).write.parquet(attempt.path)
+        attempt.mark("WRITTEN")
 
     def superseded(self) -> list[str]:
         """Return the folders that neither reading nor repeating the latest batch needs."""
@@ -60,6 +61,9 @@ class ChangeLog:
     def _batch(self, number: int) -> Folder:
         return self.folder / f"batch={number}"
 
+    def _whole_attempts(self, number: int) -> list[Folder]:
+        return [attempt for attempt in self._batch(number).subfolders() if attempt.is_marked("WRITTEN")]
+
     def _numbers(self) -> list[int]:
         return [int(folder.name.removeprefix("batch=")) for folder in self.folder.subfolders()]
 
@@ -68,7 +72,7 @@ class ChangeLog:
         if not batches:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*(self._batch(number).path for number in batches))
+        return reader.parquet(*(self._whole_attempts(number)[-1].path for number in batches)).drop("attempt")
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*rows.drop("batch", *self.keys).columns)

@@ -126,13 +126,12 @@ def write_csv(rows: DataFrame, path: str) -> int:
     """
     has_text = any(isinstance(field.dataType, StringType) for field in rows.schema)
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.mode("overwrite").csv(
-        str(path),
+    rows.observe(written, F.count("*").alias("rows")).write.mode("overwrite").options(
         header=True,
         escape='"',
         nullValue="" if has_text else "NA",
         timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
-    )
+    ).csv(str(path))
     return written.get["rows"]

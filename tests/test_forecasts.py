@@ -199,6 +199,21 @@ def test_stored_models_are_kept_to_and_every_fallback_is_marked(spark):
     assert outcomes == {(1, "last_value", 119**2, None), (2, "constant", 0, None), (None, "no_model", None, None)}
 
 
+def test_histories_of_every_length_get_finite_forecasts(spark, sample_dir):
+    histories = grouped(table_rows(sample_dir, "store_histories"), "store_number")
+    results = grouped(rows_of(arima.forecast(read_table(spark, sample_dir, "store_histories"), STORES)), "store_number")
+    assert results.keys() == histories.keys()
+    for store, rows in results.items():
+        assert dates_of(rows) == weeks_after(histories[store][-1]["date"])
+        assert np.isfinite(column(rows, "fc_base_units")).all()
+
+
+def test_aicc_decides_on_the_mean_of_a_short_series_wherever_it_is_defined(spark):
+    rows = panel_rows(1, [3, -2, 1, -3, 2, -1]) + panel_rows(2, [103, 98, 101, 97, 102, 99]) + panel_rows(3, [3, -2, 5])
+    fitted = arima.fit_models(spark.createDataFrame(rows, SCHEMAS["store_weeks"]), STORES.with_regressors())
+    assert dict(fitted.select("store_number", "constant").collect()) == {1: None, 2: approx(100, abs=1), 3: approx(2)}
+
+
 def test_a_missing_future_regressor_stops_the_forecast_by_name(spark):
     panel = spark.createDataFrame(panel_rows(77, 100 + arma(30)), SCHEMAS["store_weeks"])
     future = spark.range(1, 11).selectExpr("77L AS store_number", "int(id) AS step", "0.5d AS random_number")

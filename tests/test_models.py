@@ -203,6 +203,11 @@ def test_pinned_seasonal_fit_recovers_its_coefficients(spark):
     assert model["beta"] == approx([30], abs=1)
 
 
+def test_a_pinned_seasonal_autoregression_has_the_same_bound_as_other_coefficients(spark):
+    y = 500 + np.tile(100 * arma(52, seed=7), 5) + arma(260, seed=8)
+    assert fit(spark, {"a": y}, orders=Orders(sp=1, constant=True))["a"]["sar"] == approx([0.99])
+
+
 def test_negative_orders_are_refused():
     with pytest.raises(ValueError, match="negative"):
         Orders(q=-1)

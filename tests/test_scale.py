@@ -49,7 +49,8 @@ def test_empty_tables_give_an_empty_result_from_plans_without_all_pairs(spark, e
 
 def test_the_store_forecast_job_fits_and_projects_after_a_single_shuffle(spark, empty_dir, stored_plans):
     QUERIES["forecast_stores"](spark, empty_dir)
-    assert [stored_plans[0].count(node) for node in ("FileScan", "Exchange", "project(")] == [1, 1, 1]
+    before_numbering = stored_plans[0].partition("InMemoryRelation")[2]
+    assert [before_numbering.count(node) for node in ("FileScan", "Exchange", "project(")] == [1, 1, 1]
 
 
 def test_weekly_totals_read_three_columns_once_and_combine_before_the_shuffle(spark, sample_dir):

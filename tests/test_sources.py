@@ -98,12 +98,14 @@ def test_a_change_log_only_adds_files_and_merges_its_batches(spark, tmp_path, mo
         log.write(number, spark.createDataFrame(list(changes.items()), log.schema))
         expected |= changes
         assert before.items() <= files_below(tmp_path).items() and dict(log.read().collect()) == expected
-    (tmp_path / "batch=6").mkdir()
+    (tmp_path / "batch=6" / "attempt=000000").mkdir(parents=True)
     assert log.read().count() == len(expected) and dict(log.read(4, F.col("store") == 2).collect()) == {2: 2}
-    assert {path.split("/")[-2] for path in log.read().inputFiles()} == {"batch=3", "batch=5"}
+    assert {path.split("/")[-3] for path in log.read().inputFiles()} == {"batch=3", "batch=5"}
     assert log.superseded() == [f"{tmp_path}/batch={number}" for number in (0, 1, 2)]
     with pytest.raises(ValueError, match="cannot follow batch 5"):
         log.write(7, log.read())
+    log.write(6, spark.createDataFrame([(1, 99)], log.schema))
+    assert dict(log.read().collect()) == expected | {1: 99}
 
 
 @pytest.fixture
