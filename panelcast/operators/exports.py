@@ -17,8 +17,9 @@ _BIGINT, _DOUBLE, _DATE, _STRING = range(4)
 
 def _headers(lines: DataFrame) -> DataFrame:
     """Return each file's `header_no` and `header` fields, which are null if their quoting is broken."""
-    firsts = lines.groupBy("file_name").agg(F.min(F.struct("line_no", "line")).alias("first"))
-    firsts = firsts.select("file_name", "first.*")
+    firsts = lines.groupBy("file_name").agg(F.min(F.struct("line_no", "line", "file_name")).alias("first"))
+    # The name is taken from the record, not the key: a join that reuses this partitioning could not split a file.
+    firsts = firsts.select("first.*")
     parsed = with_column_once(firsts, "header", F.transform(split_fields(F.col("line")), unquote))
     return parsed.select("file_name", F.col("line_no").alias("header_no"), "header")
 

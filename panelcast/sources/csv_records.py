@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.csv_text import is_well_formed
+from panelcast.sources.text_lines import with_fixed_splits
 
 _STRAY_QUOTE = "has a quote that is never closed or stands inside an unquoted field; read it as single lines"
 
@@ -56,8 +57,7 @@ def _lines_by_split(spark: SparkSession, path: str) -> DataFrame:
         (quotes % 2 == 1).alias("toggles"),
         line.alias("line"),
     )
-    # Each query would divide the files anew, by the cores it has just then. Sharing one scan pins the splits.
-    return DataFrame(spark._jsparkSession.createDataFrame(lines._jdf.rdd(), lines._jdf.schema()), spark)
+    return with_fixed_splits(lines)
 
 
 def _continued_records(splits: list) -> dict[int, int]:

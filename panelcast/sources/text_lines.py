@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.sources.workspace import materialize
+
+def with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """Make all later queries over a file scan see the same splits.
+
+    Otherwise each would divide the files anew, by the number of cores that the cluster has just then.
+    """
+    spark = scan.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -13,7 +20,7 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     line counts of the splits before it.
     """
     pieces = spark.read.option("pathGlobFilter", "*.[cC][sS][vV]*").text(str(folder))
-    lines = materialize(
+    lines = with_fixed_splits(
         pieces.select(
             F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),
