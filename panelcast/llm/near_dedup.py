@@ -173,11 +173,14 @@ def _remaining_links(compared: DataFrame, stars: DataFrame, similarity: Similari
     def other(rows: DataFrame, key: str) -> DataFrame:
         return rows.toDF(*(name if name == key else f"other_{name}" for name in rows.columns))
 
-    # A shingle's largest component does not probe, so its members never meet one another.
-    met = prefixes.where("probes").join(other(prefixes, "shingle"), "shingle")
-    could_link = similarity.links(F.col("excess"), F.col("other_excess"), F.least("remaining", "other_remaining"))
-    met_once = ~F.col("other_probes") | (F.col("component") < F.col("other_component"))
-    candidates = met.where(met_once & could_link).select("circle", "member", "other_member").distinct()
+    # Grades are matched before members, so that members who are too far apart never meet, even inside the join.
+    # Nor do those of a shingle's largest component meet one another, since they do not probe.
+    grades, own, others = prefixes.select("shingle", "grade").distinct(), F.col("grade"), F.col("other_grade")
+    could_link = similarity.links(own.excess, others.excess, F.least(own.remaining, others.remaining))
+    matched = grades.where(own.probes).join(other(grades, "shingle"), "shingle").where(could_link)
+    met = prefixes.join(matched, ["shingle", "grade"]).join(other(prefixes, "shingle"), ["shingle", "other_grade"])
+    met_once = ~others.probes | (F.col("component") < F.col("other_component"))
+    candidates = met.where(met_once).select("circle", "member", "other_member").distinct()
 
     both = candidates.join(members, ["circle", "member"]).join(other(members, "circle"), ["circle", "other_member"])
     shared = F.size(F.array_intersect("differences", "other_differences"))
@@ -204,4 +207,5 @@ def _prefixes(members: DataFrame, similarity: Similarity) -> DataFrame:
     remaining = F.dense_rank().over(Window.partitionBy("circle", "member").orderBy(F.desc("frequency"), "shingle"))
     ranked = contested.withColumns({"remaining": remaining, "probes": F.col("component") != F.col("largest")})
     hopeful = ranked.where(similarity.links(F.col("excess"), F.col("least_excess"), F.col("remaining")))
-    return hopeful.select("shingle", "circle", "member", "component", "excess", "remaining", "probes")
+    grade = F.struct("excess", "remaining", "probes").alias("grade")
+    return hopeful.select("shingle", "circle", "member", "component", grade)
