@@ -38,6 +38,8 @@ _CLASS_OF_BYTE = bytes(
 _LONGEST_WORD, _WORD_BUCKETS, _PHRASE_WORDS = 16, 32, 4
 # Keeps standardising from blowing up features that hardly vary in the sample.
 _LEAST_SPREAD = 0.1
+# Noise added to the standardised features in training, so that a small sample's accidents are not learnt.
+_JITTER = 0.5
 
 
 def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -156,7 +158,9 @@ def fit_quality(texts: pa.Array, labels: np.ndarray, steps: int = 800, seed: int
     network = GatedAttentionNetwork.new(generator, passages.shape[1])
     optimiser = Adam(network.weights, rate=0.01, steps=steps, decay=0.3)
     for bags in balanced_batches(labels, 64, steps, generator):
-        logits, trace = network.forward(passages[ranges(firsts[bags], sizes[bags])], bounds_of(sizes[bags]))
+        batch = passages[ranges(firsts[bags], sizes[bags])]
+        batch += _JITTER * generator.standard_normal(batch.shape, np.float32)
+        logits, trace = network.forward(batch, bounds_of(sizes[bags]))
         optimiser.step(network.gradients(trace, (sigmoid(logits) - labels[bags].astype(np.float32)) / len(bags)))
     return QualityModel(network, centre, spread)
 
