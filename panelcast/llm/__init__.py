@@ -1,5 +1,10 @@
 """Preparing text corpora for language-model training: filtering, deduplication, scrubbing, search and packing.
 
-Operators take documents as a DataFrame with an integer `doc_id` and a `text`, and look at no other column unless
-they say so. Nothing else in panelcast depends on this subpackage.
+Operators take documents as a DataFrame with an integer `doc_id` and a `text`. These rules hold for all of them:
+
+- Columns that an operator does not name are never read, so their names cannot clash with anything.
+- An empty table gives an empty result, with the usual columns.
+- A text is always processed whole. A task works on a few megabytes at a time, or on one text if that is longer.
+
+What nulls, ties and repeated rows give is said with each operator. Nothing else in panelcast imports this subpackage.
 """

@@ -36,7 +36,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List everything in the documents that looks like a credential, with the forest's verdict."""
+    """List everything in the documents that looks like a credential, and whether the forest takes it for one."""
     scanner = train_secret_scanner(starter_findings(spark))
     return scanner.scan(read_table(spark, data_dir, "documents"), path="source")
 

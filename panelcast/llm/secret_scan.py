@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.frames import with_column_once
-from panelcast.llm.expressions import let
 from panelcast.sources.workspace import materialize
 
 THRESHOLD = 0.5
@@ -81,7 +80,7 @@ class SecretScanner:
     """A trained forest: one SQL expression per tree, which votes 0 or 1 on an array named `features`.
 
     Documents need a `text`, and may name a column that holds their `path`. Each row is scanned whole and on its own.
-    A null text has no candidates, and a null path is empty.
+    A null or empty text has no candidates, a null path is empty, and no other column is read, whatever its name.
     """
 
     trees: tuple[str, ...]

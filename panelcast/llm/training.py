@@ -67,7 +67,10 @@ class ConstantScorer:
 
 
 def score_of(model: TextScorer, text: Column | str = "text") -> Column:
-    """Return a model's score of each row's whole text, null being empty. The model travels with the tasks."""
+    """Return a model's score of each row's whole text. The model travels with the tasks.
+
+    A null text is scored as the empty one. No other column is read, so equal texts get equal scores.
+    """
     return text_function(lambda texts: pa.array(model.scores(texts), pa.float64()), "double", text)
 
 
