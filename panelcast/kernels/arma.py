@@ -134,42 +134,43 @@ def fit_conditional(space, errors, length, least_rss, orders, start, tolerance):
 def fit_exact(space, regression, orders, start, tolerance):
     """Maximise the exact likelihood, with the regression and the shock variance profiled out.
 
-    Returns the partials, the generalised fit with its whole deviance, and whether the descent converged.
+    Returns the partials, the generalised fit with its whole deviance, and whether the descent converged rather than
+    stopping at its limit of steps or near `MAX_CONDITION`.
     """
     width = regression.columns.shape[-1]
     grid = fft_size(fft_size(width) + space.memory(seasonal=orders[:, 2].any()))
     response = space.response(grid)
     lowest, best_rss = np.full(len(start), np.inf), np.full(len(start), np.nan)
-    best_weights = np.zeros(regression.columns.shape[:2])
+    best_weights, best_sharpness = np.zeros(regression.columns.shape[:2]), np.zeros(len(start))
 
     def spectrum(partials):
         ar, ma, backward = response(partials)
         density = (ma * ma.conj()).real / (ar * ar.conj()).real
-        too_sharp = density.mean(axis=1) * (1.0 / density).mean(axis=1) > MAX_CONDITION
-        density[too_sharp] = 1.0
-        return density, too_sharp, backward
+        sharpness = density.mean(axis=1) * (1.0 / density).mean(axis=1) / MAX_CONDITION
+        density[sharpness > 1] = 1.0
+        return density, sharpness, backward
 
     start, doubtful = start.copy(), np.arange(len(start))
-    while len(doubtful := doubtful[spectrum(start[doubtful])[1]]):
+    while len(doubtful := doubtful[spectrum(start[doubtful])[1] > 1]):
         start[doubtful] *= 0.95
     if regression.has_gaps:
         return _fit_by_filter(space, regression, orders, start, tolerance)
 
     def objective(partials, rows):
-        density, too_sharp, backward = spectrum(partials)
+        density, sharpness, backward = spectrum(partials)
         covariance = Covariance(irfft(density), regression.length[rows])
         solved = covariance.solve(regression.columns[rows])
         gram = solved @ regression.columns[rows].mT
         weights, rss, deviance = regression.generalized_fit(gram, rows)
-        deviance = np.where(too_sharp, np.inf, deviance + covariance.log_determinant)
+        deviance = np.where(sharpness > 1, np.inf, deviance + covariance.log_determinant)
         better = deviance < lowest[rows]
-        for best, current in ((lowest, deviance), (best_rss, rss), (best_weights, weights)):
+        for best, current in zip((lowest, best_rss, best_weights, best_sharpness), (deviance, rss, weights, sharpness)):
             best[rows[better]] = current[better]
         by_lag = _slope_by_lag(covariance, np.vecmat(weights, solved), rss / regression.n_obs[rows])
         return deviance, backward(2.0 * hfft(by_lag, grid)[:, : grid // 2 + 1] * density)
 
     partials, deviance, converged = space.descend(objective, start, orders, regression.n_obs, tolerance)
-    return partials, Fit(best_weights, best_rss, deviance), converged
+    return partials, Fit(best_weights, best_rss, deviance), converged & (best_sharpness < 0.5)
 
 
 def _slope_by_lag(covariance, solved_errors, sigma2):

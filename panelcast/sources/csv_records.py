@@ -24,9 +24,11 @@ _STRAY_QUOTE = "has a quote that is never closed or stands inside an unquoted fi
 def multiline_records(spark: SparkSession, path: str) -> DataFrame | None:
     """Return each `record` with `is_header`, true for a file's first; or None if every record is a single line."""
     lines = _lines_by_split(spark, path)
+    quoted_return = F.col("line").contains('"') & F.rtrim("line", F.lit("\r")).contains("\r")
+    counts = F.count_if("toggles").alias("toggles"), F.count_if(quoted_return).alias("returns")
     # One row per split, of which Spark holds a list here in any case.
-    splits = sorted(lines.groupBy("file", "start", "split").agg(F.count_if("toggles").alias("toggles")).collect())
-    if not any(split.toggles for split in splits):
+    splits = sorted(lines.groupBy("file", "start", "split").agg(*counts).collect())
+    if not any(split.toggles or split.returns for split in splits):
         return None
     continued = _continued_records(splits)
     lines = lines.drop("file")

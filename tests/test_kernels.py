@@ -106,7 +106,8 @@ def test_a_noiseless_curve_ends_at_a_model_whose_likelihood_can_be_computed():
     y = np.arange(120.0) ** 3
     start = np.zeros((1, 4, 5))
     start[0, 0, :3], start[0, 1, :3] = [-1, 1, -1], [1, 1, 1]
-    partials, fit, _ = fit_exact(SPACE, regression_on_constant(y), np.array([[3, 3, 0, 0]]), start, 0.01)
+    partials, fit, converged = fit_exact(SPACE, regression_on_constant(y), np.array([[3, 3, 0, 0]]), start, 0.01)
     ar, ma, _, _ = SPACE.coefficients(partials)[0][0]
     matrix = dense.covariance({"ar": -ar, "ma": ma}, 120)
     assert fit.deviance[0] == approx(-2 * dense.best_loglik(np.ones((120, 1)), y, matrix), abs=0.01)
+    assert not converged[0]

@@ -49,6 +49,11 @@ def test_one_file_is_read_by_many_tasks_wherever_its_quoted_line_breaks_fall(
     assert sorted(row[:2] for row in found) == rows and len({row[2] for row in found}) > 8
 
 
+def test_a_quoted_carriage_return_alone_does_not_end_a_record(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'id,remark\r\n1,"a\rb"\r\n')
+    assert read_csv(spark, str(tmp_path), "id int, remark string").collect() == [(1, "a\rb")]
+
+
 @pytest.mark.parametrize("rest", ["", '2,3" disk\n'])
 def test_a_stray_quote_is_refused_unless_records_are_single_lines(spark, tmp_path, rest):
     (tmp_path / "a.csv").write_text(f'id,item\n1,5" disk\n{rest}')
