@@ -30,6 +30,8 @@ class Encoder:
     """Gives exactly the ids of `Tokenizer.encode(text, add_special_tokens=False)`, without truncation or padding."""
 
     def __init__(self, definition: str):
+        # A task has one core, and handing each call to the library's thread pool only costs time.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
