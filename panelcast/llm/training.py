@@ -1,12 +1,14 @@
 """What the trained classifiers share: a bounded sample of labelled texts, the optimiser, and scoring a corpus."""
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.batches import text_function, valid_text
@@ -39,11 +41,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: Sampl
     drawn = docs.join(F.broadcast(negatives.union(positives)), "doc_id").where(size.between(1, bound.text_bytes))
     drawn = materialize(drawn.groupBy("doc_id", "label").agg(F.min("text").alias("text")))
 
-    sizes = drawn.select("doc_id", "label", size.alias("size"))
-    filled = sizes.withColumn("filled", F.sum("size").over(Window.partitionBy("label").orderBy(draw)))
-    within = F.broadcast(filled.where(F.col("filled") <= bound.text_bytes).select("doc_id"))
-    sample = drawn.join(within, "doc_id").select(draw.alias("draw"), "label", valid_text("text").alias("text"))
-    sample = sample.toArrow().sort_by("draw")
+    sizes = sorted(drawn.select(draw.alias("draw"), "label", size.alias("size")).collect())
+    for each in (0, 1):
+        own = [row for row in sizes if row.label == each]
+        fitting = bisect_right(list(accumulate(row.size for row in own)), bound.text_bytes)
+        if fitting < len(own):
+            drawn = drawn.where((F.col("label") != each) | (draw < own[fitting].draw))
+    sample = drawn.select(draw.alias("draw"), "label", valid_text("text").alias("text")).toArrow().sort_by("draw")
     return sample["text"].combine_chunks(), sample["label"].to_numpy()
 
 
