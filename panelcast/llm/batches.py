@@ -3,16 +3,21 @@
 Lists of unequal length are held as flat values plus `bounds`: list i is `values[bounds[i]:bounds[i + 1]]`.
 """
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Text per slice. The arrays made from a slice take some ten to forty times as much memory.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
+# Spark's default lets a batch of texts grow to 64 MB, of which the executor and its worker hold several copies.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 480 << 10
 # What a row costs besides its text, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 64
 
@@ -32,22 +37,57 @@ def text_spans(texts: pa.Array, budget: int = SLICE_BYTES) -> Iterator[slice]:
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], budget: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices whose `text` column has about `budget` bytes."""
+    """Cut or gather batches into slices whose `text` column has about `budget` bytes."""
+    waiting, size = [], 0
     for batch in batches:
         for span in text_spans(batch["text"], budget):
-            yield batch[span]
+            if waiting and size + batch[span].nbytes > budget:
+                yield pa.concat_batches(waiting)
+                waiting, size = [], 0
+            waiting.append(batch[span])
+            size += waiting[-1].nbytes
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def map_texts(docs: DataFrame, function: Callable, returns: StructType | str) -> DataFrame:
+    """Do what `mapInArrow` does, in batches of `BATCH_BYTES` unless the session has chosen another size."""
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for result in function(batches):
+            rows = max(len(result) * BATCH_BYTES // (result.nbytes + 1), 1)
+            yield from (result[first : first + rows] for first in range(0, len(result), rows))
+        release_memory()
+
+    _limit_batches(docs.sparkSession)
+    return docs.mapInArrow(mapped, returns)
 
 
 def text_function(function: Callable[[pa.Array], pa.Array], returns: str, text: Column | str) -> Column:
     """Return the column that `function` computes from slices of texts, which it gets as valid UTF-8, null as empty."""
 
-    def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[span]) for span in text_spans(texts)])
+    def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.concat_arrays([function(texts[span]) for span in text_spans(texts)])
+        release_memory()
 
+    _limit_batches(SparkSession.active())
     # The function is deterministic; saying otherwise keeps the optimiser from copying the call into filters.
     return F.arrow_udf(in_slices, returns).asNondeterministic()(valid_text(text))
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and would otherwise keep their peak."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def valid_text(text: Column | str) -> Column:
     """Return a text with null as empty and broken UTF-8 replaced, so that Python can decode it."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))

@@ -21,7 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from panelcast.llm.batches import bounds_of, owners, ranges, run_starts, spans_within, text_slices, valid_text
+from panelcast.llm.batches import (
+    bounds_of,
+    map_texts,
+    owners,
+    ranges,
+    run_starts,
+    spans_within,
+    text_slices,
+    valid_text,
+)
 from panelcast.llm.joins import broadcast_if_few
 from panelcast.llm.words import RunningHash, plain_words
 from panelcast.sources.workspace import materialize
@@ -58,7 +67,7 @@ def benchmark_matches(
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct()
         shared = docs.sparkSession.sparkContext.broadcast(own.toArrow())
         search = partial(_search, items=shared, coverage=coverage, min_tile=min_tile)
-        matches = materialize(docs.mapInArrow(search, from_arrow_schema(_MATCHES)))
+        matches = materialize(map_texts(docs, search, from_arrow_schema(_MATCHES)))
         shared.unpersist()
         return matches
 

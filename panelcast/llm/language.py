@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.batches import bounds_of, flat_bytes, text_function, text_slices, valid_text
+from panelcast.llm.batches import bounds_of, flat_bytes, map_texts, text_function, text_slices, valid_text
 
 UNDETERMINED = "und"
 # Languages times features. It bounds the broadcast matrix to 64 MB, whatever the corpus.
@@ -112,7 +112,7 @@ def train_language_model(
         (F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1).alias("language"),
         valid_text("text").alias("text"),
     )
-    cells = numbered.mapInArrow(partial(_count_ngrams, ngrams=ngrams), "cell int, count long")
+    cells = map_texts(numbered, partial(_count_ngrams, ngrams=ngrams), "cell int, count long")
     summed = cells.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     counts = np.full((len(languages), ngrams.size), smoothing, float)
     counts.ravel()[summed["cell"].to_numpy()] += summed["count"].to_numpy()

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.llm.batches import list_array, text_slices
+from panelcast.llm.batches import list_array, map_texts, text_slices
 from panelcast.llm.components import connected_components, with_component
 from panelcast.llm.joins import broadcast_if_few, with_group_values
 from panelcast.llm.minhash import CirculantMinHash, band_keys, bands_for, shingle_sets
@@ -61,7 +61,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sketch = partial(_sketch, similarity=similarity, seed=seed)
-    sketches = materialize(docs.mapInArrow(sketch, "doc_id long, size long, fingerprint binary, buckets array<long>"))
+    sketches = materialize(map_texts(docs, sketch, "doc_id long, size long, fingerprint binary, buckets array<long>"))
 
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
     originals = with_group_values(
@@ -149,7 +149,7 @@ def _compare(pairs: DataFrame, docs: DataFrame, similarity: Similarity) -> DataF
     involved = pairs.select(F.explode(F.array("leader.doc_id", "member.doc_id")).alias("doc_id"))
     texts = docs.join(broadcast_if_few(involved), "doc_id", "left_semi")
     shingle = partial(_sets, shingle_words=similarity.shingle_words)
-    sets = texts.mapInArrow(shingle, "doc_id long, fingerprint binary, set array<long>")
+    sets = map_texts(texts, shingle, "doc_id long, fingerprint binary, set array<long>")
     sets = materialize(sets.select(_identity(), "set"))
     both = pairs.join(sets.toDF("member", "own"), "member").join(sets.toDF("leader", "led"), "leader")
     measured = both.select(

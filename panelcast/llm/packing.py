@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.llm.batches import binary_array, bounds_of, owners, ranges, text_slices, valid_text
+from panelcast.llm.batches import binary_array, bounds_of, map_texts, owners, ranges, text_slices, valid_text
 from panelcast.llm.tokens import Encoder, read_tokenizer
 from panelcast.sources.workspace import materialize
 
@@ -24,7 +24,7 @@ SEQUENCE_LENGTH = 1024
 END_ID = 0
 ID_TYPE = np.dtype("<u4")
 
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 5 << 19
 # Pieces are ranked within shards, so that the most frequent length is spread over many tasks.
 _MIN_SHARDS, _PIECES_PER_SHARD = 64, 100_000
 _SLOTS = pa.schema(dict.fromkeys(("length", "first_rank", "end_rank", "first_sequence", "offset"), pa.int64()))
@@ -50,15 +50,13 @@ def cut_pieces(
     """
     if max_length < 1:
         raise ValueError("A sequence must hold at least one token")
-    cut = partial(_cut, definition=read_tokenizer(tokenizer_path), max_length=max_length, end_id=end_id)
+    cut = partial(_cut, encoder=Encoder(read_tokenizer(tokenizer_path)), max_length=max_length, end_id=end_id)
     texts = docs.select(F.col("doc_id").cast("long"), valid_text("text").alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    return map_texts(texts, cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
-def _cut(batches: Iterator[pa.RecordBatch], definition: str, max_length: int, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder = None
+def _cut(batches: Iterator[pa.RecordBatch], encoder: Encoder, max_length: int, end_id: int) -> Iterator[pa.RecordBatch]:
     for docs in text_slices(batches, _SLICE_BYTES):
-        encoder = encoder or Encoder(definition)
         ids, bounds = encoder.encode(docs["text"])
         ids, doc_tokens = np.insert(ids, bounds[1:], end_id).astype(ID_TYPE, copy=False), np.diff(bounds) + 1
         n_pieces = -(-doc_tokens // max_length)
@@ -73,6 +71,7 @@ def _cut(batches: Iterator[pa.RecordBatch], definition: str, max_length: int, en
                 "ids": binary_array(ids, bounds_of(lengths)),
             }
         )
+    encoder.close()
 
 
 def shortest_pack_first(histogram: Mapping[int, int], max_length: int) -> Counter[Pattern]:

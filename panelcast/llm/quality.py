@@ -21,9 +21,9 @@ from panelcast.llm.training import (
     TextScorer,
     Weights,
     balanced_batches,
-    labelled_sample,
     random_weights,
     sigmoid,
+    trained,
 )
 from panelcast.llm.words import RunningHash, scrambled, spaced_words
 
@@ -169,4 +169,4 @@ def train_quality_model(
     docs: DataFrame, labels: DataFrame, label: str = "quality", bound: SampleBound = SampleBound()
 ) -> TextScorer:
     """Train on a bounded sample of the labelled documents; see `labelled_sample`. Apply the model with `score_of`."""
-    return fit_quality(*labelled_sample(docs, labels, label, bound))
+    return trained(fit_quality, docs, labels, label, bound)

@@ -21,7 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from panelcast.llm.batches import binary_array, bounds_of, list_array, owners, ranges, run_starts, text_slices
+from panelcast.llm.batches import (
+    binary_array,
+    bounds_of,
+    list_array,
+    map_texts,
+    owners,
+    ranges,
+    run_starts,
+    text_slices,
+)
 from panelcast.llm.words import RunningHash, scrambled, spaced_words
 
 WINDOW = 20
@@ -46,7 +55,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, bucket_bytes: int = BU
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     marked = docs.join(removal_intervals(docs, window, bucket_bytes), "doc_id", "left")
-    return marked.mapInArrow(_cut, f"doc_id long, n_words long, n_removed long, removed {_INTERVALS}, text string")
+    return map_texts(marked, _cut, f"doc_id long, n_words long, n_removed long, removed {_INTERVALS}, text string")
 
 
 def removal_intervals(docs: DataFrame, window: int = WINDOW, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -57,7 +66,7 @@ def removal_intervals(docs: DataFrame, window: int = WINDOW, bucket_bytes: int =
     buckets = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // bucket_bytes + 1
     # The sort also makes a task that is run again cut the same slices, and so deal its windows as it did before.
     docs = docs.sortWithinPartitions("doc_id", "text")
-    windows = docs.mapInArrow(partial(_deal_windows, window=window, buckets=buckets), from_arrow_schema(_CELLS))
+    windows = map_texts(docs, partial(_deal_windows, window=window, buckets=buckets), from_arrow_schema(_CELLS))
 
     def find_repeats(cells: pa.Table) -> pa.Table:
         return _later_occurrences(cells, buckets)

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from panelcast.llm.batches import binary_array, bounds_of, flat_bytes, list_array, ranges
+from panelcast.llm.batches import binary_array, bounds_of, flat_bytes, list_array
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _WORDS_PER_CALL = 256
@@ -27,20 +27,21 @@ def read_tokenizer(path: str | None = None) -> str:
 
 
 class Encoder:
-    """Gives exactly the ids of `Tokenizer.encode(text, add_special_tokens=False)`, without truncation or padding."""
+    """Gives exactly the ids of `Tokenizer.encode(text, add_special_tokens=False)`, without truncation or padding.
+
+    The definition is analysed once, here. A task that is sent an encoder holds the tokenizer from first use
+    until `close`.
+    """
 
     def __init__(self, definition: str):
-        # A task has one core, and handing each call to the library's thread pool only costs time.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._definition, self._tokenizer = definition, None
         self._by_word = _splits_before_blanks(json.loads(definition))
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        tokenizer = Tokenizer.from_str(definition)
+        vocabulary = tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         # A blank opens a new pre-token, whatever precedes it, unless white space or an added token may follow.
-        added = [token.content.encode()[0] for token in self._tokenizer.get_added_tokens_decoder().values()]
+        added = [token.content.encode()[0] for token in tokenizer.get_added_tokens_decoder().values()]
         self._takes_blank = ~np.isin(np.arange(256), [*_WHITE_SPACE_LEADS, *added])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -48,43 +49,56 @@ class Encoder:
         if not self._by_word:
             return self._encode_each(texts)
         data, text_bounds = flat_bytes(texts)
-        blanks = np.flatnonzero(data[:-1] == 0x20)
+        edges, opens_with_blank = self._word_edges(data, text_bounds)
+        words = binary_array(data, edges).view(pa.string()).dictionary_encode()
+        joinable = np.zeros(len(words.dictionary), bool)
+        joinable[words.indices.to_numpy()] = opens_with_blank
+        ids = self._encode_words(words.dictionary, joinable).take(words.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(edges, text_bounds)].astype(np.int64)
+
+    def close(self) -> None:
+        """Free the tokenizer's memory."""
+        self._tokenizer = None
+
+    def _word_edges(self, data: np.ndarray, text_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return the places at which texts can be cut without changing a token, and which cuts come before a blank."""
         opens_word = np.zeros(len(data) + 1, bool)
-        opens_word[blanks] = self._takes_blank[data[blanks + 1]]
+        blanks = np.flatnonzero(data[:-1] == 0x20)
+        opens_word[blanks] = self._takes_blank[data[1:][blanks]]
         opens_word[text_bounds - 1] = False
         is_edge = opens_word.copy()
         is_edge[text_bounds] = True
         edges = np.flatnonzero(is_edge)
-        words = binary_array(data, edges).view(pa.string()).dictionary_encode()
-        codes = words.indices.to_numpy()
-        joinable = np.zeros(len(words.dictionary), bool)
-        joinable[codes] = opens_word[edges[:-1]]
-
-        ids, starts, lengths = self._encode_words(words.dictionary, joinable)
-        lengths = lengths[codes]
-        return ids[ranges(starts[codes], lengths)], bounds_of(lengths)[np.searchsorted(edges, text_bounds)]
+        return edges, opens_word[edges[:-1]]
 
-    def _encode_words(self, words: pa.Array, joinable: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Return ids, and each word's start and length in them.
+    def _encode_words(self, words: pa.Array, joinable: np.ndarray) -> pa.Array:
+        """Return each word's list of ids.
 
         Words that open with their blank are joined into longer strings, which saves calls, and are told apart again
         by the number of bytes that each token stands for.
         """
         spaced = words.filter(joinable)
         groups = np.append(np.arange(0, len(spaced), _WORDS_PER_CALL), len(spaced))
-        joined_ids, _ = self._encode_each(pc.binary_join(list_array(spaced, groups), ""))
-        joined_bounds = np.searchsorted(bounds_of(self._token_bytes[joined_ids]), flat_bytes(spaced)[1])
-        single_ids, single_bounds = self._encode_each(words.filter(~joinable))
-        starts, lengths = np.empty((2, len(words)), np.int64)
-        starts[joinable], lengths[joinable] = joined_bounds[:-1], np.diff(joined_bounds)
-        starts[~joinable], lengths[~joinable] = single_bounds[:-1] + len(joined_ids), np.diff(single_bounds)
-        return np.concatenate([joined_ids, single_ids]), starts, lengths
+        ids, _ = self._encode_each(pc.binary_join(list_array(spaced, groups), ""))
+        joined = list_array(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), flat_bytes(spaced)[1]))
+        single = list_array(*self._encode_each(words.filter(~joinable)))
+        places = np.where(joinable, joinable.cumsum(), len(joined) + (~joinable).cumsum()) - 1
+        return pa.concat_arrays([joined, single]).take(places)
 
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids = [np.array(self._ids(text), np.uint32) for text in texts.to_pylist()]
         return np.concatenate([np.empty(0, np.uint32), *ids]), bounds_of(np.fromiter(map(len, ids), np.int64))
 
     def _ids(self, text: str) -> list[int]:
+        if self._tokenizer is None:
+            # A task has one core, and handing each call to the library's thread pool only costs time.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            self._tokenizer = Tokenizer.from_str(self._definition)
+            self._tokenizer.no_truncation()
+            self._tokenizer.no_padding()
+            if self._by_word:
+                # The library's cache of words cannot help with distinct ones, and is never freed.
+                self._tokenizer.model._resize_cache(0)
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 

@@ -19,15 +19,7 @@ from pyspark.sql import DataFrame
 
 from panelcast.llm.batches import bounds_of, flat_bytes, owners, ranges, text_spans
 from panelcast.llm.recurrent import AttentiveGru
-from panelcast.llm.training import (
-    Adam,
-    ConstantScorer,
-    SampleBound,
-    TextScorer,
-    balanced_batches,
-    labelled_sample,
-    sigmoid,
-)
+from panelcast.llm.training import Adam, ConstantScorer, SampleBound, TextScorer, balanced_batches, sigmoid, trained
 from panelcast.llm.words import plain_words
 
 THRESHOLD = 0.7
@@ -216,4 +208,4 @@ def train_toxicity_model(
     docs: DataFrame, labels: DataFrame, label: str = "toxic", bound: SampleBound = SampleBound()
 ) -> TextScorer:
     """Train on a bounded sample of the labelled documents; see `labelled_sample`. Apply the model with `score_of`."""
-    return fit_toxicity(*labelled_sample(docs, labels, label, bound))
+    return trained(fit_toxicity, docs, labels, label, bound)

@@ -1,7 +1,7 @@
 """What the trained classifiers share: a bounded sample of labelled texts, the optimiser, and scoring a corpus."""
 
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import Protocol
@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.batches import text_function, valid_text
+from panelcast.llm.batches import release_memory, text_function, valid_text
 from panelcast.sources.workspace import materialize
 
 Weights = dict[str, np.ndarray]
@@ -58,6 +58,13 @@ class TextScorer(Protocol):
         """Return for each text the probability of label 1."""
 
 
+def trained(fit: Callable, docs: DataFrame, labels: DataFrame, label: str, bound: SampleBound) -> TextScorer:
+    """Fit a model to the `labelled_sample`, and give back the memory that this took."""
+    model = fit(*labelled_sample(docs, labels, label, bound))
+    release_memory()
+    return model
+
+
 @dataclass(frozen=True)
 class ConstantScorer:
     """Stands in where the sample lacks a class: every text gets the smoothed share of label 1, 0.5 without labels."""
