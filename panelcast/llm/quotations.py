@@ -23,7 +23,7 @@ _QUOTE_MARKS = r"^[ \t>]*> ?"
 _CODE_FENCE = r"\n(?=```)"
 # The last line before a quote, if it only says who wrote it; in English, German, French or Spanish.
 _ATTRIBUTION = r"(?m)^.{0,200}(wrote|writes|schrieb|écrit|escribió).{0,100}:\s*+\z"
-_SENTENCE_END = r"(?<=[.!?])\s"
+_SENTENCE_ENDS = ".!?。"
 _OUTER_SPACE = r"\A\s++|(?<!\s)\s++\z"
 
 
@@ -118,9 +118,13 @@ def transcripts(threaded: DataFrame, messages_per_part: int = MESSAGES_PER_PART)
 
 def _normalised_units(text: Column) -> Column:
     """Return a passage's distinct sentences and lines, in lower case and without anything but letters and digits."""
-    units = F.array_union(F.split(text, _SENTENCE_END), F.split(text, "\n"))
-    normalised = F.transform(units, lambda unit: F.regexp_replace(F.lower(unit), r"[^\p{L}\p{N}]+", ""))
-    return F.array_except(normalised, F.array(F.lit("")))
+
+    def units(letters: Column) -> Column:
+        sentences = F.split(F.replace(letters, F.lit("\n")), f"[{_SENTENCE_ENDS}]")
+        lines = F.split(F.regexp_replace(letters, f"[{_SENTENCE_ENDS}]", ""), "\n")
+        return F.array_remove(F.array_union(sentences, lines), "")
+
+    return let(F.lower(F.regexp_replace(text, rf"[^\p{{L}}\p{{N}}\n{_SENTENCE_ENDS}]+", "")), units)
 
 
 def _traced_quotes(messages: DataFrame) -> DataFrame:
