@@ -1,4 +1,4 @@
-"""Token ids from a `tokenizers` file, with each distinct word of a slice encoded only once."""
+"""Token ids from a `tokenizers` file, with each distinct word encoded only once per task."""
 
 import json
 import os
@@ -14,6 +14,8 @@ from panelcast.llm.batches import binary_array, bounds_of, flat_bytes, list_arra
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _WORDS_PER_CALL = 256
+# Once the remembered words and their ids take this much, further new words are encoded once per slice.
+_REMEMBERED_BYTES = 12 << 20
 # The bytes with which a white-space character can begin in UTF-8.
 _WHITE_SPACE_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -34,7 +36,8 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
-        self._definition, self._tokenizer = definition, None
+        self.close()
+        self._definition = definition
         self._by_word = _splits_before_blanks(json.loads(definition))
         tokenizer = Tokenizer.from_str(definition)
         vocabulary = tokenizer.get_vocab()
@@ -53,12 +56,26 @@ class Encoder:
         words = binary_array(data, edges).view(pa.string()).dictionary_encode()
         joinable = np.zeros(len(words.dictionary), bool)
         joinable[words.indices.to_numpy()] = opens_with_blank
-        ids = self._encode_words(words.dictionary, joinable).take(words.indices)
+        ids = self._recalled(words.dictionary, joinable).take(words.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(edges, text_bounds)].astype(np.int64)
 
     def close(self) -> None:
-        """Free the tokenizer's memory."""
+        """Free the tokenizer and the remembered words."""
         self._tokenizer = None
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+
+    def _recalled(self, words: pa.Array, joinable: np.ndarray) -> pa.Array:
+        """Return each word's list of ids, encoding only the words that no earlier slice had."""
+        places = np.full(len(words) + 1, -1)
+        places[pc.index_in(self._known, words).fill_null(len(words)).to_numpy()] = np.arange(len(self._known))
+        places = places[:-1]
+        is_new = places < 0
+        places[is_new] = len(self._known) + np.arange(is_new.sum())
+        new_words = words.filter(is_new)
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(new_words, joinable[is_new])])
+        if self._known.nbytes + self._known_ids.nbytes < _REMEMBERED_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, new_words]), ids
+        return ids.take(places)
 
     def _word_edges(self, data: np.ndarray, text_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the places at which texts can be cut without changing a token, and which cuts come before a blank."""

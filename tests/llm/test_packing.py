@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from panelcast.llm import tokens
 from panelcast.llm.packing import assemble_sequences, pack_documents, place_pieces, shortest_pack_first
 from panelcast.llm.queries import packed_pieces
 from panelcast.llm.tokens import Encoder, read_tokenizer
@@ -33,6 +34,13 @@ def test_encoding_by_distinct_words_changes_no_id(texts):
     assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == [ids_of(text)[:-1] for text in texts]
 
 
+def test_ids_stay_right_once_no_more_words_are_remembered(monkeypatch):
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 500)
+    encoder = Encoder(read_tokenizer())
+    for text in (text_of(200, seed) for seed in range(4)):
+        assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)[:-1]
+
+
 def test_other_kinds_of_tokenizer_are_given_whole_texts():
     definition, text = read_tokenizer(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"), "Two  Words, twice"
     expected = Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
