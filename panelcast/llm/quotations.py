@@ -9,10 +9,11 @@ Replies form a tree, which is split into dialogues: the first reply to a message
 and each later reply opens a new one. No step gathers a whole conversation, however long it is.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.expressions import let
 from panelcast.llm.joins import with_group_values
 from panelcast.operators.ranking import with_row_index
 from panelcast.sources.workspace import materialize
@@ -36,7 +37,7 @@ def passages(text: Column) -> Column:
     def lines_of(segment: Column, fences_before: Column) -> Column:
         def parse(line: Column) -> Column:
             marks = F.when(fences_before % 2 == 0, F.regexp_extract(line, _QUOTE_MARKS, 0)).otherwise("")
-            return let(
+            return _let(
                 marks,
                 lambda found: F.struct(
                     F.length(F.translate(found, " \t", "")).alias("level"),
@@ -55,11 +56,11 @@ def passages(text: Column) -> Column:
             return (place == 1) | ~F.get(lines, place)["level"].eqNullSafe(F.get(lines, place - 1)["level"])
 
         edges = F.filter(F.sequence(F.lit(1), F.size(lines)), is_edge)
-        return let(edges, lambda at: F.zip_with(F.slice(at, 1, F.size(at) - 1), F.slice(at, 2, F.size(at) - 1), run))
+        return _let(edges, lambda at: F.zip_with(F.slice(at, 1, F.size(at) - 1), F.slice(at, 2, F.size(at) - 1), run))
 
     # An empty line goes in front, so that a fence on the first line is found like any other; `runs` skips it.
     segments = F.split(F.concat_ws("", F.lit("\n"), text), _CODE_FENCE)
-    return let(F.flatten(F.transform(segments, lines_of)), runs)
+    return _let(F.flatten(F.transform(segments, lines_of)), runs)
 
 
 def without_quotes(text: Column) -> Column:
@@ -73,7 +74,7 @@ def without_quotes(text: Column) -> Column:
         own = F.array_join(F.array_remove(F.transform(parts, tidied), ""), "\n")
         return F.when(F.array_max(parts["level"]) > 0, own).otherwise(text)
 
-    return let(passages(text), own_words)
+    return _let(passages(text), own_words)
 
 
 def thread_messages(messages: DataFrame) -> DataFrame:
@@ -116,6 +117,11 @@ def transcripts(threaded: DataFrame, messages_per_part: int = MESSAGES_PER_PART)
     )
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Return `body(value)` with the value computed once. Inside a lambda, Spark would compute it at each mention."""
+    return F.transform(F.array(value), body)[0]
+
+
 def _normalised_units(text: Column) -> Column:
     """Return a passage's distinct sentences and lines, in lower case and without anything but letters and digits."""
 
@@ -124,7 +130,7 @@ def _normalised_units(text: Column) -> Column:
         lines = F.split(F.regexp_replace(letters, f"[{_SENTENCE_ENDS}]", ""), "\n")
         return F.array_remove(F.array_union(sentences, lines), "")
 
-    return let(F.lower(F.regexp_replace(text, rf"[^\p{{L}}\p{{N}}\n{_SENTENCE_ENDS}]+", "")), units)
+    return _let(F.lower(F.regexp_replace(text, rf"[^\p{{L}}\p{{N}}\n{_SENTENCE_ENDS}]+", "")), units)
 
 
 def _traced_quotes(messages: DataFrame) -> DataFrame:

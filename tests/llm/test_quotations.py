@@ -4,13 +4,14 @@ All messages in this file are made up for the test.
 """
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
 from panelcast.llm.queries import chat_transcripts
 from panelcast.llm.quotations import passages, thread_messages, transcripts, without_quotes
 from tests.llm.corpus import documents, frame, text_of
-from tests.support import grouped, rows_of, table_rows
+from tests.support import grouped, plan_of, rows_of, table_rows
 
 MESSAGES = "conv_id long, turn long, role string, text string"
 
@@ -81,3 +82,11 @@ def test_conversations_without_quotes_keep_their_order_and_words(spark, sample_d
         said = {(message["turn"], f"{message['role']}: {message['text']}") for message in conversations[row["conv_id"]]}
         assert row["turns"] == sorted(turn for turn, _ in said)
         assert all(paragraph in row["text"] for _, paragraph in said)
+
+
+def test_no_step_runs_python_or_pairs_all_messages(spark, sample_dir, monkeypatch):
+    plans, frames = [], type(spark.range(0))
+    checkpoint = frames.checkpoint
+    monkeypatch.setattr(frames, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    plans.append(plan_of(chat_transcripts(spark, sample_dir)))
+    assert len(plans) > 3 and not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(plans))
