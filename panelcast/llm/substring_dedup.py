@@ -7,8 +7,10 @@ Two things keep the shuffle small and even. A slice of documents sends only its
 so a passage in a third of all documents weighs no more than one per slice. And windows travel as packed arrays, at
 under ten bytes each, instead of as rows.
 
-A second, independent hash picks a window's bucket, and buckets multiply with the corpus. A window is thus compared
-with only some million others at any scale, and the chance that it is taken for one of them stays below 1e-12.
+A second, independent hash picks a window's bucket, and buckets multiply with the corpus. A slice dealt to millions of
+them would leave one window in each array, so their number is limited. Beyond some 30 GB, a further shuffle gathers
+the arrays of many slices and splits each bucket into shares. A task thus counts about a million windows at any scale.
+The chance that a window is taken for a different one is below 1e-12 at 30 GB, and below 1e-9 at 100 TB.
 """
 
 from collections.abc import Iterator
@@ -17,13 +19,14 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from panelcast.llm.batches import (
     binary_array,
     bounds_of,
+    flat_bytes,
     list_array,
     map_texts,
     owners,
@@ -34,16 +37,20 @@ from panelcast.llm.batches import (
 from panelcast.llm.words import RunningHash, scrambled, spaced_words
 
 WINDOW = 20
-# Text whose windows make up one bucket, and text that a task hashes at a time.
+# Text whose windows a task counts together, and text that it hashes at a time.
 BUCKET_BYTES = 8 << 20
 _SLICE_BYTES = 4 << 20
+# The most buckets that a slice is dealt to, which leaves over a hundred windows in each packed row.
+FAN_OUT = 4096
 
 _PLACE = np.dtype([("doc_step", "<i8"), ("start", "<i4")])
 _CELLS = pa.schema({"bucket": pa.int64(), "size": pa.int32(), "hashes": pa.binary(), "places": pa.binary()})
 _INTERVALS = "array<struct<start: int, end: int>>"
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window: int = WINDOW, bucket_bytes: int = BUCKET_BYTES, fan_out: int = FAN_OUT
+) -> DataFrame:
     """Remove each word that lies in a window whose words also start earlier: under a smaller id, or in the same text.
 
     Words are split at ASCII white space and compared unchanged. Returns a row for each input row: `doc_id`,
@@ -54,16 +61,19 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, bucket_bytes: int = BU
     share an id are one document: a repeated row is no repeat of itself, and all of them lose the same intervals.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    marked = docs.join(removal_intervals(docs, window, bucket_bytes), "doc_id", "left")
+    marked = docs.join(removal_intervals(docs, window, bucket_bytes, fan_out), "doc_id", "left")
     return map_texts(marked, _cut, f"doc_id long, n_words long, n_removed long, removed {_INTERVALS}, text string")
 
 
-def removal_intervals(docs: DataFrame, window: int = WINDOW, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def removal_intervals(
+    docs: DataFrame, window: int = WINDOW, bucket_bytes: int = BUCKET_BYTES, fan_out: int = FAN_OUT
+) -> DataFrame:
     """Return `doc_id` and the maximal `removed` intervals of each document that has a repeated window."""
     if window < 1:
         raise ValueError("A window needs at least one word")
     docs = docs.select(F.col("doc_id").cast("long"), "text").dropna()
-    buckets = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // bucket_bytes + 1
+    groups = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // bucket_bytes + 1
+    buckets, shares = min(groups, fan_out), -(-groups // fan_out)
     # The sort also makes a task that is run again cut the same slices, and so deal its windows as it did before.
     docs = docs.sortWithinPartitions("doc_id", "text")
     windows = map_texts(docs, partial(_deal_windows, window=window, buckets=buckets), from_arrow_schema(_CELLS))
@@ -74,8 +84,27 @@ def removal_intervals(docs: DataFrame, window: int = WINDOW, bucket_bytes: int =
     def merge_repeats(cells: pa.Table) -> pa.Table:
         return _maximal_intervals(cells, window)
 
-    repeats = windows.groupBy("bucket").applyInArrow(find_repeats, windows.schema)
-    return repeats.groupBy("bucket").applyInArrow(merge_repeats, f"doc_id long, removed {_INTERVALS}")
+    repeats = _gathered(windows, shares).applyInArrow(find_repeats, windows.schema)
+    return _gathered(repeats, shares).applyInArrow(merge_repeats, f"doc_id long, removed {_INTERVALS}")
+
+
+def _gathered(cells: DataFrame, shares: int) -> GroupedData:
+    """Group each bucket's windows into `shares`, keeping equal hashes, and the known repeats of a document, together.
+
+    The bucket's cells first meet in as many arbitrary lots, each of the size of a share, and every lot is dealt anew.
+    """
+    if shares == 1:
+        return cells.groupBy("bucket")
+
+    def deal_lot(lot: pa.Table) -> pa.Table:
+        doc_ids, starts, known, hashes = _windows(lot)
+        # Scrambled once more than for the bucket, which a document's id has picked already.
+        share = _bucket_of(scrambled(np.where(known, doc_ids.view(np.uint64), hashes)), shares)
+        dealt = pa.table(_cells(share, doc_ids, starts, known, hashes))
+        return dealt.set_column(0, "bucket", pa.array(dealt["bucket"].to_numpy() + lot["bucket"][0].as_py() * shares))
+
+    lots = cells.withColumn("lot", F.pmod(F.xxhash64("places"), F.lit(shares))).groupBy("bucket", "lot")
+    return lots.applyInArrow(deal_lot, cells.schema).groupBy("bucket")
 
 
 def _deal_windows(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -95,17 +124,14 @@ def _deal_windows(batches: Iterator[pa.RecordBatch], window: int, buckets: int)
 
 def _later_occurrences(cells: pa.Table, buckets: int) -> pa.Table:
     """Count one bucket's windows, and deal those that are not the earliest of their kind by document."""
-    doc_ids, starts = _places(cells)
-    hashes = [np.frombuffer(cell, np.uint64) for cell in cells["hashes"].to_pylist()]
-    hashed = ranges(bounds_of(cells["size"].to_numpy())[:-1], np.array([len(cell) for cell in hashes]))
-    kinds, _ = pd.factorize(np.concatenate(hashes))
+    doc_ids, starts, is_repeat, hashes = _windows(cells)
+    hashed = np.flatnonzero(~is_repeat)
+    kinds, _ = pd.factorize(hashes[hashed])
     shared = np.flatnonzero(np.bincount(kinds)[kinds] > 1)
     shared = shared[np.lexsort((starts[hashed[shared]], doc_ids[hashed[shared]], kinds[shared]))]
 
     opens_kind, shared = run_starts(kinds[shared]), hashed[shared]
     earliest = shared[opens_kind][opens_kind.cumsum() - 1]
-    is_repeat = np.ones(len(starts), bool)
-    is_repeat[hashed] = False
     is_repeat[shared] = (doc_ids[shared] != doc_ids[earliest]) | (starts[shared] != starts[earliest])
     doc_ids, starts, known = doc_ids[is_repeat], starts[is_repeat], is_repeat[is_repeat]
     bucket = _bucket_of(doc_ids.view(np.uint64), buckets)
@@ -145,6 +171,16 @@ def _cells(
     return pa.RecordBatch.from_pylist(cells, _CELLS)
 
 
+def _windows(cells: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Undo `_cells`: return every window's document and start, whether it is a known repeat, and if not its hash."""
+    doc_ids, starts = _places(cells)
+    packed, bounds = flat_bytes(cells["hashes"].combine_chunks())
+    known, hashes = np.ones(len(starts), bool), np.zeros(len(starts), np.uint64)
+    hashed = ranges(bounds_of(cells["size"].to_numpy())[:-1], np.diff(bounds) // hashes.itemsize)
+    known[hashed], hashes[hashed] = False, packed.view(np.uint64)
+    return doc_ids, starts, known, hashes
+
+
 def _places(cells: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Return the document and start of every window in the cells."""
     doc_ids, starts = zip(*map(_unpack_places, cells["places"].to_pylist(), cells["size"].to_pylist()))

@@ -48,3 +48,13 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     results = remove_repeats(docs, window=2).select("doc_id", "n_removed", "text").collect()
     expected = [(1, 0, "a b c"), (1, 0, "a b c"), (None, 0, "a b c"), (2, 2, "x "), (2, 0, "y"), (3, 0, None)]
     assert sorted(map(tuple, results), key=repr) == sorted(expected, key=repr)
+
+
+def test_buckets_that_are_split_into_shares_give_the_same_result(spark):
+    passage = text_of(60, seed=99)
+    texts = [f"{text_of(50, seed % 25)} {passage * (seed % 3)} {text_of(30, seed + 100)}" for seed in range(60)]
+    docs = frame(spark, list(enumerate([*texts, *ODD_TEXTS])))
+    results = sorted(remove_repeats(docs, bucket_bytes=2000, fan_out=4).collect())
+    assert results == sorted(remove_repeats(docs).collect())
+    expected = surviving_words(dict(enumerate([*texts, *ODD_TEXTS])), 20)
+    assert {row.doc_id: words_of(row.text) for row in results} == expected
