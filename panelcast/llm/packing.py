@@ -4,16 +4,19 @@ Documents are tokenized and cut into pieces that fit a sequence. Only the histog
 collected: at most one count per length. Packing works on those counts and gives patterns, such as "5,000 sequences
 of 700 + 300 + 24". Each place in a pattern takes a range of ranks among the pieces of its length, and the pieces find
 their place by a join on length and rank.
+
+Lengths that do not combine, as in a corpus of 600-token documents, would leave much padding. The histogram shows that
+beforehand, and pieces of the lengths at fault are then cut further.
 """
 
 import heapq
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.batches import binary_array, bounds_of, map_texts, owners, ranges, text_slices, valid_text
@@ -22,6 +25,7 @@ from panelcast.sources.workspace import materialize
 
 SEQUENCE_LENGTH = 1024
 END_ID = 0
+MAX_PADDING = 0.02
 ID_TYPE = np.dtype("<u4")
 
 _SLICE_BYTES = 5 << 19
@@ -33,10 +37,27 @@ Pattern = tuple[int, ...]
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str | None = None, max_length: int = SEQUENCE_LENGTH, end_id: int = END_ID
+    docs: DataFrame,
+    tokenizer_path: str | None = None,
+    max_length: int = SEQUENCE_LENGTH,
+    end_id: int = END_ID,
+    max_padding: float = MAX_PADDING,
+    digest: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
-    """Return the documents' pieces with their places; see `cut_pieces` and `place_pieces`."""
-    return place_pieces(cut_pieces(docs, tokenizer_path, max_length, end_id), max_length)
+    """Return the documents' pieces with their places; see `cut_pieces`, `further_cuts` and `place_pieces`.
+
+    With a `digest`, such as a checksum, `ids` holds that instead, and no token is stored or shuffled. Further cuts
+    then need the texts to be tokenized a second time.
+    """
+
+    def store(rows: DataFrame) -> DataFrame:
+        return materialize(rows.withColumn("ids", digest(F.col("ids"))) if digest else rows)
+
+    pieces = cut_pieces(docs, tokenizer_path, max_length, end_id)
+    stored = store(pieces)
+    if cuts := further_cuts(_histogram(stored), max_length, max_padding):
+        stored = store(_cut_further(pieces if digest else stored, cuts))
+    return place_pieces(stored, max_length)
 
 
 def cut_pieces(
@@ -106,14 +127,70 @@ def shortest_pack_first(histogram: Mapping[int, int], max_length: int) -> Counte
     return patterns
 
 
+def further_cuts(histogram: Mapping[int, int], max_length: int, max_padding: float) -> dict[int, Pattern]:
+    """Return the parts into which pieces of some lengths must be cut; nothing if the lengths pack well as they are.
+
+    Packing may take a share of `max_padding` more sequences than the fewest that hold all tokens. Until it does, the
+    lengths that open the packs with most padding are shortened, just enough for one more of them to fit a sequence.
+    """
+    if max_padding < 0:
+        raise ValueError("The padding allowed cannot be negative")
+    fewest = -(-sum(length * count for length, count in histogram.items()) // max_length)
+    allowed, parts = fewest + int(fewest * max_padding), {length: (length,) for length in histogram}
+    while True:
+        counts = Counter()
+        for length, own in parts.items():
+            for part in own:
+                counts[part] += histogram[length]
+        patterns = shortest_pack_first(counts, max_length)
+        if patterns.total() <= allowed:
+            return {length: own for length, own in parts.items() if len(own) > 1}
+        wasteful = _wasteful_lengths(patterns, max_length, (patterns.total() - allowed) * max_length)
+        heads = {length: max_length // (max_length // length + 1) for length in wasteful}
+        halves = {length: (head, length - head) for length, head in heads.items()}
+        for length, own in parts.items():
+            parts[length] = tuple(half for part in own for half in halves.get(part, (part,)))
+
+
+def _wasteful_lengths(patterns: Counter[Pattern], max_length: int, excess: int) -> Iterator[int]:
+    """Yield the lengths whose packs hold the most padding, until they account for `excess` tokens of it."""
+    padding = Counter()
+    for pattern, count in patterns.items():
+        padding[pattern[0]] += (max_length - sum(pattern)) * count
+    for length, tokens in padding.most_common():
+        if excess > 0 and length > 1:
+            excess -= tokens
+            yield length
+
+
+def _cut_further(pieces: DataFrame, cuts: Mapping[int, Pattern]) -> DataFrame:
+    """Replace each piece of the given lengths by its parts."""
+    parts = [
+        {"length": length, "skipped": skipped, "taken": taken}
+        for length, own in cuts.items()
+        for skipped, taken in zip(bounds_of(own).tolist(), own)
+    ]
+    # At most `max_length` parts for each of `max_length` lengths, which bounds the broadcast.
+    parts = F.broadcast(pieces.sparkSession.createDataFrame(pa.Table.from_pylist(parts)))
+    skipped, taken = F.coalesce("skipped", F.lit(0)), F.coalesce("taken", "length")
+    ids = F.substring("ids", (skipped * ID_TYPE.itemsize + 1).cast("int"), (taken * ID_TYPE.itemsize).cast("int"))
+    columns = {"start": F.col("start") + skipped, "length": taken, "ids": ids}
+    return pieces.join(parts, "length", "left").withColumns(columns).select(*pieces.columns)
+
+
+def _histogram(pieces: DataFrame) -> dict[int, int]:
+    return dict(pieces.groupBy("length").count().collect())
+
+
 def place_pieces(pieces: DataFrame, max_length: int = SEQUENCE_LENGTH) -> DataFrame:
     """Add to each piece its `sequence_id`, gapless from 0, and its `offset` in that sequence.
 
     Pieces need `doc_id`, `start` and `length`; other columns are carried along. Pieces of equal length are ranked by
-    a hash of id and start, so the result does not depend on the input's order or partitioning.
+    a hash of id and start, so the result does not depend on the input's order or partitioning. The pieces are read
+    three times, so store costly ones first.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset").select("length", F.struct("*").alias("piece")))
-    histogram = dict(pieces.groupBy("length").count().collect())
+    pieces = pieces.drop("sequence_id", "offset").select("length", F.struct("*").alias("piece"))
+    histogram = _histogram(pieces)
     shards = max(_MIN_SHARDS, sum(histogram.values()) // _PIECES_PER_SHARD)
     pieces = pieces.withColumn("shard", F.pmod(F.xxhash64("piece.doc_id", "piece.start"), F.lit(shards)))
 

@@ -9,7 +9,7 @@ from panelcast.llm import quality, toxicity
 from panelcast.llm.decontamination import benchmark_matches, contamination_report
 from panelcast.llm.language import train_language_model
 from panelcast.llm.near_dedup import Similarity, near_duplicate_groups
-from panelcast.llm.packing import cut_pieces, place_pieces
+from panelcast.llm.packing import pack_documents
 from panelcast.llm.pivot_search import quantized, top_inner_products
 from panelcast.llm.quotations import thread_messages, transcripts
 from panelcast.llm.secret_scan import train_secret_scanner
@@ -73,8 +73,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens, and list each piece with its place and a checksum."""
-    pieces = cut_pieces(read_table(spark, data_dir, "documents"))
-    return place_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    pieces = pack_documents(read_table(spark, data_dir, "documents"), digest=F.crc32)
+    checksum = F.col("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def _in_fold(fold: int, of: int) -> Column:

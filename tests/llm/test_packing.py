@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from panelcast.llm import tokens
-from panelcast.llm.packing import assemble_sequences, pack_documents, place_pieces, shortest_pack_first
+from panelcast.llm.packing import assemble_sequences, further_cuts, pack_documents, place_pieces, shortest_pack_first
 from panelcast.llm.queries import packed_pieces
 from panelcast.llm.tokens import Encoder, read_tokenizer
 from tests.llm.corpus import ODD_TEXTS, frame, text_of
@@ -62,6 +62,38 @@ def test_a_length_goes_to_the_shortest_packs():
     assert shortest_pack_first({7: 2, 6: 1, 3: 2, 2: 7}, 10) == {(6, 3): 1, (7, 3): 1, (7, 2): 1, (2,) * 5: 1, (2,): 1}
 
 
+@settings(deadline=None, database=None)
+@given(st.dictionaries(st.integers(1, 30), st.integers(1, 10**12)), st.sampled_from([0, 0.02, 0.3]))
+def test_further_cuts_keep_every_token_and_reach_the_padding_allowed(histogram, max_padding):
+    cuts, counts = further_cuts(histogram, 30, max_padding), Counter()
+    assert all(sum(parts) == length and min(parts) > 0 for length, parts in cuts.items())
+    for length, count in histogram.items():
+        for part in cuts.get(length, [length]):
+            counts[part] += count
+    fewest = -(-sum(length * count for length, count in histogram.items()) // 30)
+    assert shortest_pack_first(counts, 30).total() - fewest <= fewest * max_padding
+
+
+def test_only_lengths_that_pack_badly_are_cut_further():
+    assert further_cuts({600: 1000, 424: 1000, 1024: 50}, 1024, 0.02) == {}
+    assert further_cuts({600: 1000, 1000: 10, 1024: 50}, 1024, 0.02) == {600: (512, 88)}
+
+
+def test_copies_of_one_middling_length_fill_their_sequences(spark):
+    text = text_of(16, seed=3)
+    ids = np.array(ids_of(text), "<u4")
+    docs, max_length = frame(spark, [(doc_id, text) for doc_id in range(200)]), len(ids) * 7 // 4
+    pieces = rows_of(pack_documents(docs, max_length=max_length))
+    by_document = grouped(pieces, "doc_id", "start")
+    assert [b"".join(piece["ids"] for piece in own) for own in by_document.values()] == [ids.tobytes()] * 200
+    assert all(piece["ids"] == ids[piece["start"] :][: piece["length"]].tobytes() for piece in pieces)
+    assert 200 * len(ids) > 0.97 * max_length * len({piece["sequence_id"] for piece in pieces})
+
+    digests = rows_of(pack_documents(docs, max_length=max_length, digest=F.crc32))
+    expected = [piece | {"ids": zlib.crc32(piece["ids"])} for piece in pieces]
+    assert grouped(digests, "doc_id", "start") == grouped(expected, "doc_id", "start")
+
+
 def test_query_places_every_id_once_with_little_padding(spark, sample_dir):
     pieces = rows_of(packed_pieces(spark, sample_dir))
     by_document = grouped(pieces, "doc_id", "start")
