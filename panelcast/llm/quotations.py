@@ -90,7 +90,7 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     digest = F.xxhash64("role", F.isnull("role"), "text", F.isnull("text"))
     messages = messages.select(F.struct("conv_id", "turn", digest.alias("digest")).alias("key"), "role", "text")
     numbered, _ = with_row_index(materialize(messages.select("key").distinct()), "number", "key")
-    replies = materialize(_replies(numbered, _traced_quotes(messages)))
+    replies = materialize(_replies(numbered, _traced_quotes(_hashed_units(messages, numbered), numbered)))
     cleaned = messages.select("key", "role", without_quotes(F.col("text")).alias("text")).dropDuplicates(["key"])
     placed = cleaned.join(replies.join(_dialogue_positions(replies), "number"), "key")
     return placed.select("key.conv_id", "dialogue", "position", "key.turn", "reply_to", "role", "text", "quotes")
@@ -133,39 +133,54 @@ def _normalised_units(text: Column) -> Column:
     return _let(F.lower(F.regexp_replace(text, rf"[^\p{{L}}\p{{N}}\n{_SENTENCE_ENDS}]+", "")), units)
 
 
-def _traced_quotes(messages: DataFrame) -> DataFrame:
-    """Return, by `key`, the `quotes` that were traced and the `source` that the message answers."""
-    parts = messages.select("key", F.posexplode(passages(F.col("text"))).alias("passage", "part"))
-    units = parts.select("key", "passage", "part.level", F.explode(_normalised_units(F.col("part.text"))).alias("unit"))
-    units = units.withColumns({"chars": F.length("unit"), "unit": F.xxhash64("key.conv_id", "unit")})
+def _hashed_units(messages: DataFrame, numbered: DataFrame) -> DataFrame:
+    """List every sentence and line as a hash, `unit`, with its `chars`, its `passage` and its message's `number`."""
 
-    is_quoted = F.col("level") > 0
-    origin = {"source": F.min(F.when(~is_quoted, F.col("key"))), "was_quoted": F.max(is_quoted)}
-    traced = with_group_values(units, "unit", "key", origin, having=F.col("was_quoted")).where(
-        is_quoted & F.col("source.conv_id").eqNullSafe(F.col("key.conv_id")) & (F.col("source") < F.col("key"))
-    )
-    votes = traced.groupBy("key", "passage", "level", "source").agg(F.sum("chars").alias("chars"))
-    sources = votes.repartition("key").groupBy("key", "passage", "level").agg(
-        F.max(F.struct("chars", "source")).alias("best")
-    )
-    quote = F.struct("level", F.col("best.source.turn").alias("source_turn")).alias("quote")
-    return sources.groupBy("key").agg(
+    def hashed(part: Column) -> Column:
+        def described(units: Column) -> Column:
+            hashes = F.transform(units, lambda unit: F.xxhash64("key.conv_id", unit))
+            chars = F.transform(units, F.length)
+            return F.struct(part["level"].alias("level"), hashes.alias("unit"), chars.alias("chars"))
+
+        return _let(_normalised_units(part["text"]), described)
+
+    # All later uses read this one shuffle, so the texts are parsed once. A plain `posexplode` would spoil that: Spark
+    # derives a filter for empty arrays from it, and computes the arrays anew for the filter.
+    parsed = messages.select("key", F.transform(passages(F.col("text")), hashed).alias("parts")).repartition("key")
+    parts = parsed.join(numbered, "key").select("*", F.posexplode_outer("parts").alias("passage", "part"))
+    units = F.inline(F.arrays_zip("part.unit", "part.chars")).alias("unit", "chars")
+    return parts.select("key.conv_id", "number", "passage", "part.level", units)
+
+
+def _traced_quotes(units: DataFrame, numbered: DataFrame) -> DataFrame:
+    """Return, by `number`, the `quotes` that were traced and the `source` that the message answers."""
+    is_quoted, passage = F.col("level") > 0, ("number", "passage", "level")
+    origin = {"quoted": F.min(F.when(~is_quoted, F.col("number"))), "was_quoted": F.max(is_quoted)}
+    traced = with_group_values(units, "unit", "number", origin, having=F.col("was_quoted"))
+    traced = traced.where(is_quoted & (F.col("quoted") < F.col("number")))
+    votes = traced.groupBy("conv_id", *passage, "quoted").agg(F.sum("chars").alias("chars"))
+    votes = votes.join(numbered.select(F.col("number").alias("quoted"), F.col("key").alias("source")), "quoted")
+    votes = votes.where(F.col("source.conv_id").eqNullSafe(F.col("conv_id")))
+
+    best = F.max(F.struct("chars", "quoted", "source.turn")).alias("best")
+    sources = votes.repartition("number").groupBy(*passage).agg(best)
+    quote = F.struct("level", F.col("best.turn").alias("source_turn")).alias("quote")
+    return sources.groupBy("number").agg(
         F.sort_array(F.collect_list(F.struct("passage", quote)))["quote"].alias("quotes"),
-        F.max_by("best.source", F.struct(-F.col("level"), "best")).alias("source"),
+        F.max_by("best", F.struct(-F.col("level"), "best")).alias("source"),
     )
 
 
 def _replies(numbered: DataFrame, traced: DataFrame) -> DataFrame:
     """Give each numbered message its `parent`, that message's turn as `reply_to`, and its `quotes`."""
-    sources = numbered.select(F.col("key").alias("source"), F.col("number").alias("quoted"))
     before = numbered.select((F.col("number") + 1).alias("number"), F.col("key").alias("previous"))
-    linked = numbered.join(traced.join(sources, "source"), "key", "left").join(before, "number", "left")
+    linked = numbered.join(traced, "number", "left").join(before, "number", "left")
     follows = F.isnotnull("previous") & F.col("previous.conv_id").eqNullSafe(F.col("key.conv_id"))
     return linked.select(
         "number",
         "key",
-        F.coalesce("quoted", F.when(follows, F.col("number") - 1)).alias("parent"),
-        F.coalesce("source", F.when(follows, F.col("previous")))["turn"].alias("reply_to"),
+        F.coalesce("source.quoted", F.when(follows, F.col("number") - 1)).alias("parent"),
+        F.when(F.isnotnull("source"), F.col("source.turn")).when(follows, F.col("previous.turn")).alias("reply_to"),
         F.coalesce("quotes", F.array()).alias("quotes"),
     )
 
