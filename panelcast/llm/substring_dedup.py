@@ -44,7 +44,9 @@ _SLICE_BYTES = 4 << 20
 FAN_OUT = 4096
 
 _PLACE = np.dtype([("doc_step", "<i8"), ("start", "<i4")])
-_CELLS = pa.schema({"bucket": pa.int64(), "size": pa.int32(), "hashes": pa.binary(), "places": pa.binary()})
+_CELLS = pa.schema(
+    {"bucket": pa.int64(), "sender": pa.int64(), "size": pa.int32(), "hashes": pa.binary(), "places": pa.binary()}
+)
 _INTERVALS = "array<struct<start: int, end: int>>"
 
 
@@ -103,7 +105,7 @@ def _gathered(cells: DataFrame, shares: int) -> GroupedData:
         dealt = pa.table(_cells(share, doc_ids, starts, known, hashes))
         return dealt.set_column(0, "bucket", pa.array(dealt["bucket"].to_numpy() + lot["bucket"][0].as_py() * shares))
 
-    lots = cells.withColumn("lot", F.pmod(F.xxhash64("places"), F.lit(shares))).groupBy("bucket", "lot")
+    lots = cells.withColumn("lot", F.pmod(F.xxhash64("bucket", "sender"), F.lit(shares))).groupBy("bucket", "lot")
     return lots.applyInArrow(deal_lot, cells.schema).groupBy("bucket")
 
 
@@ -157,11 +159,16 @@ def _bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
 def _cells(
     bucket: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray, known: np.ndarray, hashes: np.ndarray
 ) -> pa.RecordBatch:
-    """Pack windows into one row per bucket: first those with `hashes`, then the `known` repeats, which need none."""
-    order = np.argsort(2 * bucket + known, kind="stable")
+    """Pack windows into one row per bucket: first those with `hashes`, then the `known` repeats, which need none.
+
+    `sender` tells the rows of different calls apart. It does not depend on the windows' order, which a shuffle leaves
+    open, so a task that is run again sends its rows to the same lots.
+    """
+    order, sender = np.argsort(2 * bucket + known, kind="stable"), int((doc_ids + starts).sum())
     cells = [
         {
             "bucket": int(bucket[cell[0]]),
+            "sender": sender,
             "size": len(cell),
             "hashes": hashes[cell[~known[cell]]].tobytes(),
             "places": _pack_places(doc_ids[cell], starts[cell]),

@@ -3,11 +3,12 @@
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from panelcast.llm.queries import substring_dedup
-from panelcast.llm.substring_dedup import remove_repeats
+from panelcast.llm.substring_dedup import _deal_windows, _later_occurrences, remove_repeats
 from tests.llm.corpus import ODD_TEXTS, documents, frame, surviving_words, text_of, words_of
 from tests.support import rows_of, table_rows
 
@@ -58,3 +59,10 @@ def test_buckets_that_are_split_into_shares_give_the_same_result(spark):
     assert results == sorted(remove_repeats(docs).collect())
     expected = surviving_words(dict(enumerate([*texts, *ODD_TEXTS])), 20)
     assert {row.doc_id: words_of(row.text) for row in results} == expected
+
+
+def test_a_task_that_gets_its_rows_in_another_order_routes_them_alike():
+    slices = [pa.record_batch({"doc_id": [doc_id], "text": [text_of(40, seed=1)]}) for doc_id in range(9)]
+    cells = [cell for docs in slices for cell in _deal_windows([docs], window=20, buckets=1)]
+    first, again = (_later_occurrences(pa.Table.from_batches(rows), buckets=2) for rows in (cells, cells[::-1]))
+    assert len(first) == 2 and first.drop("places") == again.drop("places")
