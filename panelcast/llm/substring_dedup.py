@@ -5,12 +5,12 @@ but the earliest are repeats, and overlapping repeats merge into maximal interva
 
 Two things keep the shuffle small and even. A slice of documents sends only its own earliest occurrence of a window,
 so a passage in a third of all documents weighs no more than one per slice. And windows travel as packed arrays, at
-under ten bytes each, instead of as rows.
+about ten bytes each, instead of as rows.
 
 A second, independent hash picks a window's bucket, and buckets multiply with the corpus. A slice dealt to millions of
-them would leave one window in each array, so their number is limited. Beyond some 30 GB, a further shuffle gathers
+them would leave one window in each array, so their number is limited. Beyond some 70 GB, a further shuffle gathers
 the arrays of many slices and splits each bucket into shares. A task thus counts about a million windows at any scale.
-The chance that a window is taken for a different one is below 1e-12 at 30 GB, and below 1e-9 at 100 TB.
+The chance that a window is taken for a different one is below 1e-12 at 70 GB, and below 1e-9 at 100 TB.
 """
 
 from collections.abc import Iterator
@@ -40,8 +40,8 @@ WINDOW = 20
 # Text whose windows a task counts together, and text that it hashes at a time.
 BUCKET_BYTES = 8 << 20
 _SLICE_BYTES = 4 << 20
-# The most buckets that a slice is dealt to, which leaves over a hundred windows in each packed row.
-FAN_OUT = 4096
+# The most buckets that a slice is dealt to, which leaves some 75 windows in each packed row.
+FAN_OUT = 8192
 
 _PLACE = np.dtype([("doc_step", "<i8"), ("start", "<i4")])
 _CELLS = pa.schema(
