@@ -67,6 +67,11 @@ class Folder:
         """Tell whether the location is a single file."""
         return self._files.isFile(self._location)
 
+    def mounted_path(self) -> str | None:
+        """Return the operating system's path of this location, or None if only Hadoop can reach it."""
+        address = self._files.makeQualified(self._location).toUri()
+        return address.getPath() if address.getScheme() == "file" else None
+
     def holds(self, other: "Folder") -> bool:
         """Tell whether another location is this one or lies below it."""
         outer, inner = (each._files.makeQualified(each._location).toString() for each in (self, other))
