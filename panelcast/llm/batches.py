@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelcast.session import limit_batches
+
 # Text per slice. The arrays made from a slice take some ten to forty times as much memory.
 SLICE_BYTES = 1 << 19
 # Spark's default lets a batch of texts grow to 64 MB, of which the executor and its worker hold several copies.
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 480 << 10
+BATCH_BYTES = 480 << 10
 # What a row costs besides its text, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 64
 
@@ -59,7 +61,7 @@ def map_texts(docs: DataFrame, function: Callable, returns: StructType | str) ->
             yield from (result[first : first + rows] for first in range(0, len(result), rows))
         release_memory()
 
-    _limit_batches(docs.sparkSession)
+    limit_batches(docs.sparkSession, BATCH_BYTES)
     return docs.mapInArrow(mapped, returns)
 
 
@@ -71,16 +73,11 @@ def text_function(function: Callable[[pa.Array], pa.Array], returns: str, text:
             yield pa.concat_arrays([function(texts[span]) for span in text_spans(texts)])
         release_memory()
 
-    _limit_batches(SparkSession.active())
+    limit_batches(SparkSession.active(), BATCH_BYTES)
     # The function is deterministic; saying otherwise keeps the optimiser from copying the call into filters.
     return F.arrow_udf(in_slices, returns).asNondeterministic()(valid_text(text))
 
 
-def _limit_batches(spark: SparkSession) -> None:
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
-
-
 def release_memory() -> None:
     """Hand freed memory back to the system. Workers outlive their tasks, and would otherwise keep their peak."""
     pa.default_memory_pool().release_unused()

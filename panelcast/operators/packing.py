@@ -13,16 +13,21 @@ from panelcast.functions import arrays
 from panelcast.layout import Layout
 from panelcast.operators.quality import fail_for_series, is_complete, require_dates
 from panelcast.operators.series import in_date_order, spread
+from panelcast.session import limit_batches
 
 SERIES_COLUMNS = ("series_dates", "series_y", "series_x", "series_gaps", "series_known")
 SERIES_INPUTS = ("series_y AS y", "series_x AS x", "series_gaps AS gaps")
+# A few blocks of series. By default a batch grows to 64 MB, and each model stage's worker holds several copies of it.
+BATCH_BYTES = 3 << 20
 
 
 def pack_series(panel: DataFrame, layout: Layout) -> DataFrame:
     """Return one packed row per series, spread over the cluster.
 
-    A missing or repeated date is an error that names its series.
+    A missing or repeated date is an error that names its series. Packed rows are wide, so they reach Python in
+    batches of at most `BATCH_BYTES` unless the session has chosen another size.
     """
+    limit_batches(panel.sparkSession, BATCH_BYTES)
     fields = {"_y": layout.target, **{f"_x{i}": name for i, name in enumerate(layout.regressors)}}
     complete = is_complete(layout)
     weeks = require_dates(panel, layout).select(

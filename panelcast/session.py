@@ -10,6 +10,9 @@ SETTINGS = {
     # Recording the Python call site of every column operation is most of the cost of building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Holds the batch size that the library set, to tell it from one that the user chose.
+_OWN_BATCH_SETTING = "spark.panelcast.arrow.maxBytesPerBatch"
 
 
 def session_builder(name: str) -> SparkSession.Builder:
@@ -22,6 +25,14 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def limit_batches(spark: SparkSession, size: int) -> None:
+    """Keep the session's Arrow batches to about `size` bytes or less, unless its user has chosen a size."""
+    current = spark.conf.get(BATCH_SETTING, None)
+    if current is None or (current == spark.conf.get(_OWN_BATCH_SETTING, None) and size < int(current)):
+        spark.conf.set(_OWN_BATCH_SETTING, size)
+        spark.conf.set(BATCH_SETTING, size)
+
+
 def job_session(name: str) -> SparkSession:
     """Start the session of a command. A local one shuffles into one partition per core unless told otherwise."""
     spark = session_builder(name).getOrCreate()
