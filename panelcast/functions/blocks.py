@@ -19,6 +19,8 @@ from panelcast.kernels.toeplitz import fft_size
 
 # Time steps per block. It bounds a task's working memory and keeps the arrays near the CPU cache.
 BLOCK_STEPS = 32768
+# A step of a series with unknown weeks counts this many times, since its design can hold a column for every season.
+GAP_WEIGHT = 8
 
 
 def blockwise(
@@ -85,8 +87,9 @@ def _blocks(batch: pa.StructArray, block_steps: int):
     groups = {}
     for row in rows:
         groups.setdefault((fft_size(lengths[row]), gaps[row] > 0), []).append(row)
-    for (width, _), members in groups.items():
-        yield from np.array_split(np.array(members), min(len(members), -(-len(members) * width // block_steps)))
+    for (width, has_gaps), members in groups.items():
+        steps = len(members) * width * (GAP_WEIGHT if has_gaps else 1)
+        yield from np.array_split(np.array(members), min(len(members), -(-steps // block_steps)))
 
 
 def _lengths(lists: pa.Array) -> np.ndarray:

@@ -43,3 +43,9 @@ def test_the_smallest_batch_limit_holds_unless_the_user_has_chosen_one(spark):
     session.conf.set(BATCH_SETTING, "16m")
     limit_batches(session, 500)
     assert session.conf.get(BATCH_SETTING) == "16m"
+
+
+def test_series_with_unknown_weeks_go_in_smaller_blocks(spark):
+    assert block_sizes(store_panel(spark.newSession(), 128)) == [128] * 128
+    with_holes = store_panel(spark.newSession(), 128, sales=f"if(id % {WEEKS} = 100, NULL, double(id))")
+    assert block_sizes(with_holes) == [16] * 128
