@@ -9,6 +9,7 @@ from panelcast.functions.frames import dates_of, join_keys
 from panelcast.functions.numbers import or_zero, sum_money
 from panelcast.layout import CALENDAR, FORECAST, HORIZON, STORES, Layout
 from panelcast.operators import arima
+from panelcast.operators.series import spread
 from panelcast.sources.workspace import materialize
 
 NODES = Layout(keys=("tier", "county", "store_number"), target=STORES.target, regressors=CALENDAR)
@@ -16,8 +17,10 @@ NODES = Layout(keys=("tier", "county", "store_number"), target=STORES.target, re
 
 def node_series(panel: DataFrame, directory: DataFrame) -> DataFrame:
     """Return the sales of each `tier`, 'store', 'county' and 'total', on every date of the panel; 0 without a row."""
-    stores = panel.select("store_number").distinct()
-    zeros = stores.select("store_number", F.explode(dates_of(panel)).alias("date"), F.lit(0.0).alias(NODES.target))
+    # A list of stores is so small that Spark would hand it to one task, which would then make every store's zeros.
+    stores = spread(panel, STORES.keys).groupBy("store_number").agg(F.collect_set("date").alias("dates"))
+    absent = F.explode(F.array_except(dates_of(panel), "dates"))
+    zeros = stores.select("store_number", absent.alias("date"), F.lit(0.0).alias(NODES.target))
     weeks = zeros.union(panel.select(*zeros.columns))
     located = weeks.join(directory.select("store_number", "county"), "store_number", "left")
     tier = F.element_at(F.lit(["store", "county", "total"]), F.bit_count(F.grouping_id()) + 1)

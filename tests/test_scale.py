@@ -10,10 +10,11 @@ from panelcast.catalog import named_queries
 from panelcast.layout import PRODUCTS
 from panelcast.operators.baselines import simple_forecasts
 from panelcast.operators.exports import parse_sales
+from panelcast.operators.hierarchy import node_series
 from panelcast.operators.invoices import restate, weekly_sales
 from panelcast.operators.series import one_value_per_date
 from panelcast.sources.tables import read_table
-from tests.awkward import COLUMNS, write_rows
+from tests.awkward import COLUMNS, week, write_rows
 from tests.support import plan_of
 
 QUERIES = named_queries()
@@ -115,3 +116,21 @@ def test_the_lines_of_an_outsized_export_are_split_between_tasks(spark, setting)
     parsed = parse_sales(lines).select("file_name", "status", F.spark_partition_id().alias("task")).collect()
     tasks = Counter(row.task for row in parsed if (row.file_name, row.status) == ("outsized", "ok"))
     assert tasks.total() == 39_799 and max(tasks.values()) <= 10_000
+
+
+def test_the_hierarchy_makes_zeros_for_absent_weeks_in_many_tasks(spark):
+    rows = [(1, week(0), 1.25), (1, week(0), 1.25), (1, week(1), 4.0), (None, week(1), 8.0), (2, week(0), 16.0)]
+    panel = spark.createDataFrame(rows, "store_number long, date date, total_sales double")
+    nodes = node_series(panel, spark.createDataFrame([(1, "A"), (2, "A")], "store_number long, county string"))
+    assert "REPARTITION_BY_NUM" in re.search("Exchange.*", plan_of(nodes).partition("Generate")[2])[0]
+    series = {}
+    for row in nodes.orderBy("date").collect():
+        series.setdefault((row.tier, row.county, row.store_number), []).append(row.total_sales)
+    assert series == {
+        ("store", "A", 1): [2.5, 4],
+        ("store", "A", 2): [16, 0],
+        ("store", None, None): [0, 8],
+        ("county", "A", None): [18.5, 4],
+        ("county", None, None): [0, 8],
+        ("total", None, None): [18.5, 12],
+    }
