@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from panelcast.functions.frames import row_name
+from panelcast.functions.memory import release_memory
 from panelcast.kernels.toeplitz import fft_size
 
 # Time steps per block. It bounds a task's working memory and keeps the arrays near the CPU cache.
@@ -62,6 +63,8 @@ def blockwise(
             parts.append(pa.StructArray.from_arrays(fields, fields=list(arrow_type)))
             places[rows] = done + np.arange(len(rows))
             done += len(rows)
+        # A task has one worker per stage, and most of the time all but one of them wait.
+        release_memory()
         return pa.concat_arrays(parts).take(places)
 
     run.__name__ = kernel.__name__.lstrip("_")

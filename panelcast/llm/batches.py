@@ -3,8 +3,6 @@
 Lists of unequal length are held as flat values plus `bounds`: list i is `values[bounds[i]:bounds[i + 1]]`.
 """
 
-import ctypes
-import platform
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -14,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelcast.functions.memory import release_memory
 from panelcast.session import limit_batches
 
 # Text per slice. The arrays made from a slice take some ten to forty times as much memory.
@@ -78,13 +77,6 @@ def text_function(function: Callable[[pa.Array], pa.Array], returns: str, text:
     return F.arrow_udf(in_slices, returns).asNondeterministic()(valid_text(text))
 
 
-def release_memory() -> None:
-    """Hand freed memory back to the system. Workers outlive their tasks, and would otherwise keep their peak."""
-    pa.default_memory_pool().release_unused()
-    if platform.libc_ver()[0] == "glibc":
-        ctypes.CDLL(None).malloc_trim(0)
-
-
 def valid_text(text: Column | str) -> Column:
     """Return a text with null as empty and broken UTF-8 replaced, so that Python can decode it."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))

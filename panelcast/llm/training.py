@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.batches import release_memory, text_function, valid_text
+from panelcast.functions.memory import release_memory
+from panelcast.llm.batches import text_function, valid_text
 from panelcast.sources.workspace import materialize
 
 Weights = dict[str, np.ndarray]

@@ -1,5 +1,8 @@
 """What one task or Python worker holds at a time does not grow with the number of series."""
 
+import mmap
+from pathlib import Path
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,3 +52,21 @@ def test_series_with_unknown_weeks_go_in_smaller_blocks(spark):
     assert block_sizes(store_panel(spark.newSession(), 128)) == [128] * 128
     with_holes = store_panel(spark.newSession(), 128, sales=f"if(id % {WEEKS} = 100, NULL, double(id))")
     assert block_sizes(with_holes) == [16] * 128
+
+
+def test_a_worker_returns_its_scratch_memory_between_batches(spark, setting):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    survivors = []
+
+    def resident_mb():
+        return np.array([int(Path("/proc/self/statm").read_text().split()[1]) * mmap.PAGESIZE >> 20])
+
+    def churn(block):
+        before, scratch = resident_mb(), [np.ones(4096) for _ in range(4096)]
+        # A few live arrays among the 128 MB keep the allocator from shrinking the heap by itself.
+        survivors.extend(scratch[::-256])
+        return {"before": before, "peak": resident_mb()}
+
+    series = spark.range(2, numPartitions=1).selectExpr("id", "array(double(id)) AS y")
+    first, second = (row[0] for row in series.select(blockwise(churn, ["y"], "before long, peak long")).collect())
+    assert second.before < first.peak - 100
