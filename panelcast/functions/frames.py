restated_weekly_totals: shuffle only superseded lines a second time

Symptom: Restating 63 MB of invoice lines wrote and read 170 MB of shuffle.
Evidence: The shuffle by line_id (113 MB) scatters every store-week over all tasks, so the current rows hardly combine and go through a second shuffle of 2,924,049 rows and 57 MB.
Fix: Sum all deliveries where they are read and take off the superseded ones. A task sends at most 100 versions of a line to be ranked; lines with that many, or with an outsized superseded amount, are recounted in full, so totals stay exact and no line overloads a task.
Effect: at 1 GB of input CPU 360 -> 367 s, shuffle 1.96 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 604 -> 436 MB; at 6 GB of input CPU 1546 -> 1338 s, shuffle 12.40 -> 8.34 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 3.28 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 604 -> 470 MB; with hot keys, at 1 GB of input CPU 499 -> 350 s, shuffle 1.86 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 570 -> 436 MB.

@@ -56,6 +56,16 @@ def _date_literals(rows: DataFrame) -> str:
     return ", ".join(f"date_from_unix_date({day})" for (day,) in sorted(days))
 
 
+def among_buckets_of(rows: DataFrame, key: str, n_buckets: int = 2**16) -> Column:
+    """Run a query and return a filter, never null, for its values of `key` and the others in their hash buckets.
+
+    Only bucket numbers are collected, so the filter stays small however many values there are.
+    """
+    bucket = f"pmod(xxhash64({key}), {n_buckets})"
+    numbers = ", ".join(str(number) for (number,) in sorted(rows.selectExpr(bucket).distinct().collect()))
+    return F.expr(f"{bucket} IN ({numbers})") if numbers else F.lit(False)
+
+
 def within_range(table: DataFrame, load: DataFrame, name: str) -> DataFrame:
     """Narrow a table to the range of values that a load has in one column, in a way that its scan can use."""
     lowest, highest = load.agg(F.min(name), F.max(name)).first()

@@ -1,20 +1,23 @@
 """Totals and audits of raw invoice lines: what the preparation keeps, what it drops, and when rows arrive.
 
-Every aggregate combines rows before the shuffle, so neither a dominant store nor a line that was sent
-over and over overloads a task.
+Every aggregate and ranking reduces its rows before the shuffle, so neither a dominant store nor a line that
+was sent over and over overloads a task.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.dates import MONTH_DAY_YEAR, parse_us_date, week_of, weeks_between
-from panelcast.functions.frames import latest_date
+from panelcast.functions.frames import among_buckets_of, latest_date
 from panelcast.functions.noise import fingerprint
-from panelcast.functions.numbers import finite, is_finite, or_zero, sum_money
+from panelcast.functions.numbers import IMPLAUSIBLE_DOLLARS, finite, is_finite, or_zero, sum_money
 from panelcast.layout import STORES
 from panelcast.operators.weekly import panel_bounds, weekly_totals
 from panelcast.sources.workspace import materialize
 
+# The most versions of one line that a task sends to be ranked. It affects the cost of `restate`, never its result.
+RANKED_VERSIONS = 100
+
 
 def sale_day() -> Column:
     """Return a line's day of sale, null if its date text is not valid."""
@@ -106,18 +109,34 @@ def restate(lines: DataFrame) -> DataFrame:
 
     The current version is the one loaded last; ties go to the greater amount, store and date text. It is
     chosen before dates are checked, so a resent line can move to another week or out of the totals.
+
+    Every delivery counts as current at first, and the superseded ones are then taken off, so that only those
+    are shuffled again after the ranking. Lines with too many versions to rank, or with a superseded amount too
+    large to take off exactly, are recounted from their current versions instead.
     """
-    version = F.struct("loaded_at", finite("sale_dollars").alias("sale_dollars"), "store_number", "date")
-    current = lines.groupBy("line_id").agg(F.max(version).alias("version")).selectExpr("version.*", "true AS current")
-    both = current.unionByName(lines.select("store_number", "date", "sale_dollars"), allowMissingColumns=True)
-    is_current, amount = F.col("current").isNotNull(), F.col("sale_dollars")
+    amount, place, current, delivered = map(F.col, ("sale_dollars", "place", "current", "delivered"))
+    versions = lines.select("line_id", finite(amount).alias("sale_dollars"), "loaded_at", "store_number", "date")
+    newest_first = map(F.desc, ("loaded_at", "sale_dollars", "store_number", "date"))
+    ranked = versions.withColumn("place", F.row_number().over(Window.partitionBy("line_id").orderBy(*newest_first)))
+    superseded = materialize(ranked.where(place.between(2, RANKED_VERSIONS)))
+    unsettled = superseded.where((place == RANKED_VERSIONS) | (F.abs(amount) >= IMPLAUSIBLE_DOLLARS))
+    recounted = among_buckets_of(unsettled, "line_id")
+
+    def counted(rows: DataFrame, **times: Column | int) -> DataFrame:
+        return rows.select("store_number", "date", amount, *(F.lit(n).alias(name) for name, n in times.items()))
+
+    entries = (
+        counted(versions, delivered=1, current=F.when(recounted, 0).otherwise(1))
+        .union(counted(superseded.where(~recounted), delivered=0, current=-1))
+        .union(counted(ranked.where(recounted & (place == 1)), delivered=0, current=1))
+    )
     measures = {
-        "total_sales": sum_money(F.when(is_current, amount)),
-        "n_current": F.count_if(is_current),
-        "delivered_sales": sum_money(F.when(~is_current, amount)),
-        "superseded": F.count_if(~is_current) - F.count_if(is_current),
+        "total_sales": sum_money(amount * current),
+        "n_current": or_zero(F.sum(current)),
+        "delivered_sales": sum_money(amount * delivered),
+        "superseded": or_zero(F.sum(delivered - current)),
     }
-    totals = weekly_totals(both, STORES.keys, sale_day(), measures)
+    totals = weekly_totals(entries, STORES.keys, sale_day(), measures)
     return totals.drop("n_lines").withColumnRenamed("n_current", "n_lines")
 
 

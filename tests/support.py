@@ -22,9 +22,9 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
-def plan_of(frame: DataFrame) -> str:
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as text:
-        frame.explain()
+        frame.explain(mode=mode)
     return text.getvalue()
 
 

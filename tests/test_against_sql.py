@@ -1,8 +1,13 @@
 """Every query whose result SQL can state gives the same rows as DuckDB."""
 
+import random
+from datetime import datetime
+
 import pytest
 
 from panelcast.catalog import named_queries
+from panelcast.operators.invoices import RANKED_VERSIONS
+from tests.awkward import INF, NAN, write_rows
 from tests.support import STATEMENTS, assert_same_rows, rows_of, run_statement
 
 QUERIES = named_queries()
@@ -27,3 +32,17 @@ def test_query_matches_its_statement_apart_from_noise(spark, data_dir, name):
     rows = rows_of(QUERIES[name](spark, data_dir).drop("regressors"))
     assert all(0 <= row.pop("random_number") < 1 for row in rows)
     assert_same_rows(rows, run_statement(APART_FROM_NOISE[name], data_dir))
+
+
+def test_restated_totals_match_however_often_a_line_was_sent(spark, tmp_path):
+    # These invoice lines are made up for the test.
+    pick, rows = random.Random(0).choice, []
+    times_sent = [1, 2, 3] * 30 + [RANKED_VERSIONS - 1, RANKED_VERSIONS, RANKED_VERSIONS + 1, 3 * RANKED_VERSIONS]
+    for line_id, times in [*enumerate(times_sent), (None, 2 * RANKED_VERSIONS)]:
+        for _ in range(times):
+            text = pick(["1/7/2024", "01/07/2024", "1/14/2024", "12/31/2023", "2/30/2024", "", None])
+            amount, loaded = pick([0.01, 2.5, -2.5, 0.0, None, NAN, INF]), datetime(2024, 2, pick([1, 2]))
+            rows.append((line_id, text, pick([7, 8, None]), "Shop", 1, 1, 1.0, amount, None, loaded))
+    write_rows(tmp_path / "invoice_lines.parquet", "invoice_lines", rows)
+    totals = rows_of(QUERIES["restated_weekly_totals"](spark, str(tmp_path)))
+    assert_same_rows(totals, run_statement("restated_weekly_totals", str(tmp_path)), rel=0, abs_tol=0)

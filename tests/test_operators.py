@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -9,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from panelcast.functions.frames import among_buckets_of
 from panelcast.layout import PRODUCTS, STORES, Layout
 from panelcast.operators.clustering import cluster_profiles
 from panelcast.operators.grouped import apply_per_series
-from panelcast.operators.invoices import weekly_sales
+from panelcast.operators.invoices import restate, weekly_sales
 from panelcast.operators.ranking import with_row_index
 from panelcast.operators.series import spread
 from panelcast.operators.subsets import first_series, stratified_series
@@ -179,3 +181,12 @@ def test_spread_keeps_series_whole_and_uses_several_tasks(spark, sample_dir):
     stores, partitions = zip(*set(places.collect()))
     assert len(stores) == len(set(stores))
     assert len(set(partitions)) > min(spark.sparkContext.defaultParallelism, 8) / 2
+
+
+@pytest.mark.parametrize("n_buckets", [1, 1000])
+def test_a_corrected_outsized_amount_leaves_no_trace_in_the_restated_total(spark, monkeypatch, n_buckets):
+    monkeypatch.setattr("panelcast.operators.invoices.among_buckets_of", partial(among_buckets_of, n_buckets=n_buckets))
+    versions = [(1, 1, 1e300), (1, 2, 0.25), (2, 1, 2e11), (3, 1, 8.0), (3, 2, 1.0), (None, None, 4.0), (None, 1, 2.0)]
+    lines = spark.createDataFrame(versions, "line_id long, loaded_at int, sale_dollars double")
+    totals = restate(lines.selectExpr("*", "7 AS store_number", "'1/7/2024' AS date"))
+    assert totals.drop("store_number", "date").collect() == [(200_000_000_003.25, 4, approx(1e300), 3)]

@@ -41,6 +41,21 @@ def stored_plans(spark, monkeypatch) -> list[str]:
     return plans
 
 
+@pytest.fixture
+def shuffled_rows(spark, monkeypatch):
+    """A function that runs a result and counts the rows shuffled for it, also on the way to its checkpoints."""
+    stored, frames = [], type(spark.range(0))
+    checkpoint = frames.checkpoint
+    monkeypatch.setattr(frames, "checkpoint", lambda frame: stored.append(frame) or checkpoint(frame))
+
+    def count(result) -> float:
+        result.collect()
+        plans = "".join(plan_of(frame, "formatted") for frame in (*stored, result))
+        return sum(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plans)))
+
+    return count
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_an_empty_result_from_plans_without_all_pairs(spark, empty_dir, stored_plans, name):
     result = QUERIES[name](spark, empty_dir)
@@ -104,6 +119,19 @@ def test_a_line_and_a_week_repeated_a_million_times(spark):
     assert dict(forecasts.select("method", F.col("fc_base_units")).collect()) == {"mean": 0.5, "naive": 1, "drift": 2}
 
 
+@pytest.mark.parametrize("line_id, n_ids", [("id % 19800", 19_800), ("least(id, 9999)", 10_000)])
+def test_restating_shuffles_about_one_row_per_line(spark, setting, shuffled_rows, line_id, n_ids):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    lines = spark.range(20_000, numPartitions=4).selectExpr(
+        f"{line_id} AS line_id",
+        "'1/7/2024' AS date",
+        "id div 20 AS store_number",
+        "0.01d AS sale_dollars",
+        "timestamp(id) AS loaded_at",
+    )
+    assert n_ids < shuffled_rows(restate(lines)) < 1.2 * n_ids
+
+
 def test_the_lines_of_an_outsized_export_are_split_between_tasks(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
