@@ -1,6 +1,6 @@
 """Forecasts for series that are too sparse for ARIMA (Croston, 1972)."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelcast.functions.dates import add_weeks, weeks_between
@@ -11,6 +11,8 @@ from panelcast.operators.weekly import weekly_totals
 from panelcast.sources.workspace import materialize
 
 STORE_ITEM = ("store_number", "item_number")
+# A store's items are dealt into this many groups, so that a dominant store is shared between tasks.
+ITEM_GROUPS = 32
 
 
 def croston_forecasts(lines: DataFrame, smoothing: float = 0.1) -> DataFrame:
@@ -22,25 +24,47 @@ def croston_forecasts(lines: DataFrame, smoothing: float = 0.1) -> DataFrame:
     weekly = materialize(weekly_totals(lines, STORE_ITEM, sale_day(), {"units": F.sum("units_sold")}))
     stores = materialize(weekly.groupBy(*STORES.keys).agg(F.min("date").alias("opened"), F.max("date").alias("last")))
     active = stores.where(F.col("last") == latest_date(stores, "last"))
-    demands = join_keys(weekly.where("units > 0"), active, STORES.keys)
+    demands, in_order = _join_by_series(weekly.where("units > 0"), active)
 
-    in_order = Window.partitionBy(*STORE_ITEM).orderBy("date")
     previous, place = F.lag("date").over(in_order), F.row_number().over(in_order)
     later = F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) - place
     weighted = demands.withColumns(
         {
             "interval": weeks_between(F.coalesce(previous, add_weeks("opened", -1)), "date"),
             "weight": F.when(place == 1, 1.0).otherwise(smoothing) * F.pow(F.lit(1 - smoothing), later),
+            "n_demands": place,
+            "is_last": later == 0,
         }
     )
 
     def smoothed(name: str) -> Column:
-        return F.sum(F.col("weight") * F.col(name))
-
-    return weighted.groupBy(*STORE_ITEM).agg(
-        F.count("*").cast("int").alias("n_demands"),
-        F.max("date").alias("last_demand"),
-        smoothed("units").alias("demand_size"),
-        smoothed("interval").alias("demand_interval"),
-        (smoothed("units") / smoothed("interval")).alias(FORECAST),
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum(F.col("weight") * F.col(name)).over(so_far)
+
+    # The rows are sorted already, so running sums give the totals without a hash table of all series in the task.
+    sums = weighted.withColumns({"demand_size": smoothed("units"), "demand_interval": smoothed("interval")})
+    return sums.where("is_last").select(
+        *STORE_ITEM,
+        "n_demands",
+        F.col("date").alias("last_demand"),
+        "demand_size",
+        "demand_interval",
+        (F.col("demand_size") / F.col("demand_interval")).alias(FORECAST),
     )
+
+
+def _join_by_series(demands: DataFrame, stores: DataFrame) -> tuple[DataFrame, WindowSpec]:
+    """Join demands to their stores. Also returns a window over one series by date that needs no further shuffle.
+
+    A task builds a hash table of its share of the stores only, and streams the demands past it.
+    """
+    item_group = F.pmod(F.hash("item_number"), F.lit(ITEM_GROUPS))
+    per_group = stores.withColumn("for_group", F.explode(F.sequence(F.lit(0), F.lit(ITEM_GROUPS - 1))))
+    joined = join_keys(demands, per_group.hint("shuffle_hash"), STORES.keys).where(item_group == F.col("for_group"))
+    # The window must name what the join is partitioned by. Spark rewrites a null-safe key as the first two of these.
+    partitioning = {
+        "store_or_zero": F.coalesce("store_number", F.lit(0)),
+        "no_store": F.isnull("store_number"),
+        "item_group": item_group,
+    }
+    return joined.withColumns(partitioning), Window.partitionBy(*partitioning, *STORE_ITEM).orderBy("date")

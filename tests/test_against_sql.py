@@ -46,3 +46,17 @@ def test_restated_totals_match_however_often_a_line_was_sent(spark, tmp_path):
     write_rows(tmp_path / "invoice_lines.parquet", "invoice_lines", rows)
     totals = rows_of(QUERIES["restated_weekly_totals"](spark, str(tmp_path)))
     assert_same_rows(totals, run_statement("restated_weekly_totals", str(tmp_path)), rel=0, abs_tol=0)
+
+
+def test_item_forecasts_keep_null_and_zero_keys_apart_and_count_repeated_lines(spark, tmp_path):
+    # These invoice lines are made up for the test.
+    pick, loaded = random.Random(0).choice, datetime(2024, 7, 1)
+    texts = [*(f"{month}/{day}/2024" for month in range(1, 6) for day in (1, 12, 30)), "", None]
+    sales = [(pick(texts), pick([0, None, 7, 8]), pick([0, None, -5]), pick([1, 9, 0, -4, None])) for _ in range(200)]
+    # Store 8 has closed. The others stay active, and store 0 opens early, through lines without a demand.
+    sales += [("6/3/2024", store, 99, None) for store in (0, None, 7)] + [("11/1/2023", 0, 99, -1)]
+    rows = [(1, text, store, "Shop", item, units, 1.0, 1.0, None, loaded) for text, store, item, units in sales]
+    write_rows(tmp_path / "invoice_lines.parquet", "invoice_lines", rows + rows[:50])
+    forecasts = rows_of(QUERIES["forecast_store_items"](spark, str(tmp_path)))
+    assert len(forecasts) == 9
+    assert_same_rows(forecasts, run_statement("forecast_store_items", str(tmp_path)))

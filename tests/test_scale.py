@@ -11,6 +11,7 @@ from panelcast.layout import PRODUCTS
 from panelcast.operators.baselines import simple_forecasts
 from panelcast.operators.exports import parse_sales
 from panelcast.operators.hierarchy import node_series
+from panelcast.operators.intermittent import croston_forecasts
 from panelcast.operators.invoices import restate, weekly_sales
 from panelcast.operators.series import one_value_per_date
 from panelcast.sources.tables import read_table
@@ -132,6 +133,23 @@ def test_restating_shuffles_about_one_row_per_line(spark, setting, shuffled_rows
     assert n_ids < shuffled_rows(restate(lines)) < 1.2 * n_ids
 
 
+def test_item_forecasts_shuffle_weekly_totals_once_and_share_out_a_dominant_store(spark, setting, shuffled_rows):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    lines = spark.range(20_000, numPartitions=4).selectExpr(
+        "if(id < 16000, 7, id div 400) AS store_number",
+        "id div 4 AS item_number",
+        "'1/' || (id % 4 * 7 + 7) || '/2024' AS date",
+        "2 AS units_sold",
+    )
+    forecasts = croston_forecasts(lines).withColumn("task", F.spark_partition_id())
+    assert 20_000 < shuffled_rows(forecasts) < 2.1 * 20_000
+    final_plan = plan_of(forecasts).partition("Initial Plan")[0]
+    assert final_plan.count("Sort") == 1 and "Broadcast" not in final_plan
+    tasks = Counter(row.task for row in forecasts.collect() if row.store_number == 7)
+    assert tasks.total() == 4000 and max(tasks.values()) < 4000 / 3
+
+
 def test_the_lines_of_an_outsized_export_are_split_between_tasks(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
