@@ -2,7 +2,8 @@
 
 A line break ends a record exactly if an even number of quotes precede it. A first pass counts the quotes in each split
 of each file, which tells every split whether it begins inside a quoted field. Each task then joins its own lines into
-records. Only the pieces of the few records that cross from one split into the next are shuffled.
+records. For the few records that cross from one split into the next, only those splits are read again, and only the
+pieces are shuffled.
 """
 
 from collections.abc import Iterator
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.csv_text import is_well_formed
-from panelcast.sources.text_lines import with_fixed_splits
+from panelcast.sources.text_lines import only_partitions, with_fixed_splits
 
 _STRAY_QUOTE = "has a quote that is never closed or stands inside an unquoted field; read it as single lines"
 
@@ -27,7 +28,8 @@ def multiline_records(spark: SparkSession, path: str) -> DataFrame | None:
     quoted_return = F.col("line").contains('"') & F.rtrim("line", F.lit("\r")).contains("\r")
     counts = F.count_if("toggles").alias("toggles"), F.count_if(quoted_return).alias("returns")
     # One row per split, of which Spark holds a list here in any case.
-    splits = sorted(lines.groupBy("file", "start", "split").agg(*counts).collect())
+    by_split = lines.groupBy("file", "start", "split", F.spark_partition_id().alias("partition"))
+    splits = sorted(by_split.agg(*counts).collect())
     if not any(split.toggles or split.returns for split in splits):
         return None
     continued = _continued_records(splits)
@@ -35,7 +37,9 @@ def multiline_records(spark: SparkSession, path: str) -> DataFrame | None:
 
     whole = lines.mapInArrow(partial(_whole_records, continued=continued), "record string, is_header boolean")
     if continued:
-        at_crossings = lines.where(F.expr(f"split IN ({', '.join(map(str, {*continued, *continued.values()}))})"))
+        crossed = {*continued, *continued.values()}
+        at_crossings = lines.where(F.expr(f"split IN ({', '.join(map(str, crossed))})"))
+        at_crossings = only_partitions(at_crossings, {split.partition for split in splits if split.split in crossed})
         pieces = at_crossings.mapInArrow(
             partial(_pieces, continued=continued), "opened_in long, start long, text string, is_header boolean"
         )

@@ -1,5 +1,7 @@
 """A folder of text files as a table of numbered lines."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,14 @@ def with_fixed_splits(scan: DataFrame) -> DataFrame:
     return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)
 
 
+def only_partitions(scan: DataFrame, numbers: Iterable[int]) -> DataFrame:
+    """Keep some partitions of a scan with fixed splits. A filter would still read the others; this does not."""
+    spark = scan.sparkSession
+    is_wanted = spark._jvm.PythonUtils.toSeq(list(numbers)).toSet()
+    rows = spark._jvm.org.apache.spark.rdd.PartitionPruningRDD.create(scan._jdf.rdd(), is_wanted)
+    return DataFrame(spark._jsparkSession.createDataFrame(rows, scan._jdf.schema()), spark)
+
+
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Return (file_name, line_no, line) for every line of the CSV files directly inside `folder`.
 

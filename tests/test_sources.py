@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.sources import change_log
+from panelcast.sources import change_log, csv_records
 from panelcast.sources.csv import read_csv, read_input
 from panelcast.sources.stored_table import StoredTable, by_quarter
 from panelcast.sources.tables import register_view
@@ -49,6 +49,32 @@ def test_one_file_is_read_by_many_tasks_wherever_its_quoted_line_breaks_fall(
     assert sorted(row[:2] for row in found) == rows and len({row[2] for row in found}) > 8
 
 
+def test_only_the_splits_that_a_record_crosses_are_read_again(spark, tmp_path, setting, monkeypatch):
+    lines_read = spark.sparkContext.accumulator(0)
+
+    def counted(scan):
+        return scan.rdd.map(lambda line: lines_read.add(1) or line).toDF(scan.schema)
+
+    monkeypatch.setattr(csv_records, "with_fixed_splits", counted)
+    rows = [(number, "long remark\n" * 100 if number == 500 else "short") for number in range(1000)]
+    with (tmp_path / "sales.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("id", "remark"), *rows])
+    setting("spark.sql.files.maxPartitionBytes", "1000")
+    assert sorted(read_csv(spark, str(tmp_path), "id int, remark string").collect()) == rows
+    assert 2 < lines_read.value / (tmp_path / "sales.csv").read_text().count("\n") < 2.3
+
+
+def test_repeated_null_and_empty_rows_survive_where_one_task_reads_splits_of_several_files(spark, tmp_path, setting):
+    rows = [(None, None), (1, ""), (1, ""), (None, "a\n" * 260), (2, None)]
+    for name in "abcd":
+        with (tmp_path / f"{name}.csv").open("w", newline="") as file:
+            csv.writer(file, quoting=csv.QUOTE_STRINGS).writerows([("id", "remark"), *rows])
+    setting("spark.sql.files.maxPartitionBytes", "500")
+    setting("spark.sql.files.openCostInBytes", "1")
+    found = read_csv(spark, str(tmp_path), "id int, remark string").collect()
+    assert sorted(map(tuple, found), key=repr) == sorted(rows * 4, key=repr)
+
+
 def test_a_quoted_carriage_return_alone_does_not_end_a_record(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b'id,remark\r\n1,"a\rb"\r\n')
     assert read_csv(spark, str(tmp_path), "id int, remark string").collect() == [(1, "a\rb")]
